@@ -1,0 +1,58 @@
+"""Rehearsals of publishing into a relational database."""
+
+from __future__ import annotations
+
+import uuid
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+
+from daybook.days import Day
+from daybook.jobs import features, users
+from daybook.plans.working_copy import working_copy
+from daybook.sources.database import Database, DatabaseTable
+from daybook.sources.exports import Export
+
+NIGHT = "2024-04-10"
+
+
+def run_active_users_database_publish(
+    spark: SparkSession, folder: str, database: Database | None = None, night: Day = NIGHT
+) -> DataFrame:
+    """A database copy of the user counts after publishing one received day into it."""
+    export = Export(spark, folder)
+    table = _new_table(spark, database, "active_users", export.active_users())
+    users.publish(replace(working_copy(export, "device_store"), active_users=table), night)
+    return table.read()
+
+
+def run_event_count_database_publish(
+    spark: SparkSession, folder: str, database: Database | None = None, night: Day = NIGHT
+) -> DataFrame:
+    """A database copy of the funnel counts after publishing one received day into it."""
+    export = Export(spark, folder)
+    table = _new_table(spark, database, "event_count", export.event_count())
+    features.publish(replace(working_copy(export, "feature_store"), event_count=table), night)
+    return table.read()
+
+
+def embedded_database(spark: SparkSession) -> Database:
+    """A new Derby database in the memory of this process. It opens no port.
+
+    Executors in other processes could not see it, so it serves local sessions only.
+    """
+    if not spark.sparkContext._jsc.isLocal():
+        raise ValueError("on a cluster, pass a database that the executors can reach")
+    system = spark._jvm.java.lang.System
+    if system.getProperty("derby.stream.error.file") is None:
+        system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", text_type="VARCHAR(32672)")
+
+
+def _new_table(
+    spark: SparkSession, database: Database | None, name: str, rows: DataFrame
+) -> DatabaseTable:
+    copy = f"{name}_{uuid.uuid4().hex[:8]}"
+    table = DatabaseTable(spark, database or embedded_database(spark), copy, rows.schema)
+    table.create(rows)
+    return table

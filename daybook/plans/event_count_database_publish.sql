@@ -1,0 +1,4 @@
+WITH counted AS (FROM feature_store WHERE date BETWEEN '2024-03-11' AND '2024-04-10')
+SELECT *, 1 AS latest FROM (${funnel_counts})
+UNION ALL
+SELECT * FROM event_count WHERE latest <> 0 AND date NOT BETWEEN '2024-03-11' AND '2024-04-10'
