@@ -1,0 +1,168 @@
+"""The command line. Arguments are checked before Spark starts, so a typo changes nothing."""
+
+from __future__ import annotations
+
+import json
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Sequence
+from datetime import date
+from functools import partial
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+
+from daybook.catalog import catalog
+from daybook.days import parse_day
+from daybook.jobs import features, repair, users
+from daybook.operators.allowlist import Allowlist
+from daybook.operators.funnel import STAGES, Stages
+from daybook.schemas import FEATURE_KEYS
+from daybook.session import build_session
+from daybook.sources.database import Database
+from daybook.sources.warehouse import Warehouse
+
+ACTIONS = {
+    "init": "ingest and publish all raw history",
+    "update": "ingest received days, then republish the dates they can touch",
+    "ingest": "only replace received days in the store",
+    "publish": "only republish the dates that received days can touch",
+    "resume": "finish a publish that left flagged rows",
+    "rollback": "undo a publish that left flagged rows",
+}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command; ``--help`` lists them."""
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if getattr(args, "end", None) and args.start > args.end:
+        parser.error(f"the range starts on {args.start}, after its end {args.end}")
+    args.command(args)
+
+
+def _feature(args: Namespace) -> None:
+    spark = build_session()
+    warehouse, stages = _warehouse(spark, args), Stages(*args.stages)
+    match args.action:
+        case "init":
+            features.init(warehouse, _allowlist(spark, args), args.run_date, stages)
+        case "update":
+            features.update(warehouse, _allowlist(spark, args), args.start, args.end, stages)
+        case "ingest":
+            features.ingest(warehouse, _allowlist(spark, args), args.start, args.end)
+        case "publish":
+            features.publish(warehouse, args.start, args.end, stages)
+        case "resume":
+            repair.resume(warehouse.event_count, partial(features.report, warehouse, stages=stages))
+        case "rollback":
+            repair.roll_back(warehouse.event_count)
+
+
+def _user(args: Namespace) -> None:
+    warehouse = _warehouse(build_session(), args)
+    match args.action:
+        case "init":
+            users.init(warehouse, args.run_date, args.corrected)
+        case "update":
+            users.update(warehouse, args.start, args.end, args.corrected)
+        case "ingest":
+            users.ingest(warehouse, args.start, args.end)
+        case "publish" if args.corrected:
+            users.publish_corrected(warehouse, args.start, args.end)
+        case "publish":
+            users.publish(warehouse, args.start, args.end)
+        case "resume":
+            repair.resume(warehouse.active_users, partial(users.report, warehouse))
+        case "rollback":
+            repair.roll_back(warehouse.active_users)
+
+
+def _import(args: Namespace) -> None:
+    spark = build_session()
+    table = getattr(_warehouse(spark, args), args.table)
+    table.overwrite(spark.read.schema(table.schema).parquet(args.source))
+
+
+def _run(args: Namespace) -> None:
+    result = catalog()[args.name](build_session(), args.tables)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
+def _list(_: Namespace) -> None:
+    for name, query in sorted(catalog().items()):
+        print(f"{name:31} {query.__doc__.splitlines()[0]}")
+
+
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    database = Database(**json.loads(args.database.read_text())) if args.database else None
+    return Warehouse.at(spark, args.warehouse, getattr(args, "raw", None), database)
+
+
+def _allowlist(spark: SparkSession, args: Namespace) -> Allowlist:
+    kind = "text" if args.feature_keys.endswith(".txt") else "parquet"
+    return Allowlist.from_table(spark.read.load(args.feature_keys, kind, FEATURE_KEYS))
+
+
+def _day(text: str) -> date:
+    try:
+        return parse_day(text)
+    except ValueError as error:
+        raise ArgumentTypeError(str(error)) from error
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("daybook", description="Analytics for app events that arrive late.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    families = {"feature": (_feature, "the funnel"), "user": (_user, "active and new users")}
+    for family, (command, subject) in families.items():
+        jobs = commands.add_parser(family, help=f"jobs that maintain {subject}")
+        jobs.set_defaults(command=command)
+        actions = jobs.add_subparsers(dest="action", required=True)
+        for action, purpose in ACTIONS.items():
+            _add_job_arguments(actions.add_parser(action, help=purpose), family, action)
+
+    load = commands.add_parser("import", help="replace a table with existing Parquet data")
+    load.add_argument(
+        "table", choices=["feature_store", "device_store", "event_count", "active_users"]
+    )
+    load.add_argument("source", help="a Parquet file or folder, partitioned in any way")
+    _add_warehouse_arguments(load)
+    load.set_defaults(command=_import)
+
+    run = commands.add_parser("run", help="run a report, model or rehearsal on exported tables")
+    run.add_argument("name", choices=sorted(catalog()), metavar="NAME")
+    run.add_argument("--tables", required=True, help="the folder of <table>.parquet exports")
+    run.add_argument("--output", help="a new folder for the result; without it, show some rows")
+    run.set_defaults(command=_run)
+
+    commands.add_parser("list", help="show what run can run").set_defaults(command=_list)
+    return parser
+
+
+def _add_warehouse_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--warehouse", required=True, help="the folder that holds the tables")
+    parser.add_argument("--database", type=Path, help="JSON file of a JDBC database to publish to")
+
+
+def _add_job_arguments(parser: ArgumentParser, family: str, action: str) -> None:
+    _add_warehouse_arguments(parser)
+    if action in ("update", "ingest", "publish"):
+        parser.add_argument("start", type=_day, help="the first received day, yyyy-MM-dd")
+        parser.add_argument("end", type=_day, nargs="?", help="the last one; by default the first")
+    if action == "init":
+        parser.add_argument("--run-date", type=_day, help="the last received day; by default today")
+    if action in ("init", "update", "ingest"):
+        parser.add_argument("--raw", help="the raw events' day folders; by default <warehouse>/raw")
+        if family == "feature":
+            keys = "the allowlist: a Parquet table of feature_key, or a .txt file with a key a line"
+            parser.add_argument("--feature-keys", required=True, help=keys)
+    if family == "feature":
+        names = "the event names of the try-out, capture and save stages"
+        parser.add_argument("--stages", nargs=3, default=STAGES, metavar="NAME", help=names)
+    elif action in ("init", "update", "publish"):
+        meaning = "count devices once, treat new as first ever seen, and publish whole weeks"
+        parser.add_argument("--corrected", action="store_true", help=meaning)

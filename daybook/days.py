@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -63,12 +64,18 @@ class DayRange:
         """Every day up to the run date, which is today unless given."""
         return cls.parse(HISTORY_START, run_date or date.today())
 
+    @classmethod
+    def runs(cls, days: Iterable[date]) -> list[DayRange]:
+        """The fewest ranges that hold exactly ``days``, in order."""
+        ranges: list[DayRange] = []
+        for day in sorted(days):
+            continues = ranges and (day - ranges[-1].end).days <= 1
+            ranges.append(cls(ranges.pop().start if continues else day, day))
+        return ranges
+
     def __contains__(self, day: date) -> bool:
         return self.start <= day <= self.end
 
-    def __str__(self) -> str:
-        return f"{self.start}..{self.end}"
-
     def covers(self, column: str) -> Column:
         """A plain range predicate, which Spark can prune folders and row groups with."""
         first, last = (F.lit(day.isoformat()).cast("date") for day in (self.start, self.end))

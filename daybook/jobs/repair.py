@@ -7,20 +7,17 @@ had already appended.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from daybook.days import DayRange
 from daybook.operators.calendar import day_span, distinct_days
-from daybook.sources.published import PublishedTable, Scope, as_current, is_flagged
-from daybook.sources.tables import ParquetTable
+from daybook.sources.published import PublishedTable, Scope, is_flagged
 
 
-def roll_back(table: ParquetTable) -> None:
+def roll_back(published: PublishedTable) -> None:
     """On each date with flagged rows, make those current again and drop the unfinished output."""
-    flagged = table.read().where(is_flagged())
+    flagged = published.read().where(is_flagged())
     if affected := distinct_days(flagged, "date"):
-        on_affected_date = F.col("date").isin(sorted(affected))
-        table.replace_where(on_affected_date, as_current(flagged.where(on_affected_date)))
+        published.publish(flagged, [Scope(dates) for dates in DayRange.runs(affected)])
 
 
 def resume(published: PublishedTable, report: Callable[[DayRange], DataFrame]) -> None:

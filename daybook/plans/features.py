@@ -77,7 +77,7 @@ def run_feature_nightly_updates(
 def run_feature_publish_rollback(spark: SparkSession, folder: str) -> DataFrame:
     """The whole published funnel after undoing a publish that stopped half way."""
     published = working_copy(Export(spark, folder), "event_count").event_count
-    repair.roll_back(published.table)
+    repair.roll_back(published)
     return published.read()
 
 

@@ -24,8 +24,8 @@ def working_copy(export: Export, *tables: str) -> Warehouse:
         "app_events": lambda: copy.raw.lay_out(export.events()),
         "feature_store": lambda: copy.feature_store.overwrite(export.feature_store()),
         "device_store": lambda: copy.device_store.overwrite(export.device_store()),
-        "event_count": lambda: copy.event_count.table.overwrite(export.event_count()),
-        "active_users": lambda: copy.active_users.table.overwrite(export.active_users()),
+        "event_count": lambda: copy.event_count.overwrite(export.event_count()),
+        "active_users": lambda: copy.active_users.overwrite(export.active_users()),
     }
     run_together(export.spark, *[loaders[table] for table in tables])
     return copy

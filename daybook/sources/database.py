@@ -12,7 +12,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -24,8 +24,8 @@ class Database:
     """Connection settings, all of which come from the caller.
 
     ``properties`` go to JDBC as they are (``user``, ``password`` and so on). ``text_type`` is the
-    SQL type of text columns in tables made here, where Spark's default cannot be compared.
-    ``max_connections`` bounds how many tasks write at once.
+    SQL type of text columns in tables made here, for databases that cannot compare Spark's default.
+    ``max_connections`` bounds how many tasks read or write at once.
     """
 
     url: str = field(repr=False)
@@ -34,9 +34,21 @@ class Database:
     max_connections: int = 8
     batch_size: int = 10_000
 
+    @classmethod
+    def embedded(cls, spark: SparkSession) -> Database:
+        """A new Derby database in the memory of this process, for trials. It opens no port.
+
+        Executors in other processes could not see it, so it serves local sessions only.
+        """
+        if not spark._jsc.isLocal():
+            raise ValueError("on a cluster, pass a database that the executors can reach")
+        no_log = "java.io.OutputStream.nullOutputStream"
+        spark._jvm.java.lang.System.setProperty("derby.stream.error.method", no_log)
+        return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", text_type="VARCHAR(32672)")
+
 
 class DatabaseTable:
-    """A published table in a relational database."""
+    """A published table in a relational database. The first write creates it if need be."""
 
     def __init__(self, spark: SparkSession, database: Database, name: str, schema: StructType):
         self.spark = spark
@@ -44,33 +56,30 @@ class DatabaseTable:
         self.name = name
         self.schema = schema
 
-    def create(self, rows: DataFrame) -> None:
-        """Create the table and fill it with ``rows``. Fails if it exists."""
-        self._writer(rows.select(*self.schema.names), self.name).save()
-
     def read(self) -> DataFrame:
-        """All rows, fetched in parallel by ranges of dates."""
+        """All rows, with their ``latest`` flag, fetched in parallel by ranges of dates."""
         reader = self.spark.read.format("jdbc").options(**self._options(self.name))
-        reader = reader.option("fetchsize", self.database.batch_size)
+        rows = reader.load()
         with self._transaction() as sql:
             day = sql.quote("date")
             first, last = sql.first_row(f"SELECT MIN({day}), MAX({day}) FROM {self.name}")
         if first != last:
-            reader = reader.options(partitionColumn="date", lowerBound=first, upperBound=last)
-        return reader.load().select([F.col(f.name).cast(f.dataType) for f in self.schema])
+            rows = reader.load(partitionColumn="date", lowerBound=first, upperBound=last)
+        return rows.select([F.col(column.name).cast(column.dataType) for column in self.schema])
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole table with ``rows``, keeping their flags; all or nothing."""
+        with self._staged(rows) as staging, self._transaction() as sql:
+            sql.execute(f"DELETE FROM {self.name}")
+            self._append(sql, staging)
 
     def publish(self, rows: DataFrame, scopes: Sequence[Scope]) -> None:
-        """Remove flagged rows and those in ``scopes``, and add the distinct ``rows``."""
+        """Remove flagged rows and those in ``scopes``, and add ``rows``; all or nothing."""
         with self._staged(as_current(rows)) as staging, self._transaction() as sql:
-            latest = sql.quote("latest")
-            names = ", ".join(map(sql.quote, self.schema.names))
             for scope in scopes:
                 self._flag(sql, scope)
-            sql.execute(
-                f"INSERT INTO {self.name} ({names}) "
-                f"SELECT {names} FROM (SELECT DISTINCT * FROM {staging}) staged"
-            )
-            sql.execute(f"DELETE FROM {self.name} WHERE {latest} = 0")
+            self._append(sql, staging)
+            sql.execute(f"DELETE FROM {self.name} WHERE {sql.quote('latest')} = 0")
 
     def _flag(self, sql: _Statements, scope: Scope) -> None:
         condition = f"{sql.quote('date')} BETWEEN ? AND ?"
@@ -80,44 +89,54 @@ class DatabaseTable:
             values.append(scope.duration)
         sql.execute(f"UPDATE {self.name} SET {sql.quote('latest')} = 0 WHERE {condition}", values)
 
+    def _append(self, sql: _Statements, staging: str) -> None:
+        names = ", ".join(map(sql.quote, self.schema.names))
+        sql.execute(
+            f"INSERT INTO {self.name} ({names}) "
+            f"SELECT {names} FROM (SELECT DISTINCT * FROM {staging}) staged"
+        )
+
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
-        """Load ``rows`` into a table that exists only for the duration of the block.
-
-        A task that is retried after its commit loads its rows twice, so they are read back with
-        DISTINCT. The digest keeps rows apart that a database would call equal although they differ
-        in case or padding.
-        """
+        """Load ``rows`` into a table that exists only for the duration of the block."""
         name = f"{self.name}_new_{uuid.uuid4().hex[:12]}"
         rows = rows.select(*self.schema.names)
-        rows = rows.withColumn("row_digest", F.sha2(F.to_json(F.struct("*")), 256))
-        self._writer(rows.limit(0), name).save()
+        tagged = _with_row_ids(rows)
+        self._save(rows.limit(0), self.name, "ignore")
+        self._save(tagged.limit(0), name, "error")
         try:
-            self._writer(rows, name).mode("append").save()
+            self._save(tagged, name, "append")
             yield name
         finally:
             with self._transaction() as sql:
                 sql.execute(f"DROP TABLE {name}")
 
-    def _options(self, table: str) -> dict[str, str]:
+    def _options(self, table: str) -> dict[str, object]:
         return {
             **self.database.properties,
             "url": self.database.url,
             "dbtable": table,
-            "numPartitions": str(self.database.max_connections),
+            "numPartitions": self.database.max_connections,
+            "batchsize": self.database.batch_size,
+            "fetchsize": self.database.batch_size,
         }
 
-    def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
-        writer = rows.write.format("jdbc").options(**self._options(table))
-        if self.database.text_type:
-            text = [f.name for f in rows.schema if isinstance(f.dataType, StringType)]
-            types = ", ".join(f"{name} {self.database.text_type}" for name in text)
-            writer = writer.option("createTableColumnTypes", types)
-        return writer.option("batchsize", self.database.batch_size)
+    def _save(self, rows: DataFrame, table: str, mode: str) -> None:
+        options = self._options(table)
+        if text_type := self.database.text_type:
+            text = [column.name for column in rows.schema if column.dataType == StringType()]
+            options["createTableColumnTypes"] = ", ".join(f"{name} {text_type}" for name in text)
+        rows.write.save(format="jdbc", mode=mode, **options)
 
     @contextmanager
     def _transaction(self) -> Iterator[_Statements]:
-        with closing(self._connect()) as connection:
+        """Statements that take effect together. Spark must have loaded the JDBC classes by now."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.database.properties.items():
+            properties.setProperty(name, value)
+        connection = java.sql.DriverManager.getConnection(self.database.url, properties)
+        with closing(connection):
             connection.setAutoCommit(False)
             try:
                 yield _Statements(connection)
@@ -126,14 +145,18 @@ class DatabaseTable:
                 connection.rollback()
                 raise
 
-    def _connect(self):
-        # Resolving the table through Spark also registers JDBC classes that came with --jars.
-        self.spark.read.format("jdbc").options(**self._options(self.name)).load()
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self.database.properties.items():
-            properties.setProperty(name, value)
-        return java.sql.DriverManager.getConnection(self.database.url, properties)
+
+def _with_row_ids(rows: DataFrame) -> DataFrame:
+    """Give each row an id made from its content and, among equal rows, from which copy it is.
+
+    A task that is retried after its commit loads its rows twice, so they leave the staging table
+    through DISTINCT. The id keeps that from also merging true repeats, or rows that a database
+    calls equal although they differ in case or padding.
+    """
+    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    numbered = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    content = F.to_json(F.struct(*rows.columns, "copy"))
+    return numbered.select(*rows.columns, F.sha2(content, 256).alias("row_id"))
 
 
 class _Statements:

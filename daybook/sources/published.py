@@ -15,6 +15,7 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daybook.days import DayRange
 from daybook.sources.tables import ParquetTable, Version
@@ -46,23 +47,33 @@ class Scope:
 class PublishedTable(Protocol):
     """Where the publish jobs put their results: Parquet files or a relational database."""
 
+    schema: StructType
+
     def read(self) -> DataFrame:
         """All rows, with their ``latest`` flag."""
 
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole table with ``rows``, keeping their flags; all or nothing."""
+
     def publish(self, rows: DataFrame, scopes: Sequence[Scope]) -> None:
         """Remove flagged rows and those in ``scopes``, and add ``rows``; all or nothing."""
 
 
-@dataclass(frozen=True)
 class PublishedFiles:
     """A published table kept as Parquet."""
 
-    table: ParquetTable
+    def __init__(self, table: ParquetTable):
+        self.table = table
+        self.schema = table.schema
 
     def read(self) -> DataFrame:
         """All rows, with their ``latest`` flag."""
         return self.table.read()
 
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole table with ``rows``, keeping their flags; all or nothing."""
+        self.table.overwrite(rows)
+
     def publish(self, rows: DataFrame, scopes: Sequence[Scope]) -> None:
         """Remove flagged rows and those in ``scopes``, and add ``rows``; all or nothing."""
         self.table.commit(self.stage(rows, scopes))
