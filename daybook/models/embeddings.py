@@ -8,57 +8,57 @@ from daybook.functions.vectors import dot, length
 from daybook.operators.events import named, timely, with_products
 from daybook.operators.funnel import STAGES
 from daybook.operators.graphs import both_ways
-from daybook.operators.looks import distinct_looks, members, shared_looks, with_twins
+from daybook.operators.looks import distinct_looks, leaders, shared_looks, with_twins
 from daybook.operators.skew import attach, number_rows
 from daybook.session import materialize
 from daybook.sources.exports import Export
 
+# Matrix entries that one task of the factorisation holds in memory.
+ENTRIES_PER_BLOCK = 2_000_000
+
 
 def product_embeddings(looks: DataFrame, dimensions: int = 24, seed: int = 7) -> DataFrame:
     """A unit ``embedding`` for every product in the ``looks``, and how many looks hold it.
 
-    Alternating least squares factorises the matrix of which products share looks, weighted by how
-    much more often than by chance they do. Two lipsticks never share a look, but get similar
+    Alternating least squares factorises the matrix of how much more often than by chance two
+    products share a look (Levy and Goldberg, 2014). Two lipsticks never share one, but get similar
     vectors if they go with the same blushes. Unlike word2vec, this keeps the vectors distributed,
-    so the tail of home-made shades may grow without limit. Twins share a vector.
+    so the tail of home-made shades may keep growing. Twins share a vector, and a product that has
+    no other company gets zeros.
     """
     products = materialize(with_twins(looks))
-    leaders = products.where(F.col("product") == F.col("leader")).select("product", "looks")
-    numbered = number_rows(leaders, [], ["product"], "id")
-    nodes = materialize(numbered.select(F.col("id").cast("int"), "looks", "product"))
-    if nodes.isEmpty():
-        return products.select("product", "looks", F.array().cast("array<double>").alias("embedding"))
-
-    blocks = max(nodes.rdd.getNumPartitions(), looks.sparkSession.sparkContext.defaultParallelism)
-    learner = ALS(
-        rank=dimensions,
-        maxIter=6,
-        regParam=0.05,
-        implicitPrefs=True,
-        alpha=4.0,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=seed,
-    )
-    factors = learner.fit(materialize(_affinities(looks, nodes))).userFactors
-    unit = F.transform("features", lambda x: F.coalesce(F.try_divide(x, "length"), F.lit(0.0)))
-    vectors = (
-        factors.join(nodes, "id")
-        .withColumn("length", length(F.col("features").cast("array<double>")))
-        .select(F.col("product").alias("leader"), unit.alias("embedding"))
-    )
-    return attach(products, vectors, ["leader"]).select("product", "looks", "embedding")
+    numbered = number_rows(leaders(products), [], ["product"], "id")
+    nodes = materialize(numbered.select(F.col("id").cast("int"), "strength", "product"))
+    matrix = materialize(_positive_pmi(looks, nodes, products))
+    vectors = _unit_factors(matrix, dimensions, seed).join(nodes, "id")
+    by_leader = vectors.select(F.col("product").alias("leader"), "embedding")
+    embedding = F.coalesce("embedding", F.array_repeat(F.lit(0.0), dimensions)).alias("embedding")
+    return attach(products, by_leader, ["leader"], "left").select("product", "looks", embedding)
 
 
-def _affinities(looks: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The matrix entries. A product also goes with itself, so one without company has a row too."""
-    together = both_ways(shared_looks(looks, nodes)).select(
+def _positive_pmi(looks: DataFrame, nodes: DataFrame, products: DataFrame) -> DataFrame:
+    """The pointwise mutual information of each two nodes, where it is above zero."""
+    all_strength = products.agg(F.sum("strength")).scalar()
+    by_chance = F.col("node.strength") / all_strength * F.col("neighbour.strength")
+    entries = both_ways(shared_looks(looks, nodes)).select(
         F.col("node.id").alias("user"),
         F.col("neighbour.id").alias("item"),
-        F.log1p("looks_both").alias("rating"),
+        F.log(F.col("looks_both") / by_chance).alias("rating"),
     )
-    alone = nodes.select(F.col("id").alias("user"), F.col("id").alias("item"), F.lit(1.0).alias("rating"))
-    return together.unionByName(alone)
+    return entries.where(F.col("rating") > 0)
+
+
+def _unit_factors(matrix: DataFrame, dimensions: int, seed: int) -> DataFrame:
+    """The ``embedding`` of each ``id`` that has a row in the matrix."""
+    spark, entries = matrix.sparkSession, matrix.count()
+    if entries == 0:
+        return spark.createDataFrame([], "id int, embedding array<double>")
+    learner = ALS(rank=dimensions, maxIter=6, regParam=0.05, implicitPrefs=True, seed=seed)
+    learner.setNumBlocks(max(entries // ENTRIES_PER_BLOCK, 4))
+    factors = learner.fit(matrix).userFactors.select("id", F.col("features").cast("array<double>"))
+    measured = factors.withColumn("length", length("features")).where(F.col("length") > 0)
+    unit = F.transform("features", lambda x: x / F.col("length"))
+    return measured.select("id", unit.alias("embedding"))
 
 
 def nearest_products(embeddings: DataFrame, product: str, places: int = 10) -> DataFrame:

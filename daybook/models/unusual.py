@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.totals import sum_if, sums
-from daybook.operators.events import DEVICE, dated, identified, is_timely
+from daybook.functions.totals import sums
+from daybook.operators.events import DEVICE, identified, timely
 from daybook.session import materialize
 from daybook.sources.exports import Export
 
@@ -12,9 +12,9 @@ from daybook.sources.exports import Export
 SUSPICIONS = {
     "peak_daily_origins": "shared_id",
     "events_per_active_day": "bot",
-    "peak_daily_events": "burst",
+    "peak_to_mean_events": "burst",
     "copies_per_event": "replayed_events",
-    "events_per_timely_event": "wrong_clock",
+    "events": "test_rig",
 }
 
 # Most devices agree exactly on some signals. This floor under the spread of a signal's logarithm
@@ -28,8 +28,9 @@ NORMAL_IQR = 1.349
 def unusual_devices(events: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Every device with its signals, a ``score``, and a ``suspicion`` if it passes ``threshold``.
 
-    The score is the greatest robust z-score among the signals, on a logarithmic scale. Medians and
-    quartiles set that scale, so the devices being looked for cannot hide by distorting it.
+    Only timely events are judged, since no others reach the counts. The score is the greatest
+    robust z-score among the signals, on a logarithmic scale. Medians and quartiles set that scale,
+    so the devices being looked for cannot hide by distorting it.
     """
     devices = materialize(_signals(events))
     quartiles = devices.agg(
@@ -52,24 +53,21 @@ def unusual_devices(events: DataFrame, threshold: float = 3.5) -> DataFrame:
 
 def _signals(events: DataFrame) -> DataFrame:
     """Per device, what it did. An origin is a country and system that it reported on one date."""
-    content = F.xxhash64("e_key", "f_timestamp_day", F.sort_array(F.map_entries("e_segment_map")))
-    is_dated = F.col("date").isNotNull()
-    timely_events = sum_if(is_dated, "events")
+    content = F.xxhash64("e_key", F.sort_array(F.map_entries("e_segment_map")))
     return (
-        identified(dated(events))
-        .groupBy(DEVICE, F.when(is_timely(), F.col("date")).alias("date"), "country", "os")
+        identified(timely(events))
+        .groupBy(DEVICE, "date", "country", "os")
         .agg(F.count("*").alias("events"), F.count_distinct(content).alias("different"))
         .groupBy(DEVICE, "date")
         .agg(*sums("events", "different"), F.count(F.concat("country", "os")).alias("origins"))
         .groupBy(DEVICE)
         .agg(
             F.sum("events").alias("events"),
-            F.count("date").alias("active_days"),
-            F.max(F.when(is_dated, F.col("origins")).otherwise(0)).alias("peak_daily_origins"),
-            (timely_events / F.greatest(F.count("date"), F.lit(1))).alias("events_per_active_day"),
-            F.max(F.when(is_dated, F.col("events")).otherwise(0)).alias("peak_daily_events"),
+            F.count("*").alias("active_days"),
+            F.max("origins").alias("peak_daily_origins"),
+            F.avg("events").alias("events_per_active_day"),
+            (F.max("events") / F.avg("events")).alias("peak_to_mean_events"),
             (F.sum("events") / F.sum("different")).alias("copies_per_event"),
-            ((F.sum("events") + 1) / (timely_events + 1)).alias("events_per_timely_event"),
         )
     )
 

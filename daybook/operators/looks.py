@@ -54,6 +54,11 @@ def with_twins(looks: DataFrame) -> DataFrame:
     return attach(products, classes, same_looks).drop("high", "low")
 
 
+def leaders(products: DataFrame) -> DataFrame:
+    """The rows of :func:`with_twins` that stand for their twins."""
+    return products.where(F.col("product") == F.col("leader"))
+
+
 def shared_looks(looks: DataFrame, products: DataFrame) -> DataFrame:
     """For the given ``products`` only, the ``looks_both`` of each two that share any.
 

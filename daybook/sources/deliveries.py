@@ -65,6 +65,9 @@ class Deliveries:
                 self._folder.move_to(inbox._folder, name)
 
     def _day_folders(self) -> dict[str, date]:
+        if not self._folder.exists():
+            # Taking a mistyped path for a run of missing days would empty them in the stores.
+            raise FileNotFoundError(f"there is no folder of deliveries at {self._folder.path}")
         days = {}
         for name in self._folder.names():
             if match := re.fullmatch(DAY_FOLDER, name):

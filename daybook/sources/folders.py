@@ -20,9 +20,13 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether anything lies at this path."""
+        return self._fs.exists(self._root)
+
     def names(self) -> list[str]:
         """The names of the files and folders directly inside, sorted."""
-        if not self._fs.exists(self._root):
+        if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._root))
 

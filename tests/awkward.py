@@ -74,7 +74,9 @@ def _value(dice):
     if dice.random() < 0.15:
         return dice.choice([None, "", "^", "^^", "^a", "a^^"])
     pieces = dice.choices(PIECES, k=dice.choice([1, 1, 2, 3]))
-    return "^".join(pieces + [f"p{dice.randrange(150)}"] * dice.choice([0, 1]))
+    shade = dice.randrange(dice.choice([5, 150]))
+    often_together = [f"p{shade}", f"q{shade}"]
+    return "^".join(pieces + often_together[: dice.choice([0, 0, 0, 1, 2, 2])])
 
 
 def _event(dice):
