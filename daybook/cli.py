@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from daybook.catalog import catalog
 from daybook.days import parse_day
-from daybook.jobs import features, repair, users
+from daybook.jobs import compaction, features, repair, users
 from daybook.operators.allowlist import Allowlist
 from daybook.operators.funnel import STAGES, Stages
 from daybook.schemas import FEATURE_KEYS
@@ -26,6 +26,7 @@ ACTIONS = {
     "update": "ingest received days, then republish the dates they can touch",
     "ingest": "only replace received days in the store",
     "publish": "only republish the dates that received days can touch",
+    "compact": "merge the rows and files that appends left in received days of the store",
     "resume": "finish a publish that left flagged rows",
     "rollback": "undo a publish that left flagged rows",
 }
@@ -52,6 +53,8 @@ def _feature(args: Namespace) -> None:
             features.ingest(warehouse, _allowlist(spark, args), args.start, args.end)
         case "publish":
             features.publish(warehouse, args.start, args.end, stages)
+        case "compact":
+            compaction.compact_features(warehouse, args.start, args.end)
         case "resume":
             repair.resume(warehouse.event_count, partial(features.report, warehouse, stages=stages))
         case "rollback":
@@ -71,6 +74,8 @@ def _user(args: Namespace) -> None:
             users.publish_corrected(warehouse, args.start, args.end)
         case "publish":
             users.publish(warehouse, args.start, args.end)
+        case "compact":
+            compaction.compact_devices(warehouse, args.start, args.end)
         case "resume":
             repair.resume(warehouse.active_users, partial(users.report, warehouse))
         case "rollback":
@@ -150,7 +155,7 @@ def _add_warehouse_arguments(parser: ArgumentParser) -> None:
 
 def _add_job_arguments(parser: ArgumentParser, family: str, action: str) -> None:
     _add_warehouse_arguments(parser)
-    if action in ("update", "ingest", "publish"):
+    if action in ("update", "ingest", "publish", "compact"):
         parser.add_argument("start", type=_day, help="the first received day, yyyy-MM-dd")
         parser.add_argument("end", type=_day, nargs="?", help="the last one; by default the first")
     if action == "init":

@@ -64,6 +64,12 @@ class DayRange:
         """Every day up to the run date, which is today unless given."""
         return cls.parse(HISTORY_START, run_date or date.today())
 
+    @classmethod
+    def spanning(cls, days: Iterable[Day]) -> DayRange:
+        """The range from the earliest to the latest of ``days``."""
+        parsed = [parse_day(day) for day in days]
+        return cls(min(parsed), max(parsed))
+
     @classmethod
     def runs(cls, days: Iterable[date]) -> list[DayRange]:
         """The fewest ranges that hold exactly ``days``, in order."""

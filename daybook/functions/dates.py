@@ -1,6 +1,7 @@
 """Expressions over calendar days: strict parsing, lateness and reporting periods."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,12 @@ def valid_day(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{DAY_PATTERN}\z"), text.try_cast("date"))
 
 
+def is_one_of(column: str, days: Iterable[date]) -> Column:
+    """Whether a date column holds one of ``days``, as a predicate that can prune folders."""
+    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
+    return F.expr(f"`{column}` IN ({literals})") if literals else F.lit(False)
+
+
 def days_late() -> Column:
     """Days from a row's ``date`` to its ``received_date``."""
     return F.datediff("received_date", "date")

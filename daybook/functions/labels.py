@@ -38,6 +38,11 @@ def names_a_product(value: Column) -> Column:
     return F.rtrim(value, F.lit(SEPARATOR)) != ""
 
 
+def all_pieces(value: Column) -> Column:
+    """Everything between the separators, empty and repeated pieces included."""
+    return _if_several(value, F.split(value, re.escape(SEPARATOR)))
+
+
 def distinct_pieces(value: Column) -> Column:
     """The pieces that the feature store counts, each once and spelled as sent.
 
@@ -45,9 +50,14 @@ def distinct_pieces(value: Column) -> Column:
     ``['', a]`` and ``^`` gives nothing. The empty value is one empty piece.
     """
     pieces = F.split(F.rtrim(value, F.lit(SEPARATOR)), re.escape(SEPARATOR))
-    return F.when((value == "") | names_a_product(value), F.array_distinct(pieces))
+    return _if_several(value, F.when(names_a_product(value), F.array_distinct(pieces)))
 
 
 def product_ids(value: Column) -> Column:
     """The products that a value names: its distinct non-empty pieces in upper case."""
     return F.array_distinct(F.array_remove(F.split(F.upper(value), re.escape(SEPARATOR)), ""))
+
+
+def _if_several(value: Column, pieces: Column) -> Column:
+    """Most values are a single piece, and not splitting those halves the cost of an ingest."""
+    return F.when(~value.contains(SEPARATOR), F.array(value)).otherwise(pieces)

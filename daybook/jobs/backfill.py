@@ -11,7 +11,7 @@ from itertools import batched, islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.dates import each_day
+from daybook.functions.dates import each_day, is_one_of
 from daybook.operators.activity import device_days
 from daybook.operators.allowlist import Allowlist
 from daybook.operators.calendar import distinct_days
@@ -70,8 +70,8 @@ class RequestedBackfill:
     def _days(self, family: str) -> list[date]:
         """The requested days on which there is, or was, anything to read or to remove."""
         finished = map(date.fromisoformat, self._progress(family)["finished"])
-        known = sorted({*self.warehouse.raw.days(), *self._store(family).days(), *finished})
-        wanted = (F.col("family") == family) & F.col("received_date").isin(known)
+        known = {*self.warehouse.raw.days(), *self._store(family).days(), *finished}
+        wanted = (F.col("family") == family) & is_one_of("received_date", known)
         return sorted(distinct_days(requested_days(self.requests).where(wanted), "received_date"))
 
     def _ingest(self, family: str, days: Sequence[date]) -> None:
@@ -99,4 +99,4 @@ def backfill_keys(warehouse: Warehouse, added_keys: Sequence[str]) -> None:
     """
     store = warehouse.feature_store
     counts = count_uses(warehouse.raw.read(set(store.days())), Allowlist.of(added_keys))
-    store.replace_where(F.col("feature").isin(*added_keys), counts)
+    store.replace_where([F.col("feature").isin(*added_keys)], counts)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.days import DayRange
+from daybook.functions.dates import is_one_of
 from daybook.operators.calendar import distinct_days
 from daybook.operators.funnel import COUNTS, LABELS, PUBLISHED_KEY
 from daybook.schemas import DATE, LONG, TEXT, columns
@@ -56,7 +57,7 @@ def apply_changes(published: DayTable, changes: DataFrame, window: DayRange) ->
     current = published.read(dates).where(~is_flagged())
     unchanged = current.join(changes, list(PUBLISHED_KEY), "left_anti")
     upserts = changes.where(F.col("change_type") != DELETE).select(*PUBLISHED_KEY, *COUNTS)
-    rewritten = window.covers("date") & (F.col("date").isin(sorted(dates)) | is_flagged())
+    rewritten = [is_one_of("date", dates), window.covers("date") & is_flagged()]
     published.replace_where(rewritten, unchanged.unionByName(as_current(upserts)))
 
 

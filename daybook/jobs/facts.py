@@ -29,6 +29,8 @@ def facts_table(spark: SparkSession, path: str) -> DayTable:
     return DayTable(spark, path, FACTS, "received_date", rebalance=False)
 
 
-def flatten(events: DataFrame, days: Container[date], allowlist: Allowlist, facts: DayTable) -> None:
+def flatten(
+    events: DataFrame, days: Container[date], allowlist: Allowlist, facts: DayTable
+) -> None:
     """Replace ``days`` with the uses in ``events``, the rows read from those days' folders."""
     facts.replace_days(days, piece_uses(timely(events), allowlist).withColumns(product_labels()))

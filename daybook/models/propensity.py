@@ -35,13 +35,13 @@ def save_propensity(
         )
         .where(F.col("tryouts") > 0)
     )
-    overall = trials.where(is_training).agg((F.count_if("saved") + 1) / (F.count("*") + 2)).first()[0]
+    smoothed_rate = (F.count_if("saved") + 1) / (F.count("*") + 2)
+    overall = trials.where(is_training).agg(smoothed_rate).first()[0]
     described = trials
     for key, name in (("product", "product"), (DEVICE, "device")):
-        record = _track_record(trials, key, is_training, overall)
+        record = materialize(_track_record(trials, key, is_training, overall))
         named = record.toDF(key, "date", f"{name}_trials", f"{name}_log_odds")
         described = attach(described, named, [key, "date"])
-    described = materialize(described)
     signals = [
         F.col("product_log_odds"),
         F.col("device_log_odds"),

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.days import Day, parse_day
-from daybook.functions.labels import feature_name, product_ids
+from daybook.functions.labels import feature_name
 from daybook.operators.allowlist import Allowlist
-from daybook.operators.events import DEVICE, identified, named, timely
+from daybook.operators.events import DEVICE, device_products
 from daybook.operators.funnel import STAGES, Stages
-from daybook.operators.skew import attach, number_rows, top_per_group
+from daybook.operators.skew import attach, count_up, number_rows, top_per_group
 from daybook.session import materialize
 from daybook.sources.exports import Export
 
@@ -37,35 +37,31 @@ def product_recommendations(
     Only products that ``min_devices`` devices tried are candidates. A ``score`` is the product's
     smoothed share of everything that the device's taste group tried.
     """
-    tryouts = named(identified(timely(events)), stages.tryout)
-    history = _history(tryouts.where(F.col("date") < parse_day(before)), allowlist, min_devices)
+    tryouts = device_products(events, allowlist, stages.tryout)
+    history = _history(tryouts.where(F.col("date") < parse_day(before)), min_devices)
     devices = materialize(_first_tastes(history))
     for _ in range(REGROUPINGS):
         devices = materialize(_regroup(history, devices))
 
     # A device's best untried products lie within its group's first ``places + tried``.
-    depth = F.sequence(F.lit(1).cast("long"), F.col("tried") + places)
-    wanted = devices.select(DEVICE, "taste", F.explode(depth).alias("rank"))
+    wanted = count_up(devices, F.col("tried") + places, "rank")
     offers = attach(wanted, _rankings(history, devices), ["taste", "rank"])
     untried = offers.join(history, [DEVICE, "product"], "left_anti")
     best = top_per_group(untried, [DEVICE], ["rank"], places)
     return best.select(DEVICE, "place", "product", "score")
 
 
-def _history(tryouts: DataFrame, allowlist: Allowlist, min_devices: int) -> DataFrame:
+def _history(tryouts: DataFrame, min_devices: int) -> DataFrame:
     """Each device's distinct candidates, with a ``feature`` that it tried each under."""
-    tried = materialize(
-        allowlist.entries(tryouts)
-        .withColumn("product", F.explode_outer(product_ids(F.col("value"))))
-        .groupBy(DEVICE, "product")
-        .agg(F.min(F.hash(feature_name(F.col("feature")))).alias("feature"))
-    )
+    feature = F.min(F.hash(feature_name(F.col("feature"))))
+    tried = materialize(tryouts.groupBy(DEVICE, "product").agg(feature.alias("feature")))
     audiences = tried.groupBy("product").agg(F.count("product").alias("audience"))
-    return materialize(attach(tried, audiences.where(F.col("audience") >= min_devices), ["product"]))
+    candidates = audiences.where(F.col("audience") >= min_devices)
+    return materialize(attach(tried, candidates, ["product"]))
 
 
 def _first_tastes(history: DataFrame) -> DataFrame:
-    """A starting point: devices share a ``taste`` if the same feature stands out in their history."""
+    """A starting point: devices share a ``taste`` if one feature stands out in their history."""
     overall = history.groupBy("feature").agg(F.count("*").alias("overall"))
     mix = attach(history.groupBy(DEVICE, "feature").count(), overall, ["feature"])
     favourite = F.max_by("feature", F.struct(F.col("count") / F.sqrt("overall"), "feature"))
@@ -87,7 +83,8 @@ def _regroup(history: DataFrame, devices: DataFrame) -> DataFrame:
     fits = F.array(*map(likelihood, range(TASTES)))
     best = (F.array_position(fits, F.array_max(fits)) - 1).cast("int")
     members = attach(history, devices, [DEVICE])
-    return attach(members, _fans(members), ["product"]).groupBy(DEVICE, "tried").agg(best.alias("taste"))
+    compared = attach(members, _fans(members), ["product"])
+    return compared.groupBy(DEVICE, "tried").agg(best.alias("taste"))
 
 
 def _rankings(history: DataFrame, devices: DataFrame) -> DataFrame:
@@ -98,7 +95,8 @@ def _rankings(history: DataFrame, devices: DataFrame) -> DataFrame:
     share = (F.col("own_fans") + prior) / (F.lit(sizes)[F.col("taste")] + PRIOR_TRIES)
     scores = (
         _fans(attach(history, devices, [DEVICE]))
-        .select("product", audience.alias("audience"), F.posexplode("fans").alias("taste", "own_fans"))
+        .withColumn("audience", audience)
+        .select("product", "audience", F.posexplode("fans").alias("taste", "own_fans"))
         .select("taste", "product", share.alias("score"))
     )
     return number_rows(scores, ["taste"], [F.desc("score"), "product"], "rank")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from daybook.functions.labels import feature_name
 from daybook.functions.vectors import distance, mean_vector
 from daybook.operators.allowlist import Allowlist
-from daybook.operators.events import DEVICE, identified, named, timely
+from daybook.operators.events import DEVICE, device_events
 from daybook.operators.funnel import STAGES, Stages
 from daybook.operators.skew import attach
 from daybook.session import materialize, run_together
@@ -28,7 +28,7 @@ def device_segments(
     A profile is the share of the device's try-outs that went to each feature, so heavy and light
     users of the same taste end up together.
     """
-    entries = allowlist.entries(named(identified(timely(events)), stages.tryout))
+    entries = allowlist.entries(device_events(events, stages.tryout))
     mixes = materialize(
         entries.groupBy(DEVICE, feature_name(F.col("feature")).alias("feature"))
         .count()
@@ -39,7 +39,8 @@ def device_segments(
         )
     )
     # There are at most as many features as listed keys.
-    features = sorted(row[0] for row in mixes.select(F.explode(F.map_keys("mix"))).distinct().collect())
+    tried = mixes.select(F.explode(F.map_keys("mix")).alias("feature")).distinct()
+    features = sorted(row.feature for row in tried.collect())
     if not features:
         return mixes.select(DEVICE, "uses", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
     shares = [F.coalesce(F.col("mix")[name], F.lit(0)) / F.col("uses") for name in features]
@@ -52,10 +53,9 @@ def device_segments(
 
 def _cluster(profiles: DataFrame, segments: int) -> DataFrame:
     points = materialize(profiles.withColumn("features", array_to_vector("profile")))
-    learners = [
-        KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment") for seed in SEEDS
-    ]
-    models = run_together(points.sparkSession, *[partial(each.fit, points) for each in learners])
+    learner = partial(KMeans, k=segments, maxIter=100, tol=1e-3, predictionCol="segment")
+    fits = [partial(learner(seed=seed).fit, points) for seed in SEEDS]
+    models = run_together(points.sparkSession, *fits)
     return min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
 

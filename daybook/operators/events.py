@@ -7,6 +7,7 @@ from daybook.days import MAX_LATENESS_DAYS
 from daybook.functions.dates import days_late, valid_day
 from daybook.functions.labels import (
     SEPARATOR,
+    all_pieces,
     distinct_pieces,
     feature_name,
     names_a_product,
@@ -32,7 +33,9 @@ def is_timely() -> Column:
 
 def timely(events: DataFrame) -> DataFrame:
     """The dated events that count: those that arrived 0 to 30 days after a valid date."""
-    return dated(events).where(is_timely())
+    kept = dated(events).where(is_timely())
+    # Spark evaluates ``date`` again after the filter, where its form needs no second check.
+    return kept.withColumn("date", F.col("f_timestamp_day").try_cast("date"))
 
 
 def identified(rows: DataFrame) -> DataFrame:
@@ -72,6 +75,22 @@ def product_uses(events: DataFrame, allowlist: Allowlist) -> DataFrame:
     return uses.where(F.col("product").isNotNull()).drop("products")
 
 
+def product_mentions(events: DataFrame, allowlist: Allowlist) -> DataFrame:
+    """One row each time an event names a ``product``, with the key as ``feature``.
+
+    Unlike :func:`product_uses`, this repeats a product that one event names twice. It costs half as
+    much, so prefer it wherever devices are counted rather than events.
+    """
+    entries = allowlist.entries(events)
+    pieces = entries.withColumn("value", F.explode(all_pieces(F.col("value"))))
+    return pieces.where(F.col("value") != "").withColumn("product", F.upper("value")).drop("value")
+
+
+def device_events(events: DataFrame, *names: str) -> DataFrame:
+    """The raw events that are timely, name a device and have one of these names."""
+    return named(identified(timely(events)), *names)
+
+
 def device_products(events: DataFrame, allowlist: Allowlist, *names: str) -> DataFrame:
-    """The product uses in those raw events that are timely, name a device and have these names."""
-    return product_uses(named(identified(timely(events)), *names), allowlist)
+    """The products that devices mention in timely events with these names, repeats included."""
+    return product_mentions(device_events(events, *names), allowlist)

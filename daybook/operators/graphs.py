@@ -1,6 +1,6 @@
 """Connected components and PageRank as repeated joins and aggregations.
 
-Every pass ends in a checkpoint in the shared folder, so losing an executor costs one pass at most.
+Their state is saved in the shared folder as they go, so losing an executor costs a few steps.
 """
 
 import math
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.skew import attach
-from daybook.session import materialize
+from daybook.session import materialize, write_down
 
 STEPS_PER_CHECKPOINT = 5
 
@@ -27,9 +27,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014). The edges never multiply, and the passes grow with the logarithm
     of a chain's length.
     """
-    links = materialize(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
+    links = write_down(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = write_down(_small_star(_large_star(links)))
     return links.toDF("node", "root")
 
 

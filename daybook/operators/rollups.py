@@ -1,4 +1,7 @@
-"""Totals over every subset of some label columns, with ``All`` for a rolled-up label."""
+"""Totals over every subset of some label columns, with ``All`` for a rolled-up label.
+
+A row's ``rollup_level`` has one bit for each rolled-up label, the last label being the lowest bit.
+"""
 
 from collections.abc import Sequence
 from itertools import combinations
@@ -9,31 +12,31 @@ from pyspark.sql import functions as F
 ALL = "All"
 
 
-def under_every_rollup(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Repeat each row for every way to replace some of its ``labels`` with ``All``.
-
-    Grouping the result by its labels gives the published form of a cube, in which a label that
-    really is ``All`` adds up with the rollup. ``cube`` keeps those two apart and would need a
-    second shuffle to merge them.
-    """
-    for label in labels:
-        rows = rows.withColumn(label, F.explode(F.array(F.col(label), F.lit(ALL))))
-    return rows
-
-
 def levelled_cube(
     rows: DataFrame, keys: Sequence[str], labels: Sequence[str], totals: Sequence[Column]
 ) -> DataFrame:
-    """Aggregate by ``keys`` and each subset of ``labels``, keeping null and ``All`` labels apart.
-
-    ``rollup_level`` has one bit for each rolled-up label, the last label being the lowest bit.
-    """
+    """Aggregate by ``keys`` and each subset of ``labels``, with null and ``All`` labels apart."""
     subsets = [kept for size in range(len(labels) + 1) for kept in combinations(labels, size)]
     cube = rows.groupingSets([[*keys, *kept] for kept in subsets], *keys, *labels).agg(
         F.grouping_id().cast("int").alias("rollup_level"), *totals
     )
+    return _show_rollups(cube, labels)
+
+
+def under_every_rollup(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Repeat each row for every ``rollup_level``, to be grouped by the caller.
+
+    This saves a shuffle over :func:`levelled_cube` in two cases. Grouped without the level, a label
+    that really is ``All`` adds up with the rollup, as in the published funnel. And rows that are
+    partitioned by a key stay so, whereas grouping sets always shuffle their copies.
+    """
+    levels = F.explode(F.lit(list(range(2 ** len(labels)))))
+    return _show_rollups(rows.withColumn("rollup_level", levels), labels)
+
+
+def _show_rollups(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
     shown = {
         label: F.when(F.getbit("rollup_level", F.lit(bit)) == 1, ALL).otherwise(F.col(label))
         for bit, label in enumerate(reversed(labels))
     }
-    return cube.withColumns(shown)
+    return rows.withColumns(shown)

@@ -1,6 +1,6 @@
 """Finding sets that overlap heavily, without comparing every set with every other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.pairs import pairs_within
@@ -10,11 +10,16 @@ from daybook.session import materialize
 # Sets with a similarity of 0.5 share at least one of these MinHash bands 99.9 times in 100.
 BANDS, HASHES_PER_BAND = 60, 3
 
+# Bands that share one aggregation buffer. All of them would be too wide for generated code.
+BANDS_PER_ROW = 6
+
 # The low bits of every hash identify the element, so that a minimum tells where it came from.
 ELEMENT_BITS = 16
 
 
-def similar_sets(rows: DataFrame, name: str, element: str, min_size: int, floor: float) -> DataFrame:
+def similar_sets(
+    rows: DataFrame, name: str, element: str, min_size: int, floor: float
+) -> DataFrame:
     """Sets ``a`` < ``b`` whose estimated Jaccard ``similarity`` is at least ``floor``.
 
     ``rows`` lists the elements of named sets, repeats allowed. MinHash bands propose pairs; they
@@ -44,7 +49,7 @@ def _candidates(elements: DataFrame, floor: float) -> DataFrame:
     crowds = banded.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
     pairs = pairs_within(attach(banded, crowds, ["bucket"]), ["bucket"], "member", "crowd")
     close = F.least("a.size", "b.size") >= floor * F.greatest("a.size", "b.size")
-    return pairs.where(close).select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct()
+    return pairs.where(close).select("a.set", "b.set").toDF("a", "b").distinct()
 
 
 def _bands(elements: DataFrame) -> DataFrame:
@@ -54,14 +59,19 @@ def _bands(elements: DataFrame) -> DataFrame:
     in one bucket. Similar sets share several elements, so they lose almost nothing.
     """
     mask = (1 << ELEMENT_BITS) - 1
-    seeds = [F.col("band") * HASHES_PER_BAND + row for row in range(HASHES_PER_BAND)]
     tag = F.col("element").bitwiseAND(mask)
-    minima = [F.min(F.xxhash64("element", seed).bitwiseAND(~mask).bitwiseOR(tag)) for seed in seeds]
-    tags = [minimum.bitwiseAND(mask) for minimum in minima]
+
+    def bucket(offset: int) -> Column:
+        first_seed = (F.col("first_band") + offset) * HASHES_PER_BAND
+        hashes = [F.xxhash64("element", first_seed + row) for row in range(HASHES_PER_BAND)]
+        minima = [F.min(value.bitwiseAND(~mask).bitwiseOR(tag)) for value in hashes]
+        tags = [minimum.bitwiseAND(mask) for minimum in minima]
+        return F.when(F.least(*tags) < F.greatest(*tags), F.xxhash64(*minima))
+
     return (
-        elements.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))))
-        .groupBy("set", "size", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"), (F.least(*tags) < F.greatest(*tags)).alias("mixed"))
-        .where("mixed")
-        .select("bucket", F.struct("set", "size").alias("member"))
+        elements.withColumn("first_band", F.explode(F.lit(list(range(0, BANDS, BANDS_PER_ROW)))))
+        .groupBy("set", "size", "first_band")
+        .agg(F.array(*map(bucket, range(BANDS_PER_ROW))).alias("buckets"))
+        .select(F.explode("buckets").alias("bucket"), F.struct("set", "size").alias("member"))
+        .where(F.col("bucket").isNotNull())
     )

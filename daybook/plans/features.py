@@ -8,21 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.days import Day, DayRange
 from daybook.jobs import changes, features, repair
 from daybook.operators.funnel import funnel_counts
-from daybook.plans.working_copy import END, RUN_DATE, START, working_copy
+from daybook.plans.working_copy import END, NIGHTS, RUN_DATE, START, working_copy
 from daybook.session import new_workspace
 from daybook.sources.exports import Export
 from daybook.sources.published import Scope
 from daybook.sources.tables import WholeTable
 
-NIGHTS = ("2024-04-11", "2024-04-12", "2024-04-13")
+UPDATED_TABLES = ("app_events", "feature_store", "event_count")
 
 
 def run_feature_ingest(
     spark: SparkSession, folder: str, start: Day = START, end: Day | None = END
 ) -> DataFrame:
     """The whole feature store after re-ingesting a range of received days."""
-    export = Export(spark, folder)
-    warehouse = working_copy(export, "app_events", "feature_store")
+    export, received = Export(spark, folder), DayRange.parse(start, end)
+    warehouse = working_copy(export, "app_events", "feature_store", received=received)
     features.ingest(warehouse, export.allowlist(), start, end)
     return warehouse.feature_store.read()
 
@@ -40,8 +40,8 @@ def run_feature_update(
     spark: SparkSession, folder: str, start: Day = START, end: Day | None = END
 ) -> DataFrame:
     """The whole published funnel after ingesting and then publishing a received range."""
-    export = Export(spark, folder)
-    warehouse = working_copy(export, "app_events", "feature_store", "event_count")
+    export, received = Export(spark, folder), DayRange.parse(start, end)
+    warehouse = working_copy(export, *UPDATED_TABLES, received=received)
     features.update(warehouse, export.allowlist(), start, end)
     return warehouse.event_count.read().drop("latest")
 
@@ -62,8 +62,8 @@ def run_feature_nightly_updates(
     The ``stopped`` night first gets as far as writing its figures without committing them, so
     readers keep the previous night's table until it is run again.
     """
-    export = Export(spark, folder)
-    warehouse = working_copy(export, "app_events", "feature_store", "event_count")
+    export, received = Export(spark, folder), DayRange.spanning(nights)
+    warehouse = working_copy(export, *UPDATED_TABLES, received=received)
     allowlist = export.allowlist()
     for night in nights:
         if night == stopped:

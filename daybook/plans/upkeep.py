@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.days import ALL_DAYS, Day, parse_day
-from daybook.jobs import archive, backfill, facts, quarantine, registry
+from daybook.jobs import archive, backfill, compaction, facts, quarantine, registry
 from daybook.operators.events import timely
 from daybook.plans.working_copy import working_copy
 from daybook.session import new_workspace
@@ -38,6 +38,13 @@ def run_new_key_backfill(
     return warehouse.feature_store.read()
 
 
+def run_feature_store_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole feature store after merging the rows that repeat a combination."""
+    warehouse = working_copy(Export(spark, folder), "feature_store")
+    compaction.compact_features(warehouse, ALL_DAYS.start, ALL_DAYS.end)
+    return warehouse.feature_store.read()
+
+
 def run_device_registry_upsert(
     spark: SparkSession, folder: str, second_merge_from: Day = "2024-04-16"
 ) -> DataFrame:

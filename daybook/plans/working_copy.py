@@ -7,21 +7,28 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from daybook.days import ALL_DAYS, DayRange
 from daybook.session import new_workspace, run_together
 from daybook.sources.deliveries import Deliveries
 from daybook.sources.exports import Export
 from daybook.sources.warehouse import Warehouse
 
-# The received range and the run date that are rehearsed unless others are given.
+# The received range, the nights and the run date that are rehearsed unless others are given.
 START, END = "2024-03-08", "2024-04-04"
+NIGHTS = ("2024-04-11", "2024-04-12", "2024-04-13")
 RUN_DATE = "2024-06-01"
 
 
-def working_copy(export: Export, *tables: str) -> Warehouse:
-    """A new warehouse that holds the named tables of the export. Its other tables are empty."""
+def working_copy(export: Export, *tables: str, received: DayRange = ALL_DAYS) -> Warehouse:
+    """A new warehouse that holds the named tables of the export. Its other tables are empty.
+
+    Stores and published tables are copied whole. Raw events are only input, and by far the largest
+    table, so a job that opens just the folders of some ``received`` days is given just those.
+    """
     copy = Warehouse.at(export.spark, new_workspace(export.spark))
+    events = export.events().where(received.covers("received_date"))
     loaders = {
-        "app_events": lambda: copy.raw.lay_out(export.events()),
+        "app_events": lambda: copy.raw.lay_out(events),
         "feature_store": lambda: copy.feature_store.overwrite(export.feature_store()),
         "device_store": lambda: copy.device_store.overwrite(export.device_store()),
         "event_count": lambda: copy.event_count.overwrite(export.event_count()),

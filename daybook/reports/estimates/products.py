@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from daybook.functions.totals import distinct_sketch
 from daybook.operators.allowlist import Allowlist
-from daybook.operators.events import DEVICE, device_products, named, product_uses, timely
+from daybook.operators.events import (
+    DEVICE,
+    device_events,
+    device_products,
+    named,
+    product_uses,
+    timely,
+)
 from daybook.operators.funnel import STAGES, Stages
 from daybook.operators.similarity import similar_sets
 from daybook.sources.exports import Export
@@ -24,7 +31,8 @@ def approx_product_reach(
 
     The window merges one small sketch per date instead of repeating each device for every day.
     """
-    daily = device_products(events, allowlist, stages.tryout).groupBy("product", "date").agg(
+    tried = product_uses(device_events(events, stages.tryout), allowlist)
+    daily = tried.groupBy("product", "date").agg(
         F.count("*").alias("tryouts"), distinct_sketch(DEVICE, REACH_SKETCH_BITS).alias("devices")
     )
     trailing = Window.partitionBy("product").orderBy(F.unix_date("date")).rangeBetween(1 - days, 0)

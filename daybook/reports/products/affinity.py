@@ -13,6 +13,7 @@ from daybook.operators.graphs import both_ways, connected_components, page_rank
 from daybook.operators.looks import (
     distinct_looks,
     frequent_sets,
+    leaders,
     product_looks,
     shared_looks,
     with_twins,
@@ -71,14 +72,13 @@ def product_groups(looks: DataFrame, min_looks: int = 2, one_in: int = 5) -> Dat
     """
     products = materialize(with_twins(looks))
     can_link = F.col("looks") >= min_looks
-    leaders = products.where(can_link & (F.col("product") == F.col("leader")))
     both = F.col("looks_both")
-    links = shared_looks(looks, leaders.select("product", "looks")).where(
+    links = shared_looks(looks, leaders(products).where(can_link).select("product", "looks")).where(
         (both >= min_looks) & (both * one_in >= F.col("a.looks") + F.col("b.looks") - both)
     )
     roots = connected_components(links.select("a.product", "b.product").toDF("a", "b"))
-    nodes = products.withColumn("node", F.when(can_link, F.col("leader")).otherwise(F.col("product")))
-    labelled = attach(nodes, roots, ["node"], "left").select(
+    node = F.when(can_link, F.col("leader")).otherwise(F.col("product"))
+    labelled = attach(products.withColumn("node", node), roots, ["node"], "left").select(
         "product", F.coalesce("root", "node").alias("group_label")
     )
     sizes = labelled.groupBy("group_label").agg(F.count("*").alias("group_size"))
@@ -92,33 +92,33 @@ def product_rank(looks: DataFrame, damping: float = 0.85, tolerance: float = 0.0
     """
     looks = looks.where(F.size("products") > 1)
     products = materialize(with_twins(looks).withColumn("node", F.monotonically_increasing_id()))
-    leaders = products.where(F.col("product") == F.col("leader"))
-    flows = materialize(_flows(looks, leaders))
+    nodes = leaders(products)
+    flows = materialize(_flows(looks, nodes))
 
     restart = (1 - damping) * F.col("twins") / products.agg(F.count("*")).scalar()
     pull = F.col("twins") * F.col("strength") / products.agg(F.sum("strength")).scalar()
-    start = leaders.select("node", restart.alias("restart"), (restart + damping * pull).alias("score"))
+    start = nodes.select("node", restart, restart + damping * pull).toDF("node", "restart", "score")
     ranked = (
         page_rank(flows.drop("partners"), start, damping, tolerance)
         .join(flows.groupBy("node").agg(F.sum("partners").alias("partners")), "node")
-        .join(leaders.select("node", "leader"), "node")
+        .join(nodes.select("node", "leader"), "node")
     )
     return attach(products, ranked.drop("node"), ["leader"]).select(
         "product", "partners", "strength", (F.col("score") / F.col("twins")).alias("score")
     )
 
 
-def _flows(looks: DataFrame, leaders: DataFrame) -> DataFrame:
+def _flows(looks: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per two nodes: the ``partners`` that one's products find in the other, and its ``share``."""
-    nodes = leaders.select("node", "twins", "strength", "product")
-    between = both_ways(shared_looks(looks, nodes)).select(
+    pairs = shared_looks(looks, nodes.select("node", "twins", "strength", "product"))
+    between = both_ways(pairs).select(
         F.col("node.node").alias("node"),
         F.col("neighbour.node").alias("neighbour"),
         F.col("neighbour.twins").alias("partners"),
         (F.col("looks_both") * F.col("node.twins") / F.col("neighbour.strength")).alias("share"),
     )
     others = F.col("twins") - 1
-    within = leaders.select(
+    within = nodes.select(
         "node",
         F.col("node").alias("neighbour"),
         others.alias("partners"),

@@ -1,7 +1,7 @@
-"""Reports on the distinct devices behind each product. The store has no devices, so they read events.
+"""Reports on the distinct devices behind each product.
 
-All of them shuffle by product and device together, which spreads both a best-seller and a shared
-device id over the cluster.
+The feature store has no devices, so they read raw events. All of them shuffle by product and device
+together, which spreads both a best-seller and a shared device id over the cluster.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -35,7 +35,9 @@ def trending_products(
     return best.select("week_start", "place", "product", "devices", "previous_devices", "gain")
 
 
-def product_reach_cube(events: DataFrame, allowlist: Allowlist, stages: Stages = STAGES) -> DataFrame:
+def product_reach_cube(
+    events: DataFrame, allowlist: Allowlist, stages: Stages = STAGES
+) -> DataFrame:
     """Exact monthly devices per stage, with every rollup over country, system and product.
 
     Distinct counts do not add up, so the cube is taken per device and only then counted.
@@ -86,7 +88,9 @@ def device_funnel(
     )
 
 
-def product_new_users(events: DataFrame, allowlist: Allowlist, stages: Stages = STAGES) -> DataFrame:
+def product_new_users(
+    events: DataFrame, allowlist: Allowlist, stages: Stages = STAGES
+) -> DataFrame:
     """Weekly active, first-time and cumulative devices of each product."""
     weeks = F.sort_array(F.collect_set(week_start("date")))
     so_far = Window.partitionBy("product").orderBy("week_start")

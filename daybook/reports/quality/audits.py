@@ -74,7 +74,7 @@ def published_rollup_audit(event_count: DataFrame) -> DataFrame:
     """
     current = event_count.where(~is_flagged())
     is_rollup = F.array_contains(F.array(*LABELS), ALL)
-    implied = under_every_rollup(current.where(~is_rollup), LABELS)
+    implied = under_every_rollup(current.where(~is_rollup), LABELS).drop("rollup_level")
     both = current.withColumn("implied", F.lit(False)).unionByName(
         implied.withColumn("implied", F.lit(True))
     )

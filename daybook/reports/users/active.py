@@ -1,6 +1,6 @@
 """Exact counts of active devices by period, place and feature."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import DAILY, MONTHLY, WEEKLY, periods
@@ -10,8 +10,7 @@ from daybook.operators.allowlist import Allowlist
 from daybook.operators.calendar import calendar
 from daybook.operators.events import DEVICE, feature_uses, identified, named, timely
 from daybook.operators.funnel import STAGES, Stages
-from daybook.operators.rollups import levelled_cube
-from daybook.operators.skew import attach
+from daybook.operators.rollups import under_every_rollup
 from daybook.sources.exports import Export
 
 TRAILING_DAYS = (1, 7, 30)
@@ -21,17 +20,24 @@ def active_users_cube(events: DataFrame) -> DataFrame:
     """Daily, weekly and monthly active and new devices, with every rollup over country and system.
 
     A device that travels counts in each of its countries and once in their rollup. It is new in the
-    period of its earliest date anywhere.
+    period of its earliest date anywhere. The window gathers each device's distinct dates and
+    labels, so its twelve copies of them are made and merged again without being shuffled.
     """
-    labels, period = ["country", "os"], ["period_start", "duration"]
-    seen = identified(timely(events)).select(DEVICE, "date", *labels).distinct()
-    first_seen = seen.groupBy(DEVICE).agg(F.min("date").alias("first_date"))
-    rows = attach(seen, first_seen, [DEVICE]).select("*", periods("date", [DAILY, WEEKLY, MONTHLY]))
-    flagged = rows.withColumn("is_new", F.col("first_date") >= F.col("period_start"))
+    labels = ["country", "os"]
+    group = ["period_start", "duration", *labels, "rollup_level"]
+    seen = (
+        identified(timely(events))
+        .select(DEVICE, "date", *labels)
+        .distinct()
+        .withColumn("first_date", F.min("date").over(Window.partitionBy(DEVICE)))
+        .select("*", periods("date", [DAILY, WEEKLY, MONTHLY]))
+    )
     return (
-        levelled_cube(flagged, [*period, DEVICE, "is_new"], labels, [])
-        .groupBy(*period, *labels, "rollup_level")
-        .agg(F.count("*").alias("active_users_count"), F.count_if("is_new").alias("new_users_count"))
+        under_every_rollup(seen, labels)
+        .select(DEVICE, *group, (F.col("first_date") >= F.col("period_start")).alias("new"))
+        .distinct()
+        .groupBy(*group)
+        .agg(F.count("*").alias("active_users_count"), F.count_if("new").alias("new_users_count"))
         .withColumnRenamed("period_start", "date")
     )
 
@@ -72,7 +78,8 @@ def feature_penetration(
         .groupBy("date", "feature")
         .agg(*[F.count_if(step).alias(f"{step}_users") for step in steps])
     )
-    shares = {f"{step}_share": F.col(f"{step}_users") / F.col("active_users_count") for step in steps}
+    everyone = F.col("active_users_count")
+    shares = {f"{step}_share": F.col(f"{step}_users") / everyone for step in steps}
     return users.join(active, "date").withColumns(shares)
 
 

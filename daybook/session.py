@@ -77,6 +77,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_down(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table, whose size Spark measures afresh.
+
+    A checkpoint keeps the size that was estimated for its plan. In a loop that joins a table with
+    itself, every pass squares that number, until the planner spends hours on multiplying it.
+    """
+    path = new_workspace(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -11,7 +11,7 @@ from collections.abc import Container, Iterable
 from contextlib import suppress
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,7 +19,10 @@ from daybook import schemas
 from daybook.days import ALL_DAYS, DAY_PATTERN, parse_day
 from daybook.sources.folders import Folder
 
-DAY_FOLDER = f"(?:received_date=)?({DAY_PATTERN})"
+DAY_PREFIX = "received_date="
+DAY_LENGTH = len("yyyy-MM-dd")
+DAY_FOLDER = f"(?:{DAY_PREFIX})?({DAY_PATTERN})"
+DAY_FOLDER_GLOB = f"{{{DAY_PREFIX},}}[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 DELIVERY_COLUMN = "a_complex_time"
 
 
@@ -46,11 +49,11 @@ class Deliveries:
         return self._date_rows(reader.parquet(*[f"{self._folder.path}/{name}" for name in names]))
 
     def stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
-        """The rows of all files as they arrive, oldest file first."""
+        """The rows of all day folders as they arrive, oldest file first."""
         reader = self.spark.readStream.schema(self._file_schema).option("recursiveFileLookup", True)
         if max_bytes_per_batch is not None:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-        return self._date_rows(reader.parquet(self._folder.path))
+        return self._date_rows(reader.parquet(f"{self._folder.path}/{DAY_FOLDER_GLOB}"))
 
     def lay_out(self, rows: DataFrame) -> None:
         """Write ``rows`` unchanged into day folders. The path must not exist yet."""
@@ -77,8 +80,20 @@ class Deliveries:
 
     def _date_rows(self, files: DataFrame) -> DataFrame:
         path = F.col("_metadata.file_path")
-        found = {"received_date": F.regexp_extract(path, f".*/{DAY_FOLDER}/", 1).try_cast("date")}
+        found = {"received_date": self._day_in(path)}
         if DELIVERY_COLUMN in self.schema.names:
             sub_folder = F.regexp_extract(path, f"/{DELIVERY_COLUMN}=([^/]+)/", 1)
             found[DELIVERY_COLUMN] = F.coalesce(DELIVERY_COLUMN, F.nullif(sub_folder, F.lit("")))
         return files.withColumns(found).select(*self.schema.names)
+
+    def _day_in(self, path: Column) -> Column:
+        """The day that a file's folder names.
+
+        This runs for every raw row, so it cuts the name out by position. Searching the path with a
+        pattern costs several times as much as the rest of a scan.
+        """
+        start = len(f"{self._folder.uri().rstrip('/')}/") + 1
+        name = F.substring(path, start, len(DAY_PREFIX) + DAY_LENGTH)
+        day = F.substring(F.replace(name, F.lit(DAY_PREFIX)), 1, DAY_LENGTH)
+        undated = F.raise_error(F.concat(path, F.lit(" lies in no calendar day's folder")))
+        return F.coalesce(day.try_cast("date"), undated)

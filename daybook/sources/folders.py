@@ -20,6 +20,10 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path in full, spelled the way Spark reports the paths of the files inside."""
+        return self._hadoop_path(self._fs.makeQualified(self._root).toString()).toUri().toString()
+
     def exists(self) -> bool:
         """Whether anything lies at this path."""
         return self._fs.exists(self._root)

@@ -80,5 +80,5 @@ class PublishedFiles:
 
     def stage(self, rows: DataFrame, scopes: Sequence[Scope]) -> Version:
         """Do all the work of :meth:`publish` short of showing it to readers."""
-        outdated = reduce(or_, [scope.matches() for scope in scopes], is_flagged())
-        return self.table.stage_replace_where(outdated, as_current(rows))
+        in_scope = reduce(or_, [scope.matches() for scope in scopes], F.lit(False))
+        return self.table.stage_replace_where([in_scope, is_flagged()], as_current(rows))

@@ -18,6 +18,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Container, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook.days import ALL_DAYS
+from daybook.functions.dates import is_one_of
 from daybook.operators.calendar import distinct_days
 from daybook.sources.folders import Folder
 
@@ -71,12 +73,16 @@ class ParquetTable(ABC):
         """Replace the whole table."""
         self.commit(self._stage(self.version(), [], rows))
 
-    def replace_where(self, condition: Column, rows: DataFrame) -> None:
-        """Remove the rows that meet ``condition`` and add ``rows``, in one step."""
-        self.commit(self.stage_replace_where(condition, rows))
+    def replace_where(self, conditions: Sequence[Column], rows: DataFrame) -> None:
+        """Remove the rows that meet any of the ``conditions`` and add ``rows``, in one step.
+
+        Given apart, a condition on the day prunes folders and one on another column reaches the
+        Parquet statistics. Joined by ``or``, they would do neither.
+        """
+        self.commit(self.stage_replace_where(conditions, rows))
 
     @abstractmethod
-    def stage_replace_where(self, condition: Column, rows: DataFrame) -> Version:
+    def stage_replace_where(self, conditions: Sequence[Column], rows: DataFrame) -> Version:
         """Write the files for :meth:`replace_where`, which stay unseen until :meth:`commit`."""
 
     def commit(self, staged: Version, progress: Progress | None = None) -> None:
@@ -125,9 +131,10 @@ class ParquetTable(ABC):
 class WholeTable(ParquetTable):
     """A table that is rewritten as a whole, because it is small or changes all over."""
 
-    def stage_replace_where(self, condition: Column, rows: DataFrame) -> Version:
+    def stage_replace_where(self, conditions: Sequence[Column], rows: DataFrame) -> Version:
         base = self.version()
-        return self._stage(base, [], _without(self._scan(base.folders), condition).unionByName(rows))
+        staying = _without(self._scan(base.folders), conditions)
+        return self._stage(base, [], staying.unionByName(rows))
 
     def _save(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path)
@@ -180,12 +187,16 @@ class DayTable(ParquetTable):
         """Add ``rows`` to their days in one step."""
         self.replace_days((), rows)
 
-    def stage_replace_where(self, condition: Column, rows: DataFrame) -> Version:
+    def stage_replace_where(self, conditions: Sequence[Column], rows: DataFrame) -> Version:
         base = self.version()
-        days = distinct_days(self._scan(base.folders).where(condition), self.day_column)
-        touched = [folder for folder in base.folders if _day_of(folder) in days]
+        if not base.folders:
+            return self._stage(base, [], rows)
+        current = self._scan(base.folders)
+        leaving = reduce(DataFrame.union, map(current.where, conditions))
+        days = distinct_days(leaving, self.day_column)
+        staying = _without(current.where(is_one_of(self.day_column, days)), conditions)
         kept = [folder for folder in base.folders if _day_of(folder) not in days]
-        return self._stage(base, kept, _without(self._scan(touched), condition).unionByName(rows))
+        return self._stage(base, kept, staying.unionByName(rows))
 
     def _save(self, rows: DataFrame, path: str) -> None:
         if self._rebalance:
@@ -212,5 +223,7 @@ def _day_of(folder: str) -> date:
     return date.fromisoformat(folder.rpartition("=")[2])
 
 
-def _without(rows: DataFrame, condition: Column) -> DataFrame:
-    return rows.where(~condition | F.isnull(condition))
+def _without(rows: DataFrame, conditions: Sequence[Column]) -> DataFrame:
+    for condition in conditions:
+        rows = rows.where(~condition | F.isnull(condition))
+    return rows

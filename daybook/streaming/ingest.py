@@ -35,6 +35,6 @@ def ingest_devices(events: DataFrame, store: DayTable, checkpoint: str) -> DataS
     """
 
     def append_unseen(batch: Batch) -> None:
-        store.append(batch.rows.exceptAll(store.read(batch.days)))
+        batch.append_unseen_to(store)
 
     return for_each_batch(events, checkpoint, device_days, "received_date", append_unseen)

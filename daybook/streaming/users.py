@@ -17,7 +17,9 @@ from daybook.streaming.batches import Batch, for_each_batch
 DEVICE_WEEKS = columns(week=DATE, f_device_id=TEXT, weekdays=LONG, is_first=BOOLEAN)
 
 
-def publish_users(events: DataFrame, published: PublishedTable, checkpoint: str) -> DataStreamWriter:
+def publish_users(
+    events: DataFrame, published: PublishedTable, checkpoint: str
+) -> DataStreamWriter:
     """After each batch, republish distinct and new devices from its earliest week onwards.
 
     Later weeks are included because a device may have counted as new in one of them. Both steps

@@ -1,5 +1,6 @@
 """Pairs, groups, ranks and bundles against brute force."""
 
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -92,11 +93,15 @@ def test_tiles_give_every_pair_exactly_once(spark, tile_size):
     assert_same_rows(pairs_within(rows, ["team"], "item", "at_most", tile_size), expected)
 
 
-def test_components_of_shuffled_chains(spark):
+def test_components_of_shuffled_chains(spark, capsys):
     chains = np.random.default_rng(1).permutation(600).reshape(3, 200).tolist()
     edges = [pair for chain in chains for pair in zip(chain, chain[1:])]
     rows = spark.createDataFrame([*edges, edges[0], (7, 7), (999, 999)], "a long, b long")
-    found = defaultdict(set)
-    for node, root in tuples(connected_components(rows)):
+    found, roots = defaultdict(set), connected_components(rows)
+    for node, root in tuples(roots):
         found[root] |= {node, root}
     assert found == {min(chain): set(chain) for chain in chains}
+
+    # A size estimate that compounds over the passes stalls the planner on longer chains.
+    roots.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ KiB", capsys.readouterr().out)

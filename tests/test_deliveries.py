@@ -1,13 +1,16 @@
+import pytest
+
 from daybook.days import DayRange
 from daybook.sources.deliveries import Deliveries
 from tests.rows import assert_same_rows, day, deliver, event, tuples
 
 
-def test_day_and_delivery_come_from_the_folder_names(spark, tmp_path):
-    raw = tmp_path / "export of" / "2020-01-01"
+@pytest.mark.parametrize("spelling", ["{}", "{}/", "file:{}", "file://{}", "{}/../2020-01-01"])
+def test_day_and_delivery_come_from_the_folder_names(spark, tmp_path, spelling):
+    raw = tmp_path / "100% export of #1" / "2020-01-01"
     deliver(raw, [event(), event(received=2)])
     deliver(raw, [event(received=2)], delivery="evening")
-    rows = Deliveries(spark, raw).read().select("received_date", "a_complex_time")
+    rows = Deliveries(spark, spelling.format(raw)).read().select("received_date", "a_complex_time")
     assert_same_rows(rows, [(day(0), "morning"), (day(2), "morning"), (day(2), "evening")])
 
 
@@ -22,6 +25,17 @@ def test_only_the_folders_of_the_range_are_opened(spark, tmp_path):
     assert raw.read(DayRange(day(0), day(5))).count() == 2
 
 
+def test_a_stream_reads_day_folders_of_both_kinds_and_nothing_else(spark, tmp_path):
+    raw = tmp_path / "raw"
+    deliver(raw, [event(on=number) for number in range(3)])
+    (raw / f"{day(1)}").rename(raw / f"received_date={day(1)}")
+    (raw / f"{day(2)}").rename(raw / f"{day(2)} copy")
+    writer = Deliveries(spark, raw).stream().select("received_date").writeStream
+    paths = {"path": f"{tmp_path}/days", "checkpointLocation": f"{tmp_path}/checkpoint"}
+    writer.options(**paths).trigger(availableNow=True).start().awaitTermination()
+    assert_same_rows(spark.read.parquet(paths["path"]), [(day(0),), (day(1),)])
+
+
 def test_missing_days_give_no_rows(spark, tmp_path):
     deliver(tmp_path, [event()])
     assert Deliveries(spark, tmp_path).read({day(5)}).collect() == []

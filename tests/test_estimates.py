@@ -115,7 +115,8 @@ def test_usage_quantiles(spark, folder):
         GROUP BY ALL
     """
     groups = keyed(in_duckdb(folder, exact))
-    for week, system, devices, *estimates in tuples(users.run_approx_usage_quantiles(spark, folder)):
+    result = users.run_approx_usage_quantiles(spark, folder)
+    for week, system, devices, *estimates in tuples(result):
         usages = groups.pop((week, system))
         assert devices == len(usages) and estimates == sorted(estimates)
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):

@@ -38,7 +38,12 @@ def test_pieces_lose_only_their_trailing_empties(spark):
 
 def test_products_are_upper_cased_by_unicode_rules_and_never_cut_short(spark):
     many = [f"P{number}" for number in range(20_000)]
-    expected = {"^a^A^^ a": ["A", " A"], "straße^é": ["STRASSE", "É"], "^": [], "^".join(many): many}
+    expected = {
+        "^a^A^^ a": ["A", " A"],
+        "straße^é": ["STRASSE", "É"],
+        "^": [],
+        "^".join(many): many,
+    }
     assert evaluate(spark, product_ids, expected) == expected
 
 
@@ -53,7 +58,8 @@ def test_keys_give_the_feature_and_the_kind_of_product(spark):
         ("sku", "sku", "item"),
     ]
     rows = [(key, key, "a") for key, *_ in expected]
-    labelled = spark.createDataFrame(rows, ["key", "feature", "value"]).withColumns(product_labels())
+    uses = spark.createDataFrame(rows, ["key", "feature", "value"])
+    labelled = uses.withColumns(product_labels())
     assert tuples(labelled.select("key", "feature", "sku_or_item")) == expected
 
 

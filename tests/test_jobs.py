@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 
 from daybook import schemas
 from daybook.days import ALL_DAYS, DayRange
-from daybook.jobs import archive, backfill, changes, features, quarantine, registry, users
+from daybook.jobs import (
+    archive,
+    backfill,
+    changes,
+    compaction,
+    features,
+    quarantine,
+    registry,
+    users,
+)
 from daybook.operators.events import timely
 from daybook.operators.funnel import funnel_counts
 from daybook.plans.working_copy import END, START, working_copy
@@ -126,7 +135,8 @@ def test_only_the_corrected_publish_keeps_one_row_for_a_cut_off_week(warehouse,
     deliver(tmp_path / "raw", [event(device="monday"), event(on=3, device="thursday")])
 
     def weekly():
-        return warehouse.active_users.read().where("duration = 'weekly'").select("active_users_count")
+        weeks = warehouse.active_users.read().where("duration = 'weekly'")
+        return weeks.select("active_users_count")
 
     users.init(warehouse)
     users.publish(warehouse, day(32))
@@ -143,7 +153,8 @@ def test_a_resumed_backfill_skips_finished_and_unrequested_days(spark, warehouse
         (3, day(9), "user", "update", "soon", None),
     ]
     queue = frame(spark, requests, schemas.RUN_REQUESTS)
-    job, store = backfill.RequestedBackfill(warehouse, LISTED, queue, "march"), warehouse.device_store
+    job = backfill.RequestedBackfill(warehouse, LISTED, queue, "march")
+    store = warehouse.device_store
     job.run(days_per_commit=1, max_commits=1)
     first_files = store.read().inputFiles()
     assert store.days() == [day(0)]
@@ -163,6 +174,23 @@ def test_backfilling_a_key_twice_counts_it_once(warehouse, tmp_path):
         assert_same_rows(counts, [("a", 1), ("n", 1)])
 
 
+def test_compaction_merges_appended_rows_and_changes_no_figure(warehouse, tmp_path):
+    deliver(tmp_path / "raw", whole_funnel(country=None) + whole_funnel() + whole_funnel(on=1))
+    update_both(warehouse, day(0), day(1))
+    stores, window = (warehouse.feature_store, warehouse.device_store), DayRange(day(0), day(1))
+    for store in stores:
+        store.append(store.read())
+    before = [tuples(job.report(warehouse, window)) for job in (features, users)]
+
+    compaction.compact_features(warehouse, day(0))
+    compaction.compact_devices(warehouse, day(0))
+    assert [store.read({day(0)}).count() for store in stores] == [6, 1]
+    assert [store.read({day(1)}).count() for store in stores] == [6, 2]
+    assert [len(store.read({day(0)}).inputFiles()) for store in stores] == [1, 1]
+    for job, figures in zip((features, users), before):
+        assert_same_rows(job.report(warehouse, window), figures)
+
+
 def test_merged_changes_give_the_recomputed_window_and_nothing_else(spark, exports, tmp_path):
     export, window = exports["awkward"], DayRange.parse(START, END).event_dates()
     table = working_copy(export, "event_count").event_count.table

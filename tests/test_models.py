@@ -117,7 +117,8 @@ def test_recommendations_are_complete_and_beat_best_sellers(exports, name):
     pairs = f"SELECT DISTINCT f_device_id, product FROM {USES} WHERE e_key = 'tryout' AND date"
     history, later = table(export, f"{pairs} < '{MAY}'"), table(export, f"{pairs} >= '{MAY}'")
     audience = history["product"].value_counts()
-    best_sellers = [product for _, product in sorted((-n, p) for p, n in audience.items() if n >= 3)]
+    candidates = [(-devices, product) for product, devices in audience.items() if devices >= 3]
+    best_sellers = [product for _, product in sorted(candidates)]
     candidates = set(best_sellers)
     tried = history[history["product"].isin(candidates)].groupby("f_device_id")["product"].agg(set)
 
@@ -160,12 +161,14 @@ def test_segments_are_a_good_k_means_solution(exports, name):
         """,
     )
     counts = pd.crosstab(uses.f_device_id, uses.feature)
-    result = device_segments(export.events(), export.allowlist()).toPandas().set_index("f_device_id")
+    segments = device_segments(export.events(), export.allowlist())
+    result = segments.toPandas().set_index("f_device_id")
     assert result.uses.to_dict() == counts.sum(axis=1).to_dict()
     points = counts.loc[result.index].to_numpy() / result.uses.to_numpy()[:, None]
     means = np.array([points[result.segment == segment].mean(axis=0) for segment in range(8)])
     distances = np.linalg.norm(points[:, None] - means, axis=2)
-    assert np.allclose(result.distance, distances[np.arange(len(points)), result.segment], atol=1e-9)
+    to_own_mean = distances[np.arange(len(points)), result.segment]
+    assert np.allclose(result.distance, to_own_mean, atol=1e-9)
     assert np.mean(result.distance <= distances.min(axis=1) + 1e-9) >= 0.98
     dice = np.random.default_rng(1)
     assert (result.distance**2).sum() <= 1.25 * min(lloyd_cost(points, dice) for _ in range(10))
@@ -243,7 +246,8 @@ def pair_accuracy(vectors, pairs):
 def test_embeddings_foresee_a_later_month_as_well_as_an_exact_factorisation(exports):
     export = exports["sf0.1"]
     earlier = export.events().where(F.col("f_timestamp_day") < MAY.isoformat())
-    learned = dict(tuples(product_embeddings(saved_looks(earlier, export.allowlist())).drop("looks")))
+    embeddings = product_embeddings(saved_looks(earlier, export.allowlist()))
+    learned = dict(tuples(embeddings.drop("looks")))
     pairs = table(
         export,
         f"""

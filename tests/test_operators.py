@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from daybook import schemas
 from daybook.operators.activity import device_days, distinct_user_counts, user_counts
 from daybook.operators.allowlist import Allowlist
-from daybook.operators.events import product_uses, timely
+from daybook.operators.events import product_mentions, product_uses, timely
 from daybook.operators.funnel import COUNTS, LABELS, Stages, count_uses, funnel_counts
-from daybook.operators.skew import attach, number_rows
+from daybook.operators.skew import attach, count_up, number_rows
 from daybook.reports.products.usage import feature_cube_all_cells
 from tests.rows import KEY, LISTED, assert_same_rows, day, event, frame, tuples, whole_funnel
 
@@ -30,6 +30,13 @@ def test_a_piece_counts_once_per_event_and_only_under_listed_keys(spark):
     assert tuples(counts) == [(day(0), day(0), "tryout", "US", "ios", KEY, "a", 2)]
 
 
+def test_mentions_repeat_a_product_and_uses_do_not(spark):
+    entries = {KEY: "^a^A^b^", "blush_item_guid": "a", "mode": "c"}
+    events = frame(spark, [event(e_segment_map=entries), event(value=""), event(value=None)])
+    assert_same_rows(product_mentions(events, LISTED).select("product"), zip("AAAB"))
+    assert_same_rows(product_uses(events, LISTED).select("product"), zip("AB"))
+
+
 def test_a_complete_cell_is_published_under_all_sixteen_rollups(spark):
     rows = published(spark, [event(received=3), *whole_funnel()])
     assert len(rows) == 16
@@ -56,7 +63,8 @@ def test_a_country_called_all_adds_to_the_rollup_unless_levels_are_kept(spark):
 
 def test_stages_can_have_other_names(spark):
     events = [event(name=name) for name in ("Try", "Try", "Snap", "Keep", "save")]
-    assert set(published(spark, events, stages=Stages("Try", "Snap", "Keep")).values()) == {(2, 1, 1)}
+    rows = published(spark, events, stages=Stages("Try", "Snap", "Keep"))
+    assert set(rows.values()) == {(2, 1, 1)}
 
 
 def test_established_and_distinct_user_counts_differ_as_documented(spark):
@@ -93,6 +101,14 @@ def test_attach_matches_null_keys(spark):
     assert_same_rows(attach(rows, totals, ["key"]), [(None, 1, 3), (None, 2, 3), ("a", 4, 4)])
 
 
+def test_counting_up_spreads_a_long_run_over_tasks(spark):
+    lengths = [1, 4, 5, 200]
+    rows = spark.createDataFrame(zip(lengths), "last long")
+    counted = count_up(rows, F.col("last"), "n", block=4)
+    assert_same_rows(counted, [(last, n) for last in lengths for n in range(1, last + 1)])
+    assert counted.where("last = 200").select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_numbering_continues_across_partitions(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(1000).withColumn("hot", F.col("id") >= 10)

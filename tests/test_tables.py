@@ -46,10 +46,18 @@ def test_rows_without_a_day_are_refused(spark, day_table):
 
 
 def test_replace_where_keeps_rows_for_which_the_condition_is_unknown(spark, table):
-    table.replace_where(F.col("name") >= "b", frame(spark, [(day(0), "z")], SCHEMA))
+    table.replace_where([F.col("name") >= "b"], frame(spark, [(day(0), "z")], SCHEMA))
     assert_same_rows(table.read(), [*BEFORE[:2], (day(1), None), (day(0), "z")])
 
 
+def test_replace_where_rewrites_only_days_that_meet_a_condition(spark, day_table):
+    files = day_table.read({day(0)}).inputFiles()
+    conditions = [F.col("date") == day(2), F.col("name") == "b"]
+    day_table.replace_where(conditions, frame(spark, [], SCHEMA))
+    assert_same_rows(day_table.read(), [*BEFORE[:2], (day(1), None)])
+    assert day_table.read({day(0)}).inputFiles() == files
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(table):
     with pytest.raises(Exception, match="lost"):
         table.overwrite(failing(table.read(), "name"))
@@ -57,14 +65,14 @@ def test_a_failed_write_leaves_the_table_as_it_was(table):
 
 
 def test_staged_rows_are_unseen_until_committed(spark, table):
-    staged = table.stage_replace_where(F.lit(True), frame(spark, [(day(0), "z")], SCHEMA))
+    staged = table.stage_replace_where([F.lit(True)], frame(spark, [(day(0), "z")], SCHEMA))
     assert_same_rows(table.read(), BEFORE)
     table.commit(staged)
     assert_same_rows(table.read(), [(day(0), "z")])
 
 
 def test_the_slower_of_two_writers_fails(spark, table):
-    slower = table.stage_replace_where(F.lit(True), frame(spark, [(day(0), "slow")], SCHEMA))
+    slower = table.stage_replace_where([F.lit(True)], frame(spark, [(day(0), "slow")], SCHEMA))
     table.overwrite(frame(spark, [(day(0), "fast")], SCHEMA))
     with pytest.raises(ConcurrentWriteError):
         table.commit(slower)
