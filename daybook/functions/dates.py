@@ -7,9 +7,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from daybook.days import DAY_PATTERN
+from daybook.functions.bitsets import bitset_of
 
 DAILY, WEEKLY, MONTHLY = "daily", "weekly", "monthly"
 
+# 5 January 1970, in days since the Unix epoch.
+FIRST_MONDAY = 4
+
 
 def valid_day(text: Column) -> Column:
     """The date that ``text`` names if it is exactly ``yyyy-MM-dd``, otherwise null.
@@ -36,22 +40,22 @@ def count_received_days() -> Column:
     Each of the 31 possible delays is one bit, so this needs no second shuffle as
     ``count_distinct`` would.
     """
-    return F.bit_count(F.bit_or(day_bit(days_late()))).cast("long")
+    return F.bit_count(bitset_of(days_late())).cast("long")
 
 
-def day_bit(offset: Column) -> Column:
-    """A 64-bit set that holds only the day at ``offset``, from 0 to 63."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), offset)
+def week_start(day: Column | str) -> Column:
+    """The Monday on or before ``day``."""
+    return F.trunc(day, "week")
 
 
-def day_offsets(days: Column, length: int) -> Column:
-    """The offsets below ``length`` that a set made of :func:`day_bit` values holds."""
-    return F.filter(F.sequence(F.lit(0), F.lit(length - 1)), lambda day: F.getbit(days, day) == 1)
+def week_number(day: Column | str) -> Column:
+    """The weeks from the first Monday of 1970 to the Monday on or before ``day``."""
+    return F.floor((F.unix_date(day) - FIRST_MONDAY) / 7).cast("int")
 
 
-def week_start(day: Column | str) -> Column:
-    """The Monday on or before ``day``."""
-    return F.trunc(day, "week")
+def nth_week(number: Column) -> Column:
+    """The Monday of the week that has this :func:`week_number`."""
+    return F.date_from_unix_date(number * 7 + FIRST_MONDAY)
 
 
 def month_start(day: Column | str) -> Column:

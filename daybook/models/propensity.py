@@ -8,8 +8,7 @@ from daybook.models.logistic import fit_probability
 from daybook.operators.allowlist import Allowlist
 from daybook.operators.events import DEVICE, device_products
 from daybook.operators.funnel import STAGES, Stages
-from daybook.operators.skew import attach
-from daybook.session import materialize
+from daybook.session import write_down
 from daybook.sources.exports import Export
 
 # A product's or device's save rate starts from the overall rate, weighted like this many trials.
@@ -26,7 +25,7 @@ def save_propensity(
     what really happened, for evaluation; no save from ``score_from`` on reaches the scores.
     """
     is_training = F.col("date") < parse_day(score_from)
-    trials = materialize(
+    trials = write_down(
         device_products(events, allowlist, stages.tryout, stages.save)
         .groupBy("date", DEVICE, "product")
         .agg(
@@ -39,9 +38,9 @@ def save_propensity(
     overall = trials.where(is_training).agg(smoothed_rate).first()[0]
     described = trials
     for key, name in (("product", "product"), (DEVICE, "device")):
-        record = materialize(_track_record(trials, key, is_training, overall))
+        record = _track_record(trials, key, is_training, overall)
         named = record.toDF(key, "date", f"{name}_trials", f"{name}_log_odds")
-        described = attach(described, named, [key, "date"])
+        described = described.join(write_down(named), [key, "date"])
     signals = [
         F.col("product_log_odds"),
         F.col("device_log_odds"),

@@ -5,16 +5,17 @@ ranking of the products. Learning and serving are both linear in the history. No
 against all products, and no two products of one device are ever paired.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.days import Day, parse_day
+from daybook.functions.bitsets import CAPACITY, bitset_of, each_number
 from daybook.functions.labels import feature_name
 from daybook.operators.allowlist import Allowlist
 from daybook.operators.events import DEVICE, device_products
 from daybook.operators.funnel import STAGES, Stages
-from daybook.operators.skew import attach, count_up, number_rows, top_per_group
-from daybook.session import materialize
+from daybook.operators.skew import attach, number_rows
+from daybook.session import write_down
 from daybook.sources.exports import Export
 
 TASTES = 16
@@ -39,25 +40,22 @@ def product_recommendations(
     """
     tryouts = device_products(events, allowlist, stages.tryout)
     history = _history(tryouts.where(F.col("date") < parse_day(before)), min_devices)
-    devices = materialize(_first_tastes(history))
+    devices = write_down(_first_tastes(history))
     for _ in range(REGROUPINGS):
-        devices = materialize(_regroup(history, devices))
+        devices = write_down(_regroup(history, devices))
 
-    # A device's best untried products lie within its group's first ``places + tried``.
-    wanted = count_up(devices, F.col("tried") + places, "rank")
-    offers = attach(wanted, _rankings(history, devices), ["taste", "rank"])
-    untried = offers.join(history, [DEVICE, "product"], "left_anti")
-    best = top_per_group(untried, [DEVICE], ["rank"], places)
-    return best.select(DEVICE, "place", "product", "score")
+    rankings = write_down(_rankings(history, devices))
+    tried = history.join(devices, DEVICE).join(rankings, ["taste", "product"])
+    offers = _best_untried_ranks(devices, tried, places).join(rankings, ["taste", "rank"])
+    return offers.select(DEVICE, "place", "product", "score")
 
 
 def _history(tryouts: DataFrame, min_devices: int) -> DataFrame:
     """Each device's distinct candidates, with a ``feature`` that it tried each under."""
     feature = F.min(F.hash(feature_name(F.col("feature"))))
-    tried = materialize(tryouts.groupBy(DEVICE, "product").agg(feature.alias("feature")))
-    audiences = tried.groupBy("product").agg(F.count("product").alias("audience"))
-    candidates = audiences.where(F.col("audience") >= min_devices)
-    return materialize(attach(tried, candidates, ["product"]))
+    tried = write_down(tryouts.groupBy(DEVICE, "product").agg(feature.alias("feature")))
+    candidates = write_down(tried.groupBy("product").count().where(F.col("count") >= min_devices))
+    return tried.join(candidates, "product", "left_semi")
 
 
 def _first_tastes(history: DataFrame) -> DataFrame:
@@ -70,48 +68,67 @@ def _first_tastes(history: DataFrame) -> DataFrame:
     )
 
 
+def _fit_groups(history: DataFrame, devices: DataFrame) -> tuple[DataFrame, list[int]]:
+    """Per product an array of its smoothed ``fans`` in each group, and each group's sum of them."""
+    tried = dict(devices.groupBy("taste").sum("tried").collect())
+    prior = F.count("*") * (PRIOR_TRIES / max(sum(tried.values()), 1))
+    fans = F.array(*[F.count_if(F.col("taste") == taste) + prior for taste in range(TASTES)])
+    products = history.join(devices, DEVICE).groupBy("product").agg(fans.alias("fans"))
+    return write_down(products), [tried.get(taste, 0) + PRIOR_TRIES for taste in range(TASTES)]
+
+
 def _regroup(history: DataFrame, devices: DataFrame) -> DataFrame:
     """Move each device to the group whose other devices make its history most likely."""
-    sizes = _group_sizes(devices)
-    prior = F.col("audience") * (PRIOR_TRIES / max(sum(sizes), 1))
+    products, sizes = _fit_groups(history, devices)
 
     def likelihood(taste: int) -> Column:
         is_own = (F.col("taste") == taste).cast("int")
-        others = sizes[taste] - is_own * F.col("tried") + PRIOR_TRIES
-        return F.sum(F.log((F.col("fans")[taste] - is_own + prior) / others))
+        others = sizes[taste] - is_own * F.col("tried")
+        return F.sum(F.log((F.col("fans")[taste] - is_own) / others))
 
     fits = F.array(*map(likelihood, range(TASTES)))
-    best = (F.array_position(fits, F.array_max(fits)) - 1).cast("int")
-    members = attach(history, devices, [DEVICE])
-    compared = attach(members, _fans(members), ["product"])
-    return compared.groupBy(DEVICE, "tried").agg(best.alias("taste"))
+    best = (F.array_position("fits", F.array_max("fits")) - 1).cast("int")
+    compared = history.join(devices, DEVICE).join(products, "product")
+    fitted = compared.groupBy(DEVICE, "tried").agg(fits.alias("fits"))
+    return fitted.select(DEVICE, best.alias("taste"), "tried")
 
 
 def _rankings(history: DataFrame, devices: DataFrame) -> DataFrame:
     """Every candidate's ``score`` and ``rank`` in each taste group."""
-    sizes = _group_sizes(devices)
-    audience = sum(F.col("fans")[taste] for taste in range(TASTES))
-    prior = F.col("audience") * (PRIOR_TRIES / max(sum(sizes), 1))
-    share = (F.col("own_fans") + prior) / (F.lit(sizes)[F.col("taste")] + PRIOR_TRIES)
-    scores = (
-        _fans(attach(history, devices, [DEVICE]))
-        .withColumn("audience", audience)
-        .select("product", "audience", F.posexplode("fans").alias("taste", "own_fans"))
-        .select("taste", "product", share.alias("score"))
+    products, sizes = _fit_groups(history, devices)
+    scores = products.select("product", F.posexplode("fans").alias("taste", "fans")).select(
+        "taste", "product", (F.col("fans") / F.lit(sizes)[F.col("taste")]).alias("score")
     )
     return number_rows(scores, ["taste"], [F.desc("score"), "product"], "rank")
 
 
-def _fans(members: DataFrame) -> DataFrame:
-    """Per product, an array of how many devices of each taste tried it."""
-    counts = [F.count_if(F.col("taste") == taste) for taste in range(TASTES)]
-    return members.groupBy("product").agg(F.array(*counts).alias("fans"))
+def _best_untried_ranks(devices: DataFrame, tried: DataFrame, places: int) -> DataFrame:
+    """Per device and ``place``, the next best ``rank`` of its group that is not among ``tried``.
 
-
-def _group_sizes(devices: DataFrame) -> list[int]:
-    """How many products the devices of each taste tried in all."""
-    sizes = dict(devices.groupBy("taste").sum("tried").collect())
-    return [sizes.get(taste, 0) for taste in range(TASTES)]
+    These lie within the first ``places`` ranks plus one for each product it tried. Ranks are held
+    as bit sets of 63 a row, which keeps even a device that tried everything small.
+    """
+    last_block = F.floor((F.col("tried") + places - 1) / CAPACITY)
+    blocks = devices.withColumn("block", F.explode(F.sequence(F.lit(0), last_block)))
+    in_the_way = tried.where(F.col("rank") <= F.col("tried") + places).withColumn(
+        "block", F.floor((F.col("rank") - 1) / CAPACITY)
+    )
+    taken = F.coalesce(bitset_of(F.pmod(F.col("rank") - 1, CAPACITY).cast("int")), F.lit(0))
+    in_order = Window.partitionBy(DEVICE).orderBy("block")
+    free = CAPACITY - F.bit_count("taken")
+    needed = (
+        blocks.unionByName(in_the_way, allowMissingColumns=True)
+        .groupBy(DEVICE, "taste", "block")
+        .agg(taken.alias("taken"))
+        .withColumn("free_before", F.sum(free).over(in_order) - free)
+        .where(F.col("free_before") < places)
+    )
+    return (
+        each_number(needed, F.bitwise_not("taken"), "nth")
+        .withColumn("rank", F.col("block") * CAPACITY + F.col("nth") + 1)
+        .withColumn("place", F.row_number().over(in_order.orderBy("rank")))
+        .where(F.col("place") <= places)
+    )
 
 
 def run_product_recommendations(

@@ -6,9 +6,11 @@ A row's ``rollup_level`` has one bit for each rolled-up label, the last label be
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.functions.totals import sums
+
 ALL = "All"
 
 
@@ -23,6 +25,29 @@ def levelled_cube(
     return _show_rollups(cube, labels)
 
 
+def distinct_cube(
+    rows: DataFrame, keys: Sequence[str], labels: Sequence[str], member: str, flags: Sequence[str]
+) -> DataFrame:
+    """Count the distinct members that have each flag, by ``keys`` and each subset of ``labels``.
+
+    ``rows`` has one row per keys, labels and non-null ``member``. Distinct counts do not add up in
+    general, but they do for members that occur under a single combination of labels, and most
+    members do. Those are pooled first, so only the rest are copied for every rollup.
+    """
+    recurs = F.count("*").over(Window.partitionBy(member, *keys)) > 1
+    pooled = (
+        rows.withColumn(member, F.when(recurs, F.col(member)))
+        .groupBy(*keys, *labels, member)
+        .agg(*[F.count_if(flag).alias(flag) for flag in flags])
+    )
+    at_most = F.when(F.col(member).isNotNull(), 1)
+    return (
+        levelled_cube(pooled, [*keys, member], labels, sums(*flags))
+        .groupBy(*keys, *labels, "rollup_level")
+        .agg(*[F.sum(F.least(flag, at_most)).alias(flag) for flag in flags])
+    )
+
+
 def under_every_rollup(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Repeat each row for every ``rollup_level``, to be grouped by the caller.
 

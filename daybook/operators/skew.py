@@ -23,18 +23,6 @@ def attach(
     return rows.withColumn("_keys", packed).join(figures, "_keys", how).drop("_keys")
 
 
-def count_up(rows: DataFrame, last: Column, name: str, block: int = 1_024) -> DataFrame:
-    """Repeat each row with the numbers from 1 to ``last``, which must be at least 1.
-
-    A long run is cut into blocks that go to different tasks, so no row holds it as one array.
-    """
-    first = F.explode(F.sequence(F.lit(1).cast("long"), last, F.lit(block)))
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    blocks = rows.withColumn(name, first).repartition(tasks, *rows.columns, name)
-    numbers = F.sequence(name, F.least(F.col(name) + (block - 1), last))
-    return blocks.withColumn(name, F.explode(numbers))
-
-
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], places: int
 ) -> DataFrame:

@@ -7,12 +7,15 @@ together, which spreads both a best-seller and a shared device id over the clust
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.dates import month_start, week_start
+from daybook.functions.bitsets import CAPACITY, bitset_of, counted_from, each_number, smallest
+from daybook.functions.dates import month_start, nth_week, week_number, week_start
+from daybook.functions.totals import sums
 from daybook.operators.allowlist import Allowlist
 from daybook.operators.events import DEVICE, device_products
 from daybook.operators.funnel import STAGES, Stages
-from daybook.operators.rollups import levelled_cube
+from daybook.operators.rollups import ALL, distinct_cube
 from daybook.operators.skew import top_per_group
+from daybook.operators.stretches import day_sets
 from daybook.sources.exports import Export
 
 
@@ -40,50 +43,56 @@ def product_reach_cube(
 ) -> DataFrame:
     """Exact monthly devices per stage, with every rollup over country, system and product.
 
-    Distinct counts do not add up, so the cube is taken per device and only then counted.
+    A device has many products but usually one country and system, so products are rolled up first.
     """
-    labels = ["country", "os", "product"]
+    labels = ["country", "os"]
     reached = {f"{stage}_devices": name for stage, name in stages._asdict().items()}
-    per_device = (
+    by_product = (
         device_products(events, allowlist, *stages)
-        .groupBy(month_start("date").alias("month_start"), DEVICE, *labels)
+        .groupBy(month_start("date").alias("month_start"), DEVICE, *labels, "product")
         .agg(*[F.bool_or(F.col("e_key") == name).alias(flag) for flag, name in reached.items()])
     )
-    flags = [F.bool_or(flag).alias(flag) for flag in reached]
-    return (
-        levelled_cube(per_device, ["month_start", DEVICE], labels, flags)
-        .groupBy("month_start", *labels, "rollup_level")
-        .agg(*[F.count_if(flag).alias(flag) for flag in reached])
+    any_product = by_product.groupBy("month_start", DEVICE, *labels).agg(
+        *[F.bool_or(flag).alias(flag) for flag in reached]
+    )
+    both = by_product.unionByName(any_product, allowMissingColumns=True)
+    return distinct_cube(both, ["product", "month_start"], labels, DEVICE, list(reached)).select(
+        "month_start",
+        *labels,
+        F.coalesce("product", F.lit(ALL)).alias("product"),
+        (F.col("rollup_level") * 2 + F.isnull("product").cast("int")).alias("rollup_level"),
+        *reached,
     )
 
 
 def device_funnel(
     events: DataFrame, allowlist: Allowlist, within_days: int = 7, stages: Stages = STAGES
 ) -> DataFrame:
-    """Per product, the devices that went from their first try-out to a capture and then a save."""
+    """Per product, the devices that went from their first try-out to a capture and then a save.
 
-    def dates_of(stage: str) -> Column:
-        return F.when(F.col("e_key") == stage, F.col("date"))
+    Both steps must follow ``within_days`` of that try-out, which may be up to 62.
+    """
 
-    def first_in_time(dates: str, after: str) -> Column:
-        deadline = F.date_add("tried", within_days)
-        return F.array_min(F.filter(dates, lambda day: day.between(F.col(after), deadline)))
+    def in_time(stage: str) -> Column:
+        return counted_from(F.col(stage), F.col("tried")).bitwiseAND(2 ** (within_days + 1) - 1)
 
+    pair, step = ["product", DEVICE], CAPACITY - within_days
+    mentions = device_products(events, allowlist, *stages)
+    captured = F.col("captured")
     return (
-        device_products(events, allowlist, *stages)
-        .groupBy("product", DEVICE)
-        .agg(
-            F.min(dates_of(stages.tryout)).alias("tried"),
-            F.collect_set(dates_of(stages.capture)).alias("captures"),
-            F.collect_set(dates_of(stages.save)).alias("saves"),
-        )
-        .where(F.col("tried").isNotNull())
-        .withColumn("captured", first_in_time("captures", "tried"))
-        .withColumn("saved", first_in_time("saves", "captured"))
+        day_sets(mentions, pair, stages._asdict(), step, within_days)
+        .withColumn("tried", smallest(F.col("tryout")))
+        .where(F.col("tried") < step)
+        .withColumn("captured", smallest(in_time("capture")))
+        .withColumn("saved", captured + smallest(counted_from(in_time("save"), captured)))
+        .groupBy(*pair)
+        .agg(*[F.min_by(days, "start").alias(days) for days in ("captured", "saved")])
         .groupBy("product")
         .agg(
-            *[F.count(step).alias(f"{step}_devices") for step in ("tried", "captured", "saved")],
-            F.avg(F.datediff("saved", "tried")).alias("mean_days_to_save"),
+            F.count("*").alias("tried_devices"),
+            F.count("captured").alias("captured_devices"),
+            F.count("saved").alias("saved_devices"),
+            F.avg("saved").alias("mean_days_to_save"),
         )
     )
 
@@ -91,16 +100,29 @@ def device_funnel(
 def product_new_users(
     events: DataFrame, allowlist: Allowlist, stages: Stages = STAGES
 ) -> DataFrame:
-    """Weekly active, first-time and cumulative devices of each product."""
-    weeks = F.sort_array(F.collect_set(week_start("date")))
+    """Weekly active, first-time and cumulative devices of each product.
+
+    Events shrink to a bit set of weeks per product, device and era of 63 weeks before any shuffle.
+    """
+    week = week_number("date")
+    in_era = F.pmod(week, CAPACITY)
+    used = (
+        device_products(events, allowlist, *stages)
+        .groupBy("product", DEVICE, (week - in_era).alias("era"))
+        .agg(bitset_of(in_era).alias("weeks"))
+    )
+    patterns = used.groupBy("product", "era", "weeks").agg(F.count("*").alias("devices"))
+    active = each_number(patterns, F.col("weeks"), "nth").select(
+        "product", (F.col("era") + F.col("nth")).alias("week"), "devices"
+    )
+    firsts = used.groupBy("product", DEVICE).agg(
+        F.min(F.col("era") + smallest(F.col("weeks"))).alias("week")
+    )
     so_far = Window.partitionBy("product").orderBy("week_start")
     return (
-        device_products(events, allowlist, *stages)
-        .groupBy("product", DEVICE)
-        .agg(weeks.alias("weeks"))
-        .select("product", F.posexplode("weeks").alias("nth", "week_start"))
-        .groupBy("product", "week_start")
-        .agg(F.count("*").alias("devices"), F.count_if(F.col("nth") == 0).alias("new_devices"))
+        active.unionByName(firsts, allowMissingColumns=True)
+        .groupBy("product", nth_week(F.col("week")).alias("week_start"))
+        .agg(*sums("devices"), F.count(DEVICE).alias("new_devices"))
         .withColumn("cumulative_devices", F.sum("new_devices").over(so_far))
     )
 

@@ -80,8 +80,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 def write_down(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as a Parquet table, whose size Spark measures afresh.
 
-    A checkpoint keeps the size that was estimated for its plan. In a loop that joins a table with
-    itself, every pass squares that number, until the planner spends hours on multiplying it.
+    Prefer this for a side of a join: Spark broadcasts the table if it is small, without shuffling
+    the other side first. A checkpoint keeps the size that was estimated for its plan. In a loop
+    that joins a table with itself, every pass squares that number until the planner stalls on it.
     """
     path = new_workspace(rows.sparkSession)
     rows.write.parquet(path)

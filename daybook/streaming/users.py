@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from daybook.days import ALL_DAYS, DayRange
-from daybook.functions.dates import day_bit, day_offsets, week_start
+from daybook.functions.bitsets import bitset_of, each_number, smallest
+from daybook.functions.dates import week_start
 from daybook.operators.activity import daily_and_weekly
 from daybook.operators.events import DEVICE, identified, timely
 from daybook.schemas import BOOLEAN, DATE, LONG, TEXT, columns
@@ -38,7 +39,7 @@ def publish_users(
 
 def _device_weeks(events: DataFrame) -> DataFrame:
     active = identified(timely(events)).groupBy(week_start("date").alias("week"), DEVICE)
-    return active.agg(F.bit_or(day_bit(F.weekday("date"))).alias("weekdays"))
+    return active.agg(bitset_of(F.weekday("date")).alias("weekdays"))
 
 
 def _merge_weeks(known: DataFrame, arrived: DataFrame, changing: DayRange) -> DataFrame:
@@ -57,8 +58,8 @@ def _merge_weeks(known: DataFrame, arrived: DataFrame, changing: DayRange) -> Da
 
 
 def _count_users(weeks: DataFrame) -> DataFrame:
-    days = weeks.select("*", F.posexplode(day_offsets(F.col("weekdays"), 7)).alias("nth", "day"))
-    enters_week = F.col("nth") == 0
+    days = each_number(weeks, F.col("weekdays"), "day", below=7)
+    enters_week = F.col("day") == smallest(F.col("weekdays"))
     per_date = days.groupBy(F.date_add("week", "day").alias("date")).agg(
         F.count("*").alias("active"),
         F.count_if(enters_week).alias("entering_week"),

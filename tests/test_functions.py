@@ -3,7 +3,9 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from daybook.functions.dates import as_instant, from_instant, valid_day
+from daybook.days import monday_of
+from daybook.functions.bitsets import bitset_of, counted_from, each_number, smallest
+from daybook.functions.dates import as_instant, from_instant, nth_week, valid_day, week_number
 from daybook.functions.labels import distinct_pieces, product_ids, product_labels
 from tests.awkward import BAD_DAYS
 from tests.rows import tuples
@@ -68,3 +70,17 @@ def test_instants_ignore_the_time_zone(spark, settings, zone):
     settings({"spark.sql.session.timeZone": zone})
     expected = {text: date.fromisoformat(text) for text in ("1969-12-31", "2024-03-10")}
     assert evaluate(spark, lambda t: from_instant(as_instant(valid_day(t))), expected) == expected
+
+
+def test_week_numbers_lead_back_to_monday_on_both_sides_of_1970(spark):
+    texts = ["1969-12-28", "1970-01-04", "1970-01-05", "2024-03-10", "2024-03-11"]
+    expected = {text: monday_of(date.fromisoformat(text)) for text in texts}
+    assert evaluate(spark, lambda t: nth_week(week_number(valid_day(t))), texts) == expected
+
+
+def test_bit_sets_hold_the_numbers_up_to_62(spark):
+    numbers = spark.createDataFrame(zip([62, 3, None, 3, 40]), "number int")
+    sets, bits = numbers.agg(bitset_of(F.col("number")).alias("bits")), F.col("bits")
+    assert tuples(each_number(sets, bits, "number").drop("bits")) == [(3,), (40,), (62,)]
+    firsts = [smallest(counted_from(bits, F.lit(start))) for start in (0, 3, 4, 41, 63)]
+    assert tuples(sets.select(firsts)) == [(3, 0, 36, 21, None)]

@@ -140,6 +140,17 @@ def test_recommendations_are_complete_and_beat_best_sellers(exports, name):
         assert len(hits & set(zip(result.f_device_id, result["product"]))) > 2 * len(hits & popular)
 
 
+@pytest.mark.parametrize("untried", [0, 4, 25])
+def test_a_device_that_tried_nearly_everything_is_offered_the_rest(spark, untried):
+    products = [f"P{number:03}" for number in range(400)]
+    left = products[::16][:untried]
+    events = [event(device=f"fan {number}", value="^".join(products)) for number in range(3)]
+    events.append(event(value="^".join(product for product in products if product not in left)))
+    offers = product_recommendations(frame(spark, events), LISTED, day(1)).collect()
+    assert sorted(row.place for row in offers) == list(range(1, min(untried, 10) + 1))
+    assert {(row.f_device_id, row.product) for row in offers} == {("d", p) for p in left[:10]}
+
+
 def lloyd_cost(points, dice):
     centres, nearest = dice.choice(np.unique(points, axis=0), 8, replace=False), None
     while True:
