@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -82,6 +82,9 @@ class DayRange:
     def __contains__(self, day: date) -> bool:
         return self.start <= day <= self.end
 
+    def __iter__(self) -> Iterator[date]:
+        return map(date.fromordinal, range(self.start.toordinal(), self.end.toordinal() + 1))
+
     def covers(self, column: str) -> Column:
         """A plain range predicate, which Spark can prune folders and row groups with."""
         first, last = (F.lit(day.isoformat()).cast("date") for day in (self.start, self.end))

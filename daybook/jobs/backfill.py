@@ -1,4 +1,4 @@
-"""Backfills: re-ingesting the days that operators asked for, and counting newly listed keys."""
+"""Backfills: re-ingesting requested or stale days, and counting newly listed keys."""
 
 from __future__ import annotations
 
@@ -12,15 +12,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import each_day, is_one_of
+from daybook.jobs import features
 from daybook.operators.activity import device_days
 from daybook.operators.allowlist import Allowlist
 from daybook.operators.calendar import distinct_days
-from daybook.operators.funnel import count_uses
+from daybook.operators.funnel import STAGES, Stages, count_uses
+from daybook.operators.reconciliation import compare_features
 from daybook.operators.requests import FEATURE, UPDATE, USER, check_requests
 from daybook.session import run_together
 from daybook.sources.tables import DayTable
 from daybook.sources.warehouse import Warehouse
 
+# The feature store's note of the repaired days whose dates are still to be republished.
+UNPUBLISHED = "repaired but unpublished"
+
 
 def requested_days(requests: DataFrame) -> DataFrame:
     """Per family and received day, how many valid update requests cover it."""
@@ -54,6 +59,14 @@ class RequestedBackfill:
 
         run_together(self.requests.sparkSession, partial(fill, FEATURE), partial(fill, USER))
 
+    def publish_funnel(self, stages: Stages = STAGES) -> None:
+        """Republish the dates that the finished days of the feature store can touch.
+
+        A date's funnel depends on nothing but its store rows, so one publish serves all requests.
+        """
+        finished = map(date.fromisoformat, self._progress(FEATURE)["finished"])
+        features.publish_days(self.warehouse, finished, stages)
+
     def summary(self) -> DataFrame:
         """Per family and requested day: its requests, and its store rows before and now."""
         sizes = reduce(DataFrame.unionByName, map(self._store_sizes, (FEATURE, USER)))
@@ -92,6 +105,28 @@ class RequestedBackfill:
         )
 
 
+def repair_stale_days(
+    warehouse: Warehouse, allowlist: Allowlist, stages: Stages = STAGES
+) -> list[date]:
+    """Re-ingest and republish the feature store's days that no longer match their raw events.
+
+    That happens when a day is delivered again or the allowlist changes. Days whose raw events have
+    expired are left alone. Repaired days are noted until their publish succeeds, so a restart that
+    finds them matching still publishes them. Returns the days that were repaired.
+    """
+    store = warehouse.feature_store
+    days = set(store.days()) & set(warehouse.raw.days())
+    compared = compare_features(warehouse.raw.read(days), allowlist, store.read(days))
+    stale = distinct_days(compared.where("stale"), "received_date")
+    due = sorted({*stale, *map(date.fromisoformat, store.version().progress.get(UNPUBLISHED, []))})
+    if due:
+        counts = count_uses(warehouse.raw.read(stale), allowlist)
+        store.replace_days(stale, counts, {UNPUBLISHED: [day.isoformat() for day in due]})
+        features.publish_days(warehouse, due, stages)
+        store.note({UNPUBLISHED: []})
+    return due
+
+
 def backfill_keys(warehouse: Warehouse, added_keys: Sequence[str]) -> None:
     """Count newly listed map keys for every received day that the feature store holds.
 

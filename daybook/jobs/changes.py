@@ -1,6 +1,6 @@
 """Publishing the funnel as inserts, updates and deletes, to show what late data changed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.days import DayRange
@@ -23,6 +23,11 @@ CHANGES = columns(
 )
 
 
+def changes_table(spark: SparkSession, path: str) -> WholeTable:
+    """The latest merge's changes. Earlier merges remain readable as its earlier versions."""
+    return WholeTable(spark, path, CHANGES)
+
+
 def change_set(old: DataFrame, new: DataFrame) -> DataFrame:
     """One row per key that must change to turn ``old`` into ``new``, with the new counts.
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from daybook.days import Day, DayRange
+from daybook.functions.dates import is_one_of
 from daybook.operators.allowlist import Allowlist
 from daybook.operators.funnel import STAGES, Stages, count_uses, funnel_counts
 from daybook.sources.published import Scope
@@ -34,6 +38,15 @@ def publish(
     warehouse.event_count.publish(report(warehouse, window, stages), [Scope(window)])
 
 
+def publish_days(warehouse: Warehouse, received: Iterable[date], stages: Stages = STAGES) -> None:
+    """Like :func:`publish` for scattered received days: each date once, all in one commit."""
+    if dates := {day for run in DayRange.runs(received) for day in run.event_dates()}:
+        arrivals = {day for run in DayRange.runs(dates) for day in run.received_days()}
+        rows = warehouse.feature_store.read(arrivals).where(is_one_of("date", dates))
+        windows = [Scope(run) for run in DayRange.runs(dates)]
+        warehouse.event_count.publish(funnel_counts(rows, stages), windows)
+
+
 def update(
     warehouse: Warehouse,
     allowlist: Allowlist,

@@ -1,6 +1,6 @@
 """A registry of each device's first and last active date, kept current by merging deliveries."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.events import DEVICE, identified
@@ -10,6 +10,11 @@ from daybook.sources.tables import WholeTable
 REGISTRY = columns(f_device_id=TEXT, first_date=DATE, last_date=DATE)
 
 
+def registry_table(spark: SparkSession, path: str) -> WholeTable:
+    """The registry. A day's deliveries touch devices all over it, so it is rewritten whole."""
+    return WholeTable(spark, path, REGISTRY)
+
+
 def merge_activity(registry: WholeTable, activity: DataFrame) -> None:
     """Widen each device's dates to take in ``activity``: timely events or device store rows.
 

@@ -12,7 +12,6 @@ from daybook.plans.working_copy import END, NIGHTS, RUN_DATE, START, working_cop
 from daybook.session import new_workspace
 from daybook.sources.exports import Export
 from daybook.sources.published import Scope
-from daybook.sources.tables import WholeTable
 
 UPDATED_TABLES = ("app_events", "feature_store", "event_count")
 
@@ -95,7 +94,7 @@ def run_feature_publish_changes(
     window = DayRange.parse(start, end).event_dates()
     export = Export(spark, folder)
     published = working_copy(export, "event_count").event_count.table
-    change_log = WholeTable(spark, new_workspace(spark), changes.CHANGES)
+    change_log = changes.changes_table(spark, new_workspace(spark))
     recomputed = funnel_counts(export.feature_store().where(window.covers("date")))
     changes.merge(published, recomputed, window, change_log)
     return change_log.read()

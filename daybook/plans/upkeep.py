@@ -11,7 +11,6 @@ from daybook.operators.events import timely
 from daybook.plans.working_copy import working_copy
 from daybook.session import new_workspace
 from daybook.sources.exports import Export
-from daybook.sources.tables import WholeTable
 
 ADDED_KEYS = ("nailcolor_item_guid", "nailcolor_sku_guid", "freckles_pattern_guid")
 
@@ -29,6 +28,14 @@ def run_requested_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return job.summary()
 
 
+def run_stale_day_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole published funnel after repairing the days that disagree with their raw events."""
+    export = Export(spark, folder)
+    warehouse = working_copy(export, "app_events", "feature_store", "event_count")
+    backfill.repair_stale_days(warehouse, export.allowlist())
+    return warehouse.event_count.read().drop("latest")
+
+
 def run_new_key_backfill(
     spark: SparkSession, folder: str, added_keys: Sequence[str] = ADDED_KEYS
 ) -> DataFrame:
@@ -50,7 +57,7 @@ def run_device_registry_upsert(
 ) -> DataFrame:
     """The device registry, started from the device store, after two merges of raw events."""
     export = Export(spark, folder)
-    table = WholeTable(spark, new_workspace(spark), registry.REGISTRY)
+    table = registry.registry_table(spark, new_workspace(spark))
     registry.merge_activity(table, export.device_store())
     starting_version = table.version().number
     comes_first = F.col("received_date") < parse_day(second_merge_from)

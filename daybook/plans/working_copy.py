@@ -9,8 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from daybook.days import ALL_DAYS, DayRange
 from daybook.session import new_workspace, run_together
-from daybook.sources.deliveries import Deliveries
+from daybook.sources.deliveries import DAY_PREFIX, Deliveries
 from daybook.sources.exports import Export
+from daybook.sources.folders import Folder
 from daybook.sources.warehouse import Warehouse
 
 # The received range, the nights and the run date that are rehearsed unless others are given.
@@ -47,11 +48,11 @@ def replay(
     and stops, so all but its first run resume in mid-stream from the checkpoint.
     """
     spark, workspace = rows.sparkSession, new_workspace(rows.sparkSession)
-    waiting = Deliveries(spark, f"{workspace}/waiting", rows.schema)
-    inbox = Deliveries(spark, f"{workspace}/inbox", rows.schema)
-    waiting.lay_out(rows)
-    days = waiting.days()
+    waiting, inbox = Folder(spark, f"{workspace}/waiting"), Folder(spark, f"{workspace}/inbox")
+    Deliveries(spark, waiting.path).lay_out(rows)
+    days = [name for name in waiting.names() if name.startswith(DAY_PREFIX)]
     for instalment in batched(days, max(ceil(len(days) / instalments), 1)):
-        waiting.hand_over(instalment, inbox)
-        writer = job(inbox.stream(), f"{workspace}/checkpoint")
+        for day in instalment:
+            waiting.move_to(inbox, day)
+        writer = job(Deliveries(spark, inbox.path, rows.schema).stream(), f"{workspace}/checkpoint")
         writer.trigger(availableNow=True).start().awaitTermination()

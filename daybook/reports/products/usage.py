@@ -1,6 +1,6 @@
 """Reports on counted uses. They read the feature store, not the raw events."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import MONTHLY, WEEKLY, month_start, periods
@@ -43,9 +43,7 @@ def feature_conversion_by_period(store: DataFrame, stages: Stages = STAGES) -> D
 def top_products(store: DataFrame, places: int = 10, stages: Stages = STAGES) -> DataFrame:
     """The most saved products per month, country and feature, with their share of all its saves."""
     group = ["month_start", "country", "feature", "sku_or_item"]
-    rows = store.where(F.col("value") != "").withColumns(
-        {**product_labels(), "month_start": month_start("date")}
-    )
+    rows = _monthly_products(store)
     saved = stage_totals(rows, [*group, "value"], stages).where(F.col("save_count") > 0)
     order = [F.desc("save_count"), F.desc("tryout_count"), "value"]
     totals = named(rows, stages.save).groupBy(*group).agg(F.sum("count").alias("all_saves"))
@@ -59,6 +57,47 @@ def top_products(store: DataFrame, places: int = 10, stages: Stages = STAGES) ->
     )
 
 
+def product_concentration(
+    store: DataFrame, percent: int = 80, stages: Stages = STAGES
+) -> DataFrame:
+    """Per month and feature, how far try-outs gather on a few products.
+
+    ``core_products`` is the fewest that make up ``percent`` of them. ``gini`` is 0 if all products
+    are tried alike and nears 1 as one takes all. Both are read off a histogram of try-outs per
+    product, whose length is below the square root of twice their total, so no catalogue is sorted.
+    """
+    group = ["month_start", "feature", "sku_or_item"]
+    each, products = F.col("each"), F.col("products")
+    tryouts, everyone = each * products, Window.partitionBy(*group)
+    ahead = everyone.orderBy(F.desc("each"))
+    still_needed = F.sum(tryouts).over(everyone) * percent - F.col("tryouts_ahead") * 100
+    in_core = F.least(products, F.greatest(F.ceil(still_needed / (each * 100)), F.lit(0)))
+    ahead_less_behind = 2 * F.col("products_ahead") + products - F.sum(products).over(everyone)
+    return (
+        _monthly_products(named(store, stages.tryout))
+        .groupBy(*group, "value")
+        .agg(F.sum("count").alias("each"))
+        .groupBy(*group, each)
+        .agg(F.count("*").alias("products"))
+        .withColumn("tryouts_ahead", F.sum(tryouts).over(ahead) - tryouts)
+        .withColumn("products_ahead", F.sum(products).over(ahead) - products)
+        .withColumns({"in_core": in_core, "lead": -ahead_less_behind.cast("double") * tryouts})
+        .groupBy(*group)
+        .agg(
+            F.sum(tryouts).alias("tryout_count"),
+            F.sum(products).alias("products"),
+            F.sum("in_core").alias("core_products"),
+            (F.sum("lead") / F.sum(products) / F.sum(tryouts)).alias("gini"),
+        )
+    )
+
+
+def _monthly_products(store: DataFrame) -> DataFrame:
+    """The store rows that name a product, with published labels and their ``month_start``."""
+    labels = {**product_labels(), "month_start": month_start("date")}
+    return store.where(F.col("value") != "").withColumns(labels)
+
+
 def run_feature_cube_all_cells(spark: SparkSession, folder: str) -> DataFrame:
     """The daily funnel cube, incomplete and unlabelled cells included."""
     return feature_cube_all_cells(Export(spark, folder).feature_store())
@@ -72,3 +111,8 @@ def run_feature_conversion_by_period(spark: SparkSession, folder: str) -> DataFr
 def run_top_products(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most saved products of each feature per month and country."""
     return top_products(Export(spark, folder).feature_store())
+
+
+def run_product_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """How few products make up most of each feature's monthly try-outs."""
+    return product_concentration(Export(spark, folder).feature_store())

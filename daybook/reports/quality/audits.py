@@ -1,25 +1,23 @@
 """Checks that the stores and the published funnel agree with what they were made from."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import each_day
 from daybook.functions.totals import sum_if
-from daybook.operators.activity import device_days
 from daybook.operators.allowlist import Allowlist
 from daybook.operators.calendar import day_bounds
-from daybook.operators.events import piece_uses, timely
 from daybook.operators.funnel import (
     CELL,
     COUNTS,
     LABELS,
     PUBLISHED_KEY,
     STAGES,
-    STORE_KEY,
     Stages,
     has_all_stages,
     stage_totals,
 )
+from daybook.operators.reconciliation import compare_devices, compare_features
 from daybook.operators.requests import FEATURE, USER
 from daybook.operators.rollups import ALL, under_every_rollup
 from daybook.sources.exports import Export
@@ -35,35 +33,17 @@ def store_reconciliation(
     ingested again.
     """
     first, _ = day_bounds(events, "received_date")
-    once = {"count": F.lit(1)}
-    uses = piece_uses(timely(events), allowlist).select(*STORE_KEY)
-    features = _reconcile(uses.withColumns(once), feature_store, first, FEATURE)
-    devices = device_days(events).withColumns(once)
-    return features.unionByName(_reconcile(devices, device_store.withColumns(once), first, USER))
-
-
-def _reconcile(raw: DataFrame, store: DataFrame, first: Column, family: str) -> DataFrame:
-    """Compare the summed ``count`` per cell. One aggregation over both sides replaces a join."""
-    _, last = day_bounds(store, "received_date")
-    sides = raw.withColumnRenamed("count", "raw").unionByName(
-        store.withColumnRenamed("count", "stored"), allowMissingColumns=True
-    )
-    compared = (
-        sides.where(F.col("received_date").between(first, last))
-        .groupBy(*store.drop("count").columns)
-        .agg(F.sum("raw").alias("raw"), F.sum("stored").alias("stored"))
-        .groupBy("received_date")
-        .agg(
-            F.count_if(F.isnull("stored")).alias("only_in_raw"),
-            F.count_if(F.isnull("raw")).alias("only_in_store"),
-            F.count_if(F.col("raw") != F.col("stored")).alias("differing"),
-            F.count_if(F.col("raw") == F.col("stored")).alias("matching"),
-            F.bool_or(~F.col("raw").eqNullSafe(F.col("stored"))).alias("stale"),
-        )
-    )
-    days = store.sparkSession.range(1).select(each_day(first, last).alias("received_date"))
-    filled = days.join(compared, "received_date", "left").fillna(0).fillna(False)
-    return filled.select(F.lit(family).alias("family"), "*")
+
+    def every_day(family: str, store: DataFrame, compared: DataFrame) -> DataFrame:
+        _, last = day_bounds(store, "received_date")
+        days = store.sparkSession.range(1).select(each_day(first, last).alias("received_date"))
+        covered = compared.where(F.col("received_date").between(first, last))
+        filled = days.join(covered, "received_date", "left").fillna(0).fillna(False)
+        return filled.select(F.lit(family).alias("family"), "*")
+
+    features = every_day(FEATURE, feature_store, compare_features(events, allowlist, feature_store))
+    devices = every_day(USER, device_store, compare_devices(events, device_store))
+    return features.unionByName(devices)
 
 
 def published_rollup_audit(event_count: DataFrame) -> DataFrame:

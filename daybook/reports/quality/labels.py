@@ -1,9 +1,12 @@
 """Map keys and product ids as the apps really send them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.labels import SEPARATOR
+from daybook.functions.labels import SEPARATOR, feature_name, names_skus, product_ids
+from daybook.operators.allowlist import Allowlist
+from daybook.operators.events import named, timely
+from daybook.operators.funnel import STAGES, Stages
 from daybook.sources.exports import Export
 
 
@@ -42,6 +45,40 @@ def value_spelling_variants(store: DataFrame) -> DataFrame:
     )
 
 
+def sku_shades(events: DataFrame, allowlist: Allowlist, stages: Stages = STAGES) -> DataFrame:
+    """The shade that each sku is saved as, which links the funnel's sku rows to its item rows.
+
+    The evidence is the saves that name just one sku and one shade for a feature. A low
+    ``agreement`` points to an id that was reused or is reported wrongly.
+    """
+
+    def is_its_shade(key: Column, _: Column) -> Column:
+        return (feature_name(key) == F.col("feature")) & ~names_skus(key)
+
+    def sole_product(value: str) -> Column:
+        ids = product_ids(F.col(value))
+        return F.when(F.size(ids) == 1, ids[0]).alias(value)
+
+    skus = F.map_filter("feature_map", lambda key, _: names_skus(key))
+    shades = F.concat_ws(SEPARATOR, F.map_values(F.map_filter("feature_map", is_its_shade)))
+    commonest = F.min(F.struct((-F.col("count")).alias("minus_count"), "shade"))
+    return (
+        allowlist.with_feature_map(named(timely(events), stages.save))
+        .select("feature_map", F.explode(skus).alias("key", "sku"))
+        .withColumn("feature", feature_name(F.col("key")))
+        .withColumn("shade", shades)
+        .groupBy("feature", sole_product("sku"), sole_product("shade"))
+        .count()
+        .dropna()
+        .groupBy("feature", "sku")
+        .agg(
+            commonest["shade"].alias("shade"),
+            F.sum("count").alias("saves"),
+            (-commonest["minus_count"] / F.sum("count")).alias("agreement"),
+        )
+    )
+
+
 def run_segment_key_census(spark: SparkSession, folder: str) -> DataFrame:
     """Every sent or listed map key with the shape of its values."""
     export = Export(spark, folder)
@@ -51,3 +88,9 @@ def run_segment_key_census(spark: SparkSession, folder: str) -> DataFrame:
 def run_value_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Product ids with several spellings, and the one to prefer."""
     return value_spelling_variants(Export(spark, folder).feature_store())
+
+
+def run_sku_shades(spark: SparkSession, folder: str) -> DataFrame:
+    """The shade behind each purchasable product, learned from saved looks."""
+    export = Export(spark, folder)
+    return sku_shades(export.events(), export.allowlist())

@@ -7,7 +7,7 @@ from daybook.days import MAX_LATENESS_DAYS
 from daybook.functions.dates import days_late
 from daybook.functions.totals import sum_if
 from daybook.operators.calendar import last_day
-from daybook.operators.events import DEVICE, dated, identified, timely
+from daybook.operators.events import DEVICE, dated, identified, is_timely, timely
 from daybook.sources.exports import Export
 
 
@@ -56,6 +56,31 @@ def late_data_restatement(events: DataFrame) -> DataFrame:
     )
 
 
+def device_clock_faults(events: DataFrame) -> DataFrame:
+    """The devices most of whose events are dropped for their date, as a wrong clock causes.
+
+    With no ``kept_events``, a device is missing from every user count. ``usual_days_late`` is the
+    commonest delay among its dropped events, the smallest on ties: negative for a clock that runs
+    ahead, and null if none of them has a readable date.
+    """
+    kept, late = F.col("kept"), F.col("late")
+    by_frequency = F.when(~kept & late.isNotNull(), F.struct(-F.col("count"), late))
+    return (
+        identified(dated(events))
+        .withColumn("kept", F.coalesce(is_timely(), F.lit(False)))
+        .groupBy(DEVICE, kept, F.when(~kept, days_late()).alias("late"))
+        .count()
+        .groupBy(DEVICE)
+        .agg(
+            F.sum("count").alias("events"),
+            sum_if(kept, "count").alias("kept_events"),
+            sum_if(~kept & late.isNull(), "count").alias("undated_events"),
+            F.min_by(late, by_frequency).alias("usual_days_late"),
+        )
+        .where(F.col("kept_events") * 2 < F.col("events"))
+    )
+
+
 def run_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Delay percentiles per country and operating system."""
     return lateness_profile(Export(spark, folder).events())
@@ -64,3 +89,8 @@ def run_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
 def run_late_data_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """How each date's active users grew as late events arrived."""
     return late_data_restatement(Export(spark, folder).events())
+
+
+def run_device_clock_faults(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices that lose most of their events to a wrong clock or date format."""
+    return device_clock_faults(Export(spark, folder).events())

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.dates import DAILY, MONTHLY, WEEKLY, periods
+from daybook.functions.bitsets import bitset_of
+from daybook.functions.dates import DAILY, MONTHLY, WEEKLY, month_start, periods
 from daybook.functions.totals import sum_if
 from daybook.operators.activity import active_dates, device_timeline
 from daybook.operators.allowlist import Allowlist
@@ -64,6 +65,24 @@ def rolling_active_users(activity: DataFrame) -> DataFrame:
     return days.withColumn("stickiness", F.try_divide("users_1d", "users_30d"))
 
 
+def activity_frequency(activity: DataFrame) -> DataFrame:
+    """Each month's devices by their number of active days, which tells regulars from passers-by.
+
+    ``share_at_least`` is the share of the month's devices that were active this often or more.
+    """
+    month, devices = Window.partitionBy("month_start"), F.sum("devices")
+    as_often = devices.over(month.orderBy(F.desc("active_days")))
+    return (
+        identified(activity)
+        .groupBy(DEVICE, month_start("date").alias("month_start"))
+        .agg(F.bit_count(bitset_of(F.dayofmonth("date"))).alias("active_days"))
+        .groupBy("month_start", "active_days")
+        .agg(F.count("*").alias("devices"))
+        .withColumn("share", F.col("devices") / devices.over(month))
+        .withColumn("share_at_least", as_often / devices.over(month))
+    )
+
+
 def feature_penetration(
     events: DataFrame, allowlist: Allowlist, stages: Stages = STAGES
 ) -> DataFrame:
@@ -93,6 +112,11 @@ def run_rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
     return rolling_active_users(Export(spark, folder).device_store())
 
 
+def run_activity_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's active users by how many days they were active."""
+    return activity_frequency(Export(spark, folder).device_store())
+
+
 def run_feature_penetration(spark: SparkSession, folder: str) -> DataFrame:
     """The daily share of active users who tried and saved each feature."""
     export = Export(spark, folder)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.dates import each_day, week_start
+from daybook.functions.dates import each_day, month_start, week_start
 from daybook.functions.totals import sum_if
 from daybook.operators.activity import active_dates, device_timeline
 from daybook.operators.allowlist import Allowlist
@@ -74,26 +74,62 @@ def first_feature_retention(
     out. Those that tried nothing on their first day count under a null feature.
     """
     kept = identified(timely(events))
-    known = earlier_activity.groupBy(DEVICE).agg(F.min("date").alias("known_since"))
-    newcomers = (
+    devices = (
         active_dates(kept)
         .withColumn("first_date", F.min("date").over(Window.partitionBy(DEVICE)))
         .groupBy(DEVICE, "first_date")
         .agg(F.bool_or(F.datediff("date", "first_date").between(*SECOND_WEEK)).alias("returned"))
         .where(F.date_add("first_date", SECOND_WEEK[1]) <= last_day(events, "received_date"))
-        .join(known, DEVICE, "left")
-        .where(F.least("known_since", "first_date") == F.col("first_date"))
     )
     tried = feature_uses(named(kept, stages.tryout), allowlist)
     first_tried = tried.groupBy(DEVICE, "feature").agg(F.min("date").alias("first_date"))
     return (
-        newcomers.join(first_tried, [DEVICE, "first_date"], "left")
+        _newcomers(devices, earlier_activity)
+        .join(first_tried, [DEVICE, "first_date"], "left")
         .groupBy("feature")
         .agg(F.count("*").alias("new_users"), F.count_if("returned").alias("retained_users"))
         .withColumn("retention", F.col("retained_users") / F.col("new_users"))
     )
 
 
+def time_to_first_save(
+    events: DataFrame, earlier_activity: DataFrame, stages: Stages = STAGES
+) -> DataFrame:
+    """For each month's new devices, the share that has saved a look ``days_after`` its first day.
+
+    A device that has not saved by the last delivery may still do so. It counts as ``waiting`` only
+    for the days it was observed, and the share is the Kaplan-Meier estimate. A plain share would
+    make the latest month look worst. There is a row for each day on which the share rises.
+    """
+    first_save = F.min(F.when(F.col("e_key") == stages.save, F.col("date")))
+    devices = (
+        identified(timely(events))
+        .groupBy(DEVICE)
+        .agg(F.min("date").alias("first_date"), first_save.alias("first_save"))
+    )
+    observed = F.datediff(F.coalesce("first_save", last_day(events, "received_date")), "first_date")
+    curve = Window.partitionBy("cohort_month").orderBy("days_after")
+    from_then_on = curve.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    stays_waiting = 1 - F.col("first_saves") / F.col("waiting")
+    return (
+        _newcomers(devices, earlier_activity)
+        .withColumns({"cohort_month": month_start("first_date"), "days_after": observed})
+        .groupBy("cohort_month", "days_after")
+        .agg(F.count("*").alias("leaving"), F.count("first_save").alias("first_saves"))
+        .withColumn("waiting", F.sum("leaving").over(from_then_on))
+        .withColumn("saved_share", 1 - F.product(stays_waiting).over(curve))
+        .where(F.col("first_saves") > 0)
+        .select("cohort_month", "days_after", "waiting", "first_saves", "saved_share")
+    )
+
+
+def _newcomers(devices: DataFrame, earlier_activity: DataFrame) -> DataFrame:
+    """The devices that ``earlier_activity`` does not know from before their ``first_date``."""
+    known = earlier_activity.groupBy(DEVICE).agg(F.min("date").alias("known_since"))
+    is_new = F.least("known_since", "first_date") == F.col("first_date")
+    return devices.join(known, DEVICE, "left").where(is_new).drop("known_since")
+
+
 def _device_weeks(activity: DataFrame) -> DataFrame:
     return identified(activity).select(DEVICE, week_start("date").alias("week_start"))
 
@@ -112,3 +148,9 @@ def run_first_feature_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Second-week retention by the features tried on the first day."""
     export = Export(spark, folder)
     return first_feature_retention(export.events(), export.allowlist(), export.device_store())
+
+
+def run_time_to_first_save(spark: SparkSession, folder: str) -> DataFrame:
+    """How soon each month's new users save their first look."""
+    export = Export(spark, folder)
+    return time_to_first_save(export.events(), export.device_store())

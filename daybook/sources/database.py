@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from daybook.session import materialize
 from daybook.sources.published import Scope, as_current
 
 
@@ -147,16 +148,14 @@ class DatabaseTable:
 
 
 def _with_row_ids(rows: DataFrame) -> DataFrame:
-    """Give each row an id made from its content and, among equal rows, from which copy it is.
+    """Number the rows and fix the numbers in the shared folder, so that a retry sees the same.
 
     A task that is retried after its commit loads its rows twice, so they leave the staging table
     through DISTINCT. The id keeps that from also merging true repeats, or rows that a database
-    calls equal although they differ in case or padding.
+    calls equal although they differ in case or padding. It also means that the whole cluster has
+    computed the rows before the few tasks with a connection load them.
     """
-    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    numbered = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    content = F.to_json(F.struct(*rows.columns, "copy"))
-    return numbered.select(*rows.columns, F.sha2(content, 256).alias("row_id"))
+    return materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
 
 
 class _Statements:

@@ -1,4 +1,8 @@
-"""A folder of exported tables, each a Parquet file or folder named ``<table>.parquet``."""
+"""A folder of exported tables, each a Parquet file or folder named ``<table>.parquet``.
+
+A warehouse's folder will do as well. Its raw events and current tables are then read in place, so
+reports need no copy of them; only ``feature_keys.parquet`` has to be put beside them.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from daybook import schemas
 from daybook.operators.allowlist import Allowlist
+from daybook.sources.folders import Folder
+from daybook.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -20,7 +26,7 @@ class Export:
 
     def events(self) -> DataFrame:
         """Raw app events with the day on which each was received."""
-        return self._read("app_events", schemas.RAW_EVENTS)
+        return self._read("app_events", schemas.RAW_EVENTS, live_name="raw")
 
     def feature_keys(self) -> DataFrame:
         """The map keys that name features; a key may be listed more than once."""
@@ -50,5 +56,11 @@ class Export:
         """Queued calls of the jobs, as operators typed them."""
         return self._read("run_requests", schemas.RUN_REQUESTS)
 
-    def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
+    def _read(self, table: str, schema: StructType, live_name: str | None = None) -> DataFrame:
+        path, live_name = f"{self.folder}/{table}.parquet", live_name or table
+        if not self._exists(path) and self._exists(f"{self.folder}/{live_name}"):
+            return getattr(Warehouse.at(self.spark, self.folder), live_name).read()
+        return self.spark.read.schema(schema).parquet(path)
+
+    def _exists(self, path: str) -> bool:
+        return Folder(self.spark, path).exists()

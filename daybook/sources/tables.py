@@ -93,6 +93,11 @@ class ParquetTable(ABC):
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} changed while this run wrote") from error
 
+    def note(self, progress: Progress) -> None:
+        """Record a job's ``progress`` without changing any row."""
+        current = self.version()
+        self.commit(replace(current, number=current.number + 1), progress)
+
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """Paths that the newest versions do not read, for the operator's retention policy.
 

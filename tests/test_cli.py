@@ -3,16 +3,38 @@ from dataclasses import asdict
 
 import pytest
 
+from daybook import schemas
 from daybook.cli import main
+from daybook.jobs.archive import archive_table
+from daybook.jobs.changes import changes_table
+from daybook.jobs.facts import facts_table
+from daybook.jobs.quarantine import sorted_events
+from daybook.jobs.registry import registry_table
+from daybook.reports.estimates.users import sketch_store
 from daybook.sources.database import Database
 from daybook.sources.warehouse import Warehouse
-from tests.rows import KEY, assert_same_rows, day, deliver, event, tuples
+from daybook.streaming.attribution import matches_table
+from daybook.streaming.spells import spells_table
+from tests.rows import KEY, assert_same_rows, day, deliver, event, frame, tuples, whole_funnel
 
 
 def run(*words):
     main([str(word) for word in words])
 
 
+@pytest.fixture
+def keys(tmp_path):
+    (tmp_path / "listed.txt").write_text(KEY)
+    return "--feature-keys", tmp_path / "listed.txt"
+
+
+@pytest.fixture
+def job(spark, tmp_path):
+    """Runs a command on a warehouse with a funnel, a rejected event and one 31 days later."""
+    deliver(tmp_path / "raw", [*whole_funnel(), event(f_timestamp_day=None), event(on=31)])
+    return lambda *words: run(*words, "--warehouse", tmp_path)
+
+
 def test_feature_update_with_other_stage_names_and_a_text_allowlist(warehouse, tmp_path):
     deliver(tmp_path / "landing", [event(name=name) for name in ("Try", "Snap", "Keep")])
     (tmp_path / "keys.txt").write_text(f"{KEY}\nwig_sku_guid\n")
@@ -61,3 +83,83 @@ def test_bad_ranges_end_with_a_usage_error(tmp_path, days):
         run("user", "update", *days, "--warehouse", tmp_path)
     assert stopped.value.code == 2
     assert list(tmp_path.iterdir()) == []
+
+
+def test_the_steps_of_an_update_can_be_run_apart(job, keys, warehouse, capsys):
+    for family, inputs in (("feature", keys), ("user", ())):
+        job(family, "ingest", day(0), *inputs)
+        job(family, "compact", day(0))
+        job(family, "publish", day(0))
+    assert (warehouse.event_count.read().count(), warehouse.active_users.read().count()) == (16, 2)
+    for table in ("device_store", "event_count"):
+        job("unused", table, "--keep-versions", 1)
+    (replaced,) = capsys.readouterr().out.split()
+    assert replaced.endswith(f"received_date={day(0)}")
+
+
+def test_added_keys_are_counted_and_merged_in(spark, job, keys, tmp_path, capsys):
+    job("feature", "init", *keys)
+    deliver(tmp_path / "raw", whole_funnel(e_segment_map={"nail_item": "n"}))
+    job("feature", "add-keys", "nail_item")
+    job("feature", "merge", day(0))
+    merged = changes_table(spark, tmp_path / "funnel_changes").read()
+    assert tuples(merged.groupBy("change_type").count()) == [("insert", 16)]
+    job("feature", "repair", *keys)
+    assert capsys.readouterr().out == f"{day(0)}\n"
+
+
+def test_a_backfill_feeds_the_side_tables(spark, job, keys, warehouse, tmp_path):
+    days = day(0).isoformat(), day(31).isoformat()
+    requests = [(n, day(40), name, "update", *days) for n, name in enumerate(["feature", "user"])]
+    frame(spark, requests, schemas.RUN_REQUESTS).write.parquet(f"{tmp_path}/queue")
+    job("upkeep", "backfill", tmp_path / "queue", "--name", "march", "--publish", *keys)
+    assert warehouse.event_count.read().count() == 16
+
+    for words in (["quarantine"], ["facts", *keys], ["sketches"], ["registry"]):
+        job("upkeep", *words, *days)
+    job("upkeep", "archive")
+    tables = [
+        *sorted_events(spark, tmp_path),
+        facts_table(spark, tmp_path / "facts"),
+        sketch_store(spark, tmp_path / "sketches"),
+        registry_table(spark, tmp_path / "registry"),
+        archive_table(spark, tmp_path / "archive"),
+    ]
+    assert [table.read().count() for table in tables] == [4, 1, 4, 2, 1, 3]
+
+
+def test_streams_catch_up_and_stop(spark, job, keys, warehouse, tmp_path):
+    def stream(name, *inputs):
+        job("stream", name, *inputs, "--checkpoint", tmp_path / "state" / name)
+
+    for name in ("feature-ingest", "save-attribution"):
+        stream(name, *keys)
+    for name in ("user-ingest", "active-users", "settled-days", "activity-spells"):
+        stream(name)
+    deliver(tmp_path / "counts", tuples(warehouse.feature_store.read()), schemas.FEATURE_STORE)
+    stream("feature-publish", tmp_path / "counts")
+    tables = [
+        warehouse.event_count,
+        warehouse.device_store,
+        warehouse.active_users,
+        matches_table(spark, tmp_path / "save_matches"),
+        spells_table(spark, tmp_path / "spells"),
+    ]
+    assert [table.read().count() for table in tables] == [16, 2, 4, 1, 2]
+    assert spark.read.parquet(f"{tmp_path}/settled_days").count() == 3
+
+
+def test_reports_read_a_warehouse_in_place_or_its_export(spark, job, tmp_path):
+    job("user", "update", day(0), day(31))
+    job("export", "device_store", tmp_path / "copy" / "device_store.parquet")
+
+    def report(name, tables):
+        run("run", name, "--tables", tables, "--output", tables / name)
+        return tuples(spark.read.parquet(str(tables / name)))
+
+    expected = [("d", day(0), day(31), 2, 2, 1, day(0), 30)]
+    assert report("activity_streaks", tmp_path) == expected
+    assert report("activity_streaks", tmp_path / "copy") == expected
+    assert len(report("delivery_calendar", tmp_path)) == 32
+    with pytest.raises(Exception, match="feature_store.parquet"):
+        report("top_products", tmp_path)

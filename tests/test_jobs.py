@@ -42,6 +42,10 @@ def update_both(warehouse, *days):
     users.update(warehouse, *days)
 
 
+def stop(*_):
+    raise InterruptedError
+
+
 def contents(warehouse):
     names = ["feature_store", "device_store", "event_count", "active_users"]
     return {name: sorted(tuples(getattr(warehouse, name).read())) for name in names}
@@ -120,9 +124,6 @@ def test_a_stopped_publish_is_unseen_and_its_restart_doubles_nothing(
     def saves():
         return {row.save_count for row in warehouse.event_count.read().collect()}
 
-    def stop(*_):
-        raise InterruptedError
-
     with monkeypatch.context() as stopping, pytest.raises(InterruptedError):
         stopping.setattr(warehouse.event_count.table, "commit", stop)
         features.update(warehouse, LISTED, day(1))
@@ -165,6 +166,33 @@ def test_a_resumed_backfill_skips_finished_and_unrequested_days(spark, warehouse
     assert (store.version().number, warehouse.feature_store.version().number) == (2, 0)
 
 
+def test_scattered_days_republish_their_own_windows_only(warehouse, tmp_path):
+    numbers = (0, 1, 31, 40, 100)
+    deliver(tmp_path / "raw", [row for number in numbers for row in whole_funnel(on=number)])
+    deliver(tmp_path / "raw", [event(on=31, received=61)])
+    features.ingest(warehouse, LISTED, day(0), day(100))
+    features.publish_days(warehouse, [day(100), day(31)])
+    published = warehouse.event_count.read().select("date", "tryout_count").distinct()
+    assert_same_rows(published, [(day(1), 1), (day(31), 2), (day(100), 1)])
+
+
+def test_a_repair_spares_expired_days_and_survives_a_stop_before_its_publish(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    deliver(tmp_path / "raw", [row for number in range(3) for row in whole_funnel(on=number)])
+    features.init(warehouse, LISTED)
+    deliver(tmp_path / "again", whole_funnel(on=1) + whole_funnel(on=2) * 2)
+    redelivered = replace(warehouse, raw=Deliveries(spark, tmp_path / "again"))
+
+    with monkeypatch.context() as stopping, pytest.raises(InterruptedError):
+        stopping.setattr(warehouse.event_count.table, "commit", stop)
+        backfill.repair_stale_days(redelivered, LISTED)
+    assert backfill.repair_stale_days(redelivered, LISTED) == [day(2)]
+    assert backfill.repair_stale_days(redelivered, LISTED) == []
+    published = warehouse.event_count.read().select("date", "save_count").distinct()
+    assert_same_rows(published, [(day(0), 1), (day(1), 1), (day(2), 2)])
+
+
 def test_backfilling_a_key_twice_counts_it_once(warehouse, tmp_path):
     deliver(tmp_path / "raw", [event(), event(e_segment_map={"nail_sku": "n"}), event(on=1)])
     features.ingest(warehouse, LISTED, day(0))
