@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook.days import MAX_LATENESS_DAYS
 from daybook.functions.dates import days_late, valid_day
+from daybook.functions.evaluation import once
 from daybook.functions.labels import (
     SEPARATOR,
     all_pieces,
@@ -21,21 +22,18 @@ DEVICE = "f_device_id"
 
 def dated(events: DataFrame) -> DataFrame:
     """Raw events with ``country``, ``os`` and their parsed ``date``, null if it is invalid."""
-    parsed = events.withColumn("date", valid_day(F.col("f_timestamp_day")))
+    parsed = events.withColumn("date", once(valid_day(F.col("f_timestamp_day"))))
     return parsed.withColumnsRenamed({"f_country": "country", "f_os": "os"})
 
 
 def is_timely() -> Column:
     """Whether a dated event arrived 0 to 30 days after its date; null if it has none."""
-    # Two comparisons would each parse the date again once the filter is pushed to the scan.
-    return days_late().isin(*range(MAX_LATENESS_DAYS + 1))
+    return days_late().between(0, MAX_LATENESS_DAYS)
 
 
 def timely(events: DataFrame) -> DataFrame:
     """The dated events that count: those that arrived 0 to 30 days after a valid date."""
-    kept = dated(events).where(is_timely())
-    # Spark evaluates ``date`` again after the filter, where its form needs no second check.
-    return kept.withColumn("date", F.col("f_timestamp_day").try_cast("date"))
+    return dated(events).where(is_timely())
 
 
 def identified(rows: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from daybook import schemas
 from daybook.days import ALL_DAYS, DAY_PATTERN, parse_day
+from daybook.functions.evaluation import once
 from daybook.sources.folders import Folder
 
 DAY_PREFIX = "received_date="
@@ -73,7 +74,7 @@ class Deliveries:
 
     def _date_rows(self, files: DataFrame) -> DataFrame:
         path = F.col("_metadata.file_path")
-        found = {"received_date": self._day_in(path)}
+        found = {"received_date": once(self._day_in(path))}
         if DELIVERY_COLUMN in self.schema.names:
             sub_folder = F.regexp_extract(path, f"/{DELIVERY_COLUMN}=([^/]+)/", 1)
             found[DELIVERY_COLUMN] = F.coalesce(DELIVERY_COLUMN, F.nullif(sub_folder, F.lit("")))
@@ -82,11 +83,11 @@ class Deliveries:
     def _day_in(self, path: Column) -> Column:
         """The day that a file's folder names.
 
-        This runs for every raw row, so it cuts the name out by position. Searching the path with a
-        pattern costs several times as much as the rest of a scan.
+        This runs for every raw row, so it cuts the name out by its position in bytes. Searching the
+        path with a pattern, or even counting its characters, costs as much as the rest of a scan.
         """
-        start = len(f"{self._folder.uri().rstrip('/')}/") + 1
-        name = F.substring(path, start, len(DAY_PREFIX) + DAY_LENGTH)
+        start = len(f"{self._folder.uri().rstrip('/')}/".encode()) + 1
+        name = F.substring(path.cast("binary"), start, len(DAY_PREFIX) + DAY_LENGTH).cast("string")
         day = F.substring(F.replace(name, F.lit(DAY_PREFIX)), 1, DAY_LENGTH)
         undated = F.raise_error(F.concat(path, F.lit(" lies in no calendar day's folder")))
         return F.coalesce(day.try_cast("date"), undated)

@@ -5,6 +5,7 @@ They go through Hadoop's file system API, so every path that Spark can read will
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,6 +35,12 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._root))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name inside that matches a glob. The others stay in the JVM."""
+        literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        found = self._fs.globStatus(self._hadoop_path(f"{literal_path}/{pattern}"))
+        return found[len(found) - 1].getPath().getName() if found else None
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._fs.open(self._child(name))

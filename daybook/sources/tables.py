@@ -59,8 +59,8 @@ class ParquetTable(ABC):
     def version(self, number: int | None = None) -> Version:
         """The current version, or an earlier one. Version 0 is the empty table."""
         if number is None:
-            names = [name for name in self._versions.names() if name.endswith(".json")]
-            number = int(names[-1].removesuffix(".json")) if names else 0
+            newest = self._versions.last_name("[0-9]*.json")
+            number = int(newest.removesuffix(".json")) if newest else 0
         if number == 0:
             return Version()
         return Version(**json.loads(self._versions.read_text(_version_file(number))))

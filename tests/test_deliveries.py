@@ -7,7 +7,7 @@ from tests.rows import assert_same_rows, day, deliver, event, tuples
 
 @pytest.mark.parametrize("spelling", ["{}", "{}/", "file:{}", "file://{}", "{}/../2020-01-01"])
 def test_day_and_delivery_come_from_the_folder_names(spark, tmp_path, spelling):
-    raw = tmp_path / "100% export of #1" / "2020-01-01"
+    raw = tmp_path / "100% éxport of #1" / "2020-01-01"
     deliver(raw, [event(), event(received=2)])
     deliver(raw, [event(received=2)], delivery="evening")
     rows = Deliveries(spark, spelling.format(raw)).read().select("received_date", "a_complex_time")

@@ -66,7 +66,8 @@ def test_the_funnel_reads_its_window_once_and_needs_no_join(warehouse, tmp_path)
 def test_the_user_cube_does_not_shuffle_its_copies_of_a_device(exports):
     found = steps(plan_of(active_users_cube(exports["sf0.001"].events())))
     assert found.count("Scan") == 1
-    assert found[found.index("Generate") :].count("Exchange") == 1
+    later = [step for step in found[found.index("Window") :] if step in ("Generate", "Exchange")]
+    assert later == ["Generate", "Generate", "Exchange"]
 
 
 def test_a_hot_key_is_split_over_tasks_when_its_total_is_attached(spark, settings):

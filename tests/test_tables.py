@@ -98,3 +98,10 @@ def test_unused_folders_are_listed_but_left_in_place(spark, day_table):
     (unused,) = map(Path, day_table.unused_folders())
     assert unused.name == f"date={day(1)}" and unused.is_dir()
     assert day_table.unused_folders(keep_versions=2) == []
+
+
+def test_the_newest_of_many_versions_is_current(spark, tmp_path):
+    table = WholeTable(spark, tmp_path / "notes [old]", SCHEMA)
+    for number in range(1, 31):
+        table.note({"job": number})
+    assert (table.version().number, table.version().progress) == (30, {"job": 30})
