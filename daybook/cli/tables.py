@@ -11,6 +11,15 @@ KEEP = option("--keep-versions", type=int, default=2, help="how many versions mu
 QUERY = option("name", choices=sorted(catalog()), metavar="NAME", help="one that list shows")
 TABLES = option("--tables", required=True, help="a warehouse, or a folder of <table>.parquet")
 OUTPUT = option("--output", help="a new folder for the result; without it, show some rows")
+DATES = option(
+    "--set",
+    dest="dates",
+    action="append",
+    default=[],
+    nargs=2,
+    metavar=("ARGUMENT", "DAY"),
+    help="another day for one of its date arguments, such as start, end or cutoff",
+)
 
 general = Group()
 
@@ -37,10 +46,10 @@ def list_unused(call: Call) -> None:
         print(folder)
 
 
-@general.command("run", QUERY, TABLES, OUTPUT)
+@general.command("run", QUERY, TABLES, OUTPUT, DATES)
 def run_query(call: Call) -> None:
     """Run a report, a model or the rehearsal of a job."""
-    result = catalog()[call.name](call.spark, call.tables)
+    result = catalog()[call.name](call.spark, call.tables, **dict(call.dates))
     if call.output:
         result.write.parquet(call.output)
     else:

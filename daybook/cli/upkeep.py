@@ -66,4 +66,5 @@ def register_devices(call: Call) -> None:
 def archive_counts(call: Call) -> None:
     """Add the feature store's settled dates to <warehouse>/archive."""
     table = archive.archive_table(call.spark, f"{call.folder}/archive")
-    archive.archive_settled(call.warehouse.feature_store.read(), table, call.rebuild)
+    recent = call.warehouse.feature_store.read(archive.unarchived(table, call.rebuild))
+    archive.archive_settled(recent, table, call.rebuild)

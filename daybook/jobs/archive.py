@@ -20,6 +20,12 @@ def archive_table(spark: SparkSession, path: str) -> DayTable:
     return DayTable(spark, path, ARCHIVE, "date", sort_by=["e_key", "feature"])
 
 
+def unarchived(archive: DayTable, rebuild: bool = False) -> DayRange:
+    """The dates still to archive. Their events cannot have been received any earlier either."""
+    archived = [] if rebuild else archive.days()
+    return DayRange(add_days(archived[-1], 1), ALL_DAYS.end) if archived else ALL_DAYS
+
+
 def archive_settled(store: DataFrame, archive: DayTable, rebuild: bool = False) -> None:
     """Merge the per-delivery rows of each settled date into one row per cell and event name.
 
@@ -29,9 +35,7 @@ def archive_settled(store: DataFrame, archive: DayTable, rebuild: bool = False)
     received = day_span(store, "received_date")
     if received is None:
         return
-    archived = [] if rebuild else archive.days()
-    first = add_days(archived[-1], 1) if archived else ALL_DAYS.start
-    last = add_days(received.end, -MAX_LATENESS_DAYS)
+    first, last = unarchived(archive, rebuild).start, add_days(received.end, -MAX_LATENESS_DAYS)
     if first > last:
         return
     dates = DayRange(first, last)

@@ -16,7 +16,7 @@ SIGNAL_STEP = 0.1
 def fit_probability(training: DataFrame, outcome: str, signals: Sequence[Column]) -> Column:
     """Fit the chance of a boolean ``outcome``, and return it as an expression over ``signals``.
 
-    Rows whose signals round alike become one weighted example, so the training rows are read once
+    Rows with nearly equal signals become one weighted example, so the training rows are read once
     and the solver's passes hardly grow with them. Until both outcomes have been seen there is
     nothing to separate, and the expression is the smoothed share of the outcome.
     """

@@ -1,5 +1,6 @@
 WITH products AS (
-    SELECT duration, date_trunc(if(duration = 'weekly', 'week', 'month'), date)::DATE AS period_start,
+    SELECT duration,
+        date_trunc(if(duration = 'weekly', 'week', 'month'), date)::DATE AS period_start,
         feature, sku_or_item, value, sum(tryouts)::BIGINT AS tryout_count,
         sum(captures)::BIGINT AS capture_count, sum(saves)::BIGINT AS save_count
     FROM (SELECT *, unnest(['weekly', 'monthly']) AS duration FROM (${labelled_counts}))

@@ -7,7 +7,8 @@ WITH saved AS (
     HAVING save_count > 0
 )
 SELECT month_start, country, feature, sku_or_item,
-    (row_number() OVER (peers ORDER BY save_count DESC, tryout_count DESC, value))::INTEGER AS place,
+    (row_number() OVER (peers ORDER BY save_count DESC, tryout_count DESC, value))::INTEGER
+        AS place,
     value, save_count, tryout_count, save_count / sum(save_count) OVER peers AS save_share
 FROM saved
 WINDOW peers AS (PARTITION BY month_start, country, feature, sku_or_item)

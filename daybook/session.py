@@ -13,23 +13,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+
 # Adaptive execution sizes shuffles and output files, splits hot join keys and broadcasts a side
-# only once it has measured it. The library itself gives no broadcast hints.
+# only once it has measured it. The library itself gives no broadcast hints. Streaming state grows
+# with the devices, so it lives in RocksDB rather than on the heap.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": f"{STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
-# On one machine, listing folders directly beats a listing job, and small shuffles still deserve
-# every core.
+# On one machine, listing folders directly beats a listing job, small shuffles still deserve every
+# core, and streaming state fits on the heap.
 LOCAL_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.streaming.stateStore.providerClass": f"{STATE_STORES}.HDFSBackedStateStoreProvider",
     "spark.ui.showConsoleProgress": "false",
 }
 

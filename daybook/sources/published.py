@@ -17,9 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daybook.days import DayRange
+from daybook.days import ALL_DAYS, DayRange
 from daybook.sources.tables import ParquetTable, Version
 
+# A table's note of the latest version that a publish made, and that so holds no flagged rows.
+LAST_PUBLISH = "last publish"
+
 
 def is_flagged() -> Column:
     """Whether a publish has marked the row for deletion."""
@@ -79,6 +82,14 @@ class PublishedFiles:
         self.table.commit(self.stage(rows, scopes))
 
     def stage(self, rows: DataFrame, scopes: Sequence[Scope]) -> Version:
-        """Do all the work of :meth:`publish` short of showing it to readers."""
+        """Do all the work of :meth:`publish` short of showing it to readers.
+
+        The whole history is searched for flagged rows only if the table's last change was not a
+        publish, so a nightly run costs the same however many years the table holds.
+        """
         in_scope = reduce(or_, [scope.matches() for scope in scopes], F.lit(False))
-        return self.table.stage_replace_where([in_scope, is_flagged()], as_current(rows))
+        current, within = self.table.version(), ALL_DAYS
+        if scopes and current.progress.get(LAST_PUBLISH) == current.number:
+            within = DayRange.spanning(day for s in scopes for day in (s.dates.start, s.dates.end))
+        staged = self.table.stage_replace_where([in_scope, is_flagged()], as_current(rows), within)
+        return staged.noting({LAST_PUBLISH: staged.number})

@@ -45,6 +45,10 @@ class Version:
     folders: Sequence[str] = ()
     progress: Progress = field(default_factory=dict)
 
+    def noting(self, progress: Progress) -> Version:
+        """This version with further notes, which replace earlier ones of the same name."""
+        return replace(self, progress={**self.progress, **progress})
+
 
 class ParquetTable(ABC):
     """What tables share, however they lay out their rows."""
@@ -82,12 +86,17 @@ class ParquetTable(ABC):
         self.commit(self.stage_replace_where(conditions, rows))
 
     @abstractmethod
-    def stage_replace_where(self, conditions: Sequence[Column], rows: DataFrame) -> Version:
-        """Write the files for :meth:`replace_where`, which stay unseen until :meth:`commit`."""
+    def stage_replace_where(
+        self, conditions: Sequence[Column], rows: DataFrame, within: Container[date] = ALL_DAYS
+    ) -> Version:
+        """Write the files for :meth:`replace_where`, which stay unseen until :meth:`commit`.
+
+        If the conditions can hold only ``within`` some days, other days need not be searched.
+        """
 
     def commit(self, staged: Version, progress: Progress | None = None) -> None:
         """Make a staged version current, together with any note of a job's ``progress``."""
-        version = replace(staged, progress={**staged.progress, **(progress or {})})
+        version = staged.noting(progress or {})
         try:
             self._versions.create_text(_version_file(version.number), json.dumps(asdict(version)))
         except FileExistsError as error:
@@ -136,7 +145,9 @@ class ParquetTable(ABC):
 class WholeTable(ParquetTable):
     """A table that is rewritten as a whole, because it is small or changes all over."""
 
-    def stage_replace_where(self, conditions: Sequence[Column], rows: DataFrame) -> Version:
+    def stage_replace_where(
+        self, conditions: Sequence[Column], rows: DataFrame, within: Container[date] = ALL_DAYS
+    ) -> Version:
         base = self.version()
         staying = _without(self._scan(base.folders), conditions)
         return self._stage(base, [], staying.unionByName(rows))
@@ -192,11 +203,14 @@ class DayTable(ParquetTable):
         """Add ``rows`` to their days in one step."""
         self.replace_days((), rows)
 
-    def stage_replace_where(self, conditions: Sequence[Column], rows: DataFrame) -> Version:
+    def stage_replace_where(
+        self, conditions: Sequence[Column], rows: DataFrame, within: Container[date] = ALL_DAYS
+    ) -> Version:
         base = self.version()
-        if not base.folders:
-            return self._stage(base, [], rows)
-        current = self._scan(base.folders)
+        searched = [folder for folder in base.folders if _day_of(folder) in within]
+        if not searched:
+            return self._stage(base, base.folders, rows)
+        current = self._scan(searched)
         leaving = reduce(DataFrame.union, map(current.where, conditions))
         days = distinct_days(leaving, self.day_column)
         staying = _without(current.where(is_one_of(self.day_column, days)), conditions)

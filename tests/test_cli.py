@@ -163,3 +163,10 @@ def test_reports_read_a_warehouse_in_place_or_its_export(spark, job, tmp_path):
     assert len(report("delivery_calendar", tmp_path)) == 32
     with pytest.raises(Exception, match="feature_store.parquet"):
         report("top_products", tmp_path)
+
+
+def test_a_model_takes_its_cutoff_from_the_command_line(spark, job, tmp_path):
+    output = str(tmp_path / "churn")
+    cutoff = "--set", "cutoff", day(3)
+    run("run", "churn_prediction", "--tables", tmp_path, *cutoff, "--output", output)
+    assert tuples(spark.read.parquet(output).select("days_idle", "churned")) == [(3, True)]

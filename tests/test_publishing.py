@@ -2,6 +2,8 @@
 
 from contextlib import closing
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -10,7 +12,8 @@ from daybook.jobs import features, repair
 from daybook.plans.working_copy import END, START, working_copy
 from daybook.schemas import ACTIVE_USERS, EVENT_COUNT
 from daybook.sources.database import Database, DatabaseTable
-from daybook.sources.published import Scope
+from daybook.sources.published import PublishedFiles, Scope
+from daybook.sources.tables import DayTable
 from daybook.sources.warehouse import Warehouse
 from daybook.statements import statement
 from tests.rows import assert_same_rows, day, failing, frame, in_duckdb, tuples
@@ -97,6 +100,24 @@ def test_tasks_that_load_their_rows_twice_double_nothing(published, new_rows, mo
     assert_same_rows(published.read(), OUTSIDE + NEW)
 
 
+def test_history_is_searched_for_flags_only_after_a_change_that_was_no_publish(
+    spark, tmp_path, new_rows
+):
+    table = DayTable(spark, tmp_path, ACTIVE_USERS, "date")
+    published = PublishedFiles(table)
+    for _ in range(2):
+        published.overwrite(frame(spark, BEFORE, ACTIVE_USERS))
+        published.publish(new_rows, [Scope(WINDOW)])
+        assert_same_rows(published.read(), OUTSIDE + NEW)
+
+    # Made up for the test: opening this old day would fail.
+    (old_file,) = table.read({day(0)}).inputFiles()
+    Path(urlparse(old_file).path).write_text("not Parquet")
+    published.publish(new_rows, [Scope(WINDOW)])
+    assert table.days() == [day(0), day(9)]
+    assert_same_rows(table.read(WINDOW), NEW)
+
+
 def test_the_funnel_can_be_published_into_a_database(spark, exports):
     export = exports["awkward"]
     table = DatabaseTable(spark, Database.embedded(spark), "event_count", EVENT_COUNT)
