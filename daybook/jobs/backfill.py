@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from itertools import batched, islice
 
 from pyspark.sql import DataFrame
@@ -70,8 +70,11 @@ class RequestedBackfill:
     def summary(self) -> DataFrame:
         """Per family and requested day: its requests, and its store rows before and now."""
         sizes = reduce(DataFrame.unionByName, map(self._store_sizes, (FEATURE, USER)))
-        days = requested_days(self.requests)
-        return days.join(sizes, ["family", "received_date"], "left").fillna(0)
+        return self._requested.join(sizes, ["family", "received_date"], "left").fillna(0)
+
+    @cached_property
+    def _requested(self) -> DataFrame:
+        return requested_days(self.requests)
 
     def _store(self, family: str) -> DayTable:
         return self.warehouse.feature_store if family == FEATURE else self.warehouse.device_store
@@ -85,7 +88,7 @@ class RequestedBackfill:
         finished = map(date.fromisoformat, self._progress(family)["finished"])
         known = {*self.warehouse.raw.days(), *self._store(family).days(), *finished}
         wanted = (F.col("family") == family) & is_one_of("received_date", known)
-        return sorted(distinct_days(requested_days(self.requests).where(wanted), "received_date"))
+        return sorted(distinct_days(self._requested.where(wanted), "received_date"))
 
     def _ingest(self, family: str, days: Sequence[date]) -> None:
         events = self.warehouse.raw.read(days)

@@ -1,19 +1,24 @@
 """Looks: the sets of products that single events hold, and which products share them.
 
-A look may hold any number of products, and none is cut short. Three exact reductions keep the
-pairing small instead: equal looks become one weighted look, products too rare to matter are
-removed, and products that occur in the very same looks are represented by one of them.
+A look may hold any number of products, and none is cut short. Exact reductions keep the pairing
+small instead: equal looks become one weighted look, products too rare to matter are removed,
+products that occur in the very same looks are represented by one of them, and the widest looks are
+only searched for the pairs that narrower ones propose.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.functions.totals import sums
 from daybook.operators.pairs import pairs_within
-from daybook.operators.skew import attach
+from daybook.operators.skew import attach, top_per_group
 from daybook.session import materialize
 
+# A look with more products than this is wide: pairing them all would give over half a million rows.
+WIDE_LOOK = 1_000
+
 
 def distinct_looks(events: DataFrame) -> DataFrame:
     """Each distinct non-empty set of ``products`` with its ``weight``, the events that hold it."""
@@ -59,17 +64,51 @@ def leaders(products: DataFrame) -> DataFrame:
     return products.where(F.col("product") == F.col("leader"))
 
 
-def shared_looks(looks: DataFrame, products: DataFrame) -> DataFrame:
-    """For the given ``products`` only, the ``looks_both`` of each two that share any.
+def shared_looks(
+    looks: DataFrame, products: DataFrame, min_looks: int = 1, wide: int = WIDE_LOOK
+) -> DataFrame:
+    """For the given ``products`` only, the ``looks_both`` of each two that share ``min_looks``.
 
     ``a`` and ``b`` are the two whole rows of ``products``, ordered by its first column.
     """
     chosen = attach(members(looks), products, ["product"])
     items = chosen.withColumn("item", F.struct(*products.columns))
+    if min_looks > 1 and not looks.where(F.size("products") > wide).isEmpty():
+        pairs = _count_pairs_sparing_wide_looks(materialize(items), min_looks, wide)
+    else:
+        pairs = _count_pairs(items)
+    return pairs.where(F.col("looks_both") >= min_looks)
+
+
+def _count_pairs(items: DataFrame) -> DataFrame:
     pairs = pairs_within(items, ["look", "weight"], "item", "look_size")
     return pairs.groupBy("a", "b").agg(F.sum("weight").alias("looks_both"))
 
 
+def _count_pairs_sparing_wide_looks(items: DataFrame, min_looks: int, wide: int) -> DataFrame:
+    """Full counts of the pairs that can reach ``min_looks``, by the prefix filter of set joins.
+
+    Each product sits out of its widest looks for as long as they weigh less than ``min_looks``. A
+    pair that reaches that number thus still meets in the narrowest look it shares, and the few
+    looks that either product sat out of are then looked up for it.
+    """
+    in_wide = items.where(F.col("look_size") > wide)
+    widest_first = [F.desc("look_size"), "look"]
+    so_far = F.sum("weight").over(Window.partitionBy("product").orderBy(*widest_first))
+    widest = top_per_group(in_wide, ["product"], widest_first, min_looks - 1)
+    sat_out = materialize(widest.withColumn("so_far", so_far).where(F.col("so_far") < min_looks))
+    met = materialize(_count_pairs(items.join(sat_out, ["product", "look"], "left_anti")))
+
+    def by(side: str, pairs: DataFrame) -> DataFrame:
+        return pairs.withColumn("product", F.col(f"{side}.product"))
+
+    of_either = by("a", met).union(by("b", met)).join(sat_out, "product")
+    missed = of_either.select("a", "b", "look", F.col("weight").alias("looks_both")).distinct()
+    for side in "ab":
+        missed = by(side, missed).join(in_wide, ["product", "look"], "left_semi")
+    return met.union(missed.select(*met.columns)).groupBy("a", "b").agg(*sums("looks_both"))
+
+
 def frequent_sets(looks: DataFrame, min_looks: int, max_size: int) -> DataFrame:
     """The sorted sets of 2 to ``max_size`` ``products`` that at least ``min_looks`` looks hold.
 

@@ -35,18 +35,14 @@ def product_pairs(looks: DataFrame, min_looks: int = 3) -> DataFrame:
     frequent = product_looks(looks).where(F.col("looks") >= min_looks)
     all_looks = looks.agg(F.sum("weight")).scalar()
     confidence = F.col("looks_both") / F.col("a.looks")
-    return (
-        shared_looks(looks, frequent)
-        .where(F.col("looks_both") >= min_looks)
-        .select(
-            F.col("a.product").alias("product_a"),
-            F.col("b.product").alias("product_b"),
-            "looks_both",
-            F.col("a.looks").alias("looks_a"),
-            F.col("b.looks").alias("looks_b"),
-            confidence.alias("confidence"),
-            (confidence * all_looks / F.col("b.looks")).alias("lift"),
-        )
+    return shared_looks(looks, frequent, min_looks).select(
+        F.col("a.product").alias("product_a"),
+        F.col("b.product").alias("product_b"),
+        "looks_both",
+        F.col("a.looks").alias("looks_a"),
+        F.col("b.looks").alias("looks_b"),
+        confidence.alias("confidence"),
+        (confidence * all_looks / F.col("b.looks")).alias("lift"),
     )
 
 
@@ -72,10 +68,9 @@ def product_groups(looks: DataFrame, min_looks: int = 2, one_in: int = 5) -> Dat
     """
     products = materialize(with_twins(looks))
     can_link = F.col("looks") >= min_looks
-    both = F.col("looks_both")
-    links = shared_looks(looks, leaders(products).where(can_link).select("product", "looks")).where(
-        (both >= min_looks) & (both * one_in >= F.col("a.looks") + F.col("b.looks") - both)
-    )
+    nodes, both = leaders(products).where(can_link).select("product", "looks"), F.col("looks_both")
+    either = F.col("a.looks") + F.col("b.looks") - both
+    links = shared_looks(looks, nodes, min_looks).where(both * one_in >= either)
     roots = connected_components(links.select("a.product", "b.product").toDF("a", "b"))
     node = F.when(can_link, F.col("leader")).otherwise(F.col("product"))
     labelled = attach(products.withColumn("node", node), roots, ["node"], "left").select(

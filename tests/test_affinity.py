@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.operators.graphs import connected_components
+from daybook.operators.looks import product_looks, shared_looks
 from daybook.operators.pairs import pairs_within
 from daybook.reports.products import affinity
 from daybook.statements import statement
@@ -79,6 +80,23 @@ def test_a_look_of_thirty_thousand_products_is_not_paired_up(spark):
     assert_same_rows(ranks, [(29_999, 30_000, 1.0)])
 
 
+@pytest.mark.parametrize(("min_looks", "wide"), [(2, 0), (3, 3)])
+def test_sparing_wide_looks_changes_no_count(looks, min_looks, wide):
+    rows, lists = looks
+    pairs = shared_looks(rows, product_looks(rows), min_looks, wide)
+    expected = [(*pair, both) for pair, both in shared(lists).items() if both >= min_looks]
+    assert_same_rows(pairs.select("a.product", "b.product", "looks_both").toDF(*"abn"), expected)
+
+
+def test_a_look_of_the_whole_catalogue_is_only_searched(spark):
+    """Every product has company of its own too, so twins cannot shrink its 800 million pairs."""
+    catalogue = [f"P{number:05}" for number in range(40_000)]
+    neighbours = list(zip(catalogue, catalogue[1:]))
+    pairs = affinity.product_pairs(looks_of(spark, [catalogue, catalogue, *neighbours]))
+    expected = [(*pair, 3) for pair in neighbours]
+    assert_same_rows(pairs.select("product_a", "product_b", "looks_both"), expected)
+
+
 def test_bundles_stop_at_four_products_however_wide_the_look(spark):
     look = [f"P{number:02}" for number in range(30)]
     sizes = affinity.frequent_sku_sets(looks_of(spark, [look] * 3)).groupBy("set_size").count()
