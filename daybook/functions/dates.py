@@ -11,9 +11,6 @@ from daybook.functions.bitsets import bitset_of
 
 DAILY, WEEKLY, MONTHLY = "daily", "weekly", "monthly"
 
-# 5 January 1970, in days since the Unix epoch.
-FIRST_MONDAY = 4
-
 
 def valid_day(text: Column) -> Column:
     """The date that ``text`` names if it is exactly ``yyyy-MM-dd``, otherwise null.
@@ -48,16 +45,6 @@ def week_start(day: Column | str) -> Column:
     return F.trunc(day, "week")
 
 
-def week_number(day: Column | str) -> Column:
-    """The weeks from the first Monday of 1970 to the Monday on or before ``day``."""
-    return F.floor((F.unix_date(day) - FIRST_MONDAY) / 7).cast("int")
-
-
-def nth_week(number: Column) -> Column:
-    """The Monday of the week that has this :func:`week_number`."""
-    return F.date_from_unix_date(number * 7 + FIRST_MONDAY)
-
-
 def month_start(day: Column | str) -> Column:
     """The first day of the month of ``day``."""
     return F.trunc(day, "month")

@@ -7,9 +7,8 @@ together, which spreads both a best-seller and a shared device id over the clust
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.bitsets import CAPACITY, bitset_of, counted_from, each_number, smallest
-from daybook.functions.dates import month_start, nth_week, week_number, week_start
-from daybook.functions.totals import sums
+from daybook.functions.bitsets import CAPACITY, counted_from, smallest
+from daybook.functions.dates import month_start, week_start
 from daybook.operators.allowlist import Allowlist
 from daybook.operators.events import DEVICE, device_products
 from daybook.operators.funnel import STAGES, Stages
@@ -100,29 +99,16 @@ def device_funnel(
 def product_new_users(
     events: DataFrame, allowlist: Allowlist, stages: Stages = STAGES
 ) -> DataFrame:
-    """Weekly active, first-time and cumulative devices of each product.
-
-    Events shrink to a bit set of weeks per product, device and era of 63 weeks before any shuffle.
-    """
-    week = week_number("date")
-    in_era = F.pmod(week, CAPACITY)
-    used = (
-        device_products(events, allowlist, *stages)
-        .groupBy("product", DEVICE, (week - in_era).alias("era"))
-        .agg(bitset_of(in_era).alias("weeks"))
-    )
-    patterns = used.groupBy("product", "era", "weeks").agg(F.count("*").alias("devices"))
-    active = each_number(patterns, F.col("weeks"), "nth").select(
-        "product", (F.col("era") + F.col("nth")).alias("week"), "devices"
-    )
-    firsts = used.groupBy("product", DEVICE).agg(
-        F.min(F.col("era") + smallest(F.col("weeks"))).alias("week")
-    )
+    """Weekly active, first-time and cumulative devices of each product."""
+    weeks = F.sort_array(F.collect_set(week_start("date")))
     so_far = Window.partitionBy("product").orderBy("week_start")
     return (
-        active.unionByName(firsts, allowMissingColumns=True)
-        .groupBy("product", nth_week(F.col("week")).alias("week_start"))
-        .agg(*sums("devices"), F.count(DEVICE).alias("new_devices"))
+        device_products(events, allowlist, *stages)
+        .groupBy("product", DEVICE)
+        .agg(weeks.alias("weeks"))
+        .select("product", F.posexplode("weeks").alias("nth", "week_start"))
+        .groupBy("product", "week_start")
+        .agg(F.count("*").alias("devices"), F.count_if(F.col("nth") == 0).alias("new_devices"))
         .withColumn("cumulative_devices", F.sum("new_devices").over(so_far))
     )
 

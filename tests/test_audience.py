@@ -1,4 +1,4 @@
-"""Reports that hold days and weeks as bit sets are right wherever those sets begin and end."""
+"""Reports on a product's devices are right over years, and wherever a stretch of days ends."""
 
 import random
 
