@@ -113,12 +113,14 @@ def repair_stale_days(
 ) -> list[date]:
     """Re-ingest and republish the feature store's days that no longer match their raw events.
 
-    That happens when a day is delivered again or the allowlist changes. Days whose raw events have
-    expired are left alone. Repaired days are noted until their publish succeeds, so a restart that
-    finds them matching still publishes them. Returns the days that were repaired.
+    That happens when a night is skipped, a day is delivered again or the allowlist changes. Days
+    outside the store's span, or whose raw events have expired, are left alone. Repaired days are
+    noted until their publish succeeds, so a restart that finds them matching still publishes them.
+    Returns the days that were repaired.
     """
     store = warehouse.feature_store
-    days = set(store.days()) & set(warehouse.raw.days())
+    held = store.days()
+    days = {day for day in warehouse.raw.days() if held and held[0] <= day <= held[-1]}
     compared = compare_features(warehouse.raw.read(days), allowlist, store.read(days))
     stale = distinct_days(compared.where("stale"), "received_date")
     due = sorted({*stale, *map(date.fromisoformat, store.version().progress.get(UNPUBLISHED, []))})

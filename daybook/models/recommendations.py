@@ -45,8 +45,8 @@ def product_recommendations(
         devices = write_down(_regroup(history, devices))
 
     rankings = write_down(_rankings(history, devices))
-    tried = history.join(devices, DEVICE).join(rankings, ["taste", "product"])
-    offers = _best_untried_ranks(devices, tried, places).join(rankings, ["taste", "rank"])
+    ranked = history.join(devices, DEVICE).join(rankings, ["taste", "product"])
+    offers = _best_untried_ranks(devices, ranked, places).join(rankings, ["taste", "rank"])
     return offers.select(DEVICE, "place", "product", "score")
 
 
@@ -102,15 +102,15 @@ def _rankings(history: DataFrame, devices: DataFrame) -> DataFrame:
     return number_rows(scores, ["taste"], [F.desc("score"), "product"], "rank")
 
 
-def _best_untried_ranks(devices: DataFrame, tried: DataFrame, places: int) -> DataFrame:
-    """Per device and ``place``, the next best ``rank`` of its group that is not among ``tried``.
+def _best_untried_ranks(devices: DataFrame, history: DataFrame, places: int) -> DataFrame:
+    """Per device and ``place``, the next best ``rank`` of its group outside its ``history``.
 
     These lie within the first ``places`` ranks plus one for each product it tried. Ranks are held
     as bit sets of 63 a row, which keeps even a device that tried everything small.
     """
     last_block = F.floor((F.col("tried") + places - 1) / CAPACITY)
     blocks = devices.withColumn("block", F.explode(F.sequence(F.lit(0), last_block)))
-    in_the_way = tried.where(F.col("rank") <= F.col("tried") + places).withColumn(
+    in_the_way = history.where(F.col("rank") <= F.col("tried") + places).withColumn(
         "block", F.floor((F.col("rank") - 1) / CAPACITY)
     )
     taken = F.coalesce(bitset_of(F.pmod(F.col("rank") - 1, CAPACITY).cast("int")), F.lit(0))

@@ -1,7 +1,8 @@
 WITH stale AS (
     SELECT received_date FROM (${store_reconciliation}) WHERE family = 'feature' AND stale
-    INTERSECT SELECT received_date FROM app_events
-    INTERSECT SELECT received_date FROM feature_store
+    INTERSECT
+    SELECT received_date FROM app_events
+    WHERE received_date >= (SELECT min(received_date) FROM feature_store)
 ), touched AS (
     SELECT received_date - unnest(range(31))::INTEGER AS date FROM stale
 ), repaired AS (

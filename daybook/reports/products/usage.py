@@ -72,7 +72,9 @@ def product_concentration(
     ahead = everyone.orderBy(F.desc("each"))
     still_needed = F.sum(tryouts).over(everyone) * percent - F.col("tryouts_ahead") * 100
     in_core = F.least(products, F.greatest(F.ceil(still_needed / (each * 100)), F.lit(0)))
-    ahead_less_behind = 2 * F.col("products_ahead") + products - F.sum(products).over(everyone)
+    behind = F.sum(products).over(everyone) - products - F.col("products_ahead")
+    # Summed over the rows, this is the difference in try-outs between every two products.
+    lead = (behind - F.col("products_ahead")).cast("double") * tryouts
     return (
         _monthly_products(named(store, stages.tryout))
         .groupBy(*group, "value")
@@ -81,7 +83,7 @@ def product_concentration(
         .agg(F.count("*").alias("products"))
         .withColumn("tryouts_ahead", F.sum(tryouts).over(ahead) - tryouts)
         .withColumn("products_ahead", F.sum(products).over(ahead) - products)
-        .withColumns({"in_core": in_core, "lead": -ahead_less_behind.cast("double") * tryouts})
+        .withColumns({"in_core": in_core, "lead": lead})
         .groupBy(*group)
         .agg(
             F.sum(tryouts).alias("tryout_count"),

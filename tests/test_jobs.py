@@ -193,6 +193,14 @@ def test_a_repair_spares_expired_days_and_survives_a_stop_before_its_publish(
     assert_same_rows(published, [(day(0), 1), (day(1), 1), (day(2), 2)])
 
 
+def test_a_repair_fills_a_skipped_night_but_does_not_run_ahead(warehouse, tmp_path):
+    deliver(tmp_path / "raw", [event(on=number) for number in range(5)])
+    for night in (1, 3):
+        features.ingest(warehouse, LISTED, day(night))
+    assert backfill.repair_stale_days(warehouse, LISTED) == [day(2)]
+    assert warehouse.feature_store.days() == [day(1), day(2), day(3)]
+
+
 def test_backfilling_a_key_twice_counts_it_once(warehouse, tmp_path):
     deliver(tmp_path / "raw", [event(), event(e_segment_map={"nail_sku": "n"}), event(on=1)])
     features.ingest(warehouse, LISTED, day(0))
