@@ -11,20 +11,35 @@ from tests.rows import write_export
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = local_session(cores=8, memory="6g")
     session.sparkContext.setLogLevel("ERROR")
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     return session
 
 
+def sample_folder(size):
+    """The folder of one of the sample exports."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def exports(spark, tmp_path_factory):
     """Exports by name: the three sample sizes, one of awkward rows and one without any."""
-    samples = Path(os.environ["TEST_DATA_DIR"])
-    folders = {size: samples / size for size in ("sf0.001", "sf0.01", "sf0.1")}
-    folders["awkward"] = write_export(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
-    folders["empty"] = write_export(tmp_path_factory.mktemp("empty"))
-    return {name: Export(spark, str(folder)) for name, folder in folders.items()}
+
+    class Exports(dict):
+        def __missing__(self, name):
+            if name in ("awkward", "empty"):
+                tables = awkward_tables(seed=1) if name == "awkward" else {}
+                folder = write_export(tmp_path_factory.mktemp(name), **tables)
+            else:
+                folder = sample_folder(name)
+            return self.setdefault(name, Export(spark, str(folder)))
+
+    return Exports()
 
 
 @pytest.fixture
