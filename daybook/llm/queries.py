@@ -3,13 +3,18 @@
 The results are audit tables: they carry digests in place of texts and token ids.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm import packing, quality_rules, resharding
+from daybook.llm.decontamination import flag_leaks
 from daybook.llm.extraction import extract_text
 from daybook.llm.frames import content
+from daybook.llm.jaccard import JaccardJoin, Similarity
+from daybook.llm.quality_classifier import fit_quality, score_quality
+from daybook.llm.repeats import remove_repeats
 from daybook.llm.token_counts import count_tokens
+from daybook.llm.toxicity import fit_toxicity, score_toxicity
 from daybook.llm.vocabulary import Vocabulary
 from daybook.session import new_workspace
 
@@ -24,6 +29,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity. The labels of a quarter, marked ``held_out``, are not learned."""
+    docs = _texts(spark, folder)
+    model = fit_toxicity(docs, read_table(spark, folder, "labels").where(~_is_held_out()))
+    scored = score_toxicity(docs, model, cutoff=0.3)
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
 def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's counts and ratios, and whether it passes the table of thresholds."""
     judged = quality_rules.apply_rules(_texts(spark, folder)).drop("text")
@@ -65,11 +78,47 @@ def run_token_counts(spark: SparkSession, folder: str, cache_path: str | None =
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def run_decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, whether it holds a benchmark item, and which."""
+    return flag_leaks(_texts(spark, folder), read_table(spark, folder, "benchmark")).drop("text")
+
+
+def run_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of copies, linked by nine tenths of their three-word shingles."""
+    return JaccardJoin(_texts(spark, folder), Similarity(width=3, threshold=0.9)).components()
+
+
 def run_html_extraction(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     pages = extract_text(read_table(spark, folder, "pages"))
     return pages.select("page_id", "url", "text", "n_chars")
 
 
+def run_quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, by its own text and by the others of its source and language."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
+    return judge_quality(docs, read_table(spark, folder, "labels")).drop("text", "source", "lang")
+
+
+def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Fit and score. Documents have no URL, so the source is the host and the language the path."""
+    return score_quality(docs, fit_quality(docs, labels), F.col("source"), F.col("lang"))
+
+
+def run_suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document lies in repeated passages of 200 bytes, and what is left."""
+    return remove_repeats(_texts(spark, folder), length=200).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
