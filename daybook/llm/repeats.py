@@ -179,12 +179,13 @@ def _search(bucket: pa.RecordBatch, length: int) -> pa.RecordBatch:
     segment = owners(offsets)
     # Collapsing took the twins of these windows out of the bucket.
     is_window = np.arange(len(data)) + length <= offsets[segment + 1]
-    repeated = is_window & (bucket["copies"].to_numpy() > 1)[segment]
+    is_copied = bucket["copies"].to_numpy() > 1
+    repeated = is_window & is_copied[segment]
 
+    # A copied segment with an anchor of its own has nothing left to find, or to be found by.
     per_anchor = np.diff(run_offsets(bucket["anchor"].to_numpy()))
-    has_company = np.repeat(per_anchor > 1, per_anchor)
-    indexed = has_company[segment]
-    indexed_offsets = offsets_of(np.diff(offsets)[has_company])
+    is_open = ~is_copied | np.repeat(per_anchor > 1, per_anchor)
+    indexed, indexed_offsets = is_open[segment], offsets_of(np.diff(offsets)[is_open])
     repeated[indexed] |= repeated_starts(data[indexed], indexed_offsets, length)
 
     runs = run_offsets(segment, repeated)

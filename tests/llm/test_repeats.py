@@ -90,6 +90,8 @@ def test_odd_rows_and_the_exact_length(spark):
         (24, f"x{exact[210:420]}é"),
         (25, f"y{exact[210:420]}è"),
         (26, f"{prose('own', 40)} between {prose('own', 40)}"),
+        (27, "z" * 201),
+        (28, "q" * 200),
     ]
     cut = remove_repeats(documents(spark, rows, clashing=True)).collect()
     assert summary(cut) == in_order(brute_force(rows, 200))
