@@ -11,6 +11,7 @@ words and stems, so that a match is a whole word rather than a chance run of let
 """
 
 import itertools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -27,17 +28,18 @@ from daybook.llm.training import Logistic, as_matrix, labelled_sample, sigmoid
 from daybook.llm.words import split_on_punctuation
 from daybook.operators.skew import top_per_group
 
-STEM_BYTES = 5
+STEM_BYTES = (4, 5, 7)
 WINDOW_SYMBOLS = 32
 THRESHOLDS = np.arange(2, 9)
 DICTIONARY_SYMBOLS = 4096
 FOLDS = 4
 RATE_WITHOUT_LABELS = 0.05
 
-# A symbol may enter a dictionary if it is this many times likelier in that class, and is in at
-# least so many of its examples.
+# A symbol may enter a dictionary if it is this many times likelier in that class, if it is in at
+# least so many of its examples, and if the log-likelihood ratio against chance is this high.
 LEAST_LIFT = 8
 LEAST_EXAMPLES = 3
+LEAST_SURPRISE = 8
 
 # Zstandard stores a block raw unless it saves several bytes. With this tail it always does.
 WINDOW_TAIL = bytes(32)
@@ -114,13 +116,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, cutoff: float = 0.3) -
 
 
 def spell(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Eight-byte symbols with their offsets: one per word, and one more for a long word's stem."""
+    """Eight-byte symbols with their offsets: one for each word, then one for each shorter stem."""
     words = split_on_punctuation(pc.utf8_lower(texts))
-    has_stem = words.lengths > STEM_BYTES
-    stem_starts = words.starts[has_stem]
-    stems = replace(words, starts=stem_starts, lengths=np.full(len(stem_starts), STEM_BYTES))
-    symbols = np.insert(words.hashes(), np.flatnonzero(has_stem), ~stems.hashes())
-    return symbols.view("<i8"), offsets_of(1 + has_stem)[words.offsets]
+    places = offsets_of(1 + np.searchsorted(STEM_BYTES, words.lengths))
+    symbols = np.empty(places[-1], "<u8")
+    symbols[places[:-1]] = words.hashes()
+    for number, size in enumerate(STEM_BYTES, 1):
+        longer = np.flatnonzero(words.lengths > size)
+        stems = replace(words, starts=words.starts[longer], lengths=np.full(len(longer), size))
+        symbols[places[longer] + number] = ~stems.hashes()
+    return symbols.view("<i8"), places[words.offsets]
 
 
 def _compressed_sizes(windows: list[bytes], dictionary: bytes) -> np.ndarray:
@@ -173,12 +178,19 @@ def _cover(holders: dict[int, np.ndarray], own: np.ndarray, other: np.ndarray) -
     An example counts half as much each time that it is covered. So a group of near copies, whose
     rare words all look typical, brings only a few of them in.
     """
-    imbalance = max(own.sum() / max(other.sum(), 1), 1)
+    n_own, n_other = int(own.sum()), int(other.sum())
+    imbalance = max(n_own / max(n_other, 1), 1)
     counts = {symbol: (own[held].sum(), other[held].sum()) for symbol, held in holders.items()}
+
+    def surprise(right: int, wrong: int) -> float:
+        rate = (right + wrong) / max(n_own + n_other, 1)
+        return sum(n * math.log(n / size / rate) for n, size in ((right, n_own), (wrong, n_other)) if n)
+
     wanting, chosen = own.astype(float), []
     for symbol in sorted(counts, key=lambda key: (counts[key][1] + 1) / (counts[key][0] + 1)):
         right, wrong = counts[symbol]
-        if right >= LEAST_EXAMPLES and wanting[holders[symbol]].sum() >= (wrong + 0.5) * imbalance:
+        is_needed = wanting[holders[symbol]].sum() >= (wrong + 0.5) * imbalance
+        if is_needed and surprise(right, wrong) >= LEAST_SURPRISE:
             chosen.append(symbol)
             wanting[holders[symbol]] /= 2
     # Zstandard does not look for matches in the outermost bytes of a dictionary.
