@@ -9,24 +9,20 @@ from pyspark.sql import functions as F
 
 from daybook.session import materialize
 
-# Signals are logarithms or numbers of days. Steps this fine lose nothing that the fit could use.
-SIGNAL_STEP = 0.1
-
 
 def fit_probability(training: DataFrame, outcome: str, signals: Sequence[Column]) -> Column:
     """Fit the chance of a boolean ``outcome``, and return it as an expression over ``signals``.
 
-    Rows with nearly equal signals become one weighted example, so the training rows are read once
-    and the solver's passes hardly grow with them. Until both outcomes have been seen there is
+    Rows with equal signals become one weighted example. Until both outcomes have been seen there is
     nothing to separate, and the expression is the smoothed share of the outcome.
     """
     label = F.col(outcome).cast("double").alias("label")
-    rounded = {f"x{n}": F.rint(x / SIGNAL_STEP) * SIGNAL_STEP for n, x in enumerate(signals)}
-    examples = materialize(training.withColumns(rounded).groupBy(label, *rounded).count())
+    inputs = {f"x{number}": signal.cast("double") for number, signal in enumerate(signals)}
+    examples = materialize(training.withColumns(inputs).groupBy(label, *inputs).count())
     seen = dict(examples.groupBy("label").sum("count").collect())
     if len(seen) < 2:
         return F.lit((seen.get(1, 0) + 1) / (sum(seen.values()) + 2))
     learner = LogisticRegression(regParam=0.001, tol=1e-4, weightCol="count")
-    model = learner.fit(examples.withColumn("features", array_to_vector(F.array(*rounded))))
+    model = learner.fit(examples.withColumn("features", array_to_vector(F.array(*inputs))))
     terms = (float(weight) * signal for weight, signal in zip(model.coefficients, signals))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -2,70 +2,42 @@
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.skew import attach
+# The keys are the app's configuration, not data, and travel inside the query plan.
+MAX_KEYS = 100_000
 
-# Up to this many keys travel inside the query plan. A longer list stays a table and is joined.
-MAX_INLINE_KEYS = 1_000
 
-
-class Allowlist(ABC):
+@dataclass(frozen=True)
+class Allowlist:
     """Picks the feature entries out of ``e_segment_map``. Keys compare exactly."""
 
-    @staticmethod
-    def of(keys: Iterable[str]) -> Allowlist:
+    keys: tuple[str, ...]
+
+    @classmethod
+    def of(cls, keys: Iterable[str]) -> Allowlist:
         """An allowlist of the given keys."""
-        return _InlineKeys(keys)
+        return cls(tuple(sorted(set(keys))))
 
-    @staticmethod
-    def from_table(keys: DataFrame, max_inline: int = MAX_INLINE_KEYS) -> Allowlist:
-        """An allowlist of the values of a ``feature_key`` column, of any length."""
-        head = keys.select("feature_key").take(max_inline + 1)
-        return _InlineKeys(row[0] for row in head) if len(head) <= max_inline else _KeyTable(keys)
+    @classmethod
+    def from_table(cls, keys: DataFrame) -> Allowlist:
+        """An allowlist of the values of a ``feature_key`` column. Too many are an error."""
+        rows = keys.select("feature_key").dropna().take(MAX_KEYS + 1)
+        if len(rows) > MAX_KEYS:
+            raise ValueError(f"a table of over {MAX_KEYS} rows cannot be the list of feature keys")
+        return cls.of(key for (key,) in rows)
 
     def entries(self, events: DataFrame) -> DataFrame:
         """One row per event and listed key with a non-null value, as ``feature`` and ``value``."""
         entries = events.select("*", F.explode("e_segment_map").alias("feature", "value"))
-        return self._listed(entries.drop("e_segment_map").where(F.col("value").isNotNull()))
+        is_listed = F.col("feature").isin(*self.keys)
+        return entries.drop("e_segment_map").where(F.col("value").isNotNull() & is_listed)
 
-    @abstractmethod
     def with_feature_map(self, events: DataFrame) -> DataFrame:
         """Add ``feature_map``, the part of each event's map that lies under listed keys."""
-
-    @abstractmethod
-    def _listed(self, entries: DataFrame) -> DataFrame:
-        """The rows whose ``feature`` is listed."""
-
-
-class _InlineKeys(Allowlist):
-    def __init__(self, keys: Iterable[str]):
-        self._keys = sorted(set(keys))
-
-    def with_feature_map(self, events: DataFrame) -> DataFrame:
-        listed = F.map_filter("e_segment_map", lambda key, _: key.isin(self._keys))
+        listed = F.map_filter("e_segment_map", lambda key, _: key.isin(*self.keys))
         return events.withColumn("feature_map", listed)
-
-    def _listed(self, entries: DataFrame) -> DataFrame:
-        return entries.where(F.col("feature").isin(self._keys))
-
-
-class _KeyTable(Allowlist):
-    def __init__(self, keys: DataFrame):
-        self._keys = keys.select(F.col("feature_key").alias("feature"))
-
-    def with_feature_map(self, events: DataFrame) -> DataFrame:
-        # Events have no id to regroup entries by, so each distinct set of keys is looked up once.
-        keyed = events.withColumn("_sent", F.sort_array(F.map_keys("e_segment_map")))
-        sent = keyed.select("_sent").distinct().withColumn("feature", F.explode("_sent"))
-        listed = self._listed(sent).groupBy("_sent").agg(F.collect_list("feature").alias("_listed"))
-        kept = F.map_filter("e_segment_map", lambda key, _: F.array_contains("_listed", key))
-        joined = attach(keyed, listed, ["_sent"], "left")
-        return joined.withColumn("feature_map", kept).drop("_sent", "_listed")
-
-    def _listed(self, entries: DataFrame) -> DataFrame:
-        return entries.join(self._keys, "feature", "left_semi")

@@ -1,10 +1,11 @@
 """The counting rules, each on rows few enough to check by hand."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from daybook import schemas
 from daybook.operators.activity import device_days, distinct_user_counts, user_counts
-from daybook.operators.allowlist import Allowlist
+from daybook.operators.allowlist import MAX_KEYS, Allowlist
 from daybook.operators.events import product_mentions, product_uses, timely
 from daybook.operators.funnel import COUNTS, LABELS, Stages, count_uses, funnel_counts
 from daybook.operators.skew import attach, number_rows
@@ -81,13 +82,10 @@ def test_user_counts_come_ordered_by_date_and_duration(exports):
     assert rows == sorted(rows)
 
 
-def test_an_allowlist_too_long_to_inline_gives_the_same_rows(exports):
-    export = exports["awkward"]
-    inline, joined = export.allowlist(), Allowlist.from_table(export.feature_keys(), max_inline=2)
-    assert type(inline) is not type(joined)
-    assert_same_rows(count_uses(export.events(), joined), count_uses(export.events(), inline))
-    uses = [product_uses(export.events(), keys).drop("e_segment_map") for keys in (joined, inline)]
-    assert_same_rows(*uses)
+def test_a_table_far_too_long_for_an_allowlist_is_refused(spark):
+    keys = spark.range(MAX_KEYS + 1).select(F.col("id").cast("string").alias("feature_key"))
+    with pytest.raises(ValueError, match="list of feature keys"):
+        Allowlist.from_table(keys)
 
 
 def test_an_empty_allowlist_counts_nothing(spark):
