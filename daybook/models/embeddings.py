@@ -1,64 +1,77 @@
 """A vector for each product, such that products used in similar company lie close together."""
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.functions.evaluation import once
 from daybook.functions.vectors import dot, length
+from daybook.operators.allowlist import Allowlist
 from daybook.operators.events import named, timely, with_products
-from daybook.operators.funnel import STAGES
-from daybook.operators.graphs import both_ways
-from daybook.operators.looks import distinct_looks, leaders, shared_looks, with_twins
-from daybook.operators.skew import attach, number_rows
-from daybook.session import materialize
+from daybook.operators.funnel import STAGES, Stages
+from daybook.operators.looks import (
+    distinct_looks,
+    members,
+    product_looks,
+    sum_over_company,
+    with_twins,
+)
+from daybook.session import materialize, write_down
 from daybook.sources.exports import Export
 
-# Matrix entries that one task of the factorisation holds in memory.
-ENTRIES_PER_BLOCK = 2_000_000
+
+def used_looks(events: DataFrame, allowlist: Allowlist, stages: Stages = STAGES) -> DataFrame:
+    """The distinct looks that were tried, captured or saved."""
+    return distinct_looks(with_products(named(timely(events), *stages), allowlist))
 
 
-def product_embeddings(looks: DataFrame, dimensions: int = 24, seed: int = 7) -> DataFrame:
+def product_embeddings(
+    looks: DataFrame, dimensions: int = 24, steps: int = 14, seed: int = 7
+) -> DataFrame:
     """A unit ``embedding`` for every product in the ``looks``, and how many looks hold it.
 
-    Alternating least squares factorises the matrix of how much more often than by chance two
-    products share a look (Levy and Goldberg, 2014). Two lipsticks never share one, but get similar
-    vectors if they go with the same blushes. Unlike word2vec, this keeps the vectors distributed,
-    so the tail of home-made shades may keep growing. Twins share a vector, and a product that has
-    no other company gets zeros.
+    Starting at random, each product repeatedly takes the mean direction of the others in its looks
+    (Rychalska et al., 2021), and whitening keeps the directions from all running together. Two
+    lipsticks never share a look, but get similar vectors if they go with the same blushes. A step is
+    linear in the looks' members. Products that only occur together share a vector, and one that is
+    always alone gets zeros.
     """
-    products = materialize(with_twins(looks))
-    numbered = number_rows(leaders(products), [], ["product"], "id")
-    nodes = materialize(numbered.select(F.col("id").cast("int"), "strength", "product"))
-    matrix = materialize(_positive_pmi(looks, nodes, products))
-    vectors = _unit_factors(matrix, dimensions, seed).join(nodes, "id")
-    by_leader = vectors.select(F.col("product").alias("leader"), "embedding")
+    company = looks.where(F.size("products") > 1)
+    # A wide look says less about each of its pairs, and a popular product less about its company.
+    damped = F.col("weight") / F.sqrt(F.col("look_size") - 1)
+    memberships = materialize(members(company).withColumn("weight", damped))
+    axes = F.sequence(F.lit(1), F.lit(dimensions))
+    at_random = F.transform(axes, lambda axis: F.hash("leader", axis, F.lit(seed)) / 2.0**31)
+    voice = (F.col("strength") ** -0.25).alias("voice")
+    vectors = write_down(with_twins(company).select("product", voice, at_random.alias("embedding")))
+
+    heard = {f"x{axis}": F.col("voice") * F.col(f"own{axis}") for axis in range(dimensions)}
+    own = [F.col("own")[axis].alias(f"own{axis}") for axis in range(dimensions)]
+    unit = F.transform("sum", lambda x: x / F.greatest("length", F.lit(1e-300))).alias("embedding")
+    for _ in range(0 if vectors.isEmpty() else steps):
+        white = vectors.withColumn("own", once(_whitened(vectors, dimensions)))
+        sums = sum_over_company(memberships, white.select("product", "voice", *own), heard)
+        measured = sums.withColumn("sum", F.array(*heard)).withColumn("length", once(length("sum")))
+        vectors = write_down(measured.select("product", "voice", unit))
+
     embedding = F.coalesce("embedding", F.array_repeat(F.lit(0.0), dimensions)).alias("embedding")
-    return attach(products, by_leader, ["leader"], "left").select("product", "looks", embedding)
-
-
-def _positive_pmi(looks: DataFrame, nodes: DataFrame, products: DataFrame) -> DataFrame:
-    """The pointwise mutual information of each two nodes, where it is above zero."""
-    all_strength = products.agg(F.sum("strength")).scalar()
-    by_chance = F.col("node.strength") / all_strength * F.col("neighbour.strength")
-    entries = both_ways(shared_looks(looks, nodes)).select(
-        F.col("node.id").alias("user"),
-        F.col("neighbour.id").alias("item"),
-        F.log(F.col("looks_both") / by_chance).alias("rating"),
-    )
-    return entries.where(F.col("rating") > 0)
-
-
-def _unit_factors(matrix: DataFrame, dimensions: int, seed: int) -> DataFrame:
-    """The ``embedding`` of each ``id`` that has a row in the matrix."""
-    spark, entries = matrix.sparkSession, matrix.count()
-    if entries == 0:
-        return spark.createDataFrame([], "id int, embedding array<double>")
-    learner = ALS(rank=dimensions, maxIter=6, regParam=0.05, implicitPrefs=True, seed=seed)
-    learner.setNumBlocks(max(entries // ENTRIES_PER_BLOCK, 4))
-    factors = learner.fit(matrix).userFactors.select("id", F.col("features").cast("array<double>"))
-    measured = factors.withColumn("length", length("features")).where(F.col("length") > 0)
-    unit = F.transform("features", lambda x: x / F.col("length"))
-    return measured.select("id", unit.alias("embedding"))
+    placed = product_looks(looks).join(vectors, "product", "left")
+    return placed.select("product", "looks", embedding)
+
+
+def _whitened(vectors: DataFrame, dimensions: int) -> Column:
+    """The ``embedding``, centred and without correlation. Only the covariances are collected."""
+    factors = vectors.select("embedding", F.posexplode(F.array_append("embedding", 1.0)))
+    moments = [F.expr(f"sum(col * embedding[{axis}]) / (count(*) + 1)") for axis in range(dimensions)]
+    rows = np.array(sorted(factors.groupBy("pos").agg(*moments).collect()))[:, 1:]
+    mean = rows[-1]
+    variances, axes = np.linalg.eigh(rows[:-1] - np.outer(mean, mean))
+    matrix = (axes / np.sqrt(np.maximum(variances, 1e-6))) @ axes.T
+    affine = json.dumps(np.c_[matrix, -matrix @ mean].tolist())
+    lines = F.from_json(F.lit(affine), "array<array<double>>")
+    return F.transform(lines, lambda line: dot(line, F.array_append("embedding", 1.0)))
 
 
 def nearest_products(embeddings: DataFrame, product: str, places: int = 10) -> DataFrame:
@@ -74,5 +87,4 @@ def nearest_products(embeddings: DataFrame, product: str, places: int = 10) -> D
 def run_product_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """A vector for each product, learned from the looks that were tried, captured or saved."""
     export = Export(spark, folder)
-    used = with_products(named(timely(export.events()), *STAGES), export.allowlist())
-    return product_embeddings(distinct_looks(used))
+    return product_embeddings(used_looks(export.events(), export.allowlist()))

@@ -1,17 +1,13 @@
-"""Connected components and PageRank as repeated joins and aggregations.
+"""Connected components as repeated joins and aggregations.
 
-Their state is saved in the shared folder as they go, so losing an executor costs a few steps.
+Each pass is saved in the shared folder, so losing an executor costs one pass at most.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.skew import attach
-from daybook.session import materialize, write_down
-
-STEPS_PER_CHECKPOINT = 5
+from daybook.session import write_down
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -55,56 +51,3 @@ def _are_stars(links: DataFrame) -> bool:
         F.count("*").alias("links"), F.bool_or(F.col("neighbour") <= F.col("node")).alias("is_leaf")
     )
     return nodes.where(F.col("is_leaf") & (F.col("links") > 1)).isEmpty()
-
-
-def page_rank(flows: DataFrame, start: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """The ``score`` of each ``node`` of an undirected graph, within a relative ``tolerance``.
-
-    Solves ``score = restart + damping * sum(share * neighbour's score)``. ``flows`` has the
-    ``share`` of its score that each ``neighbour`` passes to a ``node``, and must include a row from
-    every node to itself, if only with a share of 0. ``start`` has each node's positive ``restart``
-    and a first guess at its ``score``.
-
-    An undirected graph has a real spectrum, so Chebyshev weights (Golub and Varga, 1961) apply and
-    need about a third of the steps of plain power iteration.
-    """
-    state = materialize(
-        start.withColumns({"previous": F.col("score"), "boost": F.lit(None).cast("double")})
-    )
-    least_restart = state.agg(F.min("restart")).first()[0]
-    if least_restart is None:
-        return state.select("node", "score")
-    # A relative residual can echo through this many steps before it is lost in the least score.
-    echoes = 2 + math.log(least_restart * (1 - damping), damping)
-    residual = math.inf
-    while residual * echoes > tolerance / (1 + tolerance):
-        for _ in range(STEPS_PER_CHECKPOINT):
-            state = _rank_step(flows, state, damping)
-        state = materialize(state)
-        residual = state.agg(F.max("residual")).first()[0]
-    return state.select("node", F.col("previous").alias("score"))
-
-
-def _rank_step(flows: DataFrame, state: DataFrame, damping: float) -> DataFrame:
-    """One step. A node's own state rides on its self-flow, so the plan uses ``state`` only once."""
-    is_own = F.col("node") == F.col("neighbour")
-    own = ["restart", "score", "previous", "boost"]
-    gathered = (
-        attach(flows, state.withColumnRenamed("node", "neighbour"), ["neighbour"])
-        .groupBy("node")
-        .agg(
-            F.sum(F.col("share") * F.col("score")).alias("inflow"),
-            *[F.max(F.when(is_own, F.col(name))).alias(name) for name in own],
-        )
-    )
-    score, previous = F.col("score"), F.col("previous")
-    plain = F.col("restart") + damping * F.col("inflow")
-    boost = 1 / (1 - damping**2 / 4 * F.col("boost"))
-    return gathered.select(
-        "node",
-        "restart",
-        F.coalesce(previous + boost * (plain - previous), plain).alias("score"),
-        score.alias("previous"),
-        F.coalesce(boost, F.lit(2.0)).alias("boost"),
-        F.when(score > 0, F.abs(plain / score - 1)).otherwise(1.0).alias("residual"),
-    )

@@ -1,23 +1,26 @@
 """Looks: the sets of products that single events hold, and which products share them.
 
-A look may hold any number of products, and none is cut short. Exact reductions keep the pairing
-small instead: equal looks become one weighted look, products too rare to matter are removed,
-products that occur in the very same looks are represented by one of them, and the widest looks are
-only searched for the pairs that narrower ones propose.
+A look may hold any number of products, and none is cut short. Sums over a product's company go
+through the looks' totals and need no pairs at all. Where pairs are the answer, exact reductions
+keep them few: equal looks become one weighted look, products too rare to matter are removed,
+products that occur in the very same looks are represented by one of them, and a product's widest
+looks are only searched for the pairs that narrower ones propose.
 """
 
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.totals import sums
+from daybook.operators.graphs import both_ways
 from daybook.operators.pairs import pairs_within
 from daybook.operators.skew import attach, top_per_group
-from daybook.session import materialize
+from daybook.session import materialize, write_down
 
-# A look with more products than this is wide: pairing them all would give over half a million rows.
-WIDE_LOOK = 1_000
+# Partners are counted by groups of products in the looks that hold more products than this.
+WIDE_LOOK = 64
 
 
 def distinct_looks(events: DataFrame) -> DataFrame:
@@ -64,40 +67,71 @@ def leaders(products: DataFrame) -> DataFrame:
     return products.where(F.col("product") == F.col("leader"))
 
 
-def shared_looks(
-    looks: DataFrame, products: DataFrame, min_looks: int = 1, wide: int = WIDE_LOOK
+def sum_over_company(
+    memberships: DataFrame, products: DataFrame, values: Mapping[str, Column]
 ) -> DataFrame:
-    """For the given ``products`` only, the ``looks_both`` of each two that share ``min_looks``.
+    """``products`` with the sum of each of the ``values`` over the others in each of their looks.
 
-    ``a`` and ``b`` are the two whole rows of ``products``, ordered by its first column.
+    Looks count by their ``weight`` in ``memberships``. A look's total less the product's own value
+    takes linear work, and no look is larger than the one event that it came from.
     """
-    chosen = attach(members(looks), products, ["product"])
-    items = chosen.withColumn("item", F.struct(*products.columns))
-    if min_looks > 1 and not looks.where(F.size("products") > wide).isEmpty():
-        pairs = _count_pairs_sparing_wide_looks(materialize(items), min_looks, wide)
-    else:
-        pairs = _count_pairs(items)
-    return pairs.where(F.col("looks_both") >= min_looks)
+    look = Window.partitionBy("look")
+    shares = {
+        name: F.col("weight") * (F.sum(value).over(look) - value) for name, value in values.items()
+    }
+    joined = attach(memberships.select("look", "weight", "product"), products, ["product"])
+    return joined.withColumns(shares).groupBy(*products.columns).agg(*sums(*values))
+
+
+def partner_counts(memberships: DataFrame, wide: int = WIDE_LOOK) -> DataFrame:
+    """Each ``product`` that shares a look, with the exact number of its ``partners``.
+
+    Products that are in the same wide looks form a circle, and wide looks pair circles rather than
+    products. A pair from a narrow look adds a partner unless its two circles have met.
+    """
+    is_wide = F.col("look_size") > wide
+    halves = [F.bit_xor(F.when(is_wide, F.col("look")[h])).alias(h) for h in ("high", "low")]
+    products = write_down(memberships.groupBy("product").agg(F.struct(*halves).alias("circle")))
+    placed = attach(memberships, products, ["product"])
+
+    circles = placed.where(is_wide).groupBy("look", "circle").agg(F.count("*").alias("size"))
+    counted = circles.withColumns(
+        {"item": F.struct("circle", "size"), "items": F.count("*").over(Window.partitionBy("look"))}
+    )
+    met = both_ways(pairs_within(counted, ["look"], "item", "items").select("a", "b").distinct())
+    reach = write_down(
+        circles.select("circle", F.col("circle").alias("other"), (F.col("size") - 1).alias("size"))
+        .distinct()
+        .union(met.select("node.circle", "neighbour.circle", "neighbour.size"))
+    )
+    from_wide = attach(products, reach.groupBy("circle").agg(*sums("size")), ["circle"])
 
+    narrow = placed.where(~is_wide).withColumn("item", F.struct("product", "circle"))
+    pairs = both_ways(pairs_within(narrow, ["look"], "item", "look_size").drop("look").distinct())
+    ends = pairs.select("node.*", F.col("neighbour.circle").alias("other"), F.lit(1).alias("size"))
+    from_narrow = attach(ends, reach, ["circle", "other"], "left_anti").drop("other")
+    both = from_wide.unionByName(from_narrow)
+    return both.groupBy("product").agg(F.sum("size").alias("partners"))
 
-def _count_pairs(items: DataFrame) -> DataFrame:
-    pairs = pairs_within(items, ["look", "weight"], "item", "look_size")
-    return pairs.groupBy("a", "b").agg(F.sum("weight").alias("looks_both"))
 
+def shared_looks(looks: DataFrame, products: DataFrame, min_looks: int) -> DataFrame:
+    """For the given ``products`` only, the ``looks_both`` of each two that share ``min_looks``.
 
-def _count_pairs_sparing_wide_looks(items: DataFrame, min_looks: int, wide: int) -> DataFrame:
-    """Full counts of the pairs that can reach ``min_looks``, by the prefix filter of set joins.
+    ``a`` and ``b`` are the two whole rows of ``products``, ordered by its first column.
 
-    Each product sits out of its widest looks for as long as they weigh less than ``min_looks``. A
-    pair that reaches that number thus still meets in the narrowest look it shares, and the few
-    looks that either product sat out of are then looked up for it.
+    As in the prefix filter of set joins, each product sits out of its widest looks for as long as
+    they weigh less than ``min_looks``. A pair that reaches that number thus still meets in the
+    narrowest look it shares, and the few looks that either sat out of are then looked up for it.
     """
-    in_wide = items.where(F.col("look_size") > wide)
+    chosen = attach(members(looks), products, ["product"])
+    items = materialize(chosen.withColumn("item", F.struct(*products.columns)))
     widest_first = [F.desc("look_size"), "look"]
     so_far = F.sum("weight").over(Window.partitionBy("product").orderBy(*widest_first))
-    widest = top_per_group(in_wide, ["product"], widest_first, min_looks - 1)
-    sat_out = materialize(widest.withColumn("so_far", so_far).where(F.col("so_far") < min_looks))
-    met = materialize(_count_pairs(items.join(sat_out, ["product", "look"], "left_anti")))
+    widest = top_per_group(items.drop("item"), ["product"], widest_first, min_looks - 1)
+    sat_out = write_down(widest.withColumn("so_far", so_far).where(F.col("so_far") < min_looks))
+    meeting = items.join(sat_out, ["product", "look"], "left_anti")
+    formed = pairs_within(meeting, ["look", "weight"], "item", "look_size")
+    met = materialize(formed.groupBy("a", "b").agg(F.sum("weight").alias("looks_both")))
 
     def by(side: str, pairs: DataFrame) -> DataFrame:
         return pairs.withColumn("product", F.col(f"{side}.product"))
@@ -105,8 +139,9 @@ def _count_pairs_sparing_wide_looks(items: DataFrame, min_looks: int, wide: int)
     of_either = by("a", met).union(by("b", met)).join(sat_out, "product")
     missed = of_either.select("a", "b", "look", F.col("weight").alias("looks_both")).distinct()
     for side in "ab":
-        missed = by(side, missed).join(in_wide, ["product", "look"], "left_semi")
-    return met.union(missed.select(*met.columns)).groupBy("a", "b").agg(*sums("looks_both"))
+        missed = by(side, missed).join(items, ["product", "look"], "left_semi")
+    totals = met.union(missed.select(*met.columns)).groupBy("a", "b").agg(*sums("looks_both"))
+    return totals.where(F.col("looks_both") >= min_looks)
 
 
 def frequent_sets(looks: DataFrame, min_looks: int, max_size: int) -> DataFrame:

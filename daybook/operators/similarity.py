@@ -3,38 +3,31 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.pairs import pairs_within
-from daybook.operators.skew import attach
-from daybook.session import materialize
+from daybook.operators.skew import attach, number_rows
+from daybook.session import write_down
 
-# Sets with a similarity of 0.5 share at least one of these MinHash bands 99.9 times in 100.
-BANDS, HASHES_PER_BAND = 60, 3
-
-# Bands that share one aggregation buffer. All of them would be too wide for generated code.
-BANDS_PER_ROW = 6
-
-# The low bits of every hash identify the element, so that a minimum tells where it came from.
-ELEMENT_BITS = 16
+# A pair is proposed once it shares one rare element, and one more per so many of its smaller set.
+ELEMENTS_PER_WITNESS = 10
 
 
 def similar_sets(
-    rows: DataFrame, name: str, element: str, min_size: int, floor: float
+    rows: DataFrame, name: str, element: str, min_size: int, floor: float, sought: float = 0.5
 ) -> DataFrame:
     """Sets ``a`` < ``b`` whose estimated Jaccard ``similarity`` is at least ``floor``.
 
-    ``rows`` lists the elements of named sets, repeats allowed. MinHash bands propose pairs; they
-    are tuned for similarities from about 0.5. Theta sketches then measure each pair at a cost that
-    does not depend on the sets' sizes: exactly up to 4,096 elements, and within about 0.02 beyond.
+    ``rows`` lists the elements of named sets, repeats allowed. Every pair that truly reaches
+    ``sought`` is proposed. Theta sketches then measure each at a cost that does not depend on the
+    sets' sizes: exactly up to 4,096 elements, and within about 0.02 beyond.
     """
-    elements = materialize(
+    elements = write_down(
         rows.select(F.col(name).alias("set"), F.xxhash64(element).alias("element")).distinct()
     )
-    sketches = materialize(
+    sketches = write_down(
         elements.groupBy("set")
         .agg(F.count("*").alias("size"), F.theta_sketch_agg("element").alias("sketch"))
         .where(F.col("size") >= min_size)
     )
-    pairs = _candidates(attach(elements, sketches.drop("sketch"), ["set"]), floor)
+    pairs = proposed_pairs(attach(elements, sketches.drop("sketch"), ["set"]), sought)
     for side in "ab":
         pairs = attach(pairs, sketches.select("set", "sketch").toDF(side, f"sketch_{side}"), [side])
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
@@ -43,35 +36,33 @@ def similar_sets(
     return measured.where(F.col("similarity") >= floor)
 
 
-def _candidates(elements: DataFrame, floor: float) -> DataFrame:
-    """Pairs that share a band and whose sizes are close enough to reach ``floor``."""
-    banded = materialize(_bands(elements))
-    crowds = banded.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    pairs = pairs_within(attach(banded, crowds, ["bucket"]), ["bucket"], "member", "crowd")
-    close = F.least("a.size", "b.size") >= floor * F.greatest("a.size", "b.size")
-    return pairs.where(close).select("a.set", "b.set").toDF("a", "b").distinct()
-
+def proposed_pairs(elements: DataFrame, sought: float) -> DataFrame:
+    """Sets ``a`` < ``b`` that may reach ``sought``, from rows of ``set``, ``size`` and ``element``.
 
-def _bands(elements: DataFrame) -> DataFrame:
-    """One ``bucket`` per set and band, but none for a band that a single element decides.
-
-    An element found in most sets, such as a placeholder device id, would otherwise gather them all
-    in one bucket. Similar sets share several elements, so they lose almost nothing.
+    With each set ordered rarest first, the first few common elements of such a pair must come early
+    enough for the ``rest`` to make up the overlap (Wang, Li and Feng, 2012). An element found in
+    most sets, such as a placeholder device id, comes last and so proposes nothing.
     """
-    mask = (1 << ELEMENT_BITS) - 1
-    tag = F.col("element").bitwiseAND(mask)
+    holders = elements.groupBy("element").agg(F.count("*").alias("holders"))
+    commonest_first = [F.desc("holders"), "element"]
+    ranked = number_rows(attach(elements, holders, ["element"]), ["set"], commonest_first, "rest")
+
+    def witnesses(smaller: Column) -> Column:
+        return 1 + F.floor(smaller * min(sought / 2, 1 / ELEMENTS_PER_WITNESS))
 
-    def bucket(offset: int) -> Column:
-        first_seed = (F.col("first_band") + offset) * HASHES_PER_BAND
-        hashes = [F.xxhash64("element", first_seed + row) for row in range(HASHES_PER_BAND)]
-        minima = [F.min(value.bitwiseAND(~mask).bitwiseOR(tag)) for value in hashes]
-        tags = [minimum.bitwiseAND(mask) for minimum in minima]
-        return F.when(F.least(*tags) < F.greatest(*tags), F.xxhash64(*minima))
+    def is_early(rest: Column, smaller: Column, both_sizes: Column) -> Column:
+        return (rest + witnesses(smaller) - 1) * (1 + sought) >= sought * both_sizes
 
+    size, rest = F.col("size"), F.col("rest")
+    shared = ranked.where(F.col("holders") > 1)
+    larger = write_down(shared.where(is_early(rest, size, size * (1 + sought))))
+    smaller = larger.where(is_early(rest, size, size * 2))
+    met = smaller.alias("a").join(larger.alias("b"), "element")
+    a, b = (F.struct(f"{side}.size", f"{side}.set") for side in "ab")
     return (
-        elements.withColumn("first_band", F.explode(F.lit(list(range(0, BANDS, BANDS_PER_ROW)))))
-        .groupBy("set", "size", "first_band")
-        .agg(F.array(*map(bucket, range(BANDS_PER_ROW))).alias("buckets"))
-        .select(F.explode("buckets").alias("bucket"), F.struct("set", "size").alias("member"))
-        .where(F.col("bucket").isNotNull())
+        met.where((a < b) & is_early(F.least("a.rest", "b.rest"), a["size"], a["size"] + b["size"]))
+        .groupBy(F.least("a.set", "b.set").alias("a"), F.greatest("a.set", "b.set").alias("b"))
+        .agg((F.count("*") >= F.min(witnesses(a["size"]))).alias("is_witnessed"))
+        .where("is_witnessed")
+        .select("a", "b")
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from daybook.days import ALL_DAYS, DayRange
 from daybook.functions.totals import distinct_sketch
 from daybook.operators.allowlist import Allowlist
 from daybook.operators.events import (
@@ -23,6 +24,9 @@ REACH_SKETCH_BITS = 13
 # A frequent-items sketch of this size errs by less than 1 in 2,000 of all uses.
 TRACKED_PRODUCTS = 6_000
 
+# With a million input splits, no task merges more than a thousand sketches of a stage.
+MERGE_GROUPS = 1_000
+
 
 def approx_product_reach(
     events: DataFrame, allowlist: Allowlist, days: int = 28, stages: Stages = STAGES
@@ -45,15 +49,19 @@ def approx_heavy_products(
 ) -> DataFrame:
     """Per stage, every product with 1 in 200 of all uses, and none with under 1 in 400.
 
-    Each task hands on one sketch per stage, so the long tail of products is never shuffled. The
-    cut at 1 in 300 is further from both limits than the sketch can err.
+    Each task hands on one sketch per stage, so the long tail of products is never shuffled, and
+    these are merged in two levels. The cut at 1 in 300 is further from both limits than they err.
     """
     one_in = 300
-    top = F.call_function("approx_top_k", "product", F.lit(2 * one_in), F.lit(TRACKED_PRODUCTS))
+    sketch = F.expr(f"approx_top_k_accumulate(product, {TRACKED_PRODUCTS})")
+    merged = f"approx_top_k_combine(sketch, {TRACKED_PRODUCTS})"
+    top = F.expr(f"approx_top_k_estimate({merged}, {2 * one_in})")
     return (
         product_uses(named(timely(events), *stages), allowlist)
+        .groupBy("e_key", (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
+        .agg(F.count("*").alias("uses"), sketch.alias("sketch"))
         .groupBy("e_key")
-        .agg(F.count("*").alias("all_uses"), top.alias("top"))
+        .agg(F.sum("uses").alias("all_uses"), top.alias("top"))
         .select("e_key", "all_uses", F.inline("top").alias("product", "estimated_uses"))
         .where(F.col("estimated_uses") * one_in >= F.col("all_uses"))
         .drop("all_uses")
@@ -72,19 +80,25 @@ def approx_similar_products(
     return pairs.toDF("product_a", "product_b", "similarity")
 
 
-def run_approx_product_reach(spark: SparkSession, folder: str) -> DataFrame:
+def run_approx_product_reach(
+    spark: SparkSession, folder: str, received: DayRange = ALL_DAYS
+) -> DataFrame:
     """Estimated devices that tried each product in the trailing 28 days."""
-    export = Export(spark, folder)
+    export = Export(spark, folder, received)
     return approx_product_reach(export.events(), export.allowlist())
 
 
-def run_approx_heavy_products(spark: SparkSession, folder: str) -> DataFrame:
+def run_approx_heavy_products(
+    spark: SparkSession, folder: str, received: DayRange = ALL_DAYS
+) -> DataFrame:
     """The products that dominate each funnel stage."""
-    export = Export(spark, folder)
+    export = Export(spark, folder, received)
     return approx_heavy_products(export.events(), export.allowlist())
 
 
-def run_approx_similar_products(spark: SparkSession, folder: str) -> DataFrame:
+def run_approx_similar_products(
+    spark: SparkSession, folder: str, received: DayRange = ALL_DAYS
+) -> DataFrame:
     """Pairs of products that largely the same devices try."""
-    export = Export(spark, folder)
+    export = Export(spark, folder, received)
     return approx_similar_products(export.events(), export.allowlist())

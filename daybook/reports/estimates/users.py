@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from daybook.days import ALL_DAYS
+from daybook.days import ALL_DAYS, DayRange
 from daybook.functions.dates import DAILY, MONTHLY, WEEKLY, periods, week_start
 from daybook.functions.totals import distinct_sketch
 from daybook.operators.events import DEVICE, identified, timely
@@ -59,13 +59,17 @@ def approx_usage_quantiles(events: DataFrame, stages: Stages = STAGES) -> DataFr
     )
 
 
-def run_approx_active_users(spark: SparkSession, folder: str) -> DataFrame:
+def run_approx_active_users(
+    spark: SparkSession, folder: str, received: DayRange = ALL_DAYS
+) -> DataFrame:
     """Estimated active users per period and country, by way of a written sketch store."""
     store = sketch_store(spark, new_workspace(spark))
-    ingest_sketches(Export(spark, folder).events(), ALL_DAYS, store)
+    ingest_sketches(Export(spark, folder, received).events(), ALL_DAYS, store)
     return approx_active_users(store.read())
 
 
-def run_approx_usage_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def run_approx_usage_quantiles(
+    spark: SparkSession, folder: str, received: DayRange = ALL_DAYS
+) -> DataFrame:
     """Estimated percentiles of weekly try-outs per device."""
-    return approx_usage_quantiles(Export(spark, folder).events())
+    return approx_usage_quantiles(Export(spark, folder, received).events())

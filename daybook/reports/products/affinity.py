@@ -5,15 +5,19 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.days import ALL_DAYS, DayRange
 from daybook.functions.labels import SEPARATOR
 from daybook.operators.allowlist import Allowlist
+from daybook.operators.centrality import page_rank
 from daybook.operators.events import named, timely, with_products
 from daybook.operators.funnel import STAGES, Stages
-from daybook.operators.graphs import both_ways, connected_components, page_rank
+from daybook.operators.graphs import connected_components
 from daybook.operators.looks import (
     distinct_looks,
     frequent_sets,
     leaders,
+    members,
+    partner_counts,
     product_looks,
     shared_looks,
     with_twins,
@@ -81,65 +85,34 @@ def product_groups(looks: DataFrame, min_looks: int = 2, one_in: int = 5) -> Dat
 
 
 def product_rank(looks: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
-    """How central each product is: its PageRank, with shared looks as the weight of a link.
-
-    Twins have equal scores, so the graph has one node for all of them that holds their joint score.
-    """
-    looks = looks.where(F.size("products") > 1)
-    products = materialize(with_twins(looks).withColumn("node", F.monotonically_increasing_id()))
-    nodes = leaders(products)
-    flows = materialize(_flows(looks, nodes))
-
-    restart = (1 - damping) * F.col("twins") / products.agg(F.count("*")).scalar()
-    pull = F.col("twins") * F.col("strength") / products.agg(F.sum("strength")).scalar()
-    start = nodes.select("node", restart, restart + damping * pull).toDF("node", "restart", "score")
-    ranked = (
-        page_rank(flows.drop("partners"), start, damping, tolerance)
-        .join(flows.groupBy("node").agg(F.sum("partners").alias("partners")), "node")
-        .join(nodes.select("node", "leader"), "node")
-    )
-    return attach(products, ranked.drop("node"), ["leader"]).select(
-        "product", "partners", "strength", (F.col("score") / F.col("twins")).alias("score")
-    )
-
-
-def _flows(looks: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Per two nodes: the ``partners`` that one's products find in the other, and its ``share``."""
-    pairs = shared_looks(looks, nodes.select("node", "twins", "strength", "product"))
-    between = both_ways(pairs).select(
-        F.col("node.node").alias("node"),
-        F.col("neighbour.node").alias("neighbour"),
-        F.col("neighbour.twins").alias("partners"),
-        (F.col("looks_both") * F.col("node.twins") / F.col("neighbour.strength")).alias("share"),
-    )
-    others = F.col("twins") - 1
-    within = nodes.select(
-        "node",
-        F.col("node").alias("neighbour"),
-        others.alias("partners"),
-        (F.col("looks") * others / F.col("strength")).alias("share"),
-    )
-    return between.unionByName(within)
+    """How central each product is: its PageRank, with shared looks as the weight of a link."""
+    memberships = materialize(members(looks.where(F.size("products") > 1)))
+    ranked = page_rank(memberships, damping, tolerance).join(partner_counts(memberships), "product")
+    return ranked.select("product", "partners", "strength", "score")
 
 
-def run_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def run_product_pairs(spark: SparkSession, folder: str, received: DayRange = ALL_DAYS) -> DataFrame:
     """Products that are saved together, with confidence and lift."""
-    return product_pairs(_looks(Export(spark, folder)))
+    return product_pairs(_looks(Export(spark, folder, received)))
 
 
-def run_frequent_sku_sets(spark: SparkSession, folder: str) -> DataFrame:
+def run_frequent_sku_sets(
+    spark: SparkSession, folder: str, received: DayRange = ALL_DAYS
+) -> DataFrame:
     """Sets of two to four purchasable products that are often saved together."""
-    return frequent_sku_sets(_looks(Export(spark, folder), skus_only=True))
+    return frequent_sku_sets(_looks(Export(spark, folder, received), skus_only=True))
 
 
-def run_product_groups(spark: SparkSession, folder: str) -> DataFrame:
+def run_product_groups(
+    spark: SparkSession, folder: str, received: DayRange = ALL_DAYS
+) -> DataFrame:
     """The collection that each saved product belongs to."""
-    return product_groups(_looks(Export(spark, folder)))
+    return product_groups(_looks(Export(spark, folder, received)))
 
 
-def run_product_rank(spark: SparkSession, folder: str) -> DataFrame:
+def run_product_rank(spark: SparkSession, folder: str, received: DayRange = ALL_DAYS) -> DataFrame:
     """The centrality of each product among saved looks."""
-    return product_rank(_looks(Export(spark, folder)))
+    return product_rank(_looks(Export(spark, folder, received)))
 
 
 def _looks(export: Export, skus_only: bool = False) -> DataFrame:

@@ -7,6 +7,7 @@ together, which spreads both a best-seller and a shared device id over the clust
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from daybook.days import ALL_DAYS, DayRange
 from daybook.functions.bitsets import CAPACITY, counted_from, smallest
 from daybook.functions.dates import month_start, week_start
 from daybook.operators.allowlist import Allowlist
@@ -113,25 +114,31 @@ def product_new_users(
     )
 
 
-def run_trending_products(spark: SparkSession, folder: str) -> DataFrame:
+def run_trending_products(
+    spark: SparkSession, folder: str, received: DayRange = ALL_DAYS
+) -> DataFrame:
     """The twenty products that gained most trying devices in each week."""
-    export = Export(spark, folder)
+    export = Export(spark, folder, received)
     return trending_products(export.events(), export.allowlist())
 
 
-def run_product_reach_cube(spark: SparkSession, folder: str) -> DataFrame:
+def run_product_reach_cube(
+    spark: SparkSession, folder: str, received: DayRange = ALL_DAYS
+) -> DataFrame:
     """Monthly distinct devices per stage with every rollup."""
-    export = Export(spark, folder)
+    export = Export(spark, folder, received)
     return product_reach_cube(export.events(), export.allowlist())
 
 
-def run_device_funnel(spark: SparkSession, folder: str) -> DataFrame:
+def run_device_funnel(spark: SparkSession, folder: str, received: DayRange = ALL_DAYS) -> DataFrame:
     """Devices that captured and saved each product within a week of first trying it."""
-    export = Export(spark, folder)
+    export = Export(spark, folder, received)
     return device_funnel(export.events(), export.allowlist())
 
 
-def run_product_new_users(spark: SparkSession, folder: str) -> DataFrame:
+def run_product_new_users(
+    spark: SparkSession, folder: str, received: DayRange = ALL_DAYS
+) -> DataFrame:
     """The weekly adoption of each product."""
-    export = Export(spark, folder)
+    export = Export(spark, folder, received)
     return product_new_users(export.events(), export.allowlist())

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from daybook.days import ALL_DAYS, DayRange
 from daybook.functions.dates import MONTHLY, WEEKLY, month_start, periods
 from daybook.functions.labels import product_labels
 from daybook.functions.totals import sums
@@ -100,21 +101,27 @@ def _monthly_products(store: DataFrame) -> DataFrame:
     return store.where(F.col("value") != "").withColumns(labels)
 
 
-def run_feature_cube_all_cells(spark: SparkSession, folder: str) -> DataFrame:
+def run_feature_cube_all_cells(
+    spark: SparkSession, folder: str, received: DayRange = ALL_DAYS
+) -> DataFrame:
     """The daily funnel cube, incomplete and unlabelled cells included."""
-    return feature_cube_all_cells(Export(spark, folder).feature_store())
+    return feature_cube_all_cells(Export(spark, folder, received).feature_store())
 
 
-def run_feature_conversion_by_period(spark: SparkSession, folder: str) -> DataFrame:
+def run_feature_conversion_by_period(
+    spark: SparkSession, folder: str, received: DayRange = ALL_DAYS
+) -> DataFrame:
     """Weekly and monthly capture and save rates of each product."""
-    return feature_conversion_by_period(Export(spark, folder).feature_store())
+    return feature_conversion_by_period(Export(spark, folder, received).feature_store())
 
 
-def run_top_products(spark: SparkSession, folder: str) -> DataFrame:
+def run_top_products(spark: SparkSession, folder: str, received: DayRange = ALL_DAYS) -> DataFrame:
     """The ten most saved products of each feature per month and country."""
-    return top_products(Export(spark, folder).feature_store())
+    return top_products(Export(spark, folder, received).feature_store())
 
 
-def run_product_concentration(spark: SparkSession, folder: str) -> DataFrame:
+def run_product_concentration(
+    spark: SparkSession, folder: str, received: DayRange = ALL_DAYS
+) -> DataFrame:
     """How few products make up most of each feature's monthly try-outs."""
-    return product_concentration(Export(spark, folder).feature_store())
+    return product_concentration(Export(spark, folder, received).feature_store())

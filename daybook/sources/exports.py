@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from daybook import schemas
+from daybook.days import ALL_DAYS, DayRange
 from daybook.operators.allowlist import Allowlist
 from daybook.sources.folders import Folder
 from daybook.sources.warehouse import Warehouse
@@ -19,10 +20,15 @@ from daybook.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Export:
-    """Read-only access to the exported tables, each with its declared schema."""
+    """Read-only access to the exported tables, each with its declared schema.
+
+    Raw events and stores are limited to the ``received`` days. In a warehouse, the folders of other
+    days are not even listed.
+    """
 
     spark: SparkSession
     folder: str
+    received: DayRange = ALL_DAYS
 
     def events(self) -> DataFrame:
         """Raw app events with the day on which each was received."""
@@ -58,9 +64,12 @@ class Export:
 
     def _read(self, table: str, schema: StructType, live_name: str | None = None) -> DataFrame:
         path, live_name = f"{self.folder}/{table}.parquet", live_name or table
+        is_limited = self.received != ALL_DAYS and "received_date" in schema.names
         if not self._exists(path) and self._exists(f"{self.folder}/{live_name}"):
-            return getattr(Warehouse.at(self.spark, self.folder), live_name).read()
-        return self.spark.read.schema(schema).parquet(path)
+            live = getattr(Warehouse.at(self.spark, self.folder), live_name)
+            return live.read(self.received) if is_limited else live.read()
+        rows = self.spark.read.schema(schema).parquet(path)
+        return rows.where(self.received.covers("received_date")) if is_limited else rows
 
     def _exists(self, path: str) -> bool:
         return Folder(self.spark, path).exists()

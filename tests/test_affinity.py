@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from daybook.models.embeddings import product_embeddings
 from daybook.operators.graphs import connected_components
-from daybook.operators.looks import product_looks, shared_looks
+from daybook.operators.looks import members, partner_counts, product_looks, shared_looks
 from daybook.operators.pairs import pairs_within
 from daybook.reports.products import affinity
 from daybook.statements import statement
@@ -80,10 +81,16 @@ def test_a_look_of_thirty_thousand_products_is_not_paired_up(spark):
     assert_same_rows(ranks, [(29_999, 30_000, 1.0)])
 
 
-@pytest.mark.parametrize(("min_looks", "wide"), [(2, 0), (3, 3)])
-def test_sparing_wide_looks_changes_no_count(looks, min_looks, wide):
+def test_counting_partners_by_circles_changes_no_count(looks):
     rows, lists = looks
-    pairs = shared_looks(rows, product_looks(rows), min_looks, wide)
+    expected = Counter(product for pair in shared(lists) for product in pair)
+    assert_same_rows(partner_counts(members(rows), wide=2), expected.items())
+
+
+@pytest.mark.parametrize("min_looks", [1, 2, 3])
+def test_sparing_wide_looks_changes_no_count(looks, min_looks):
+    rows, lists = looks
+    pairs = shared_looks(rows, product_looks(rows), min_looks)
     expected = [(*pair, both) for pair, both in shared(lists).items() if both >= min_looks]
     assert_same_rows(pairs.select("a.product", "b.product", "looks_both").toDF(*"abn"), expected)
 
@@ -92,9 +99,13 @@ def test_a_look_of_the_whole_catalogue_is_only_searched(spark):
     """Every product has company of its own too, so twins cannot shrink its 800 million pairs."""
     catalogue = [f"P{number:05}" for number in range(40_000)]
     neighbours = list(zip(catalogue, catalogue[1:]))
-    pairs = affinity.product_pairs(looks_of(spark, [catalogue, catalogue, *neighbours]))
+    rows = looks_of(spark, [catalogue, catalogue, *neighbours])
+    pairs = affinity.product_pairs(rows)
     expected = [(*pair, 3) for pair in neighbours]
     assert_same_rows(pairs.select("product_a", "product_b", "looks_both"), expected)
+    ranks = affinity.product_rank(rows).groupBy("partners").agg(F.count("*"), F.sum("score"))
+    assert_same_rows(ranks, [(39_999, 40_000, 1.0)])
+    assert product_embeddings(rows, steps=2).where("embedding[0] != 0").count() == 40_000
 
 
 def test_bundles_stop_at_four_products_however_wide_the_look(spark):

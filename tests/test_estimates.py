@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from daybook.operators.similarity import similar_sets
+from daybook.operators.similarity import proposed_pairs, similar_sets
 from daybook.reports.estimates import products, users
 from daybook.statements import statement
 from tests.rows import KEY, LISTED, day, event, frame, in_duckdb, tuples
@@ -150,3 +150,12 @@ def test_similar_sets_beyond_the_size_that_sketches_hold_exactly(spark):
     rows = sets.select("name", F.explode(F.sequence("first", "last")).alias("element"))
     found = keyed(similar_sets(rows, "name", "element", min_size=5, floor=0.45))
     assert found == {("a", "b"): pytest.approx(0.5, abs=0.04)}
+
+
+@pytest.mark.parametrize("everywhere", [2, 3])
+def test_devices_that_are_in_every_audience_propose_no_pairs(spark, everywhere):
+    """Of 4,000 sets of five, only the first two have more than those in common."""
+    name, place = F.floor(F.col("id") / 5), F.col("id") % 5
+    element = F.when(place < everywhere, -place).otherwise(5 * F.greatest(name, F.lit(1)) + place)
+    elements = spark.range(20_000).select(name, F.lit(5), element).toDF("set", "size", "element")
+    assert tuples(proposed_pairs(elements, sought=0.5)) == [(0, 1)]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.models.churn import churn_prediction
-from daybook.models.embeddings import nearest_products, product_embeddings
+from daybook.models.embeddings import nearest_products, product_embeddings, run_product_embeddings
 from daybook.models.forecast import active_users_forecast
 from daybook.models.propensity import save_propensity
 from daybook.models.recommendations import product_recommendations
@@ -16,7 +16,17 @@ from daybook.models.segments import device_segments
 from daybook.models.unusual import unusual_devices
 from daybook.reports.products.affinity import saved_looks
 from daybook.statements import statement
-from tests.rows import LISTED, assert_same_rows, day, event, frame, in_duckdb, tuples
+from tests.rows import (
+    KEY,
+    LISTED,
+    assert_same_rows,
+    day,
+    event,
+    frame,
+    in_duckdb,
+    tuples,
+    write_export,
+)
 
 ACTIVE = f"(FROM ({statement('timely_events')}) WHERE f_device_id IS NOT NULL)"
 USES = f"(FROM ({statement('product_uses')}) WHERE f_device_id IS NOT NULL)"
@@ -236,6 +246,16 @@ def test_embeddings_find_substitutes_that_never_share_a_look(spark):
     assert {row.product for row in nearest.collect()} == {"LIP B 1", "LIP B 2"}
 
 
+def test_products_that_only_occur_together_share_a_vector_at_any_stage(spark, tmp_path):
+    stages = ("tryout", "capture", "save")
+    events = [event(name=name, value=f"{name} 1^{name} 2") for name in (*stages, "share")] * 50
+    folder = write_export(tmp_path, app_events=events, feature_keys=[(KEY,)])
+    vectors = dict(tuples(run_product_embeddings(spark, str(folder)).drop("looks")))
+    firsts, seconds = (np.array([vectors.pop(f"{s.upper()} {n}") for s in stages]) for n in "12")
+    assert not vectors and np.allclose(firsts, seconds)
+    assert np.array_equal(firsts @ seconds.T > 0.99, np.eye(3))
+
+
 def exact_factorisation(together, dimensions):
     """Unit vectors from the leading eigenvectors of the whole positive PMI matrix."""
     counts = together.pivot(index="a", columns="b", values="looks").fillna(0)
