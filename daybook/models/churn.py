@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.days import Day, parse_day
+from daybook.days import Day, DayRange, add_days, parse_day
 from daybook.functions.totals import sum_if
 from daybook.models.logistic import fit_probability
-from daybook.operators.events import DEVICE, identified, timely
+from daybook.operators.events import DEVICE, identified, timely_within
 from daybook.session import materialize
 from daybook.sources.exports import Export
 
@@ -42,11 +42,11 @@ def _standings(events: DataFrame, cutoff: Day) -> DataFrame:
     age = F.col("age")
     is_recent = age.between(0, RECENT_DAYS - 1)
     oldest = max(end for _, end in SPANS.values()) + max(TRAINING_LAGS)
+    dates = DayRange(*(add_days(parse_day(cutoff), days) for days in (-oldest, HORIZON_DAYS)))
     return (
-        identified(timely(events))
+        identified(timely_within(events, dates))
         .groupBy(DEVICE, F.datediff(F.lit(parse_day(cutoff)), "date").alias("age"))
         .count()
-        .where(age.between(-HORIZON_DAYS, oldest))
         .withColumn("lag", F.explode(F.lit([0, *TRAINING_LAGS])))
         .withColumn("age", age - F.col("lag"))
         .groupBy(DEVICE, "lag")

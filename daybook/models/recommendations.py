@@ -8,7 +8,7 @@ against all products, and no two products of one device are ever paired.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.days import Day, parse_day
+from daybook.days import ALL_DAYS, Day, DayRange, add_days, parse_day
 from daybook.functions.bitsets import CAPACITY, bitset_of, each_number
 from daybook.functions.labels import feature_name
 from daybook.operators.allowlist import Allowlist
@@ -38,8 +38,10 @@ def product_recommendations(
     Only products that ``min_devices`` devices tried are candidates. A ``score`` is the product's
     smoothed share of everything that the device's taste group tried.
     """
-    tryouts = device_products(events, allowlist, stages.tryout)
-    history = _history(tryouts.where(F.col("date") < parse_day(before)), min_devices)
+    dates = DayRange(ALL_DAYS.start, add_days(parse_day(before), -1))
+    arrived = events.where(dates.received_days().covers("received_date"))
+    tryouts = device_products(arrived, allowlist, stages.tryout).where(dates.covers("date"))
+    history = write_down(_history(tryouts, min_devices))
     devices = write_down(_first_tastes(history))
     for _ in range(REGROUPINGS):
         devices = write_down(_regroup(history, devices))
@@ -54,8 +56,8 @@ def _history(tryouts: DataFrame, min_devices: int) -> DataFrame:
     """Each device's distinct candidates, with a ``feature`` that it tried each under."""
     feature = F.min(F.hash(feature_name(F.col("feature"))))
     tried = write_down(tryouts.groupBy(DEVICE, "product").agg(feature.alias("feature")))
-    candidates = write_down(tried.groupBy("product").count().where(F.col("count") >= min_devices))
-    return tried.join(candidates, "product", "left_semi")
+    candidates = tried.groupBy("product").count().where(F.col("count") >= min_devices)
+    return attach(tried, candidates, ["product"], "left_semi")
 
 
 def _first_tastes(history: DataFrame) -> DataFrame:

@@ -4,9 +4,12 @@ Windows over a device only ever see one row per active date, so a placeholder id
 of all events is no larger there than any device that is active every day.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from daybook.days import ALL_DAYS
 from daybook.functions.dates import DAILY, WEEKLY, count_received_days, periods, week_start
 from daybook.operators.events import DEVICE, identified, timely
 
@@ -38,9 +41,14 @@ def user_counts(store: DataFrame) -> DataFrame:
     return counts.where(F.col("new_users_count") > 0).orderBy("date", "duration")
 
 
-def distinct_user_counts(rows: DataFrame) -> DataFrame:
-    """Distinct and first-seen identified devices for every day and week with activity."""
-    return _period_counts(active_dates(rows), F.count("*"))
+def distinct_user_counts(rows: DataFrame, monday: date = ALL_DAYS.start) -> DataFrame:
+    """Distinct and first-seen identified devices for every active day and week from a Monday on.
+
+    Earlier dates only tell that a device is not new, so they shrink to one row before the shuffle.
+    """
+    first = F.lit(monday.isoformat()).cast("date")
+    folded = rows.withColumn("date", F.greatest("date", F.date_sub(first, 1)))
+    return _period_counts(active_dates(folded), F.count("*")).where(F.col("date") >= first)
 
 
 def _period_counts(device_dates: DataFrame, daily_active: Column) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.days import DayRange
@@ -40,6 +40,15 @@ def calendar(rows: DataFrame, column: str, step: int = 1) -> DataFrame:
     return bounds.select(each_day(F.col("first"), F.col("last"), step).alias(column))
 
 
+def with_missing_days(daily: DataFrame, column: str) -> DataFrame:
+    """A table with one row per day, and a row of nulls for each day that it skips."""
+    day = F.col(column)
+    until = F.coalesce(F.date_sub(F.lead(day).over(Window.orderBy(day)), 1), day)
+    spread = daily.withColumn("_until", until).withColumn("_day", each_day(day, F.col("_until")))
+    others = [F.when(F.col("_day") == day, F.col(c)).alias(c) for c in daily.columns if c != column]
+    return spread.select(F.col("_day").alias(column), *others)
+
+
 def fill_series(
     counts: DataFrame, keys: Sequence[str], day: str, count: str, days: Column
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.days import MAX_LATENESS_DAYS
+from daybook.days import MAX_LATENESS_DAYS, DayRange
 from daybook.functions.dates import days_late, valid_day
 from daybook.functions.evaluation import once
 from daybook.functions.labels import (
@@ -36,6 +36,12 @@ def timely(events: DataFrame) -> DataFrame:
     return dated(events).where(is_timely())
 
 
+def timely_within(events: DataFrame, dates: DayRange) -> DataFrame:
+    """The timely events of some dates. The received days that these imply can reach the scan."""
+    arrived = events.where(dates.received_days().covers("received_date"))
+    return timely(arrived).where(dates.covers("date"))
+
+
 def identified(rows: DataFrame) -> DataFrame:
     """The rows that name a device. The empty id and the all-zero id are devices like any other."""
     return rows.where(F.col(DEVICE).isNotNull())
@@ -57,6 +63,18 @@ def feature_uses(events: DataFrame, allowlist: Allowlist) -> DataFrame:
     return entries.withColumn("feature", feature_name(F.col("feature"))).drop("value")
 
 
+def events_and_features(events: DataFrame, allowlist: Allowlist, *names: str) -> DataFrame:
+    """Every event with a null ``feature``, and again for each that it uses if it has such a name.
+
+    That lets one scan count both the devices of each feature and all devices.
+    """
+    used = F.map_filter("feature_map", lambda _, value: names_a_product(value))
+    features = F.when(F.col("e_key").isin(*names), F.transform(F.map_keys(used), feature_name))
+    none = F.array(F.lit(None).cast("string"))
+    each = F.explode_outer(F.coalesce(F.concat(none, features), none))
+    return allowlist.with_feature_map(events).withColumn("feature", each).drop("feature_map")
+
+
 def with_products(events: DataFrame, allowlist: Allowlist, skus_only: bool = False) -> DataFrame:
     """Add ``products``, the distinct products that an event names under any listed key."""
     listed = F.col("feature_map")

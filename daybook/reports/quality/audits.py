@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from daybook.days import ALL_DAYS, DayRange
 from daybook.functions.dates import each_day
 from daybook.functions.totals import sum_if
 from daybook.operators.allowlist import Allowlist
@@ -90,9 +91,11 @@ def funnel_loss_audit(store: DataFrame, stages: Stages = STAGES) -> DataFrame:
     )
 
 
-def run_store_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def run_store_reconciliation(
+    spark: SparkSession, folder: str, received: DayRange = ALL_DAYS
+) -> DataFrame:
     """The received days on which a store disagrees with the raw events."""
-    export = Export(spark, folder)
+    export = Export(spark, folder, received)
     stores = export.feature_store(), export.device_store()
     return store_reconciliation(export.events(), export.allowlist(), *stores)
 
@@ -102,6 +105,8 @@ def run_published_rollup_audit(spark: SparkSession, folder: str) -> DataFrame:
     return published_rollup_audit(Export(spark, folder).event_count())
 
 
-def run_funnel_loss_audit(spark: SparkSession, folder: str) -> DataFrame:
+def run_funnel_loss_audit(
+    spark: SparkSession, folder: str, received: DayRange = ALL_DAYS
+) -> DataFrame:
     """The usage that the published funnel leaves out, by cause."""
-    return funnel_loss_audit(Export(spark, folder).feature_store())
+    return funnel_loss_audit(Export(spark, folder, received).feature_store())

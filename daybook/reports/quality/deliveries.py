@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.days import MAX_LATENESS_DAYS
+from daybook.days import ALL_DAYS, MAX_LATENESS_DAYS, DayRange
 from daybook.functions.dates import each_day
 from daybook.functions.totals import sum_if
-from daybook.operators.calendar import calendar, day_bounds, fill_series
+from daybook.operators.calendar import calendar, day_bounds, fill_series, with_missing_days
 from daybook.operators.events import DEVICE, dated, is_timely, named, timely
 from daybook.operators.funnel import STAGES, Stages
 from daybook.operators.requests import OK, check_requests
@@ -31,8 +31,7 @@ def delivery_calendar(events: DataFrame) -> DataFrame:
         .when(F.col("kept_events") == 0, "unusable")
         .otherwise("ok")
     )
-    days = calendar(events, "received_date").join(received, "received_date", "left")
-    return days.fillna(0).withColumn("status", status)
+    return with_missing_days(received, "received_date").fillna(0).withColumn("status", status)
 
 
 def repeated_events(events: DataFrame) -> DataFrame:
@@ -119,22 +118,28 @@ def request_plan(requests: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def run_delivery_calendar(spark: SparkSession, folder: str) -> DataFrame:
+def run_delivery_calendar(
+    spark: SparkSession, folder: str, received: DayRange = ALL_DAYS
+) -> DataFrame:
     """Arrived and usable events for every calendar day."""
-    return delivery_calendar(Export(spark, folder).events())
+    return delivery_calendar(Export(spark, folder, received).events())
 
 
-def run_repeated_events(spark: SparkSession, folder: str) -> DataFrame:
+def run_repeated_events(
+    spark: SparkSession, folder: str, received: DayRange = ALL_DAYS
+) -> DataFrame:
     """First copies and repeats among each received day's events."""
-    return repeated_events(Export(spark, folder).events())
+    return repeated_events(Export(spark, folder, received).events())
 
 
-def run_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+def run_volume_anomalies(
+    spark: SparkSession, folder: str, received: DayRange = ALL_DAYS
+) -> DataFrame:
     """Days on which a country's stage volume strays from the four weeks before."""
-    return volume_anomalies(Export(spark, folder).events())
+    return volume_anomalies(Export(spark, folder, received).events())
 
 
-def run_request_plan(spark: SparkSession, folder: str) -> DataFrame:
+def run_request_plan(spark: SparkSession, folder: str, received: DayRange = ALL_DAYS) -> DataFrame:
     """The validity, range and raw volume of each queued request."""
-    export = Export(spark, folder)
+    export = Export(spark, folder, received)
     return request_plan(export.run_requests(), export.events())

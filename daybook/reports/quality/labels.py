@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.days import ALL_DAYS, DayRange
 from daybook.functions.labels import SEPARATOR, feature_name, names_skus, product_ids
 from daybook.operators.allowlist import Allowlist
 from daybook.operators.events import named, timely
@@ -79,18 +80,22 @@ def sku_shades(events: DataFrame, allowlist: Allowlist, stages: Stages = STAGES)
     )
 
 
-def run_segment_key_census(spark: SparkSession, folder: str) -> DataFrame:
+def run_segment_key_census(
+    spark: SparkSession, folder: str, received: DayRange = ALL_DAYS
+) -> DataFrame:
     """Every sent or listed map key with the shape of its values."""
-    export = Export(spark, folder)
+    export = Export(spark, folder, received)
     return segment_key_census(export.events(), export.feature_keys())
 
 
-def run_value_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+def run_value_spelling_variants(
+    spark: SparkSession, folder: str, received: DayRange = ALL_DAYS
+) -> DataFrame:
     """Product ids with several spellings, and the one to prefer."""
-    return value_spelling_variants(Export(spark, folder).feature_store())
+    return value_spelling_variants(Export(spark, folder, received).feature_store())
 
 
-def run_sku_shades(spark: SparkSession, folder: str) -> DataFrame:
+def run_sku_shades(spark: SparkSession, folder: str, received: DayRange = ALL_DAYS) -> DataFrame:
     """The shade behind each purchasable product, learned from saved looks."""
-    export = Export(spark, folder)
+    export = Export(spark, folder, received)
     return sku_shades(export.events(), export.allowlist())

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.days import MAX_LATENESS_DAYS
+from daybook.days import ALL_DAYS, MAX_LATENESS_DAYS, DayRange
 from daybook.functions.dates import days_late
 from daybook.functions.totals import sum_if
 from daybook.operators.calendar import last_day
@@ -81,16 +81,22 @@ def device_clock_faults(events: DataFrame) -> DataFrame:
     )
 
 
-def run_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
+def run_lateness_profile(
+    spark: SparkSession, folder: str, received: DayRange = ALL_DAYS
+) -> DataFrame:
     """Delay percentiles per country and operating system."""
-    return lateness_profile(Export(spark, folder).events())
+    return lateness_profile(Export(spark, folder, received).events())
 
 
-def run_late_data_restatement(spark: SparkSession, folder: str) -> DataFrame:
+def run_late_data_restatement(
+    spark: SparkSession, folder: str, received: DayRange = ALL_DAYS
+) -> DataFrame:
     """How each date's active users grew as late events arrived."""
-    return late_data_restatement(Export(spark, folder).events())
+    return late_data_restatement(Export(spark, folder, received).events())
 
 
-def run_device_clock_faults(spark: SparkSession, folder: str) -> DataFrame:
+def run_device_clock_faults(
+    spark: SparkSession, folder: str, received: DayRange = ALL_DAYS
+) -> DataFrame:
     """Devices that lose most of their events to a wrong clock or date format."""
-    return device_clock_faults(Export(spark, folder).events())
+    return device_clock_faults(Export(spark, folder, received).events())

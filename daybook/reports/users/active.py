@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from daybook.days import ALL_DAYS, DayRange
 from daybook.functions.bitsets import bitset_of
 from daybook.functions.dates import DAILY, MONTHLY, WEEKLY, month_start, periods
 from daybook.functions.totals import sum_if
 from daybook.operators.activity import active_dates, device_timeline
 from daybook.operators.allowlist import Allowlist
 from daybook.operators.calendar import calendar
-from daybook.operators.events import DEVICE, feature_uses, identified, named, timely
+from daybook.operators.events import DEVICE, events_and_features, identified, timely
 from daybook.operators.funnel import STAGES, Stages
 from daybook.operators.rollups import under_every_rollup
 from daybook.sources.exports import Export
@@ -87,37 +88,45 @@ def feature_penetration(
     events: DataFrame, allowlist: Allowlist, stages: Stages = STAGES
 ) -> DataFrame:
     """The share of each date's active devices that tried, and that saved, each feature."""
-    kept = identified(timely(events))
-    active = kept.groupBy("date").agg(F.count_distinct(DEVICE).alias("active_users_count"))
     steps = {"tryout": stages.tryout, "save": stages.save}
-    users = (
-        feature_uses(named(kept, *steps.values()), allowlist)
+    everyone = F.max("devices").over(Window.partitionBy("date"))
+    shares = {f"{step}_share": F.col(f"{step}_users") / everyone for step in steps}
+    return (
+        events_and_features(identified(timely(events)), allowlist, *steps.values())
         .groupBy("date", "feature", DEVICE)
         .agg(*[F.bool_or(F.col("e_key") == name).alias(step) for step, name in steps.items()])
         .groupBy("date", "feature")
-        .agg(*[F.count_if(step).alias(f"{step}_users") for step in steps])
+        .agg(F.count("*").alias("devices"), *[F.count_if(s).alias(f"{s}_users") for s in steps])
+        .withColumns({"active_users_count": everyone, **shares})
+        .where(F.col("feature").isNotNull())
+        .drop("devices")
     )
-    everyone = F.col("active_users_count")
-    shares = {f"{step}_share": F.col(f"{step}_users") / everyone for step in steps}
-    return users.join(active, "date").withColumns(shares)
 
 
-def run_active_users_cube(spark: SparkSession, folder: str) -> DataFrame:
+def run_active_users_cube(
+    spark: SparkSession, folder: str, received: DayRange = ALL_DAYS
+) -> DataFrame:
     """Active and new users by period, country and system with every rollup."""
-    return active_users_cube(Export(spark, folder).events())
+    return active_users_cube(Export(spark, folder, received).events())
 
 
-def run_rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
+def run_rolling_active_users(
+    spark: SparkSession, folder: str, received: DayRange = ALL_DAYS
+) -> DataFrame:
     """Active users over the trailing 1, 7 and 30 days of every date."""
-    return rolling_active_users(Export(spark, folder).device_store())
+    return rolling_active_users(Export(spark, folder, received).device_store())
 
 
-def run_activity_frequency(spark: SparkSession, folder: str) -> DataFrame:
+def run_activity_frequency(
+    spark: SparkSession, folder: str, received: DayRange = ALL_DAYS
+) -> DataFrame:
     """Each month's active users by how many days they were active."""
-    return activity_frequency(Export(spark, folder).device_store())
+    return activity_frequency(Export(spark, folder, received).device_store())
 
 
-def run_feature_penetration(spark: SparkSession, folder: str) -> DataFrame:
+def run_feature_penetration(
+    spark: SparkSession, folder: str, received: DayRange = ALL_DAYS
+) -> DataFrame:
     """The daily share of active users who tried and saved each feature."""
-    export = Export(spark, folder)
+    export = Export(spark, folder, received)
     return feature_penetration(export.events(), export.allowlist())

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.days import ALL_DAYS, DayRange
 from daybook.operators.activity import active_dates, device_timeline
 from daybook.operators.events import DEVICE, identified, timely
 from daybook.sources.exports import Export
@@ -56,11 +57,15 @@ def device_country_history(events: DataFrame) -> DataFrame:
     )
 
 
-def run_activity_streaks(spark: SparkSession, folder: str) -> DataFrame:
+def run_activity_streaks(
+    spark: SparkSession, folder: str, received: DayRange = ALL_DAYS
+) -> DataFrame:
     """Each device's streaks and pauses."""
-    return activity_streaks(Export(spark, folder).device_store())
+    return activity_streaks(Export(spark, folder, received).device_store())
 
 
-def run_device_country_history(spark: SparkSession, folder: str) -> DataFrame:
+def run_device_country_history(
+    spark: SparkSession, folder: str, received: DayRange = ALL_DAYS
+) -> DataFrame:
     """The dated history of each device's country."""
-    return device_country_history(Export(spark, folder).events())
+    return device_country_history(Export(spark, folder, received).events())

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from daybook.days import ALL_DAYS, DayRange
 from daybook.functions.dates import each_day, month_start, week_start
 from daybook.functions.totals import sum_if
-from daybook.operators.activity import active_dates, device_timeline
+from daybook.operators.activity import device_timeline
 from daybook.operators.allowlist import Allowlist
 from daybook.operators.calendar import calendar, fill_series, last_day
-from daybook.operators.events import DEVICE, feature_uses, identified, named, timely
+from daybook.operators.events import DEVICE, events_and_features, identified, timely
 from daybook.operators.funnel import STAGES, Stages
 from daybook.sources.exports import Export
 
@@ -73,19 +74,22 @@ def first_feature_retention(
     Devices that ``earlier_activity`` knows from before, or whose second week is not over, are left
     out. Those that tried nothing on their first day count under a null feature.
     """
-    kept = identified(timely(events))
+    age = F.datediff("date", "first_date")
     devices = (
-        active_dates(kept)
+        events_and_features(identified(timely(events)), allowlist, stages.tryout)
+        .select(DEVICE, "date", "feature")
+        .distinct()
         .withColumn("first_date", F.min("date").over(Window.partitionBy(DEVICE)))
         .groupBy(DEVICE, "first_date")
-        .agg(F.bool_or(F.datediff("date", "first_date").between(*SECOND_WEEK)).alias("returned"))
+        .agg(
+            F.bool_or(age.between(*SECOND_WEEK)).alias("returned"),
+            F.collect_list(F.when(age == 0, F.col("feature"))).alias("features"),
+        )
         .where(F.date_add("first_date", SECOND_WEEK[1]) <= last_day(events, "received_date"))
     )
-    tried = feature_uses(named(kept, stages.tryout), allowlist)
-    first_tried = tried.groupBy(DEVICE, "feature").agg(F.min("date").alias("first_date"))
     return (
         _newcomers(devices, earlier_activity)
-        .join(first_tried, [DEVICE, "first_date"], "left")
+        .withColumn("feature", F.explode_outer("features"))
         .groupBy("feature")
         .agg(F.count("*").alias("new_users"), F.count_if("returned").alias("retained_users"))
         .withColumn("retention", F.col("retained_users") / F.col("new_users"))
@@ -134,23 +138,31 @@ def _device_weeks(activity: DataFrame) -> DataFrame:
     return identified(activity).select(DEVICE, week_start("date").alias("week_start"))
 
 
-def run_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+def run_cohort_retention(
+    spark: SparkSession, folder: str, received: DayRange = ALL_DAYS
+) -> DataFrame:
     """The weekly retention of each week's new users."""
-    return cohort_retention(Export(spark, folder).device_store())
+    return cohort_retention(Export(spark, folder, received).device_store())
 
 
-def run_growth_accounting(spark: SparkSession, folder: str) -> DataFrame:
+def run_growth_accounting(
+    spark: SparkSession, folder: str, received: DayRange = ALL_DAYS
+) -> DataFrame:
     """New, retained, returned and lost users per week."""
-    return growth_accounting(Export(spark, folder).device_store())
+    return growth_accounting(Export(spark, folder, received).device_store())
 
 
-def run_first_feature_retention(spark: SparkSession, folder: str) -> DataFrame:
+def run_first_feature_retention(
+    spark: SparkSession, folder: str, received: DayRange = ALL_DAYS
+) -> DataFrame:
     """Second-week retention by the features tried on the first day."""
-    export = Export(spark, folder)
+    export = Export(spark, folder, received)
     return first_feature_retention(export.events(), export.allowlist(), export.device_store())
 
 
-def run_time_to_first_save(spark: SparkSession, folder: str) -> DataFrame:
+def run_time_to_first_save(
+    spark: SparkSession, folder: str, received: DayRange = ALL_DAYS
+) -> DataFrame:
     """How soon each month's new users save their first look."""
-    export = Export(spark, folder)
+    export = Export(spark, folder, received)
     return time_to_first_save(export.events(), export.device_store())
