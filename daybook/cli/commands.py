@@ -25,7 +25,8 @@ def option(*names: str, **details) -> Option:
     return lambda parser: parser.add_argument(*names, **details)
 
 
-def _day(text: str) -> date:
+def day_argument(text: str) -> date:
+    """Read a day from the command line."""
     try:
         return parse_day(text)
     except ValueError as error:
@@ -35,9 +36,9 @@ def _day(text: str) -> date:
 WAREHOUSE = option("--warehouse", dest="folder", required=True, help="the folder of the tables")
 DATABASE = option("--database", type=Path, help="a JSON file naming a JDBC database to publish to")
 RAW = option("--raw", help="the raw events' day folders; by default <warehouse>/raw")
-START = option("start", type=_day, help="the first received day, yyyy-MM-dd")
-END = option("end", type=_day, nargs="?", help="the last one; by default the first")
-RUN_DATE = option("--run-date", type=_day, help="the last received day; by default today")
+START = option("start", type=day_argument, help="the first received day, yyyy-MM-dd")
+END = option("end", type=day_argument, nargs="?", help="the last one; by default the first")
+RUN_DATE = option("--run-date", type=day_argument, help="the last received day; by default today")
 KEYS = option(
     "--feature-keys",
     required=True,

@@ -117,6 +117,13 @@ def publish_users(call: Call) -> None:
     publish(call.warehouse, call.start, call.end)
 
 
+@user.command("repair", WAREHOUSE, DATABASE, RAW, CORRECTED)
+def repair_users(call: Call) -> None:
+    """Re-ingest and republish the days that disagree with their raw events, and print them."""
+    for day in backfill.repair_stale_user_days(call.warehouse, call.corrected):
+        print(day)
+
+
 @user.command("compact", START, END, WAREHOUSE)
 def compact_users(call: Call) -> None:
     """Merge the rows and files that appends left in received days of the store."""

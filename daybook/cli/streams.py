@@ -1,11 +1,14 @@
 """``daybook stream ...``: the streaming jobs. Each resumes from its checkpoint."""
 
+from collections.abc import Callable
+from itertools import batched
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from daybook.cli.commands import DATABASE, KEYS, RAW, STAGES, WAREHOUSE, Call, Group, option
-from daybook.schemas import FEATURE_STORE
-from daybook.sources.deliveries import Deliveries
 from daybook.streaming.attribution import attribute_saves, matches_table
+from daybook.streaming.batches import catch_up
 from daybook.streaming.funnel import publish_funnel
 from daybook.streaming.ingest import ingest_devices, ingest_features
 from daybook.streaming.settled import emit_settled_days
@@ -14,63 +17,78 @@ from daybook.streaming.users import publish_users
 
 CHECKPOINT = option("--checkpoint", required=True, help="a shared folder for this job's state")
 EVERY = option("--every", help="keep running, with a batch every '10 minutes' or so")
-COUNTS = option("counts", help="day folders in which feature store rows arrive")
+BYTES = option("--batch-bytes", type=int, default=64 << 30, help="raw bytes that a batch may take")
+DAYS = option("--batch-days", type=int, default=7, help="received days per batch when catching up")
 
 stream = Group()
 
 
-@stream.command("feature-ingest", CHECKPOINT, EVERY, WAREHOUSE, RAW, KEYS)
+@stream.command("feature-ingest", CHECKPOINT, EVERY, BYTES, WAREHOUSE, RAW, KEYS)
 def stream_features(call: Call) -> None:
     """Keep the feature store current."""
-    events, store = call.warehouse.raw.stream(), call.warehouse.feature_store
-    _follow(call, ingest_features(events, call.allowlist, store, call.checkpoint))
+    raw, store = call.warehouse.raw, call.warehouse.feature_store
+    _follow(call, ingest_features(raw, call.allowlist, store, call.checkpoint, call.batch_bytes))
 
 
-@stream.command("user-ingest", CHECKPOINT, EVERY, WAREHOUSE, RAW)
+@stream.command("user-ingest", CHECKPOINT, EVERY, BYTES, WAREHOUSE, RAW)
 def stream_devices(call: Call) -> None:
     """Keep the device store current."""
-    events, store = call.warehouse.raw.stream(), call.warehouse.device_store
-    _follow(call, ingest_devices(events, store, call.checkpoint))
+    _follow(call, ingest_devices(_events(call), call.warehouse.device_store, call.checkpoint))
 
 
-@stream.command("feature-publish", COUNTS, CHECKPOINT, EVERY, WAREHOUSE, STAGES)
+@stream.command("feature-publish", CHECKPOINT, EVERY, WAREHOUSE, DATABASE, STAGES)
 def stream_funnel(call: Call) -> None:
-    """Keep the published funnel current."""
-    counts = Deliveries(call.spark, call.counts, FEATURE_STORE).stream()
-    published = call.warehouse.event_count.table
-    _follow(call, publish_funnel(counts, published, call.checkpoint, call.stages))
+    """Keep the published funnel in step with the feature store."""
+    _follow(call, publish_funnel(call.warehouse, call.checkpoint, call.stages))
 
 
-@stream.command("active-users", CHECKPOINT, EVERY, WAREHOUSE, DATABASE, RAW)
+@stream.command("active-users", CHECKPOINT, EVERY, BYTES, WAREHOUSE, DATABASE, RAW)
 def stream_users(call: Call) -> None:
     """Keep the published active and new users current."""
-    events, published = call.warehouse.raw.stream(), call.warehouse.active_users
-    _follow(call, publish_users(events, published, call.checkpoint))
+    _follow(call, publish_users(_events(call), call.warehouse.active_users, call.checkpoint))
 
 
-@stream.command("settled-days", CHECKPOINT, EVERY, WAREHOUSE, RAW)
+@stream.command("settled-days", CHECKPOINT, EVERY, DAYS, WAREHOUSE, RAW)
 def stream_settled_days(call: Call) -> None:
     """Append each date's final event counts to <warehouse>/settled_days."""
-    events, output = call.warehouse.raw.stream(), f"{call.folder}/settled_days"
-    _follow(call, emit_settled_days(events, output, call.checkpoint))
+    output = f"{call.folder}/settled_days"
+    _follow_in_order(call, lambda events: emit_settled_days(events, output, call.checkpoint))
 
 
-@stream.command("save-attribution", CHECKPOINT, EVERY, WAREHOUSE, RAW, KEYS, STAGES)
+@stream.command("save-attribution", CHECKPOINT, EVERY, DAYS, WAREHOUSE, RAW, KEYS, STAGES)
 def stream_matches(call: Call) -> None:
     """Append saves with the try-outs that led to them to <warehouse>/save_matches."""
-    events = call.warehouse.raw.stream()
     table = matches_table(call.spark, f"{call.folder}/save_matches")
-    _follow(call, attribute_saves(events, call.allowlist, table, call.checkpoint, call.stages))
+    details = call.allowlist, table, call.checkpoint, call.stages
+    _follow_in_order(call, lambda events: attribute_saves(events, *details))
 
 
-@stream.command("activity-spells", CHECKPOINT, EVERY, WAREHOUSE, RAW)
+@stream.command("activity-spells", CHECKPOINT, EVERY, BYTES, WAREHOUSE, RAW)
 def stream_spells(call: Call) -> None:
     """Keep each device's spells of use current in <warehouse>/spells."""
     table = spells_table(call.spark, f"{call.folder}/spells")
-    _follow(call, track_spells(call.warehouse.raw.stream(), table, call.checkpoint))
+    _follow(call, track_spells(_events(call), table, call.checkpoint))
+
+
+def _events(call: Call) -> DataFrame:
+    return call.warehouse.raw.stream(call.batch_bytes)
 
 
 def _follow(call: Call, writer: DataStreamWriter) -> None:
     """Run until stopped if an interval was given, otherwise until the job has caught up."""
-    trigger = {"processingTime": call.every} if call.every else {"availableNow": True}
-    writer.trigger(**trigger).start().awaitTermination()
+    if call.every:
+        writer.trigger(processingTime=call.every).start().awaitTermination()
+    else:
+        catch_up(writer)
+
+
+def _follow_in_order(call: Call, job: Callable[[DataFrame], DataStreamWriter]) -> None:
+    """Catch up a few received days at a time, for a job with a watermark.
+
+    Spark would cut batches by the files' modification times, which can put later days first.
+    """
+    raw = call.warehouse.raw
+    for days in batched(raw.days(), call.batch_days):
+        catch_up(job(raw.stream(days=days)))
+    if call.every:
+        _follow(call, job(raw.stream()))

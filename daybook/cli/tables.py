@@ -1,8 +1,10 @@
 """Commands that concern no single job: bringing tables in and out, and running reports."""
 
 from daybook.catalog import catalog
-from daybook.cli.commands import DATABASE, WAREHOUSE, Call, Group, option
+from daybook.cli.commands import DATABASE, WAREHOUSE, Call, Group, day_argument, option
+from daybook.days import DayRange
 from daybook.sources.published import PublishedFiles
+from daybook.sources.views import expose
 
 TABLE = option("table", choices=["feature_store", "device_store", "event_count", "active_users"])
 SOURCE = option("source", help="a Parquet file or folder, partitioned in any way")
@@ -20,6 +22,15 @@ DATES = option(
     metavar=("ARGUMENT", "DAY"),
     help="another day for one of its date arguments, such as start, end or cutoff",
 )
+RECEIVED = option(
+    "--received",
+    dest="received_days",
+    type=day_argument,
+    nargs=2,
+    metavar=("START", "END"),
+    help="let a report read only these received days",
+)
+SCHEMA = option("schema", help="an existing schema of the session's SQL catalog")
 
 general = Group()
 
@@ -46,10 +57,19 @@ def list_unused(call: Call) -> None:
         print(folder)
 
 
-@general.command("run", QUERY, TABLES, OUTPUT, DATES)
+@general.command("views", SCHEMA, WAREHOUSE)
+def create_views(call: Call) -> None:
+    """Let plain SQL read the tables' current rows by name, and print the names."""
+    print(*expose(call.warehouse, call.schema), sep="\n")
+
+
+@general.command("run", QUERY, TABLES, OUTPUT, DATES, RECEIVED)
 def run_query(call: Call) -> None:
     """Run a report, a model or the rehearsal of a job."""
-    result = catalog()[call.name](call.spark, call.tables, **dict(call.dates))
+    arguments = dict(call.dates)
+    if call.received_days:
+        arguments["received"] = DayRange(*call.received_days)
+    result = catalog()[call.name](call.spark, call.tables, **arguments)
     if call.output:
         result.write.parquet(call.output)
     else:

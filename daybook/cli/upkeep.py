@@ -34,6 +34,13 @@ def backfill_requests(call: Call) -> None:
         job.publish_funnel(call.stages)
 
 
+@upkeep.command("user-updates", REQUESTS, NAME, WAREHOUSE, DATABASE, RAW)
+def run_user_updates(call: Call) -> None:
+    """Ingest and publish the queued user updates, one after the other."""
+    requests = call.spark.read.schema(RUN_REQUESTS).parquet(call.requests)
+    backfill.work_off_user_updates(call.warehouse, requests, call.name)
+
+
 @upkeep.command("quarantine", START, END, WAREHOUSE, RAW)
 def quarantine_events(call: Call) -> None:
     """Sort raw events into <warehouse>/accepted and, with a reason, <warehouse>/quarantine."""

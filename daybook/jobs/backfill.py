@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, partial, reduce
@@ -11,19 +11,21 @@ from itertools import batched, islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.days import DayRange
 from daybook.functions.dates import each_day, is_one_of
-from daybook.jobs import features
+from daybook.jobs import features, users
 from daybook.operators.activity import device_days
 from daybook.operators.allowlist import Allowlist
 from daybook.operators.calendar import distinct_days
 from daybook.operators.funnel import STAGES, Stages, count_uses
-from daybook.operators.reconciliation import compare_features
+from daybook.operators.reconciliation import compare_devices, compare_features
 from daybook.operators.requests import FEATURE, UPDATE, USER, check_requests
 from daybook.session import run_together
+from daybook.sources.deliveries import Deliveries
 from daybook.sources.tables import DayTable
 from daybook.sources.warehouse import Warehouse
 
-# The feature store's note of the repaired days whose dates are still to be republished.
+# A store's note of the repaired days whose dates are still to be republished.
 UNPUBLISHED = "repaired but unpublished"
 
 
@@ -108,26 +110,75 @@ class RequestedBackfill:
         )
 
 
+def work_off_user_updates(
+    warehouse: Warehouse, requests: DataFrame, name: str, max_requests: int | None = None
+) -> None:
+    """Run the queue's valid user updates from end to end, in order of their ids.
+
+    Unlike the funnel's, they cannot be merged, as "new" depends on each one's window. The last one
+    finished is noted under ``name``, so running again does the rest; one that was cut short is
+    repeated, which is harmless.
+    """
+    store, note = warehouse.device_store, f"{name} user updates"
+    is_wanted = (F.col("family") == USER) & (F.col("job_mode") == UPDATE)
+    if (finished := store.version().progress.get(note)) is not None:
+        is_wanted &= F.col("request_id") > finished
+    waiting = check_requests(requests).where(is_wanted).orderBy("request_id")
+    for request in islice(waiting.toLocalIterator(), max_requests):
+        users.update(warehouse, request.range_start, request.range_end)
+        store.note({note: request.request_id})
+
+
 def repair_stale_days(
     warehouse: Warehouse, allowlist: Allowlist, stages: Stages = STAGES
 ) -> list[date]:
     """Re-ingest and republish the feature store's days that no longer match their raw events.
 
-    That happens when a night is skipped, a day is delivered again or the allowlist changes. Days
-    outside the store's span, or whose raw events have expired, are left alone. Repaired days are
-    noted until their publish succeeds, so a restart that finds them matching still publishes them.
-    Returns the days that were repaired.
+    That happens when a night is skipped, a day is delivered again or the allowlist changes. Returns
+    the days that were repaired.
     """
-    store = warehouse.feature_store
-    held = store.days()
-    days = {day for day in warehouse.raw.days() if held and held[0] <= day <= held[-1]}
-    compared = compare_features(warehouse.raw.read(days), allowlist, store.read(days))
-    stale = distinct_days(compared.where("stale"), "received_date")
+    return _repair(
+        warehouse.raw,
+        warehouse.feature_store,
+        compare=lambda events, stored: compare_features(events, allowlist, stored),
+        count=lambda events: count_uses(events, allowlist),
+        publish=lambda days: features.publish_days(warehouse, days, stages),
+    )
+
+
+def repair_stale_user_days(warehouse: Warehouse, corrected: bool = False) -> list[date]:
+    """The same for the device store. One window from the first to the last such day is published."""
+    publish = users.publish_corrected if corrected else users.publish
+    return _repair(
+        warehouse.raw,
+        warehouse.device_store,
+        compare=compare_devices,
+        count=device_days,
+        publish=lambda days: publish(warehouse, days[0], days[-1]),
+    )
+
+
+def _repair(
+    raw: Deliveries,
+    store: DayTable,
+    compare: Callable[[DataFrame, DataFrame], DataFrame],
+    count: Callable[[DataFrame], DataFrame],
+    publish: Callable[[list[date]], None],
+) -> list[date]:
+    """Check every calendar day within both the raw events' span and the store's.
+
+    Earlier days have expired and later ones are not due. Repaired days are noted until their
+    publish succeeds, so a restart that finds them matching still publishes them.
+    """
+    raw_span, store_span = (
+        set(DayRange.spanning(days) if days else ()) for days in (raw.days(), store.days())
+    )
+    days = raw_span & store_span
+    stale = distinct_days(compare(raw.read(days), store.read(days)).where("stale"), "received_date")
     due = sorted({*stale, *map(date.fromisoformat, store.version().progress.get(UNPUBLISHED, []))})
     if due:
-        counts = count_uses(warehouse.raw.read(stale), allowlist)
-        store.replace_days(stale, counts, {UNPUBLISHED: [day.isoformat() for day in due]})
-        features.publish_days(warehouse, due, stages)
+        store.replace_days(stale, count(raw.read(stale)), {UNPUBLISHED: list(map(str, due))})
+        publish(due)
         store.note({UNPUBLISHED: []})
     return due
 

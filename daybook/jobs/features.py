@@ -40,7 +40,13 @@ def publish(
 
 def publish_days(warehouse: Warehouse, received: Iterable[date], stages: Stages = STAGES) -> None:
     """Like :func:`publish` for scattered received days: each date once, all in one commit."""
-    if dates := {day for run in DayRange.runs(received) for day in run.event_dates()}:
+    dates = {day for run in DayRange.runs(received) for day in run.event_dates()}
+    publish_dates(warehouse, dates, stages)
+
+
+def publish_dates(warehouse: Warehouse, dates: set[date], stages: Stages = STAGES) -> None:
+    """Republish exactly these event dates, in one commit."""
+    if dates:
         arrivals = {day for run in DayRange.runs(dates) for day in run.received_days()}
         rows = warehouse.feature_store.read(arrivals).where(is_one_of("date", dates))
         windows = [Scope(run) for run in DayRange.runs(dates)]

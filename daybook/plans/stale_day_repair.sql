@@ -1,8 +1,8 @@
 WITH stale AS (
-    SELECT received_date FROM (${store_reconciliation}) WHERE family = 'feature' AND stale
-    INTERSECT
-    SELECT received_date FROM app_events
-    WHERE received_date >= (SELECT min(received_date) FROM feature_store)
+    SELECT received_date FROM (${store_reconciliation})
+    WHERE family = 'feature' AND stale
+        AND received_date >= (SELECT min(received_date) FROM feature_store)
+        AND received_date <= (SELECT max(received_date) FROM app_events)
 ), touched AS (
     SELECT received_date - unnest(range(31))::INTEGER AS date FROM stale
 ), repaired AS (

@@ -1,6 +1,6 @@
 """Laying exported tables out as a warehouse or as a stream, with their rows unchanged."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from itertools import batched
 from math import ceil
 
@@ -13,6 +13,7 @@ from daybook.sources.deliveries import DAY_PREFIX, Deliveries
 from daybook.sources.exports import Export
 from daybook.sources.folders import Folder
 from daybook.sources.warehouse import Warehouse
+from daybook.streaming.batches import catch_up
 
 # The received range, the nights and the run date that are rehearsed unless others are given.
 START, END = "2024-03-08", "2024-04-04"
@@ -39,20 +40,22 @@ def working_copy(export: Export, *tables: str, received: DayRange = ALL_DAYS) ->
     return copy
 
 
-def replay(
-    rows: DataFrame, job: Callable[[DataFrame, str], DataStreamWriter], instalments: int = 3
-) -> None:
+def replay(rows: DataFrame, job: Callable[[Deliveries, str], DataStreamWriter]) -> None:
     """Deliver ``rows`` to a streaming job in order of their received day.
 
-    ``job`` takes the stream and a checkpoint path. After each instalment it is started, catches up
+    ``job`` takes the inbox and a checkpoint path. After each instalment it is started, catches up
     and stops, so all but its first run resume in mid-stream from the checkpoint.
     """
     spark, workspace = rows.sparkSession, new_workspace(rows.sparkSession)
     waiting, inbox = Folder(spark, f"{workspace}/waiting"), Folder(spark, f"{workspace}/inbox")
     Deliveries(spark, waiting.path).lay_out(rows)
     days = [name for name in waiting.names() if name.startswith(DAY_PREFIX)]
-    for instalment in batched(days, max(ceil(len(days) / instalments), 1)):
+    for instalment in instalments(days):
         for day in instalment:
             waiting.move_to(inbox, day)
-        writer = job(Deliveries(spark, inbox.path, rows.schema).stream(), f"{workspace}/checkpoint")
-        writer.trigger(availableNow=True).start().awaitTermination()
+        catch_up(job(Deliveries(spark, inbox.path, rows.schema), f"{workspace}/checkpoint"))
+
+
+def instalments(days: Sequence, count: int = 3) -> Iterator[tuple]:
+    """The days in so many runs of about equal length."""
+    return batched(days, max(ceil(len(days) / count), 1))

@@ -7,7 +7,7 @@ sub-folders such as ``a_complex_time=...``, one for each delivery of that day.
 from __future__ import annotations
 
 import re
-from collections.abc import Container
+from collections.abc import Container, Iterable
 from contextlib import suppress
 from datetime import date
 
@@ -23,9 +23,13 @@ from daybook.sources.folders import Folder
 DAY_PREFIX = "received_date="
 DAY_LENGTH = len("yyyy-MM-dd")
 DAY_FOLDER = f"(?:{DAY_PREFIX})?({DAY_PATTERN})"
-DAY_FOLDER_GLOB = f"{{{DAY_PREFIX},}}[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
+ANY_DAY_GLOB = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 DELIVERY_COLUMN = "a_complex_time"
 
+# By default a stream silently skips a file that was last modified a week before the newest one, as
+# a held-back delivery is when it is moved in.
+NEVER_TOO_OLD = "365000d"
+
 
 class Deliveries:
     """Reads delivered rows, in batch or as a stream, and dates them by their folder."""
@@ -49,12 +53,16 @@ class Deliveries:
         reader = self.spark.read.schema(self._file_schema).option("recursiveFileLookup", True)
         return self._date_rows(reader.parquet(*[f"{self._folder.path}/{name}" for name in names]))
 
-    def stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
-        """The rows of all day folders as they arrive, oldest file first."""
-        reader = self.spark.readStream.schema(self._file_schema).option("recursiveFileLookup", True)
+    def stream(
+        self, max_bytes_per_batch: int | None = None, days: Iterable[date] | None = None
+    ) -> DataFrame:
+        """The rows of all day folders, or of some ``days``, as they arrive; oldest file first."""
+        options = {"recursiveFileLookup": True, "maxFileAge": NEVER_TOO_OLD}
         if max_bytes_per_batch is not None:
-            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-        return self._date_rows(reader.parquet(f"{self._folder.path}/{DAY_FOLDER_GLOB}"))
+            options["maxBytesPerTrigger"] = max_bytes_per_batch
+        names = ANY_DAY_GLOB if days is None else f"{{{','.join(map(date.isoformat, days))}}}"
+        reader = self.spark.readStream.schema(self._file_schema).options(**options)
+        return self._date_rows(reader.parquet(f"{self._folder.path}/{{{DAY_PREFIX},}}{names}"))
 
     def lay_out(self, rows: DataFrame) -> None:
         """Write ``rows`` unchanged into day folders. The path must not exist yet."""

@@ -28,10 +28,14 @@ from pyspark.sql.types import StructType
 from daybook.days import ALL_DAYS
 from daybook.functions.dates import is_one_of
 from daybook.operators.calendar import distinct_days
+from daybook.sources.deliveries import NEVER_TOO_OLD
 from daybook.sources.folders import Folder
 
 Progress = Mapping[str, Any]
 
+# A write without rows, which no version names. It tells other readers the columns.
+SCHEMA_WRITE = "write=schema"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another run committed to the table first. The table holds that run's version."""
@@ -73,6 +77,18 @@ class ParquetTable(ABC):
         """All rows of one version. Later writes do not change what the result reads."""
         return self._scan(self.version(version).folders)
 
+    def commits(self) -> DataFrame:
+        """A stream with the ``number`` of every version, once it is committed."""
+        reader = self.spark.readStream.schema("number long").option("maxFileAge", NEVER_TOO_OLD)
+        return reader.json(f"{self._versions.path}/[0-9]*.json")
+
+    def describe_on_disk(self) -> None:
+        """Leave a version and the columns in the folder, so that even an empty table can be read."""
+        if not Folder(self.spark, f"{self._data}/{SCHEMA_WRITE}").exists():
+            self._save_columns(f"{self._data}/{SCHEMA_WRITE}")
+        if self.version().number == 0:
+            self.note({})
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self.commit(self._stage(self.version(), [], rows))
@@ -117,7 +133,7 @@ class ParquetTable(ABC):
         newest = self.version().number
         kept = range(max(newest - keep_versions, 0) + 1, newest + 1)
         used = {folder for number in kept for folder in self.version(number).folders}
-        writes = Folder(self.spark, self._data).names()
+        writes = [name for name in Folder(self.spark, self._data).names() if name != SCHEMA_WRITE]
         present = [folder for write in writes for folder in self._folders_of(write)]
         return [f"{self._data}/{folder}" for folder in present if folder not in used]
 
@@ -129,6 +145,9 @@ class ParquetTable(ABC):
     def _folders_of(self, write: str) -> list[str]:
         """The separately replaceable folders that one write produced."""
 
+    def _save_columns(self, path: str) -> None:
+        self._scan([]).write.parquet(path)
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
         if folders:
@@ -185,19 +204,33 @@ class DayTable(ParquetTable):
 
     def days(self) -> list[date]:
         """The days that hold rows, in order."""
-        return sorted({_day_of(folder) for folder in self.version().folders})
+        return sorted({day_of(folder) for folder in self.version().folders})
 
     def read(self, days: Container[date] = ALL_DAYS, *, version: int | None = None) -> DataFrame:
         """The rows of ``days``. The folders of other days are not even listed."""
-        return self._scan([f for f in self.version(version).folders if _day_of(f) in days])
+        return self._scan([f for f in self.version(version).folders if day_of(f) in days])
 
     def replace_days(
         self, days: Container[date], rows: DataFrame, progress: Progress | None = None
     ) -> None:
         """Empty ``days`` and add ``rows`` in one step. A day without new rows ends empty."""
+        self.commit(self.stage_days(days, rows), progress)
+
+    def stage_days(self, days: Container[date], rows: DataFrame) -> Version:
+        """Write the files for :meth:`replace_days`, which stay unseen until :meth:`commit`."""
         base = self.version()
-        kept = [folder for folder in base.folders if _day_of(folder) not in days]
-        self.commit(self._stage(base, kept, rows), progress)
+        kept = [folder for folder in base.folders if day_of(folder) not in days]
+        return self._stage(base, kept, rows)
+
+    def difference(self, since: int, until: int) -> tuple[DataFrame, DataFrame, set[date]]:
+        """The rows of the folders that went, and of those that came, between two versions.
+
+        Last come the days of such folders that a retention policy has already removed.
+        """
+        old, new = (set(self.version(number).folders) for number in (since, until))
+        gone = {f for f in old ^ new if not Folder(self.spark, f"{self._data}/{f}").exists()}
+        removed, added = (self._scan(sorted(folders - gone)) for folders in (old - new, new - old))
+        return removed, added, set(map(day_of, gone))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to their days in one step."""
@@ -207,14 +240,14 @@ class DayTable(ParquetTable):
         self, conditions: Sequence[Column], rows: DataFrame, within: Container[date] = ALL_DAYS
     ) -> Version:
         base = self.version()
-        searched = [folder for folder in base.folders if _day_of(folder) in within]
+        searched = [folder for folder in base.folders if day_of(folder) in within]
         if not searched:
             return self._stage(base, base.folders, rows)
         current = self._scan(searched)
         leaving = reduce(DataFrame.union, map(current.where, conditions))
         days = distinct_days(leaving, self.day_column)
         staying = _without(current.where(is_one_of(self.day_column, days)), conditions)
-        kept = [folder for folder in base.folders if _day_of(folder) not in days]
+        kept = [folder for folder in base.folders if day_of(folder) not in days]
         return self._stage(base, kept, staying.unionByName(rows))
 
     def _save(self, rows: DataFrame, path: str) -> None:
@@ -223,6 +256,9 @@ class DayTable(ParquetTable):
         ordered = rows.sortWithinPartitions(self.day_column, *self._sort_by)
         ordered.write.partitionBy(self.day_column).parquet(path)
 
+    def _save_columns(self, path: str) -> None:
+        self._scan([]).drop(self.day_column).write.parquet(f"{path}/{self.day_column}=1970-01-01")
+
     def _folders_of(self, write: str) -> list[str]:
         names = Folder(self.spark, f"{self._data}/{write}").names()
         return [f"{write}/{name}" for name in names if name.startswith(f"{self.day_column}=")]
@@ -238,7 +274,8 @@ def _version_file(number: int) -> str:
     return f"{number:010d}.json"
 
 
-def _day_of(folder: str) -> date:
+def day_of(folder: str) -> date:
+    """The day whose rows a folder of a :class:`DayTable` holds."""
     return date.fromisoformat(folder.rpartition("=")[2])
 
 

@@ -1,32 +1,43 @@
-"""Keeping the published funnel current as new counts reach the feature store."""
+"""Keeping the published funnel current as changes are committed to the feature store."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from daybook.operators.funnel import COUNTS, LABELS, STAGES, Stages, cell_totals, roll_up_cells
-from daybook.schemas import DATE, LONG, TEXT, columns
-from daybook.sources.published import as_current
+from daybook.days import DayRange
+from daybook.functions.totals import sums
+from daybook.jobs import features
+from daybook.operators.calendar import distinct_days
+from daybook.operators.funnel import CELL, STAGES, Stages
 from daybook.sources.tables import DayTable
-from daybook.streaming.batches import Batch, for_each_batch
-
-CELLS = columns(date=DATE, **dict.fromkeys(LABELS, TEXT), **dict.fromkeys(COUNTS, LONG))
+from daybook.sources.warehouse import Warehouse
 
 
 def publish_funnel(
-    counts: DataFrame, published: DayTable, checkpoint: str, stages: Stages = STAGES
+    warehouse: Warehouse, checkpoint: str, stages: Stages = STAGES
 ) -> DataStreamWriter:
-    """Republish the dates that each batch of feature store rows touches, in any order.
+    """Follow the store's commits, whichever job made them, and republish the dates they change.
 
-    Running totals of all cells are kept beside the checkpoint, so that a cell whose third stage
-    arrives much later is then published with all its earlier counts.
+    Dates are recomputed from the store, so a cell whose third stage arrives much later is published
+    with all its earlier counts, and a batch that is handed over twice does no harm.
     """
-    cells = DayTable(published.spark, f"{checkpoint}/cells", CELLS, "date")
+    store = warehouse.feature_store
+
+    def republish(commits: DataFrame, _: int) -> None:
+        first, last = commits.agg(F.min("number"), F.max("number")).first()
+        if first is not None:
+            features.publish_dates(warehouse, _changed_dates(store, first - 1, last), stages)
 
-    def summarise(rows: DataFrame) -> DataFrame:
-        return cell_totals(rows, stages)
+    writer = store.commits().writeStream.option("checkpointLocation", checkpoint)
+    return writer.foreachBatch(republish)
 
-    def republish(batch: Batch) -> None:
-        batch.add_to(cells, *COUNTS)
-        published.replace_days(batch.days, as_current(roll_up_cells(cells.read(batch.days))))
 
-    return for_each_batch(counts, checkpoint, summarise, "date", republish)
+def _changed_dates(store: DayTable, since: int, until: int) -> set[date]:
+    """The dates with a cell whose count differs between two versions. Compaction changes none."""
+    removed, added, expired_days = store.difference(since, until)
+    signed = added.unionByName(removed.withColumn("count", -F.col("count")))
+    changed = signed.groupBy(*CELL, "e_key").agg(*sums("count")).where(F.col("count") != 0)
+    uncertain = {day for run in DayRange.runs(expired_days) for day in run.event_dates()}
+    return distinct_days(changed, "date") | uncertain

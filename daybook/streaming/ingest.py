@@ -3,28 +3,52 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from daybook.functions.dates import is_one_of
+from daybook.functions.totals import sums
 from daybook.operators.activity import device_days
 from daybook.operators.allowlist import Allowlist
-from daybook.operators.funnel import count_uses
-from daybook.sources.tables import DayTable
+from daybook.operators.funnel import STORE_KEY, count_uses
+from daybook.sources.deliveries import Deliveries
+from daybook.sources.tables import DayTable, day_of
 from daybook.streaming.batches import Batch, for_each_batch
 
 
 def ingest_features(
-    events: DataFrame, allowlist: Allowlist, store: DayTable, checkpoint: str
+    raw: Deliveries,
+    allowlist: Allowlist,
+    store: DayTable,
+    checkpoint: str,
+    max_bytes_per_batch: int | None = None,
 ) -> DataStreamWriter:
-    """Add each batch's product uses to the feature store.
+    """Add each batch's product uses to its received days of the store. They may come in any order.
 
-    The store is the only state. A batch rewrites just its own received days, so deliveries may
-    come in any order.
+    The stream notes which folders it wrote. If another job has written a day, nobody knows which
+    of its files were counted, so that day is counted anew from its raw events instead of added to.
     """
+    own_folders = f"{checkpoint} folders"
 
     def summarise(rows: DataFrame) -> DataFrame:
         return count_uses(rows, allowlist)
 
     def add(batch: Batch) -> None:
-        batch.add_to(store, "count")
+        if batch.is_in(store):
+            return
+        current = store.version()
+        own = set(current.progress.get(own_folders, []))
+        foreign = batch.days & set(map(day_of, own ^ set(current.folders)))
+        days = batch.days - foreign
 
+        totals = batch.rows.where(~is_one_of("received_date", foreign))
+        if not days.isdisjoint(map(day_of, own)):
+            totals = store.read(days).unionByName(totals).groupBy(*STORE_KEY).agg(*sums("count"))
+        if foreign:
+            totals = totals.unionByName(summarise(raw.read(foreign)))
+        staged = store.stage_days(batch.days, totals)
+        untouched = [folder for folder in own if day_of(folder) not in days]
+        written = [folder for folder in staged.folders if day_of(folder) in days]
+        store.commit(staged, {**batch.progress, own_folders: sorted(untouched + written)})
+
+    events = raw.stream(max_bytes_per_batch)
     return for_each_batch(events, checkpoint, summarise, "received_date", add)
 
 

@@ -10,7 +10,7 @@ from daybook.functions.dates import week_start
 from daybook.operators.activity import device_timeline
 from daybook.operators.events import DEVICE, identified, timely
 from daybook.schemas import DATE, LONG, TEXT, columns
-from daybook.sources.tables import DayTable
+from daybook.sources.ledger import Ledger
 from daybook.streaming.batches import Batch, for_each_batch
 
 # An active date continues a spell if it is at most this many days after the one before.
@@ -19,24 +19,25 @@ MAX_GAP_DAYS = 7
 SPELLS = columns(f_device_id=TEXT, first_date=DATE, last_date=DATE, active_days=LONG, events=LONG)
 
 
-def spells_table(spark: SparkSession, path: str) -> DayTable:
+def spells_table(spark: SparkSession, path: str) -> Ledger:
     """The spells with their active ``dates``, laid out by the week in which they end so far."""
-    schema = columns(SPELLS, dates=ArrayType(DATE), last_week=DATE)
-    return DayTable(spark, path, schema, "last_week")
+    return Ledger(spark, path, columns(SPELLS, dates=ArrayType(DATE), last_week=DATE), "last_week")
 
 
-def track_spells(events: DataFrame, spells: DayTable, checkpoint: str) -> DataStreamWriter:
-    """Merge each batch into the spell table, leaving alone the weeks that it cannot reach.
+def track_spells(events: DataFrame, spells: Ledger, checkpoint: str) -> DataStreamWriter:
+    """Merge each batch into the recent spells of its own devices. No other row is written.
 
     Spark's session windows would show a spell only once it is closed, over five weeks after its
     last event. This table holds open spells too.
     """
 
     def merge(batch: Batch) -> None:
-        if not batch.is_in(spells):
+        if not batch.is_in(spells.entries):
             reach = DayRange(monday_of(add_days(min(batch.days), -MAX_GAP_DAYS)), ALL_DAYS.end)
-            pieces = spells.read(reach).select(*batch.rows.columns).unionByName(batch.rows)
-            spells.replace_days(reach, _join_up(pieces), batch.progress)
+            old = spells.read(reach, keys=batch.rows.select(DEVICE))
+            pieces = old.select(*batch.rows.columns).unionByName(batch.rows)
+            spells.replace(old, _join_up(pieces), batch.progress)
+            spells.compact()
 
     return for_each_batch(events, checkpoint, _one_day_spells, "first_date", merge)
 

@@ -1,38 +1,51 @@
 """Keeping active and new users current, also when a late event moves a device's first day."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from daybook.days import ALL_DAYS, DayRange
 from daybook.functions.bitsets import bitset_of, each_number, smallest
 from daybook.functions.dates import week_start
+from daybook.functions.totals import sum_if
 from daybook.operators.activity import daily_and_weekly
 from daybook.operators.events import DEVICE, identified, timely
 from daybook.schemas import BOOLEAN, DATE, LONG, TEXT, columns
+from daybook.session import write_down
 from daybook.sources.published import PublishedTable, Scope
 from daybook.sources.tables import DayTable
 from daybook.streaming.batches import Batch, for_each_batch
 
-# One row per device and active week. ``weekdays`` has a bit for each active day, Monday lowest.
+# A row is appended whenever a device's week gains a day. ``weekdays`` has a bit for each active
+# day, Monday lowest, and ``is_first`` says whether that was the device's first week at the time.
 DEVICE_WEEKS = columns(week=DATE, f_device_id=TEXT, weekdays=LONG, is_first=BOOLEAN)
 
+# The running figures of every date, noted in the same commit as the rows that changed them.
+TOTALS = "totals"
+PER_DATE = columns(date=DATE, active=LONG, entering_week=LONG, new=LONG)
+
 
 def publish_users(
     events: DataFrame, published: PublishedTable, checkpoint: str
 ) -> DataStreamWriter:
     """After each batch, republish distinct and new devices from its earliest week onwards.
 
-    Later weeks are included because a device may have counted as new in one of them. Both steps
-    give the same rows when repeated, so a batch that is handed over twice does no harm.
+    Later weeks are included because a device may have counted as new in one of them. The figures
+    move by what the batch's own devices add or withdraw; no other device is shuffled or written.
     """
-    path = f"{checkpoint}/device_weeks"
-    known = DayTable(events.sparkSession, path, DEVICE_WEEKS, "week", sort_by=["is_first"])
+    spark = events.sparkSession
+    known = DayTable(spark, f"{checkpoint}/device_weeks", DEVICE_WEEKS, "week", sort_by=["is_first"])
 
     def republish(batch: Batch) -> None:
+        if not batch.is_in(known):
+            _take_in(batch, known)
+        totals = known.version().progress[TOTALS].items()
+        rows = [(date.fromisoformat(day), *figures) for day, figures in totals]
         changing = DayRange(min(batch.days), ALL_DAYS.end)
-        known.replace_days(changing, _merge_weeks(known.read(), batch.rows, changing))
-        published.publish(_count_users(known.read(changing)), [Scope(changing)])
+        per_date = spark.createDataFrame(rows, PER_DATE).coalesce(1).where(changing.covers("date"))
+        published.publish(daily_and_weekly(per_date), [Scope(changing)])
 
     return for_each_batch(events, checkpoint, _device_weeks, "week", republish)
 
@@ -42,27 +55,42 @@ def _device_weeks(events: DataFrame) -> DataFrame:
     return active.agg(bitset_of(F.weekday("date")).alias("weekdays"))
 
 
-def _merge_weeks(known: DataFrame, arrived: DataFrame, changing: DayRange) -> DataFrame:
-    """The new rows of the changing weeks. Of older weeks, only each device's first is read."""
-    is_changing = changing.covers("week")
-    relevant = known.where(is_changing).unionByName(known.where(~is_changing & F.col("is_first")))
+def _take_in(batch: Batch, known: DayTable) -> None:
+    changes = write_down(_changed_weeks(known, batch))
+    totals = dict(known.version().progress.get(TOTALS, {}))
+    for day, *moves in _moves(changes).collect():
+        before = totals.get(day.isoformat(), [0] * len(moves))
+        totals[day.isoformat()] = [figure + move for figure, move in zip(before, moves)]
+    grown = changes.where(~F.col("before.weekdays").eqNullSafe(F.col("after.weekdays")))
+    rows = grown.select("week", DEVICE, "after.*")
+    known.replace_days((), rows, {**batch.progress, TOTALS: totals})
+
+
+def _changed_weeks(known: DayTable, batch: Batch) -> DataFrame:
+    """The weeks that differ ``before`` and ``after`` the batch: its own, and former first weeks."""
+    relevant = known.read(batch.days).unionByName(known.read().where("is_first"))
+    held = relevant.join(batch.rows, DEVICE, "left_semi").withColumn("held", F.col("weekdays"))
     merged = (
-        relevant.drop("is_first")
-        .unionByName(arrived)
+        held.unionByName(batch.rows, allowMissingColumns=True)
         .repartition(DEVICE)
         .groupBy(DEVICE, "week")
-        .agg(F.bit_or("weekdays").alias("weekdays"))
+        .agg(F.bit_or("held").alias("held"), F.bit_or("weekdays").alias("weekdays"))
     )
-    is_first = F.col("week") == F.min("week").over(Window.partitionBy(DEVICE))
-    return merged.withColumn("is_first", is_first).where(is_changing)
+
+    def state(weekdays: Column) -> Column:
+        first = F.min(F.when(weekdays.isNotNull(), F.col("week"))).over(Window.partitionBy(DEVICE))
+        return F.struct(weekdays.alias("weekdays"), (F.col("week") == first).alias("is_first"))
+
+    states = {"before": state(F.col("held")), "after": state(F.col("weekdays"))}
+    return merged.withColumns(states).where("before != after").select(DEVICE, "week", *states)
 
 
-def _count_users(weeks: DataFrame) -> DataFrame:
+def _moves(changes: DataFrame) -> DataFrame:
+    """By how much each date's figures move: what the weeks count for now, less what they did."""
+    states = [F.col(name).withField("sign", F.lit(n)) for name, n in (("before", -1), ("after", 1))]
+    weeks = changes.select("week", F.inline(F.array(*states)))
     days = each_number(weeks, F.col("weekdays"), "day", below=7)
     enters_week = F.col("day") == smallest(F.col("weekdays"))
-    per_date = days.groupBy(F.date_add("week", "day").alias("date")).agg(
-        F.count("*").alias("active"),
-        F.count_if(enters_week).alias("entering_week"),
-        F.count_if(enters_week & F.col("is_first")).alias("new"),
+    return days.groupBy(F.date_add("week", "day")).agg(
+        F.sum("sign"), sum_if(enters_week, "sign"), sum_if(enters_week & F.col("is_first"), "sign")
     )
-    return daily_and_weekly(per_date)

@@ -5,12 +5,14 @@ import pytest
 
 from daybook import schemas
 from daybook.cli import main
+from daybook.days import DayRange
 from daybook.jobs.archive import archive_table
 from daybook.jobs.changes import changes_table
 from daybook.jobs.facts import facts_table
 from daybook.jobs.quarantine import sorted_events
 from daybook.jobs.registry import registry_table
 from daybook.reports.estimates.users import sketch_store
+from daybook.reports.quality.deliveries import run_delivery_calendar
 from daybook.sources.database import Database
 from daybook.sources.warehouse import Warehouse
 from daybook.streaming.attribution import matches_table
@@ -136,8 +138,7 @@ def test_streams_catch_up_and_stop(spark, job, keys, warehouse, tmp_path):
         stream(name, *keys)
     for name in ("user-ingest", "active-users", "settled-days", "activity-spells"):
         stream(name)
-    deliver(tmp_path / "counts", tuples(warehouse.feature_store.read()), schemas.FEATURE_STORE)
-    stream("feature-publish", tmp_path / "counts")
+    stream("feature-publish")
     tables = [
         warehouse.event_count,
         warehouse.device_store,
@@ -149,6 +150,65 @@ def test_streams_catch_up_and_stop(spark, job, keys, warehouse, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/settled_days").count() == 3
 
 
+def test_streams_and_nightly_jobs_can_share_a_warehouse(spark, job, keys, warehouse, tmp_path):
+    def stream():
+        job("stream", "feature-ingest", *keys, "--checkpoint", tmp_path / "ingest")
+        job("stream", "feature-publish", "--checkpoint", tmp_path / "publish")
+
+    job("feature", "init", *keys)
+    stream()
+    deliver(tmp_path / "raw", [event(), event(received=5), event(received=6)])
+    stream()
+    deliver(tmp_path / "raw", [event(received=5), event(received=6)])
+    job("feature", "ingest", day(5), *keys)
+    stream()
+
+    fresh = Warehouse.at(spark, tmp_path / "fresh")
+    run("feature", "init", *keys, "--warehouse", tmp_path / "fresh", "--raw", tmp_path / "raw")
+    assert tuples(fresh.event_count.read().select("tryout_count").distinct()) == [(6,)]
+    assert_same_rows(warehouse.feature_store.read(), fresh.feature_store.read())
+    assert_same_rows(warehouse.event_count.read(), fresh.event_count.read())
+
+
+def test_views_follow_every_commit_from_an_empty_table_on(spark, job, warehouse, tmp_path):
+    spark.sql(f"CREATE SCHEMA followed LOCATION '{tmp_path}/schema'")
+    job("views", "followed")
+
+    def received():
+        return tuples(spark.sql("SELECT received_date FROM followed.device_store ORDER BY 1"))
+
+    assert received() == []
+    for _ in range(2):
+        job("user", "ingest", day(0), day(31))
+    store = warehouse.device_store
+    unfinished = store.stage_days({day(0), day(31)}, store.read({day(0)}))
+    assert received() == [(day(0),), (day(31),)]
+    store.commit(unfinished)
+    assert received() == [(day(0),)]
+
+
+def test_a_report_on_a_range_opens_only_its_days(spark, job, tmp_path):
+    report = run_delivery_calendar(spark, str(tmp_path), DayRange(day(20), day(40)))
+    assert [f"/{day(31)}/" in file for file in report.inputFiles()] == [True]
+    output, days = str(tmp_path / "calendar"), ("--received", day(20), day(40))
+    run("run", "delivery_calendar", "--tables", tmp_path, *days, "--output", output)
+    assert tuples(spark.read.parquet(output).select("received_date")) == [(day(31),)]
+
+
+def test_queued_user_updates_run_once_and_a_repair_finds_what_came_since(
+    spark, job, warehouse, tmp_path, capsys
+):
+    requests = [(n, day(40), "user", "update", day(n).isoformat(), None) for n in (0, 31)]
+    frame(spark, requests, schemas.RUN_REQUESTS).write.parquet(f"{tmp_path}/queue")
+    job("upkeep", "user-updates", tmp_path / "queue", "--name", "march")
+    deliver(tmp_path / "raw", [event(device="late")])
+    job("upkeep", "user-updates", tmp_path / "queue", "--name", "march")
+    for _ in range(2):
+        job("user", "repair")
+    assert capsys.readouterr().out == f"{day(0)}\n"
+    assert (day(0), "daily", 2, 2, 1) in tuples(warehouse.active_users.read())
+
+
 def test_reports_read_a_warehouse_in_place_or_its_export(spark, job, tmp_path):
     job("user", "update", day(0), day(31))
     job("export", "device_store", tmp_path / "copy" / "device_store.parquet")

@@ -21,6 +21,8 @@ from daybook.jobs import (
 from daybook.operators.events import timely
 from daybook.operators.funnel import funnel_counts
 from daybook.plans.working_copy import END, START, working_copy
+from daybook.plans.working_copy import working_copy
+from daybook.reports.quality.audits import store_reconciliation
 from daybook.sources.deliveries import Deliveries
 from daybook.sources.tables import WholeTable
 from daybook.statements import statement
@@ -201,6 +203,17 @@ def test_a_repair_fills_a_skipped_night_but_does_not_run_ahead(warehouse, tmp_pa
     assert warehouse.feature_store.days() == [day(1), day(2), day(3)]
 
 
+def test_after_both_repairs_no_day_is_stale(exports):
+    export, listed = exports["sf0.01"], exports["sf0.01"].allowlist()
+    copy = working_copy(export, "app_events", "feature_store", "device_store")
+    undelivered = day(15)
+    assert undelivered in backfill.repair_stale_days(copy, listed)
+    assert undelivered in backfill.repair_stale_user_days(copy)
+    stores = copy.feature_store.read(), copy.device_store.read()
+    compared = store_reconciliation(export.events(), listed, *stores)
+    assert tuples(compared.select("stale").distinct()) == [(False,)]
+
+
 def test_backfilling_a_key_twice_counts_it_once(warehouse, tmp_path):
     deliver(tmp_path / "raw", [event(), event(e_segment_map={"nail_sku": "n"}), event(on=1)])
     features.ingest(warehouse, LISTED, day(0))
