@@ -182,7 +182,7 @@ def _rewrite(table: DataFrame, cuts: list[tuple[str, int, int]], folder: str) ->
     label = "shard"
     while label in map(str.lower, table.columns):
         label = f"new_{label}"
-    labelled = placed.select("row.*", F.array_max(begun)["shard"].alias(label))
+    labelled = placed.withColumn(label, F.array_max(begun)["shard"]).select("row.*", label)
     labelled.write.partitionBy(label).parquet(folder)
 
     written = _measure(spark.read.schema(labelled.schema).parquet(folder))
