@@ -26,7 +26,7 @@ class Segments(NamedTuple):
 
 
 def segments(data: np.ndarray, offsets: np.ndarray, window: int, anchor: int) -> Segments:
-    """The segments that hold every ``window`` bytes of the texts, by anchors of ``anchor`` bytes."""
+    """The segments that hold every ``window`` bytes of the texts, keyed by ``anchor`` bytes."""
     n_windows = max(len(data) - window + 1, 0)
     changes, hashes = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
     for first in range(0, n_windows, CHUNK_WINDOWS):

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.llm.arrays import offsets_of
 from daybook.llm.frames import content, per_text, unwrap, wrap
 
 # HTML elements by the part that they play in a page.
@@ -57,6 +58,7 @@ class Element:
     first: int = 0
     stop: int | None = None
     block: str = ""
+    container: "Element | None" = None
     article: "Element | None" = None
     unseen: bool = False
     furniture: bool = False
@@ -103,7 +105,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     ratios[chars == 0] = 0
     dense = ratios >= cluster_threshold(ratios)
 
-    region = _region(reader.containers, np.concatenate([[0], np.cumsum(chars * dense)]).tolist())
+    region = _region(reader.containers, lines, offsets_of(chars * dense).tolist())
     is_whole_page = region.tag in ("", "html", "body")
     return "\n\n".join(
         line.text
@@ -131,20 +133,31 @@ def cluster_threshold(ratios: np.ndarray) -> float:
     return threshold
 
 
-def _region(containers: list[Element], dense_before: list[int]) -> Element:
-    """The innermost container with most of the dense text, widened to its whole article."""
+def _region(containers: list[Element], lines: list[Line], dense_before: list[int]) -> Element:
+    """The container that the dense text gathers in.
+
+    The one that holds most of it directly will do if it lies in an article or has the headline,
+    however many comments follow. Otherwise it is the innermost that holds two thirds.
+    """
 
     def held(element: Element) -> int:
         return dense_before[element.stop] - dense_before[element.first]
 
-    needed = REGION_SHARE * dense_before[-1]
-    region = next(element for element in reversed(containers) if held(element) >= needed)
-    if region.article:
-        return region.article
+    # A container of a single line is just a paragraph of the one around it.
+    direct = Counter({containers[0]: held(containers[0])})
+    for element in containers[1:]:
+        if element.stop - element.first > 1:
+            direct.update({element: held(element), element.parent.container: -held(element)})
+    region = max(direct, key=direct.get)
+    has_headline = any(line.block == "h1" for line in lines[region.first : region.stop])
+    if not (region.article or has_headline):
+        needed = REGION_SHARE * dense_before[-1]
+        region = next(element for element in reversed(containers) if held(element) >= needed)
+
     kind = (region.parent, region.tag, region.names)
     parts = [part for part in containers if (part.parent, part.tag, part.names) == kind]
     is_one_of_several = region.names and sum(held(part) > 0 for part in parts) > 1
-    return region.parent if is_one_of_several else region
+    return region.article or (region.parent if is_one_of_several else region)
 
 
 def _is_readable(line: Line) -> bool:
@@ -159,6 +172,7 @@ class _LineReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self._current = Element("")
+        self._current.container = self._current
         self.containers = [self._current]
         self._open = Counter()
         self._parts: list[str] = []
@@ -210,6 +224,7 @@ class _LineReader(HTMLParser):
             names,
             first=len(self.lines),
             block=tag if is_block else parent.block,
+            container=parent.container,
             article=parent.article,
             unseen=parent.unseen or hidden or tag in UNSEEN,
             furniture=tag != "main" and (parent.furniture or (is_block and is_furniture)),
@@ -218,6 +233,7 @@ class _LineReader(HTMLParser):
         if tag == "article":
             element.article = element
         if tag in CONTAINERS:
+            element.container = element
             self.containers.append(element)
         self._open[tag] += 1
         self._current = element

@@ -94,19 +94,18 @@ class JaccardJoin:
     def pairs(self) -> DataFrame:
         """Every link between different texts: ``doc_id``, ``other_id`` and their ``similarity``.
 
-        A text goes by the least id of its copies. The result is quadratic in the size of a group
-        of near copies; where only the groups matter, :meth:`components` avoids that.
+        A text goes by the least id of its copies, which :meth:`components` gives as ``copy_of``.
+        The result is quadratic in the size of a group of near copies; finding the groups is not.
         """
         entries = self._entries(roots=None)
         links = self._verified(self._candidates(self._meetings(entries), entries))
-        for end in "ab":
-            ids = self._texts.select(F.col("text_id").alias(end), F.col("first_id").alias(f"{end}_id"))
-            links = links.join(ids, end)
+        ids = self._texts.select("text_id", "first_id")
+        links = links.join(ids.toDF("a", "a_id"), "a").join(ids.toDF("b", "b_id"), "b")
         ends = F.sort_array(F.array("a_id", "b_id"))
         return links.select(ends[0].alias("doc_id"), ends[1].alias("other_id"), "similarity")
 
     def components(self) -> DataFrame:
-        """``doc_id``, ``n_shingles``, ``component_id`` and ``component_size`` for every row.
+        """Per row: ``doc_id``, ``n_shingles``, ``component_id``, ``component_size``, ``copy_of``.
 
         A component is named by the least id that links reach, and is null only if all its ids are.
         Repeated rows each get a result and each count toward the size.
@@ -115,14 +114,14 @@ class JaccardJoin:
         totals = members.groupBy("group").agg(
             F.min("first_id").alias("least_id"), F.sum("copies").alias("rows")
         )
-        texts = attach(members, totals, ["group"]).select("digest", "n_shingles", "least_id", "rows")
-        rows = attach(self._docs.select("doc_id", digest(content()).alias("digest")), texts, ["digest"])
+        rows = self._docs.select("doc_id", digest(content()).alias("digest"))
         is_alone = F.col("n_shingles") == 0
-        return rows.select(
+        return attach(rows, attach(members, totals, ["group"]), ["digest"]).select(
             "doc_id",
             "n_shingles",
             F.when(is_alone, F.col("doc_id")).otherwise(F.col("least_id")).alias("component_id"),
             F.when(is_alone, 1).otherwise(F.col("rows")).alias("component_size"),
+            F.col("first_id").alias("copy_of"),
         )
 
     def representatives(self) -> DataFrame:
@@ -133,7 +132,7 @@ class JaccardJoin:
         members = settle(self._members())
         key = F.struct(F.col("first_id").alias("doc_id"), "digest")
         first = F.min_by(key, F.struct(F.col("first_id").isNull(), key)).alias("document")
-        firsts = members.groupBy("group").agg(first).select("document", F.lit(True).alias("is_first"))
+        firsts = members.groupBy("group").agg(first).withColumn("is_first", F.lit(True))
         rows = wrap(self._docs, document=document_key(), is_blank=~content().rlike(r"\S"))
         kept = rows.join(firsts, "document", "left").where(F.col("is_first") | F.col("is_blank"))
         twins = Window.partitionBy("document").orderBy(F.xxhash64(F.col("row").cast("string")))
@@ -166,8 +165,8 @@ class JaccardJoin:
         """A row per ``shingle`` of each prefix, with the shingles that ``rest`` from it on."""
         sets = _with_groups(self._sets.where(F.size("prefix") > 0), roots)
         placed = sets.select("*", F.posexplode("prefix").alias("place", "shingle"))
-        rest = F.col("n_shared") - F.col("place")
-        return placed.withColumns({"size": F.col("n_shingles"), "rest": rest}).select("text_id", *CELL)
+        sizes = {"size": F.col("n_shingles"), "rest": F.col("n_shared") - F.col("place")}
+        return placed.withColumns(sizes).select("text_id", *CELL)
 
     def _indexed(self, entries: DataFrame) -> DataFrame:
         """The entries that can be the first common shingle with a set that is no smaller."""
@@ -189,7 +188,7 @@ class JaccardJoin:
         return _distinct_pairs(spokes, "rim.text_id", "hub.text_id")
 
     def _meetings(self, entries: DataFrame) -> DataFrame:
-        """Each ``visitor`` with the cells of alike entries, in other groups, that it may link to."""
+        """Each ``visitor`` with the cells of alike entries in other groups that may link."""
         cells = self._indexed(entries).groupBy(*CELL).agg(F.count("*").alias("members"))
         met = entries.alias("entry").join(cells.alias("cell"), "shingle")
         fitting = met.where(self._may_link("entry", "cell") & F.expr("cell.size <= entry.size"))

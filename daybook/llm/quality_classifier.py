@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.totals import sums
 from daybook.llm.arrays import offsets_of, owners, row_sums, run_offsets
 from daybook.llm.frames import content, per_text, settle, unwrap, wrap
 from daybook.llm.training import Logistic, as_matrix, labelled_sample
@@ -83,14 +84,14 @@ def score_quality(
     path_prior = shrunk("good", "n", host_prior, prior_strength(paths, ["host"]))
     evidence = F.col("log_odds") - math.log(model.base_rate / (1 - model.base_rate))
     score = _sigmoid(evidence + _logit(path_prior))
-    judged = attach(rows, sites, ["host", "path"]).withColumns(
-        {"score": score, "kept": score >= cutoff, "host_prior": host_prior, "path_prior": path_prior}
-    )
+    priors = {"host_prior": host_prior, "path_prior": path_prior}
+    placed = attach(rows, sites, ["host", "path"])
+    judged = placed.withColumns({"score": score, "kept": score >= cutoff, **priors})
     return unwrap(judged, "score", "kept", "text_score", "host_prior", "path_prior")
 
 
 def site_of(url: Column) -> tuple[Column, Column]:
-    """The host of a URL without ``www.``, and its first folder. Both are null if it is malformed."""
+    """The host of a URL without ``www.``, and its first folder; null if it is malformed."""
     host = F.regexp_replace(F.lower(F.try_parse_url(url, F.lit("HOST"))), r"^www\.", "")
     return host, F.regexp_extract(F.try_parse_url(url, F.lit("PATH")), "^/([^/]*)/", 1)
 
@@ -99,7 +100,7 @@ def prior_strength(groups: DataFrame, parent: Sequence[str]) -> float:
     """How many documents a parent's mean is worth to the groups under it.
 
     That is the variance within groups over the variance between them, both by the method of
-    moments for an unbalanced one-way layout. ``groups`` has each one's ``n``, ``good``, ``squares``.
+    moments for an unbalanced one-way layout. ``groups`` has ``n``, ``good`` and ``squares``.
     """
     n, good = F.col("n"), F.col("good")
     parents = groups.groupBy(*parent).agg(
@@ -109,14 +110,14 @@ def prior_strength(groups: DataFrame, parent: Sequence[str]) -> float:
         (F.count("*") - 1).alias("between_freedom"),
         (F.sum(n) - F.sum(n**2) / F.sum(n)).alias("weight"),
     ).drop(*parent)
-    sums = parents.agg(*[F.sum(name).alias(name) for name in parents.columns]).first()
-    if not sums.within_freedom or not sums.between_freedom:
+    total = parents.agg(*sums(*parents.columns)).first()
+    if not total.within_freedom or not total.between_freedom:
         return MOST_STRENGTH
-    within = sums.within / sums.within_freedom
-    between = (sums.between - sums.between_freedom * within) / sums.weight
-    if between <= 0:
+    within = total.within / total.within_freedom
+    spread = (total.between - total.between_freedom * within) / total.weight
+    if spread <= 0:
         return MOST_STRENGTH
-    return min(max(within / between, LEAST_STRENGTH), MOST_STRENGTH)
+    return min(max(within / spread, LEAST_STRENGTH), MOST_STRENGTH)
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
@@ -147,7 +148,7 @@ def _repeats(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """How many of each text's values equal an earlier one."""
     text = owners(offsets)
     tagged = np.sort(text << 44 | (hashes >> 20).view(np.int64))
-    return np.diff(offsets) - np.bincount(text[run_offsets(tagged)[:-1]], minlength=len(offsets) - 1)
+    return np.bincount(text[1:][tagged[1:] == tagged[:-1]], minlength=len(offsets) - 1)
 
 
 def _log_odds(model: Logistic, texts: pa.Array) -> pa.Array:
@@ -157,7 +158,7 @@ def _log_odds(model: Logistic, texts: pa.Array) -> pa.Array:
 
 
 def _pooled(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return groups.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in ("n", "good", "squares")])
+    return groups.groupBy(*keys).agg(*sums("n", "good", "squares"))
 
 
 def _sigmoid(log_odds: Column) -> Column:

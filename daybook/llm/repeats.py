@@ -19,14 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm import anchors
-from daybook.llm.arrays import (
-    binary_column,
-    flat_bytes,
-    offsets_of,
-    owners,
-    ranges,
-    run_offsets,
-)
+from daybook.llm.arrays import flat_bytes, offsets_of, owners, run_offsets
 from daybook.llm.burrows_wheeler import repeated_starts
 from daybook.llm.frames import content, digest, settle, unwrap, wrap
 from daybook.llm.texts import Commonness, DistinctTexts
@@ -148,13 +141,13 @@ def _segment_rows(
 ) -> pa.RecordBatch:
     """Rows for the segments of strings that begin at ``bases`` of their texts."""
     owner = np.searchsorted(offsets, found.starts, side="right") - 1
-    copied = data[ranges(found.starts, found.lengths)]
+    raw, spans = data.tobytes(), zip(found.starts.tolist(), found.lengths.tolist())
     return pa.record_batch(
         {
             "text_id": text_ids.take(owner),
             "start": bases[owner] + found.starts - offsets[owner],
             "anchor": found.anchors.view(np.int64),
-            "bytes": binary_column(copied, offsets_of(found.lengths)),
+            "bytes": pa.array([raw[start : start + size] for start, size in spans], pa.binary()),
         }
     )
 

@@ -138,7 +138,7 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
 def _pair_off(
     offers: dict[int, int], needs: dict[int, int], zone_of: Callable[[int], Hashable]
 ) -> Iterator[Transfer]:
-    """Turn the flows through each hub into transfers, and take these off ``offers`` and ``needs``."""
+    """Turn the flows through each hub into transfers, which use up ``offers`` and ``needs``."""
     takers = defaultdict(deque)
     for shard in filter(needs.get, needs):
         takers[zone_of(shard)].append(shard)

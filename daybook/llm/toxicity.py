@@ -53,7 +53,7 @@ class Dictionaries:
     toxic: bytes
 
     def suspect_windows(self, texts: pa.Array) -> np.ndarray:
-        """For each text, its windows that reach each of the ``THRESHOLDS``, then all its windows."""
+        """For each text, its windows that reach each of the ``THRESHOLDS``, then all of them."""
         symbols, offsets = spell(texts)
         counts = -(-np.diff(offsets) // WINDOW_SYMBOLS)
         text = owners(offsets_of(counts))
@@ -152,7 +152,7 @@ def _candidates(sample: DataFrame, class_sizes: np.ndarray) -> DataFrame:
 
     symbols = per_text(lambda texts: list_column(*spell(texts)), "array<long>")
     spelled = sample.withColumn("symbols", symbols(F.col("text")))
-    held = spelled.select("example", "label", F.explode(F.array_distinct("symbols")).alias("symbol"))
+    held = spelled.withColumn("symbol", F.explode(F.array_distinct("symbols")))
     counts = F.array(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1))
     own = F.col("label")
     typical = (
@@ -184,7 +184,8 @@ def _cover(holders: dict[int, np.ndarray], own: np.ndarray, other: np.ndarray) -
 
     def surprise(right: int, wrong: int) -> float:
         rate = (right + wrong) / max(n_own + n_other, 1)
-        return sum(n * math.log(n / size / rate) for n, size in ((right, n_own), (wrong, n_other)) if n)
+        classes = ((right, n_own), (wrong, n_other))
+        return sum(count * math.log(count / size / rate) for count, size in classes if count)
 
     wanting, chosen = own.astype(float), []
     for symbol in sorted(counts, key=lambda key: (counts[key][1] + 1) / (counts[key][0] + 1)):

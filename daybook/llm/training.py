@@ -27,7 +27,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -
         texts.groupBy(example).agg(F.first("text").alias("text"), F.max("label").alias("label"))
     )
     # One id may stand for many texts, so the bound is applied to the texts too.
-    last = examples.select("example").orderBy("example").limit(size).agg(F.max("example")).first()[0]
+    (last,) = examples.orderBy("example").limit(size).agg(F.max("example")).first()
     return examples.where(F.col("example") <= last)
 
 

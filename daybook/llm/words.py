@@ -37,7 +37,8 @@ class Words:
     def strings(self, chosen: np.ndarray | slice = slice(None)) -> pa.Array:
         """The chosen words as a text column."""
         starts, lengths = self.starts[chosen], self.lengths[chosen]
-        return binary_column(self.data[ranges(starts, lengths)], offsets_of(lengths)).view(pa.utf8())
+        column = binary_column(self.data[ranges(starts, lengths)], offsets_of(lengths))
+        return column.view(pa.string())
 
 
 def split_on_space(texts: pa.Array) -> Words:

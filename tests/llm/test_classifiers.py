@@ -63,7 +63,8 @@ def test_toxicity_query_on_held_out_documents(spark):
     rows = {row.doc_id: row for row in run_toxicity(spark, str(sample_folder("sf0.1"))).collect()}
     assert all(row.held_out == (zlib.crc32(str(i).encode()) % 4 == 2) for i, row in rows.items())
     known = sample_rows("labels", "doc_id", "toxic", size="sf0.1")
-    truth, guess = np.array([(toxic, rows[i].predicted) for i, toxic in known if rows[i].held_out]).T
+    held_out = [(toxic, rows[i].predicted) for i, toxic in known if rows[i].held_out]
+    truth, guess = np.transpose(held_out)
     assert truth @ guess >= 0.93 * max(truth.sum(), guess.sum())
 
 
@@ -77,7 +78,8 @@ def test_quality_on_held_out_documents(spark, samples):
 
 def test_a_doubtful_text_follows_its_site_as_far_as_the_site_is_known(spark):
     model = Logistic(-8.0 * (np.array(FEATURES) == "capitals"), intercept=4.0, base_rate=0.5)
-    sites = {"good/a": (60, 0), "bad/a": (0, 60), "new/a": (0, 1), "mix/a": (30, 0), "mix/b": (0, 30)}
+    sites = {"good/a": (60, 0), "bad/a": (0, 60), "new/a": (0, 1)}
+    sites |= {"mix/a": (30, 0), "mix/b": (0, 30)}
     rows = [
         (f"https://www.{site}/page", text)
         for site, (good, bad) in sites.items()
@@ -85,7 +87,7 @@ def test_a_doubtful_text_follows_its_site_as_far_as_the_site_is_known(spark):
     ]
     pages = spark.createDataFrame(rows, "url string, text string").coalesce(2)
     judged = score_quality(pages, model, *site_of(F.col("url"))).where("text = 'soSO'").collect()
-    score = {row.url.removeprefix("https://www.").removesuffix("/page"): row.score for row in judged}
+    score = {site: row.score for row in judged for site in sites if site in row.url}
     assert {row.text_score for row in judged} == {0.5}
     assert sorted(score, key=score.get) == ["bad/a", "mix/b", "new/a", "mix/a", "good/a"]
     assert score["mix/b"] < 0.1 < 0.2 < score["new/a"] < 0.5 < 0.9 < score["mix/a"]

@@ -44,9 +44,8 @@ def test_odd_rows_are_judged_by_their_own_text(spark):
     halves = [(31, ITEM[:43]), (32, ITEM[43:100])]
     docs = documents(spark, [*odd_rows(), *halves, *leaks], clashing=True)
     items = benchmark(spark, (None, ITEM), (None, ITEM), (1, None), (2, ""))
-    assert in_order(flag_leaks(docs, items).where("contaminated").select("doc_id", "text").collect()) == (
-        in_order(leaks)
-    )
+    flagged = flag_leaks(docs, items).where("contaminated")
+    assert in_order(flagged.select("doc_id", "text").collect()) == in_order(leaks)
     kept = drop_leaks(docs, items)
     assert kept.columns == docs.columns
     assert in_order(kept.select("doc_id", "text").collect()) == in_order([*odd_rows(), *halves])

@@ -12,21 +12,27 @@ from tests.llm.corpora import in_order, prose, sample_rows
 
 # The pages in this module are made up.
 BLOCKS = ["A title", prose(1, 70), "Yes.", "A heading", prose(2, 50), "One", "Two", "The end."]
-STORY = "<h1>{}</h1><p>{}<p>{}</p><h2>{}</h2><p>{}</p><ul><li>{}<li>{}</ul><p>{}</p>".format(*BLOCKS)
+MARKUP = "<h1>{}</h1><p>{}<p>{}</p><h2>{}</h2><p>{}</p><ul><li>{}<li>{}</ul><p>{}</p>"
+STORY = MARKUP.format(*BLOCKS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(8)) + "</ul>"
 COMMENT = f"<div><b>someone</b><p>{prose(3, 200)}</p></div>"
+REPLY = f"<div><b>someone else</b><p>{prose(7, 60)}</p></div>"
 
 LAYOUTS = {
     "semantic": f"<header>Site</header><nav>{LINKS}</nav><main><article>{STORY}</article>"
-    f"<section id=comments><article>{COMMENT}</article></section></main><aside>{prose(4, 90)}</aside>",
-    "named": f"<body class=has-sidebar><div class=cookieNotice>{prose(5, 40)}</div><div class='post "
-    f"tag-social'>{STORY}<div class='ad-slot'>Buy now</div></div><div class=comments>{COMMENT}</div>",
+    f"<section id=comments><article>{COMMENT}</article></section></main>"
+    f"<aside>{prose(4, 90)}</aside>",
+    "named": f"<body class=has-sidebar><div class=cookieNotice>{prose(5, 40)}</div>"
+    f"<div class='post tag-social'>{STORY}<div class='ad-slot'>Buy now</div></div>"
+    f"<div class=comments>{COMMENT}</div>",
     "nameless": f"<div><div>{LINKS}</div><div><i>Hot</i> <b>deal</b></div><div>{STORY}</div>"
     f"<div>{LINKS}<span>All rights reserved</span></div></div>",
+    "discussed": f"<div>{LINKS}<div>{STORY}</div><div>{REPLY * 9}</div></div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td><b>Weather</b><tr><td>Imprint</table>",
     "flat": f"<body>{LINKS}{STORY}{LINKS}<form><p>{prose(6, 30)}<input></form></body>",
     "bare": STORY,
 }
+TAGS = re.findall("<[^>]*>", "".join(LAYOUTS.values()))
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -36,7 +42,8 @@ def test_the_story_is_found_in_any_layout(layout):
 
 def test_markup_references_and_white_space():
     page = (
-        "<title>No</title><style>p{}</style><script>'</p>'</script><p> a &amp;\n b&#233;<b>c</b><br>"
+        "<title>No</title><style>p{}</style><script>'</p>'</script>"
+        "<p> a &amp;\n b&#233;<b>c</b><br>"
         "<a href=x>d</a><!-- no --><span hidden>no</span> &lt;e&gt; </p><![odd[ no ]]>"
     )
     assert main_text(page) == "a & béc d <e>"
@@ -50,7 +57,7 @@ def test_smoothing_lifts_a_short_line_between_long_ones_over_the_threshold():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(re.findall(r"<[^>]*>", "".join(LAYOUTS.values())) + list("<>&!x "))))
+@given(st.lists(st.sampled_from([*TAGS, *"<>&!x "])))
 def test_broken_markup_never_fails(parts):
     text = main_text("".join(parts))
     assert text == text.strip()

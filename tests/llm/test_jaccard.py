@@ -22,16 +22,18 @@ def links(sets, percent):
 
 
 def brute_force(rows, width, percent):
-    """Each row's id, set size, component and that component's size."""
+    """Each row's id, set size, component, that component's size, and the least id of its text."""
     sets = [shingles(text, width) for _, text in rows]
     groups = [{row} for row in range(len(rows))]
     for i, j, _ in links(sets, percent):
         merged = groups[i] | groups[j]
         for member in merged:
             groups[member] = merged
-    for (doc_id, _), own, group in zip(rows, sets, groups):
+    for (doc_id, text), own, group in zip(rows, sets, groups):
         ids = [rows[member][0] for member in group if rows[member][0] is not None]
-        yield doc_id, len(own), min(ids, default=None), len(group)
+        copies = [other_id for other_id, other in rows if (other or "") == (text or "")]
+        first = min((other_id for other_id in copies if other_id is not None), default=None)
+        yield doc_id, len(own), min(ids, default=None), len(group), first
 
 
 def families():
@@ -53,7 +55,8 @@ def test_pairs_and_components_equal_brute_force(spark, width, percent):
 
 def test_odd_rows_and_a_pair_right_on_the_threshold(spark):
     letters = "a b c d e f g h i j k l"
-    rows = [*odd_rows(), (20, letters), (21, letters[:-2]), (22, "x y"), (23, "X\nY"), (None, "x y")]
+    rows = [*odd_rows(), (20, letters), (21, letters[:-2])]
+    rows += [(22, "x y"), (23, "X\nY"), (None, "x y")]
     docs = documents(spark, rows, clashing=True)
     join = JaccardJoin(docs, Similarity(3, 0.9))
     assert in_order(join.components().collect()) == in_order(brute_force(rows, 3, 90))

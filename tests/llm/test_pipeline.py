@@ -42,13 +42,10 @@ def test_each_stage_removes_what_is_planted_for_it(spark, tmp_path):
     assert {row.doc_id for row in pieces.collect()} == left
 
 
-@pytest.mark.parametrize(
-    "name, n_rows",
-    [("quality_classifier", 11), ("jaccard_join", 13), ("suffix_array_dedup", 11), ("decontamination", 15)],
-)
-def test_each_stage_takes_odd_rows(spark, tmp_path, name, n_rows):
+@pytest.mark.parametrize(("stage", "n_rows"), list(zip(corpus_pipeline.STAGES, [11, 13, 11, 15])))
+def test_each_filtering_stage_takes_odd_rows(spark, tmp_path, stage, n_rows):
     docs = write_tables(spark, tmp_path, odd_rows())
-    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    kept = stage[1](spark, docs, str(tmp_path))
     assert kept.dtypes == docs.dtypes and len(kept.collect()) == n_rows
 
 
