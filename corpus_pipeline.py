@@ -3,8 +3,12 @@
 Each stage takes ``(spark, docs, sf_dir)``, where that folder also holds the ``labels`` and the
 ``benchmark``. All but the last return the columns that they were given. ``run`` writes what each
 stage keeps into the shared folder, so a lost executor costs a part of one stage at most.
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from daybook.llm.frames import settle
 from daybook.llm.jaccard import JaccardJoin, Similarity
 from daybook.llm.queries import judge_quality, pack_for_training, read_table
 from daybook.llm.repeats import remove_repeats
+from daybook.session import build_session
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,7 +28,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, repeated rows included, keep that with the least id."""
+    """Of each group of exact and near copies, repeated rows included, keep the least id."""
     return JaccardJoin(docs, Similarity(width=5, threshold=0.8)).representatives()
 
 
@@ -66,3 +71,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("tables", help="a folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
