@@ -147,7 +147,7 @@ def repair_stale_days(
 
 
 def repair_stale_user_days(warehouse: Warehouse, corrected: bool = False) -> list[date]:
-    """The same for the device store. One window from the first to the last such day is published."""
+    """The same for the device store. One window, over all such days, is published."""
     publish = users.publish_corrected if corrected else users.publish
     return _repair(
         warehouse.raw,

@@ -34,9 +34,9 @@ def product_embeddings(
 
     Starting at random, each product repeatedly takes the mean direction of the others in its looks
     (Rychalska et al., 2021), and whitening keeps the directions from all running together. Two
-    lipsticks never share a look, but get similar vectors if they go with the same blushes. A step is
-    linear in the looks' members. Products that only occur together share a vector, and one that is
-    always alone gets zeros.
+    lipsticks never share a look, but get similar vectors if they go with the same blushes. A step
+    is linear in the looks' members. Products that only occur together share a vector, and one that
+    is always alone gets zeros.
     """
     company = looks.where(F.size("products") > 1)
     # A wide look says less about each of its pairs, and a popular product less about its company.
@@ -64,7 +64,7 @@ def product_embeddings(
 def _whitened(vectors: DataFrame, dimensions: int) -> Column:
     """The ``embedding``, centred and without correlation. Only the covariances are collected."""
     factors = vectors.select("embedding", F.posexplode(F.array_append("embedding", 1.0)))
-    moments = [F.expr(f"sum(col * embedding[{axis}]) / (count(*) + 1)") for axis in range(dimensions)]
+    moments = [F.expr(f"sum(col * embedding[{n}]) / (count(*) + 1)") for n in range(dimensions)]
     rows = np.array(sorted(factors.groupBy("pos").agg(*moments).collect()))[:, 1:]
     mean = rows[-1]
     variances, axes = np.linalg.eigh(rows[:-1] - np.outer(mean, mean))

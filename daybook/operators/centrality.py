@@ -14,9 +14,9 @@ STEPS_PER_CHECKPOINT = 5
 def page_rank(memberships: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """Each ``product``'s ``strength`` and its ``score``, within a relative ``tolerance``.
 
-    ``memberships`` lists the members of looks with two or more products. The links are never formed,
-    so a step is linear in them. An undirected graph has a real spectrum, so Chebyshev weights (Golub
-    and Varga, 1961) apply and need about a third of the steps of plain power iteration.
+    ``memberships`` lists the members of looks with two or more products. No link is ever formed, so
+    a step is linear in the members. An undirected graph has a real spectrum, so Chebyshev weights
+    (Golub and Varga, 1961) apply and need about a third of the steps of plain power iteration.
     """
     strength = F.sum(F.col("weight") * (F.col("look_size") - 1)).alias("strength")
     products = write_down(memberships.groupBy("product").agg(strength))

@@ -4,7 +4,9 @@ WITH stale AS (
         AND received_date >= (SELECT min(received_date) FROM device_store)
         AND received_date <= (SELECT max(received_date) FROM app_events)
 ), republished AS (
-    SELECT unnest(generate_series(min(received_date) - 30, max(received_date), INTERVAL 1 DAY))::DATE
+    SELECT unnest(generate_series(
+        min(received_date) - 30, max(received_date), INTERVAL 1 DAY
+    ))::DATE
     FROM stale
 ), seen AS (
     FROM (

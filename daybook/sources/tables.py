@@ -83,7 +83,7 @@ class ParquetTable(ABC):
         return reader.json(f"{self._versions.path}/[0-9]*.json")
 
     def describe_on_disk(self) -> None:
-        """Leave a version and the columns in the folder, so that even an empty table can be read."""
+        """Leave a version and the columns in the folder, so that others can read it if empty."""
         if not Folder(self.spark, f"{self._data}/{SCHEMA_WRITE}").exists():
             self._save_columns(f"{self._data}/{SCHEMA_WRITE}")
         if self.version().number == 0:

@@ -35,8 +35,8 @@ def publish_users(
     Later weeks are included because a device may have counted as new in one of them. The figures
     move by what the batch's own devices add or withdraw; no other device is shuffled or written.
     """
-    spark = events.sparkSession
-    known = DayTable(spark, f"{checkpoint}/device_weeks", DEVICE_WEEKS, "week", sort_by=["is_first"])
+    spark, path = events.sparkSession, f"{checkpoint}/device_weeks"
+    known = DayTable(spark, path, DEVICE_WEEKS, "week", sort_by=["is_first"])
 
     def republish(batch: Batch) -> None:
         if not batch.is_in(known):

@@ -58,7 +58,8 @@ def test_product_concentration(report):
     """Six and two of ten are exactly 80 percent; the differences 4, 4 and 0 give 8 / 30."""
     march = [counted(4), counted(2, value="A"), counted(2, value="b"), counted(2, value="c")]
     others = [counted(9, "save"), counted(9, value=""), counted(1, on=28, country=None)]
-    expected = [(MARCH, "lipstick", "sku", 10, 3, 2, 8 / 30), (APRIL, "lipstick", "sku", 1, 1, 1, 0.0)]
+    feature = "lipstick", "sku"
+    expected = [(MARCH, *feature, 10, 3, 2, 8 / 30), (APRIL, *feature, 1, 1, 1, 0.0)]
     assert_same_rows(report("product_concentration", feature_store=march + others), expected)
 
 
@@ -125,13 +126,15 @@ def test_delivery_calendar(report):
 def test_lateness_profile(report):
     events = [event(received=late) for late in (0, 0, 0, 0, 0, 1, 1, 1, 30, 31, -1)]
     rows = report("lateness_profile", [*events, event(received=2, country=None)])
-    assert_same_rows(rows, [("US", "ios", 10, 0, 30, 31, 0.5, 0.1), (None, "ios", 1, 2, 2, 2, 0.0, 0.0)])
+    expected = [("US", "ios", 10, 0, 30, 31, 0.5, 0.1), (None, "ios", 1, 2, 2, 2, 0.0, 0.0)]
+    assert_same_rows(rows, expected)
 
 
 def test_late_data_restatement(report):
     arrivals = [(1, "a"), (2, "a"), (2, "b"), (3, None)]
     rows = report("late_data_restatement", [event(received=n, device=d) for n, d in arrivals])
-    assert_same_rows(rows, [(day(0), n, known, 2, known / 2) for n, known in enumerate([0, 1, 2, 2])])
+    expected = [(day(0), after, known, 2, known / 2) for after, known in enumerate([0, 1, 2, 2])]
+    assert_same_rows(rows, expected)
 
 
 def test_segment_key_census(report):
@@ -148,13 +151,15 @@ def test_segment_key_census(report):
 def test_repeated_events(report):
     sent = [(0, {"a": "1", "b": None}), (0, {"b": None, "a": "1"}), (0, {}), (1, {}), (1, None)]
     events = [event(received=n, e_segment_map=entries, country=None) for n, entries in sent]
-    assert_same_rows(report("repeated_events", events), [(day(0), 3, 2, 1, 0), (day(1), 2, 1, 0, 1)])
+    rows = report("repeated_events", events)
+    assert_same_rows(rows, [(day(0), 3, 2, 1, 0), (day(1), 2, 1, 0, 1)])
 
 
 def test_store_reconciliation(report):
     events = [event(value="a^b^c", country=None), event(country=None)]
     cells = [*[counted(1, country=None)] * 2, counted(2, value="b", country=None), counted(1, on=2)]
-    rows = report("store_reconciliation", events, feature_store=cells, device_store=seen("d", -1, 0))
+    stores = {"feature_store": cells, "device_store": seen("d", -1, 0)}
+    rows = report("store_reconciliation", events, **stores)
     expected = [
         ("feature", day(0), 1, 0, 1, 1, True),
         ("feature", day(1), 0, 0, 0, 0, False),
@@ -179,7 +184,8 @@ def test_published_rollup_audit(report):
 
 def test_funnel_loss_audit(report):
     tried = [counted(1), counted(2, os=None), counted(4, value="A"), counted(8, value="b")]
-    rows = report("funnel_loss_audit", feature_store=[*tried, counted(3, "capture"), counted(5, "save")])
+    store = [*tried, counted(3, "capture"), counted(5, "save")]
+    rows = report("funnel_loss_audit", feature_store=store)
     expected = [("tryout", 15, 1, 2, 4, 8), ("capture", 3, 3, 0, 0, 0), ("save", 5, 5, 0, 0, 0)]
     assert_same_rows(rows, [(day(0), *stage) for stage in expected])
 
@@ -195,7 +201,7 @@ def test_feature_conversion_by_period(report):
     store += [counted(1, "save"), counted(3, "save", value="")]
     products = [("A", 4, 2, 1, 0.5, 0.25, 0.25), ("", 0, 0, 3, None, None, None)]
     periods = [("weekly", day(0)), ("monthly", MARCH)]
-    expected = [(*period, "lipstick", "sku", *product) for period in periods for product in products]
+    expected = [(*period, "lipstick", "sku", *row) for period in periods for row in products]
     assert_same_rows(report("feature_conversion_by_period", feature_store=store), expected)
 
 
