@@ -10,7 +10,7 @@ many different segments, as a line of boilerplate does, has them cut again by lo
 last by the whole window, so no bucket grows with the corpus.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,8 @@ from daybook.llm.frames import content, digest, settle, unwrap, wrap
 from daybook.llm.texts import Commonness, DistinctTexts
 from daybook.operators.skew import attach
 
-SEGMENT_SCHEMA = "text_id long, start long, anchor long, bytes binary"
+# A segment lies at ``start`` of its ``owner``: a text or a longer segment with so many ``copies``.
+SEGMENT_SCHEMA = "owner binary, copies long, start long, anchor long, bytes binary"
 SPANS = "array<struct<start: long, stop: long>>"
 BUCKET_BYTES = 1 << 18
 
@@ -59,40 +60,47 @@ def _spans(docs: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
     """The repeated ``spans``, which may overlap, of each text ``digest`` that has any."""
     texts = DistinctTexts.of(docs)
     first_anchor, *longer = sorted({max(int(share * length), 1) for share in ANCHOR_SHARES})
-    segments = pending = _identified(_shared_segments(texts, length, first_anchor))
-    for anchor in longer:
-        crowded = settle(_crowded_anchors(pending, anchor_bytes))
-        if crowded.isEmpty():
-            break
-        pending = _identified(_cut_again(pending.join(crowded, "anchor", "semi"), length, anchor))
-        segments = segments.join(crowded, "anchor", "anti").unionByName(pending)
-
-    found = (
-        segments.groupBy("anchor", "segment_id")
-        .agg(F.first("bytes").alias("bytes"), F.count("*").alias("copies"))
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(
-            lambda batches: (_search(bucket, length) for bucket in _buckets(batches)),
-            "segment_id binary, first long, stop long",
-        )
+    segments = _shared_segments(texts, length, first_anchor)
+    spans = _repeats_in_owners(segments, length, longer, anchor_bytes)
+    found = spans.union(_copied_whole(texts.table, length))
+    return found.groupBy("digest").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+
+
+def _repeats_in_owners(
+    segments: DataFrame, length: int, longer_anchors: Sequence[int], anchor_bytes: int
+) -> DataFrame:
+    """The repeated bytes ``start..stop`` of each owner, by its ``digest``, that has no copy."""
+    segments = settle(segments.withColumn("digest", digest(F.col("bytes"))))
+    distinct = settle(
+        segments.groupBy("anchor", "digest")
+        .agg(F.first("bytes").alias("bytes"), F.sum("copies").alias("copies"))
+        .withColumn("n_bytes", F.length("bytes"))
+    )
+    sizes = distinct.groupBy("anchor").agg(F.sum("n_bytes").alias("n_bytes"))
+    crowded = settle(sizes.where(F.col("n_bytes") > anchor_bytes).select("anchor"))
+
+    found, searched = _copied_whole(distinct, length), distinct
+    if longer_anchors and not crowded.isEmpty():
+        anchor, *longer = longer_anchors
+        finer = _cut_again(distinct.join(crowded, "anchor", "semi"), length, anchor)
+        found = found.union(_repeats_in_owners(finer, length, longer, anchor_bytes))
+        searched = distinct.join(crowded, "anchor", "anti")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_search(bucket, length) for bucket in _buckets(batches))
+
+    by_anchor = searched.repartition("anchor").sortWithinPartitions("anchor")
+    found = found.union(by_anchor.mapInArrow(search, "digest binary, start long, stop long"))
+    places = segments.where(F.col("copies") == 1).withColumnRenamed("start", "base")
+    return attach(places, found, ["digest"]).selectExpr(
+        "owner AS digest", "base + start AS start", "base + stop AS stop"
     )
-    placed = attach(segments.select("segment_id", "text_id", "start"), found, ["segment_id"])
-    span = _span(F.col("start") + F.col("first"), F.col("start") + F.col("stop"))
-    by_text = placed.groupBy("text_id").agg(F.collect_list(span).alias("spans"))
-
-    is_copied = (F.col("copies") > 1) & (F.col("n_bytes") >= length)
-    spans = F.when(is_copied, F.array(_span(F.lit(0), F.col("n_bytes")))).otherwise(F.col("spans"))
-    marked = texts.table.join(by_text, "text_id", "left").select("digest", spans.alias("spans"))
-    return marked.where(F.col("spans").isNotNull())
-
-
-def _span(start: Column, stop: Column) -> Column:
-    return F.struct(start.cast("long").alias("start"), stop.cast("long").alias("stop"))
 
 
-def _identified(segments: DataFrame) -> DataFrame:
-    return settle(segments.withColumn("segment_id", digest(F.col("bytes"))))
+def _copied_whole(strings: DataFrame, length: int) -> DataFrame:
+    """Collapsing took the twins of these strings' windows away, so no search would find them."""
+    copied = strings.where((F.col("copies") > 1) & (F.col("n_bytes") >= length))
+    return copied.selectExpr("digest", "0L AS start", "bigint(n_bytes) AS stop")
 
 
 def _shared_segments(texts: DistinctTexts, length: int, anchor: int) -> DataFrame:
@@ -106,18 +114,11 @@ def _shared_segments(texts: DistinctTexts, length: int, anchor: int) -> DataFram
         data, offsets = flat_bytes(rows["text"])
         found = anchors.segments(data, offsets, length, anchor)
         wanted = commonness(found.anchors) > 0
-        chosen = anchors.Segments(*(field[wanted] for field in found))
-        return _segment_rows(chosen, data, offsets, rows["text_id"], np.zeros(len(rows), np.int64))
+        return _segment_rows(rows, data, offsets, found._make(field[wanted] for field in found))
 
     return texts.map_with_counts(occurrences, shared, SEGMENT_SCHEMA)
 
 
-def _crowded_anchors(segments: DataFrame, most_bytes: int) -> DataFrame:
-    sizes = segments.groupBy("anchor", "segment_id").agg(F.max(F.length("bytes")).alias("size"))
-    totals = sizes.groupBy("anchor").agg(F.sum("size").alias("size"))
-    return totals.where(F.col("size") > most_bytes).select("anchor")
-
-
 def _cut_again(segments: DataFrame, length: int, anchor: int) -> DataFrame:
     # At worst every window of a segment becomes a segment of its own.
     step = max(64 * BUCKET_BYTES // (anchors.MOST_WINDOWS * length), 1)
@@ -127,25 +128,21 @@ def _cut_again(segments: DataFrame, length: int, anchor: int) -> DataFrame:
             for rows in (batch.slice(first, step) for first in range(0, len(batch), step)):
                 data, offsets = flat_bytes(rows["bytes"])
                 found = anchors.segments(data, offsets, length, anchor)
-                yield _segment_rows(found, data, offsets, rows["text_id"], rows["start"].to_numpy())
+                yield _segment_rows(rows, data, offsets, found)
 
-    return segments.select("text_id", "start", "bytes").mapInArrow(cut, SEGMENT_SCHEMA)
+    return segments.select("digest", "copies", "bytes").mapInArrow(cut, SEGMENT_SCHEMA)
 
 
 def _segment_rows(
-    found: anchors.Segments,
-    data: np.ndarray,
-    offsets: np.ndarray,
-    text_ids: pa.Array,
-    bases: np.ndarray,
+    rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, found: anchors.Segments
 ) -> pa.RecordBatch:
-    """Rows for the segments of strings that begin at ``bases`` of their texts."""
     owner = np.searchsorted(offsets, found.starts, side="right") - 1
     raw, spans = data.tobytes(), zip(found.starts.tolist(), found.lengths.tolist())
     return pa.record_batch(
         {
-            "text_id": text_ids.take(owner),
-            "start": bases[owner] + found.starts - offsets[owner],
+            "owner": rows["digest"].take(owner),
+            "copies": rows["copies"].take(owner),
+            "start": found.starts - offsets[owner],
             "anchor": found.anchors.view(np.int64),
             "bytes": pa.array([raw[start : start + size] for start, size in spans], pa.binary()),
         }
@@ -167,26 +164,20 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _search(bucket: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """The bytes ``first..stop`` of each segment that runs of repeated windows cover."""
-    data, offsets = flat_bytes(bucket["bytes"])
-    segment = owners(offsets)
-    # Collapsing took the twins of these windows out of the bucket.
-    is_window = np.arange(len(data)) + length <= offsets[segment + 1]
-    is_copied = bucket["copies"].to_numpy() > 1
-    repeated = is_window & is_copied[segment]
-
+    """The bytes that runs of repeated windows cover, in each segment that has no copy."""
     # A copied segment with an anchor of its own has nothing left to find, or to be found by.
     per_anchor = np.diff(run_offsets(bucket["anchor"].to_numpy()))
-    is_open = ~is_copied | np.repeat(per_anchor > 1, per_anchor)
-    indexed, indexed_offsets = is_open[segment], offsets_of(np.diff(offsets)[is_open])
-    repeated[indexed] |= repeated_starts(data[indexed], indexed_offsets, length)
+    has_company = np.repeat(per_anchor > 1, per_anchor)
+    bucket = bucket.filter(has_company | (bucket["copies"].to_numpy() == 1))
 
+    data, offsets = flat_bytes(bucket["bytes"])
+    segment = owners(offsets)
+    repeated = repeated_starts(data, offsets, length) & (bucket["copies"].to_numpy() == 1)[segment]
     runs = run_offsets(segment, repeated)
     firsts, stops = (ends[repeated[runs[:-1]]] for ends in (runs[:-1], runs[1:]))
-    base = offsets[segment[firsts]]
-    ids = bucket["segment_id"].take(segment[firsts])
+    base, digests = offsets[segment[firsts]], bucket["digest"].take(segment[firsts])
     return pa.record_batch(
-        {"segment_id": ids, "first": firsts - base, "stop": stops - base + length - 1}
+        {"digest": digests, "start": firsts - base, "stop": stops - base + length - 1}
     )
 
 

@@ -92,7 +92,7 @@ class DistinctTexts:
 
         questions = self.table.select(block, "text").mapInArrow(ask, PACKET_SCHEMA)
         answers = questions.groupBy("range").applyInArrow(_answers, PACKET_SCHEMA)
-        blocks = self.table.select(block, "text_id", "text").groupBy("block")
+        blocks = self.table.select(block, "text_id", "digest", "copies", "text").groupBy("block")
         return blocks.cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
 
 

@@ -103,7 +103,7 @@ def test_odd_rows_and_the_exact_length(spark):
 def test_crowded_anchors_are_split_without_loss(spark):
     line, base = prose("boilerplate", 6), prose("base", 60)
     rows = [(n, f"{prose(n, 12)} {line} {prose(-n - 1, 12)}") for n in range(60)]
-    rows += [(100 + n, edited(base, n, 2)) for n in range(40)]
+    rows += [(100 + n, edited(base, n, 2)) for n in range(40)] + rows[:3]
     cut = remove_repeats(documents(spark, rows), length=50, anchor_bytes=150).collect()
     assert summary(cut) == in_order(brute_force(rows, 50))
 
