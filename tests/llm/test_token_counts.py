@@ -2,7 +2,6 @@ import os
 from pathlib import Path
 
 import pyarrow as pa
-import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
