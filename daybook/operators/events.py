@@ -57,12 +57,6 @@ def piece_uses(events: DataFrame, allowlist: Allowlist) -> DataFrame:
     return allowlist.entries(events).withColumn("value", F.explode(distinct_pieces(F.col("value"))))
 
 
-def feature_uses(events: DataFrame, allowlist: Allowlist) -> DataFrame:
-    """One row per event and listed key that names a product, with the key's ``feature`` name."""
-    entries = allowlist.entries(events).where(names_a_product(F.col("value")))
-    return entries.withColumn("feature", feature_name(F.col("feature"))).drop("value")
-
-
 def events_and_features(events: DataFrame, allowlist: Allowlist, *names: str) -> DataFrame:
     """Every event with a null ``feature``, and again for each that it uses if it has such a name.
 

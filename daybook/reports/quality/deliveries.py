@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from daybook.days import ALL_DAYS, MAX_LATENESS_DAYS, DayRange
 from daybook.functions.dates import each_day
 from daybook.functions.totals import sum_if
-from daybook.operators.calendar import calendar, day_bounds, fill_series, with_missing_days
+from daybook.operators.calendar import day_bounds, fill_series, with_missing_days
 from daybook.operators.events import DEVICE, dated, is_timely, named, timely
 from daybook.operators.funnel import STAGES, Stages
 from daybook.operators.requests import OK, check_requests

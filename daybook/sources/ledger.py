@@ -1,6 +1,5 @@
 """A table in which a few rows can be replaced without rewriting the others."""
 
-from collections import Counter
 from collections.abc import Container
 from datetime import date
 
@@ -10,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from daybook.days import ALL_DAYS
 from daybook.schemas import INT, columns
-from daybook.sources.tables import DayTable, Progress, day_of
+from daybook.sources.tables import DayTable, Progress
 
 
 class Ledger:
@@ -25,18 +24,19 @@ class Ledger:
         entries = self.entries.read(days)
         if keys is not None:
             entries = entries.join(keys, keys.columns, "left_semi")
-        balances = entries.groupBy(*self.schema.names).agg(F.sum("sign").alias("sign"))
-        return balances.where(F.col("sign") > 0).drop("sign")
+        return self._net(entries).drop("sign")
 
     def replace(self, old: DataFrame, new: DataFrame, progress: Progress | None = None) -> None:
         """Take back the ``old`` rows and add the ``new`` ones, in one step."""
         self.entries.replace_days((), self._signed(old, -1).union(self._signed(new, 1)), progress)
 
-    def compact(self, max_writes: int = 64) -> None:
-        """Rewrite the days that have gathered more than so many writes, without what cancels."""
-        writes = Counter(map(day_of, self.entries.version().folders))
-        if days := {day for day, count in writes.items() if count > max_writes}:
-            self.entries.replace_days(days, self._signed(self.read(days), 1))
+    def compact(self) -> None:
+        """Rewrite the days that have gathered many writes, without the entries that cancel."""
+        self.entries.compact(self._net)
+
+    def _net(self, entries: DataFrame) -> DataFrame:
+        balances = entries.groupBy(*self.schema.names).agg(F.sum("sign").alias("sign"))
+        return balances.where(F.col("sign") > 0)
 
     def _signed(self, rows: DataFrame, sign: int) -> DataFrame:
         return rows.select(*self.schema.names, F.lit(sign).alias("sign"))

@@ -15,7 +15,8 @@ from __future__ import annotations
 import json
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Container, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Container, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import reduce
@@ -36,6 +37,9 @@ Progress = Mapping[str, Any]
 # A write without rows, which no version names. It tells other readers the columns.
 SCHEMA_WRITE = "write=schema"
 
+# A stream compacts a day once it has appended to it more often than this.
+MAX_WRITES_PER_DAY = 64
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another run committed to the table first. The table holds that run's version."""
@@ -236,6 +240,12 @@ class DayTable(ParquetTable):
         """Add ``rows`` to their days in one step."""
         self.replace_days((), rows)
 
+    def compact(self, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite, through ``merge``, each day on which too many appends have piled up."""
+        writes = Counter(map(day_of, self.version().folders))
+        if days := {day for day, count in writes.items() if count > MAX_WRITES_PER_DAY}:
+            self.replace_days(days, merge(self.read(days)))
+
     def stage_replace_where(
         self, conditions: Sequence[Column], rows: DataFrame, within: Container[date] = ALL_DAYS
     ) -> Version:

@@ -64,6 +64,12 @@ def _take_in(batch: Batch, known: DayTable) -> None:
     grown = changes.where(~F.col("before.weekdays").eqNullSafe(F.col("after.weekdays")))
     rows = grown.select("week", DEVICE, "after.*")
     known.replace_days((), rows, {**batch.progress, TOTALS: totals})
+    known.compact(_one_row_per_week)
+
+
+def _one_row_per_week(rows: DataFrame) -> DataFrame:
+    merged = F.bit_or("weekdays").alias("weekdays"), F.bool_or("is_first").alias("is_first")
+    return rows.groupBy("week", DEVICE).agg(*merged)
 
 
 def _changed_weeks(known: DayTable, batch: Batch) -> DataFrame:
