@@ -4,18 +4,19 @@ After Rong et al., "Fast and Scalable Distributed Set Similarity Joins for Big D
 (2017). The global order of shingle hashes is cut into fragments, and every set into one segment per
 fragment. The overlap of a pair is counted in each fragment separately, and the counts are summed.
 
-Three steps keep the pairs few, and none of them can lose a link:
+Four steps keep the pairs few, and none of them can lose a link:
 
 - Equal texts are collapsed, and shingles that only one text has are reduced to their number.
 - Two linked sets share one of their rarest shingles, with enough left after it to reach the
   threshold (the prefix and position filters of Xiao et al., 2008). Boilerplate is never that rare.
-- To find groups, the holders of a rare shingle are first compared with one of them. Pairs that are
-  connected by then are never formed, so a large group of near copies takes linear work.
+- Two sets differ in at least as many shingles as their parity bitmaps do in bits.
+- To find groups, the holders of a rare shingle are first compared with two of them, and then each
+  with its likeliest partner in another group. Pairs that are connected by then are never formed, so
+  a large group of near copies has about as many pairs counted as it has members.
 
 Shingles are compared by 51-bit hashes.
 """
 
-import itertools
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -42,8 +43,10 @@ from daybook.operators.graphs import connected_components
 from daybook.operators.skew import attach
 
 HASH_BITS = 63 - (SLICE_ROWS - 1).bit_length()
+BITMAP_WORDS = 8
 SET_SCHEMA = (
-    "text_id long, n_shingles long, n_shared long, prefix array<long>, segments array<array<long>>"
+    "text_id long, n_shingles long, n_shared long, prefix array<long>, bitmap array<long>, "
+    "segments array<array<long>>"
 )
 CELL = ["shingle", "size", "rest", "group"]
 
@@ -97,8 +100,7 @@ class JaccardJoin:
         A text goes by the least id of its copies, which :meth:`components` gives as ``copy_of``.
         The result is quadratic in the size of a group of near copies; finding the groups is not.
         """
-        entries = self._entries(roots=None)
-        links = self._verified(self._candidates(self._meetings(entries), entries))
+        links = self._verified(_distinct_pairs(self._all_partners(self._entries(roots=None))))
         ids = self._texts.select("text_id", "first_id")
         links = links.join(ids.toDF("a", "a_id"), "a").join(ids.toDF("b", "b_id"), "b")
         ends = F.sort_array(F.array("a_id", "b_id"))
@@ -143,59 +145,61 @@ class JaccardJoin:
         sized = self._texts.join(self._sets.select("text_id", "n_shingles"), "text_id")
         return _with_groups(sized, self._roots())
 
-    def _roots(self) -> DataFrame:
-        """Compare with hubs for as long as that halves the pairs still open; then check those."""
-        roots, entries, open_before = None, self._entries(roots=None), float("inf")
-        n_entries = entries.count()
-        for attempt in itertools.count():
-            roots = self._merged(roots, self._spokes(entries, attempt))
-            entries = self._entries(roots)
-            meetings = self._meetings(entries)
-            still_open = meetings.agg(F.sum("members")).first()[0] or 0
-            if still_open <= n_entries or 2 * still_open > open_before:
-                break
-            open_before = still_open
-        return self._merged(roots, self._candidates(meetings, entries)) if still_open else roots
-
-    def _merged(self, roots: DataFrame | None, candidates: DataFrame) -> DataFrame:
-        links = self._verified(candidates).select("a", "b")
-        return connected_components(links if roots is None else links.union(roots))
+    def _roots(self) -> DataFrame | None:
+        """Merge groups by ever wider searches, of which the last leaves no pair out."""
+        roots = None
+        for search in (self._hub_partners, self._likeliest_partners, self._all_partners):
+            candidates = settle(_distinct_pairs(search(self._entries(roots))))
+            if not candidates.isEmpty():
+                links = self._verified(candidates).select("a", "b")
+                roots = connected_components(links if roots is None else links.union(roots))
+        return roots
 
     def _entries(self, roots: DataFrame | None) -> DataFrame:
         """A row per ``shingle`` of each prefix, with the shingles that ``rest`` from it on."""
         sets = _with_groups(self._sets.where(F.size("prefix") > 0), roots)
         placed = sets.select("*", F.posexplode("prefix").alias("place", "shingle"))
         sizes = {"size": F.col("n_shingles"), "rest": F.col("n_shared") - F.col("place")}
-        return placed.withColumns(sizes).select("text_id", *CELL)
+        return placed.withColumns(sizes).select("text_id", "n_shared", "bitmap", *CELL)
 
-    def _indexed(self, entries: DataFrame) -> DataFrame:
+    def _hosts(self, entries: DataFrame) -> DataFrame:
         """The entries that can be the first common shingle with a set that is no smaller."""
         return entries.where(self._similarity.links(F.col("rest"), F.col("size"), F.col("size")))
 
-    def _may_link(self, one: str, other: str) -> Column:
-        most = F.least(f"{one}.rest", f"{other}.rest")
-        fits = self._similarity.links(most, F.col(f"{one}.size"), F.col(f"{other}.size"))
-        return fits & (F.col(f"{one}.group") != F.col(f"{other}.group"))
-
-    def _spokes(self, entries: DataFrame, attempt: int) -> DataFrame:
-        """Pair each entry with its shingle's hub: at first the most typical set, later any."""
-        typical = F.struct(F.col("rest") / F.col("size"), -F.col("text_id"))
-        rank = F.xxhash64("text_id", F.lit(attempt)) if attempt else typical
-        hub = F.max_by(F.struct("text_id", *CELL), rank).alias("hub")
-        hubs = self._indexed(entries).groupBy("shingle").agg(hub)
-        rim = entries.select("shingle", F.struct("text_id", *CELL).alias("rim"))
-        spokes = attach(rim, hubs, ["shingle"]).where(self._may_link("rim", "hub"))
-        return _distinct_pairs(spokes, "rim.text_id", "hub.text_id")
-
-    def _meetings(self, entries: DataFrame) -> DataFrame:
-        """Each ``visitor`` with the cells of alike entries in other groups that may link."""
-        cells = self._indexed(entries).groupBy(*CELL).agg(F.count("*").alias("members"))
-        met = entries.alias("entry").join(cells.alias("cell"), "shingle")
-        fitting = met.where(self._may_link("entry", "cell") & F.expr("cell.size <= entry.size"))
-        return fitting.select(F.col("text_id").alias("visitor"), "cell.*")
-
-    def _candidates(self, meetings: DataFrame, entries: DataFrame) -> DataFrame:
-        return _distinct_pairs(meetings.join(self._indexed(entries), CELL), "visitor", "text_id")
+    def _hub_partners(self, entries: DataFrame) -> DataFrame:
+        """Each ``guest`` with two hosts of its shingle: the most typical, and one at random."""
+        ranks = F.struct(F.col("rest") / F.col("size"), "text_id"), F.xxhash64("text_id")
+        chosen = F.array(*[F.max_by(F.struct(*entries.columns), rank) for rank in ranks])
+        hubs = self._hosts(entries).groupBy("shingle").agg(F.explode(chosen).alias("host"))
+        met = attach(_packed(entries, "guest"), hubs, ["shingle"])
+        return met.where(self._positions_fit() & self._reaches(_overlap_bound()))
+
+    def _likeliest_partners(self, entries: DataFrame) -> DataFrame:
+        """Each ``guest`` with the one ``host`` of every other group that it resembles most."""
+        likeness = F.struct(_overlap_bound() / F.expr("guest.size + host.size"), "host.text_id")
+        guest, host = F.struct("guest.text_id").alias("guest"), F.struct("host.text_id")
+        by_group = self._all_partners(entries).groupBy(guest, "host.group")
+        return by_group.agg(F.max_by(host, likeness).alias("host"))
+
+    def _all_partners(self, entries: DataFrame) -> DataFrame:
+        """Each ``guest`` with every ``host`` in another group that no filter rules out.
+
+        Alike hosts are first met as one cell, so a guest never walks through its own group.
+        """
+        hosts = self._hosts(entries)
+        cells = _packed(hosts.select(*CELL).distinct(), "host")
+        met = _packed(entries, "guest").join(cells, "shingle")
+        fitting = met.where(self._positions_fit() & F.expr("host.size <= guest.size"))
+        members = hosts.select(*CELL, F.struct("*").alias("host"))
+        partners = fitting.select("guest", "host.*").join(members, CELL)
+        return partners.where(self._reaches(_overlap_bound()))
+
+    def _positions_fit(self) -> Column:
+        most = F.least("guest.rest", "host.rest")
+        return self._reaches(most) & (F.col("guest.group") != F.col("host.group"))
+
+    def _reaches(self, overlap: Column) -> Column:
+        return self._similarity.links(overlap, F.col("guest.size"), F.col("host.size"))
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """The candidates ``a``, ``b`` whose overlaps per fragment add up to a link."""
@@ -220,8 +224,19 @@ def _with_groups(texts: DataFrame, roots: DataFrame | None) -> DataFrame:
     return rooted.withColumn("group", F.coalesce("root", "text_id")).drop("root")
 
 
-def _distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
-    return rows.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+def _packed(entries: DataFrame, name: str) -> DataFrame:
+    return entries.select("shingle", F.struct("*").alias(name))
+
+
+def _overlap_bound() -> Column:
+    """The most shingles that ``guest`` and ``host`` can have in common, by their bitmaps."""
+    words = (f"bit_count(guest.bitmap[{n}] ^ host.bitmap[{n}])" for n in range(BITMAP_WORDS))
+    return F.expr(f"(guest.n_shared + host.n_shared - ({' + '.join(words)})) div 2")
+
+
+def _distinct_pairs(partners: DataFrame) -> DataFrame:
+    ends = "guest.text_id", "host.text_id"
+    return partners.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -239,7 +254,7 @@ def _spread(shingles: np.ndarray) -> np.ndarray:
 def _describe_sets(
     rows: pa.RecordBatch, commonness: Commonness, similarity: Similarity
 ) -> pa.RecordBatch:
-    """Each set's sizes and, if it shares enough to link at all, its prefix and its segments."""
+    """Each set's sizes and, if it shares enough to link at all, its prefix, bitmap and segments."""
     text, shingles = _shingle_sets(rows["text"], similarity.width)
     levels = commonness(_spread(shingles))
     n_shingles = np.bincount(text, minlength=len(rows))
@@ -253,6 +268,10 @@ def _describe_sets(
     rarest_first = sort_order(text << 8 | levels)
     prefixes = rarest_first[ranges(np.searchsorted(text, np.arange(len(rows))), prefix_lengths)]
 
+    bitmap_offsets = offsets_of(BITMAP_WORDS * (prefix_lengths > 0))
+    bitmaps, bit = np.zeros(bitmap_offsets[-1], np.int64), shingles % (64 * BITMAP_WORDS)
+    np.bitwise_xor.at(bitmaps, bitmap_offsets[text] + bit // 64, 1 << bit % 64)
+
     segment_offsets = offsets_of(similarity.fragments * (prefix_lengths > 0))
     segment = segment_offsets[text] + (shingles * similarity.fragments >> HASH_BITS)
     segments = list_column(shingles, np.searchsorted(segment, np.arange(segment_offsets[-1] + 1)))
@@ -262,6 +281,7 @@ def _describe_sets(
             "n_shingles": n_shingles,
             "n_shared": n_shared,
             "prefix": list_column(shingles[prefixes], offsets_of(prefix_lengths)),
+            "bitmap": list_column(bitmaps, bitmap_offsets),
             "segments": list_column(segments, segment_offsets),
         }
     )

@@ -1,4 +1,5 @@
 import itertools
+import sys
 
 import pytest
 
@@ -10,7 +11,7 @@ from tests.llm.corpora import documents, edited, in_order, odd_rows, prose, samp
 def shingles(text, width):
     words = words_of((text or "").encode().lower().decode())
     count = max(len(words) - width + 1, bool(words))
-    return {tuple(words[start : start + width]) for start in range(count)}
+    return {sys.intern(" ".join(words[start : start + width])) for start in range(count)}
 
 
 def links(sets, percent):
@@ -26,9 +27,10 @@ def brute_force(rows, width, percent):
     sets = [shingles(text, width) for _, text in rows]
     groups = [{row} for row in range(len(rows))]
     for i, j, _ in links(sets, percent):
-        merged = groups[i] | groups[j]
-        for member in merged:
-            groups[member] = merged
+        if groups[i] is not groups[j]:
+            merged = groups[i] | groups[j]
+            for member in merged:
+                groups[member] = merged
     for (doc_id, text), own, group in zip(rows, sets, groups):
         ids = [rows[member][0] for member in group if rows[member][0] is not None]
         copies = [other_id for other_id, other in rows if (other or "") == (text or "")]
@@ -75,10 +77,10 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
 
     monkeypatch.setattr(JaccardJoin, "_verified", counting)
     base = prose("base", 150)
-    rows = [(n, edited(base, n, 1)) for n in range(1500)]
-    components = JaccardJoin(documents(spark, rows)).components()
-    assert components.select("component_id").distinct().collect() == [(0,)]
-    assert sum(verified) < 10 * len(rows)
+    rows = [(n, edited(base, n, 1 + n % 4)) for n in range(1500)]
+    components = JaccardJoin(documents(spark, rows)).components().collect()
+    assert in_order(components) == in_order(brute_force(rows, 5, 80))
+    assert max(row.component_size for row in components) > 1000 and sum(verified) < 10 * len(rows)
 
 
 def test_empty_table(spark):
