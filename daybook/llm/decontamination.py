@@ -83,7 +83,9 @@ def flag_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """Add ``contaminated``, ``n_items``, and the best-covered item's figures to every row.
 
     These are ``item_id``, ``coverage`` and ``reparameterised``; a clean row has null, 0 and false.
-    Of equally covered items the one with the least id is named.
+    Of equally covered items the one with the least id is named. Null and empty texts are clean, as
+    is everything under an empty benchmark. Long texts are searched whole, repeated rows are each
+    flagged, and results replace columns of the same name.
     """
     best = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", "reparameterised"))
     leaks = find_leaks(docs, benchmark, matching).groupBy("document")

@@ -81,7 +81,8 @@ def extract_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
 
     ``sigma`` is the width of the smoothing, in lines. A null or empty page, or one that is all
     menus, has an empty text. Broken markup is read as far as it goes, long pages are read whole,
-    and repeated rows get equal results.
+    and repeated rows get equal results. These replace columns of the same name; an empty table
+    stays empty.
     """
 
     def extract(markup: pa.Array) -> pa.Array:

@@ -79,7 +79,8 @@ class JaccardJoin:
 
     Words are the runs between ASCII white space, with A to Z in lower case. A text with fewer words
     than the width has them all as one shingle. A null text or one without words has an empty set
-    and links with nothing, not even its like. Long texts are compared whole.
+    and links with nothing, not even its like. Long texts are compared whole, and a pair right on
+    the threshold links. Other columns play no part, and an empty table has no components.
     """
 
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity()):

@@ -68,7 +68,7 @@ def pack(
 
     A null or empty text is the ``end_id`` alone, and a long one spans many sequences. Null ids come
     first, rows with equal ids are ordered by a hash of their tokens, and repeated rows are packed
-    as often as they come.
+    as often as they come. Other columns are ignored, and an empty table gives no piece.
     """
     id_type = np.dtype("<u2" if max(vocabulary.size - 1, end_id) < 1 << 16 else "<u4")
     encoded = settle(_encode(docs, vocabulary, end_id, id_type))

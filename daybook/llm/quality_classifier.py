@@ -62,7 +62,8 @@ def score_quality(
 
     The priors come from all documents except the one judged. Documents are summed per site before
     any shuffle, so one host may hold most of them. A null host or path is a site like any other,
-    repeated rows each count, and a text without words scores 0.
+    repeated rows each count, and a text without words scores 0. Long texts are measured whole.
+    Results replace columns of the same name; an empty table stays empty.
     """
     log_odds = per_text(lambda texts: _log_odds(model, texts), "double")
     rows = wrap(docs, host=host, path=path, log_odds=log_odds(content()))

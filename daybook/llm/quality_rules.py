@@ -75,11 +75,12 @@ def apply_rules(
 
     Words are the runs between ASCII white space, and only lines with a word count. A null or empty
     text has 0 for every count and ratio, so it fails the rule on length. Each row is judged alone:
-    repeated rows get equal results, and a long text costs one sort of its words.
+    repeated rows get equal results, and a long text costs one sort of its words. A measure right
+    on a threshold passes. Results replace columns of the same name; an empty table stays empty.
     """
     if stop_words is None:
         stop_words = " ".join(STOP_WORDS.values()).split()
-    report = _let(_counts(content(), stop_words), lambda counts: _verdict(counts, rules))
+    report = _let(_counts(content(), stop_words), lambda counts: _report(counts, rules))
     judged = wrap(docs, report=report).select("row", "report.*")
     return unwrap(judged, *judged.columns[1:])
 
@@ -150,7 +151,7 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > 3, _let(F.sort_array(windows), covered)).otherwise(0)
 
 
-def _verdict(counts: Column, rules: Sequence[Rule]) -> Column:
+def _report(counts: Column, rules: Sequence[Rule]) -> Column:
     measures = {
         name: counts[count] / F.greatest(counts[per], F.lit(1)) if per else counts[count]
         for name, (count, per) in MEASURES.items()

@@ -42,7 +42,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, anchor_bytes: int = 1 <<
     ``kept_bytes``. The new ``text`` lacks any character of which only a part was kept.
 
     Null and short texts come back unchanged. Repeated rows are repeats of each other, so they are
-    emptied unless they are short. An anchor may gather ``anchor_bytes`` before it is split.
+    emptied unless they are short. Long texts are searched whole. Results replace columns of the
+    same name; an empty table stays empty. An anchor may gather ``anchor_bytes`` before it is split.
     """
     if length < 1:
         raise ValueError("a repeat is at least one byte long")

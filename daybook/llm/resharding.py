@@ -103,7 +103,8 @@ def reshard(
 
     Rows are never split: one goes where its middle byte goes, so a shard can miss its capacity by
     half a row at either end of a transfer. Rows are placed by position alone, so null or repeated
-    ids and groups of equal texts of any size are moved like all others.
+    ids and groups of equal texts of any size are moved like all others. All columns are kept,
+    whatever their names, and an empty table needs no transfer.
     """
     sizes = Counter()
     for line in manifest:

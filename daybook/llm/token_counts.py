@@ -21,7 +21,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, cache_path: str) -> Da
 
     Another vocabulary file or library release has another version digest, so it never meets stale
     counts. Null and empty texts have 0 tokens, long ones are encoded whole, and repeated rows each
-    get a result. A run that dies, or two that overlap, at worst store an equal count twice.
+    get a result. Other columns are ignored, and an empty table leaves the cache alone. A run that
+    dies, or two that overlap, at worst store an equal count twice.
     """
     spark = docs.sparkSession
     text = normalised(content(), vocabulary)

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import sentencepiece
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -36,7 +36,7 @@ def test_remembered_words_give_the_ids_of_whole_texts(monkeypatch):
     words, encode = Vocabulary.named(VOCABULARY), library(VOCABULARY)
     assert words.ignores_spacing
 
-    @settings(deadline=None)
+    @settings(deadline=None, suppress_health_check=[HealthCheck.too_slow])
     @given(st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=3)).map("".join)))
     def check(texts):
         ids, offsets = words.encode(pa.array(texts, pa.string()))
