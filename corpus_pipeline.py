@@ -1,8 +1,9 @@
 """From raw documents to training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where that folder also holds the ``labels`` and the
-``benchmark``. All but the last return the columns that they were given. ``run`` writes what each
-stage keeps into the shared folder, so a lost executor costs a part of one stage at most.
+``benchmark``. All but the last return the columns that they were given, extra ones of any name
+included. Ids may be null or repeated, texts are read whole, and an empty table stays empty. ``run``
+writes what each stage keeps into the shared folder, so a lost executor costs a part of one stage.
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 """
