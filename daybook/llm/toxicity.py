@@ -26,7 +26,6 @@ from daybook.llm.arrays import list_column, offsets_of, owners, ranges, slices
 from daybook.llm.frames import content, per_text, settle, unwrap, wrap
 from daybook.llm.training import Logistic, as_matrix, labelled_sample, sigmoid
 from daybook.llm.words import split_on_punctuation
-from daybook.operators.skew import top_per_group
 
 STEM_BYTES = (4, 5, 7)
 WINDOW_SYMBOLS = 32
@@ -155,15 +154,16 @@ def _candidates(sample: DataFrame, class_sizes: np.ndarray) -> DataFrame:
     held = spelled.withColumn("symbol", F.explode(F.array_distinct("symbols")))
     counts = F.array(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1))
     own = F.col("label")
-    typical = (
+    typical = settle(
         held.groupBy("symbol")
         .agg(counts.alias("counts"))
         .withColumn("label", (rate(F.lit(1)) > rate(F.lit(0))).cast("int"))
         .withColumn("lift", rate(own) / rate(1 - own, unseen=0.5))
         .where((F.col("lift") >= LEAST_LIFT) & (F.col("counts")[own] >= LEAST_EXAMPLES))
     )
-    best = top_per_group(typical, ["label"], [F.desc("lift"), "symbol"], DICTIONARY_SYMBOLS)
-    chosen = held.join(F.broadcast(settle(best.select("symbol"))), "symbol")
+    ranked = [typical.where(own == label).orderBy(F.desc("lift"), "symbol") for label in (0, 1)]
+    ordinary, toxic = (rows.limit(DICTIONARY_SYMBOLS).select("symbol") for rows in ranked)
+    chosen = held.join(F.broadcast(ordinary.union(toxic)), "symbol")
     return chosen.groupBy("symbol").agg(F.collect_list("example"))
 
 
