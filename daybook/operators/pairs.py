@@ -1,13 +1,22 @@
 """Pairing the members of groups in blocks of bounded size."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TILE_SIZE = 128
 
 
+class Side(NamedTuple):
+    """Members of groups, with the columns that name each ``item`` and count its group's items."""
+
+    members: DataFrame
+    item: str
+    size: str
+
+
 def pairs_within(
     members: DataFrame, group: Sequence[str], item: str, size: str, tile_size: int = TILE_SIZE
 ) -> DataFrame:
@@ -37,3 +46,29 @@ def pairs_within(
         .where((low < high) | (F.col("_x") < F.col("_y")))
         .select(*group, F.least("_x", "_y").alias("a"), F.greatest("_x", "_y").alias("b"))
     )
+
+
+def pairs_between(
+    left: Side, right: Side, group: Sequence[str], tile_size: int = TILE_SIZE
+) -> DataFrame:
+    """Each group's left items with its right items, beside the ``group`` columns and both sizes.
+
+    For results that consist of these pairs. The rows of either side must carry both sizes. Items
+    are hashed into tiles, and each two tiles meet under a join key of their own, so a huge group is
+    spread over the cluster while a small one is not copied at all.
+    """
+
+    def tiles(side: Side) -> Column:
+        return F.ceil(F.col(side.size) / tile_size).cast("int")
+
+    def tiled(own: Side, other: Side) -> DataFrame:
+        return own.members.select(
+            *shared,
+            own.item,
+            F.pmod(F.hash(own.item), tiles(own)).alias(f"_{own.item}_tile"),
+            F.explode(F.sequence(F.lit(0), tiles(other) - 1)).alias(f"_{other.item}_tile"),
+        )
+
+    shared = [*group, left.size, right.size]
+    block = [f"_{side.item}_tile" for side in (left, right)]
+    return tiled(left, right).join(tiled(right, left), [*shared, *block]).drop(*block)
