@@ -13,13 +13,17 @@ from daybook.cli.commands import (
     option,
 )
 from daybook.jobs import archive, backfill, facts, quarantine, registry
+from daybook.jobs.erasure import Erasure
 from daybook.reports.estimates.users import ingest_sketches, sketch_store
 from daybook.schemas import RUN_REQUESTS
+from daybook.sources.deliveries import Deliveries
 
 REQUESTS = option("requests", help="a Parquet table of queued requests")
 NAME = option("--name", required=True, help="names this backfill; the same name resumes it")
 PUBLISH = option("--publish", action="store_true", help="afterwards republish the funnel")
 REBUILD = option("--rebuild", action="store_true", help="also redo the dates already archived")
+DEVICES = option("device_ids", nargs="+", metavar="DEVICE", help="the ids to forget")
+CLEAN = option("--clean-raw", required=True, help="a new folder for the raw days without them")
 
 upkeep = Group()
 
@@ -41,6 +45,19 @@ def run_user_updates(call: Call) -> None:
     backfill.work_off_user_updates(call.warehouse, requests, call.name)
 
 
+@upkeep.command("erase", DEVICES, CLEAN, WAREHOUSE, RAW, KEYS)
+def erase_devices(call: Call) -> None:
+    """Take devices out of both stores, and print the old folders that you must then remove."""
+    erasure, warehouse = Erasure(call.device_ids), call.warehouse
+    days = erasure.days_in(warehouse.raw)
+    Deliveries(call.spark, call.clean_raw).lay_out(erasure.remaining(warehouse.raw, days))
+    erasure.recount(warehouse.feature_store, warehouse.raw, call.allowlist)
+    erasure.remove_from(warehouse.device_store)
+    replaced = [*warehouse.feature_store.unused_folders(), *warehouse.device_store.unused_folders()]
+    for folder in [*warehouse.raw.folders(days), *replaced]:
+        print(folder)
+
+
 @upkeep.command("quarantine", START, END, WAREHOUSE, RAW)
 def quarantine_events(call: Call) -> None:
     """Sort raw events into <warehouse>/accepted and, with a reason, <warehouse>/quarantine."""

@@ -44,14 +44,18 @@ class Deliveries:
         """The days that have a folder, in order."""
         return sorted(set(self._day_folders().values()))
 
+    def folders(self, days: Container[date] = ALL_DAYS) -> list[str]:
+        """The paths of the folders that hold ``days``."""
+        names = [name for name, day in self._day_folders().items() if day in days]
+        return [f"{self._folder.path}/{name}" for name in names]
+
     def read(self, days: Container[date] = ALL_DAYS) -> DataFrame:
         """The rows received on ``days``, in one scan. Days without a folder give no rows.
 
         Only the chosen folders are listed, so a nightly run does not pay for the history.
         """
-        names = [name for name, day in self._day_folders().items() if day in days]
         reader = self.spark.read.schema(self._file_schema).option("recursiveFileLookup", True)
-        return self._date_rows(reader.parquet(*[f"{self._folder.path}/{name}" for name in names]))
+        return self._date_rows(reader.parquet(*self.folders(days)))
 
     def stream(
         self, max_bytes_per_batch: int | None = None, days: Iterable[date] | None = None

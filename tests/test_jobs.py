@@ -21,7 +21,6 @@ from daybook.jobs import (
 from daybook.operators.events import timely
 from daybook.operators.funnel import funnel_counts
 from daybook.plans.working_copy import END, START, working_copy
-from daybook.plans.working_copy import working_copy
 from daybook.reports.quality.audits import store_reconciliation
 from daybook.sources.deliveries import Deliveries
 from daybook.sources.tables import WholeTable
