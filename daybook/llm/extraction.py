@@ -9,7 +9,7 @@ lines gather in, so that the headings and short paragraphs between them stay too
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from html.parser import HTMLParser
 
 import numpy as np
@@ -46,11 +46,15 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 
 REGION_SHARE = 2 / 3
 LINK_LIST_SHARE = 0.8
+LEAST_WRAPPED_CHARS = 300
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element with what it inherits from those around it. Its lines are ``first..stop``."""
+    """An element with what it inherits from those around it. Its lines are ``first..stop``.
+
+    ``container``, ``article`` and ``furniture`` are the innermost elements of those kinds.
+    """
 
     tag: str
     parent: "Element | None" = None
@@ -60,8 +64,8 @@ class Element:
     block: str = ""
     container: "Element | None" = None
     article: "Element | None" = None
+    furniture: "Element | None" = None
     unseen: bool = False
-    furniture: bool = False
     link: bool = False
 
 
@@ -73,7 +77,7 @@ class Line:
     tags: int
     own_chars: int
     block: str
-    furniture: bool
+    furniture: Element | None
 
 
 def extract_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -97,7 +101,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     reader = _LineReader()
     reader.feed(html)
     reader.close()
-    lines = reader.lines
+    lines = _unwrapped(reader.lines)
     chars = np.array([0 if line.furniture else line.own_chars for line in lines])
     if not chars.any():
         return ""
@@ -134,6 +138,25 @@ def cluster_threshold(ratios: np.ndarray) -> float:
     return threshold
 
 
+def _unwrapped(lines: list[Line]) -> list[Line]:
+    """Clear the mark of furniture from an element that in fact wraps the story.
+
+    Some pages lie inside one form, or in a ``div`` with a name like ``content-sidebar``. That shows
+    when it has the headline, and more text of its own than lies outside all furniture.
+    """
+    headed = [line.furniture for line in lines if line.block == "h1"]
+    if not headed or None in headed:
+        return lines
+    chars = Counter()
+    for line in lines:
+        chars[line.furniture] += line.own_chars
+    wrapper = max(headed, key=chars.get)
+    can_wrap = wrapper.tag == "form" or wrapper.tag not in FURNITURE
+    if not can_wrap or chars[wrapper] <= max(chars[None], LEAST_WRAPPED_CHARS):
+        return lines
+    return [replace(line, furniture=None) if line.furniture is wrapper else line for line in lines]
+
+
 def _region(containers: list[Element], lines: list[Line], dense_before: list[int]) -> Element:
     """The container that the dense text gathers in.
 
@@ -224,13 +247,17 @@ class _LineReader(HTMLParser):
             parent,
             names,
             first=len(self.lines),
-            block=tag if is_block else parent.block,
+            block=tag if is_block or tag in UNSEEN else parent.block,
             container=parent.container,
             article=parent.article,
+            furniture=parent.furniture,
             unseen=parent.unseen or hidden or tag in UNSEEN,
-            furniture=tag != "main" and (parent.furniture or (is_block and is_furniture)),
             link=parent.link or (tag == "a" and "href" in attributes),
         )
+        if tag == "main":
+            element.furniture = None
+        elif is_block and is_furniture:
+            element.furniture = element
         if tag == "article":
             element.article = element
         if tag in CONTAINERS:

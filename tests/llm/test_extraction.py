@@ -30,6 +30,9 @@ LAYOUTS = {
     "discussed": f"<div>{LINKS}<div>{STORY}</div><div>{REPLY * 9}</div></div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td><b>Weather</b><tr><td>Imprint</table>",
     "flat": f"<body>{LINKS}{STORY}{LINKS}<form><p>{prose(6, 30)}<input></form></body>",
+    "in a form": f"<form id=page><nav>{LINKS}</nav><div>{STORY}</div><footer>Legal</footer></form>",
+    "misnamed": f"<header><h1>Site</h1></header><div class=content-sidebar><div>{STORY}</div>"
+    f"<div class=sidebar>{prose(4, 300)}</div><div id=comments>{COMMENT}</div></div>",
     "bare": STORY,
 }
 TAGS = re.findall("<[^>]*>", "".join(LAYOUTS.values()))
@@ -49,6 +52,17 @@ def test_markup_references_and_white_space():
     assert main_text(page) == "a & béc d <e>"
 
 
+def test_a_headline_alone_does_not_turn_furniture_into_the_story():
+    assert main_text(f"<header><h1>Site</h1><p>{prose(1, 200)}</header>") == ""
+    assert main_text("<form><h1>Sign in</h1><p>Your name, please.<input></form>") == ""
+    offer = f"<div class=promo><h1>Offer</h1>{prose(1, 500)}</div>"
+    assert main_text(offer + STORY) == main_text(STORY)
+
+
+def test_a_block_inside_an_unseen_element_neither_shows_nor_ends_the_paragraph():
+    assert main_text("<p>one <button><div>Press</div></button> two</p>") == "one two"
+
+
 def test_smoothing_lifts_a_short_line_between_long_ones_over_the_threshold():
     ratios = np.array([0, 0, 0, 1, 0, 0, 0, 6, 1, 6], float)
     smoothed = smooth(ratios, 1.0)
