@@ -1,35 +1,17 @@
-"""The distinct texts of a corpus, and corpus-wide counts of the hashes that they contain.
-
-Most shingles and passages occur once and can be forgotten, but finding out which means counting all
-of them. A row for each would be many times the corpus. Here a block of texts counts its hashes
-first and sends them as packed arrays, five bytes per distinct hash, to the task that owns their
-range. That task answers with those that occur more than once. A hash that is everywhere costs one
-entry per block.
-"""
+"""The distinct texts of a corpus, and how common the hashes that they contain are in all of it."""
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.arrays import (
-    SLICE_BYTES,
-    SLICE_ROWS,
-    binary_column,
-    flat_bytes,
-    offsets_of,
-    row_sums,
-    run_offsets,
-    slices,
-    sort_order,
-)
+from daybook.llm.arrays import SLICE_BYTES, SLICE_ROWS, run_offsets, slices
+from daybook.llm.exchange import PACKET_SCHEMA, Hop, ranged_keys
 from daybook.llm.frames import content, digest, settle
 
-PACKET_SCHEMA = "block long, range long, keys binary, counts binary"
 CORPUS_BYTES_PER_RANGE = 6 << 20
 
 # Maps 64-bit hashes to their commonness: 0 if unique, else the bit length of their count.
@@ -76,77 +58,31 @@ class DistinctTexts:
         it is, but none ever looks rarer, and equal hashes always get equal answers.
         """
         n_ranges = self.n_bytes // CORPUS_BYTES_PER_RANGE + 1
+        hop = Hop.first(n_ranges)
         # The texts lie in order of their digests, so equally many are about equally large.
         per_block = min(SLICE_BYTES * self.n_texts // max(self.n_bytes, 1) + 1, SLICE_ROWS)
         block = F.expr(f"text_id div {per_block}").alias("block")
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in slices(_split_blocks(batches)):
-                keys = _keys(hashes_of(rows["text"]), n_ranges)
-                yield _questions(rows["block"][0].as_py(), keys)
+                keys = ranged_keys(hashes_of(rows["text"]), n_ranges)
+                yield hop.ask(rows["block"][0].as_py(), keys)
 
         def finish(texts: pa.Table, answers: pa.Table) -> pa.Table:
-            commonness = _lookup(answers, n_ranges)
+            levels = hop.levels(answers)
+
+            def commonness(hashes: np.ndarray) -> np.ndarray:
+                return levels(ranged_keys(hashes, n_ranges))
+
             batches = slices(texts.combine_chunks().to_batches())
             return pa.Table.from_batches([compute(rows, commonness) for rows in batches])
 
-        questions = self.table.select(block, "text").mapInArrow(ask, PACKET_SCHEMA)
-        answers = questions.groupBy("range").applyInArrow(_answers, PACKET_SCHEMA)
+        answers = hop.answer(self.table.select(block, "text").mapInArrow(ask, PACKET_SCHEMA))
         blocks = self.table.select(block, "text_id", "digest", "copies", "text").groupBy("block")
-        return blocks.cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
+        return blocks.cogroup(answers.groupBy("sender")).applyInArrow(finish, schema)
 
 
 def _split_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         offsets = run_offsets(batch["block"].to_numpy()).tolist()
         yield from (batch[start:stop] for start, stop in zip(offsets, offsets[1:]))
-
-
-def _keys(hashes: np.ndarray, n_ranges: int) -> np.ndarray:
-    """The range that a hash's high half falls into, followed by its low half."""
-    return (hashes >> 32) * n_ranges >> 32 << 32 | hashes & 0xFFFFFFFF
-
-
-def _questions(block: int, keys: np.ndarray) -> pa.RecordBatch:
-    keys = np.sort(keys)
-    runs = run_offsets(keys)
-    keys, counts = keys[runs[:-1]], np.minimum(np.diff(runs), 255).astype(np.uint8)
-    packets = run_offsets(keys >> 32)
-    return pa.record_batch(
-        {
-            "block": np.full(len(packets) - 1, block),
-            "range": (keys[packets[:-1]] >> 32).view(np.int64),
-            "keys": binary_column(keys.astype("<u4"), packets),
-            "counts": binary_column(counts, packets),
-        }
-    )
-
-
-def _answers(questions: pa.Table) -> pa.Table:
-    keys = flat_bytes(questions["keys"])[0].view("<u4")
-    counts, packets = flat_bytes(questions["counts"])
-    order = sort_order(keys)
-    runs = run_offsets(keys[order])
-    totals = np.empty(len(keys), np.int64)
-    totals[order] = np.repeat(row_sums(counts[order], runs), np.diff(runs))
-
-    repeated = totals > 1
-    packets = offsets_of(repeated)[packets]
-    _, bit_lengths = np.frexp(totals[repeated])
-    answers = {
-        "block": questions["block"],
-        "range": questions["range"],
-        "keys": binary_column(keys[repeated], packets),
-        "counts": binary_column(bit_lengths.astype(np.uint8), packets),
-    }
-    return pa.table(answers).filter(np.diff(packets) > 0)
-
-
-def _lookup(answers: pa.Table, n_ranges: int) -> Commonness:
-    bit_lengths, packets = flat_bytes(answers["counts"])
-    high = np.repeat(answers["range"].to_numpy().astype(np.uint64), np.diff(packets))
-    index = pd.Index(high << 32 | flat_bytes(answers["keys"])[0].view("<u4"))
-    # A block may have asked in several slices. A key that is absent gets -1, and so the last level.
-    is_first = ~index.duplicated()
-    index, levels = index[is_first], np.append(bit_lengths[is_first], 0)
-    return lambda hashes: levels[index.get_indexer(_keys(hashes, n_ranges))]
