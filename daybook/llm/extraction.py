@@ -35,18 +35,19 @@ SELF_ENDING = set("dd dt li td th tr".split())
 
 # Words in a class, id or role by which pages name the parts around their content.
 FURNITURE_NAMES = set(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply share sidebar social sponsor "
-    "sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar "
+    "navigation newsletter notice pagination popup promo related replies reply share sidebar "
+    "social sponsor sponsored subscribe toolbar widget".split()
 )
+STORY_NAME = re.compile(r"\b(?:article|entry|post|story)(?![a-z])")
 STATE_CLASS = re.compile(r"(?:^|\s)(?:has|no|tag|category|\S*with)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 REGION_SHARE = 2 / 3
 LINK_LIST_SHARE = 0.8
-LEAST_WRAPPED_CHARS = 300
+LEAST_STORY_CHARS = 300
 
 
 @dataclass(eq=False, slots=True)
@@ -67,11 +68,15 @@ class Element:
     furniture: "Element | None" = None
     unseen: bool = False
     link: bool = False
+    has_paragraph: bool = False
 
 
 @dataclass(frozen=True, slots=True)
 class Line:
-    """A block of text, the tags since the previous one, and its characters outside links."""
+    """A block of text, the tags since the previous one, and its characters outside links.
+
+    It belongs to ``furniture`` only if all of its text does.
+    """
 
     text: str
     tags: int
@@ -152,7 +157,7 @@ def _unwrapped(lines: list[Line]) -> list[Line]:
         chars[line.furniture] += line.own_chars
     wrapper = max(headed, key=chars.get)
     can_wrap = wrapper.tag == "form" or wrapper.tag not in FURNITURE
-    if not can_wrap or chars[wrapper] <= max(chars[None], LEAST_WRAPPED_CHARS):
+    if not can_wrap or chars[wrapper] <= max(chars[None], LEAST_STORY_CHARS):
         return lines
     return [replace(line, furniture=None) if line.furniture is wrapper else line for line in lines]
 
@@ -161,20 +166,27 @@ def _region(containers: list[Element], lines: list[Line], dense_before: list[int
     """The container that the dense text gathers in.
 
     The one that holds most of it directly will do if it lies in an article or has the headline,
-    however many comments follow. Otherwise it is the innermost that holds two thirds.
+    however many comments follow. Otherwise it is the innermost that holds two thirds. An article
+    without a headline, as a long comment is, gives way to one with a headline and a story.
     """
+    headlines_before = offsets_of(np.array([_is_headline(line) for line in lines])).tolist()
 
     def held(element: Element) -> int:
         return dense_before[element.stop] - dense_before[element.first]
 
+    def has_headline(element: Element) -> bool:
+        return headlines_before[element.stop] > headlines_before[element.first]
+
     # A container of a single line is just a paragraph of the one around it.
     direct = Counter({containers[0]: held(containers[0])})
     for element in containers[1:]:
         if element.stop - element.first > 1:
             direct.update({element: held(element), element.parent.container: -held(element)})
     region = max(direct, key=direct.get)
-    has_headline = any(line.block == "h1" for line in lines[region.first : region.stop])
-    if not (region.article or has_headline):
+    if region.article and not has_headline(region.article):
+        headed = (part for part in containers if part.tag == "article" and has_headline(part))
+        region = next((part for part in headed if held(part) > LEAST_STORY_CHARS), region)
+    if not (region.article or has_headline(region)):
         needed = REGION_SHARE * dense_before[-1]
         region = next(element for element in reversed(containers) if held(element) >= needed)
 
@@ -184,6 +196,10 @@ def _region(containers: list[Element], lines: list[Line], dense_before: list[int
     return region.article or (region.parent if is_one_of_several else region)
 
 
+def _is_headline(line: Line) -> bool:
+    return line.block == "h1" and not line.furniture
+
+
 def _is_readable(line: Line) -> bool:
     is_link = line.own_chars < (1 - LINK_LIST_SHARE) * len(line.text)
     return not line.furniture and not (is_link and not line.block.startswith(("h", "p")))
@@ -201,6 +217,7 @@ class _LineReader(HTMLParser):
         self._open = Counter()
         self._parts: list[str] = []
         self._tags = self._link_chars = 0
+        self._furniture: list[Element | None] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS and not self._current.unseen:
@@ -223,6 +240,8 @@ class _LineReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._current.unseen:
             self._parts.append(data)
+            if data.strip():
+                self._furniture.append(self._current.furniture)
             if self._current.link:
                 self._link_chars += len(" ".join(data.split()))
 
@@ -240,8 +259,6 @@ class _LineReader(HTMLParser):
     def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
         parent, is_block = self._current, tag in BLOCKS
         names, hidden, named_furniture = _read_attributes(attributes)
-        is_furniture = tag in FURNITURE and not (tag == "header" and parent.article)
-        is_furniture |= named_furniture and tag not in ("html", "body")
         element = Element(
             tag,
             parent,
@@ -256,7 +273,7 @@ class _LineReader(HTMLParser):
         )
         if tag == "main":
             element.furniture = None
-        elif is_block and is_furniture:
+        elif self._is_furniture(tag, names) or (named_furniture and tag not in ("html", "body")):
             element.furniture = element
         if tag == "article":
             element.article = element
@@ -266,6 +283,16 @@ class _LineReader(HTMLParser):
         self._open[tag] += 1
         self._current = element
 
+    def _is_furniture(self, tag: str, names: str) -> bool:
+        """A story's own header is part of it, while an article after its paragraphs is a reply."""
+        parent = self._current
+        if tag == "header":
+            is_named = STORY_NAME.search(f"{names} {parent.names}") and parent.tag != "body"
+            return not (parent.article or self._open["main"] or is_named)
+        if tag == "article":
+            return parent.article is not None and parent.article.has_paragraph
+        return tag in FURNITURE
+
     def _leave(self, tag: str) -> None:
         """Close the innermost open ``tag`` and whatever was left open inside it."""
         while True:
@@ -281,14 +308,18 @@ class _LineReader(HTMLParser):
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             own_chars, element = max(len(text) - self._link_chars, 0), self._current
-            self.lines.append(Line(text, self._tags, own_chars, element.block, element.furniture))
+            furniture = self._furniture[0] if all(self._furniture) else None
+            self.lines.append(Line(text, self._tags, own_chars, element.block, furniture))
+            if element.article and element.block == "p" and not furniture:
+                element.article.has_paragraph = True
             self._tags = 0
-        self._parts, self._link_chars = [], 0
+        self._parts, self._furniture, self._link_chars = [], [], 0
 
 
 def _read_attributes(attributes: dict[str, str | None]) -> tuple[str, bool, bool]:
     """An element's names, whether it is hidden, and whether the names mark it as furniture."""
     names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
     hidden = "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style") or ""))
+    hidden |= attributes.get("aria-hidden") == "true"
     words = NAME_WORD.findall(STATE_CLASS.sub(" ", names)) if names else ()
     return names, hidden, not FURNITURE_NAMES.isdisjoint(map(str.lower, words))

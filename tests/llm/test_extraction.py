@@ -14,6 +14,7 @@ from tests.llm.corpora import in_order, prose, sample_rows
 BLOCKS = ["A title", prose(1, 70), "Yes.", "A heading", prose(2, 50), "One", "Two", "The end."]
 MARKUP = "<h1>{}</h1><p>{}<p>{}</p><h2>{}</h2><p>{}</p><ul><li>{}<li>{}</ul><p>{}</p>"
 STORY = MARKUP.format(*BLOCKS)
+HEADED = "<header>" + STORY.replace("</h1>", "</h1></header>")
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(8)) + "</ul>"
 COMMENT = f"<div><b>someone</b><p>{prose(3, 200)}</p></div>"
 REPLY = f"<div><b>someone else</b><p>{prose(7, 60)}</p></div>"
@@ -33,6 +34,14 @@ LAYOUTS = {
     "in a form": f"<form id=page><nav>{LINKS}</nav><div>{STORY}</div><footer>Legal</footer></form>",
     "misnamed": f"<header><h1>Site</h1></header><div class=content-sidebar><div>{STORY}</div>"
     f"<div class=sidebar>{prose(4, 300)}</div><div id=comments>{COMMENT}</div></div>",
+    "header in main": f"<header>Site</header><main>{HEADED}</main>",
+    "header in a post": f"<header><h1>Site</h1></header><div class=post>{HEADED}</div>",
+    "nested comments": f"<article>{STORY}<section><article>{COMMENT}</article></section></article>",
+    "nested story": f"<article>{STORY.replace('</h1>', '</h1><article>')}</article></article>",
+    "long comment": f"<article>{STORY}</article><article>{COMMENT}</article>",
+    "inline advert": f"<article>{STORY}<span class=ad>Buy <b>now</b></span></article>",
+    "notices": f"<article><div role=alert>{prose(5, 40)}</div>{STORY}"
+    "<p aria-hidden=true>Loading</p></article>",
     "bare": STORY,
 }
 TAGS = re.findall("<[^>]*>", "".join(LAYOUTS.values()))
@@ -63,6 +72,10 @@ def test_a_block_inside_an_unseen_element_neither_shows_nor_ends_the_paragraph()
     assert main_text("<p>one <button><div>Press</div></button> two</p>") == "one two"
 
 
+def test_a_name_on_part_of_a_line_cuts_nothing_out():
+    assert main_text("<pre>x = 1 <span class=comment># one</span></pre>") == "x = 1 # one"
+
+
 def test_smoothing_lifts_a_short_line_between_long_ones_over_the_threshold():
     ratios = np.array([0, 0, 0, 1, 0, 0, 0, 6, 1, 6], float)
     smoothed = smooth(ratios, 1.0)
