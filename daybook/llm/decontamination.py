@@ -6,7 +6,8 @@ every ``Mia`` became ``Omar``, is the item re-parameterised. Otherwise it merely
 only its word-for-word windows count.
 
 A Bloom filter stops nearly all of the corpus's windows before the join, so the shuffle holds little
-more than the true matches. The benchmark itself is never collected and may be of any size.
+more than the true matches. The benchmark itself is never collected and may be of any size. A stock
+phrase, which many items and many documents share, does not pair them all up.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -14,14 +15,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook.llm.arrays import slices
 from daybook.llm.bloom import BloomFilter
-from daybook.llm.frames import content, document_key, settle, share, unwrap, wrap
+from daybook.llm.frames import content, digest, document_key, settle, share, unwrap, wrap
 from daybook.llm.templates import NAME, WORD, Templates
+from daybook.operators.skew import attach
 
 WINDOW_SCHEMA = "template long, start long, n_tokens long, values array<long>, kinds array<byte>"
 
@@ -31,12 +33,21 @@ class Matching:
     """A document leaks an item if matching windows cover so many of its tokens, or such a share.
 
     An item shorter than the ``window`` must match whole; below ``shortest_item`` it proves nothing.
+    A window that occurs more than ``stock_after`` times in the benchmark is a stock phrase. That
+    changes how its matches are found, but never the result.
     """
 
     window: int = 8
     shortest_item: int = 5
     least_tokens: int = 13
     least_share: float = 0.6
+    stock_after: int = 8
+
+    def needed(self, n_tokens: Column) -> Column:
+        """How many tokens of an item this long must match."""
+        # Rounding keeps a product such as 0.28 * 25 from landing just above a whole number.
+        share = F.ceil(F.round(n_tokens * self.least_share, 9))
+        return F.least(share, F.lit(self.least_tokens))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -45,20 +56,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     ``matched_tokens`` and ``coverage`` say how much of the item is there, and ``reparameterised``
     whether any slot was changed. Null and empty texts match nothing, and repeated rows count once.
     """
-    items = settle(_item_windows(benchmark, matching))
-    widths = [width for (width,) in items.select(F.size("values")).distinct().collect()]
-    bloom = share(docs.sparkSession, BloomFilter.of(items, "template"))
-    texts = docs.select(document_key().alias("owner"), content().alias("text"))
-    found = _windows(texts, widths, lambda hashes: bloom.value.passing(hashes))
-
     # A window without names reads the same both ways, so the join finds it twice.
-    matches = items.alias("item").join(found.alias("doc"), "template").select(
-        F.col("doc.owner").alias("document"),
-        F.col("item.owner").alias("item"),
-        F.col("item.n_tokens"),
-        (F.col("doc.start") - F.col("item.start")).alias("shift"),
-        (F.col("doc.values") == F.col("item.values")).alias("verbatim"),
-        F.sequence("item.start", F.col("item.start") + F.size("item.values") - 1).alias("places"),
+    matches = matching_windows(docs, benchmark, matching).select(
+        "document",
+        "item",
+        "n_tokens",
+        (F.col("found_start") - F.col("start")).alias("shift"),
+        (F.col("found_values") == F.col("values")).alias("verbatim"),
+        _places(F.col("start")).alias("places"),
         _filled_slots().alias("slots"),
     )
     passages = matches.groupBy("document", "item", "n_tokens", "shift").agg(
@@ -73,8 +78,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
         F.size(_union(counted)).alias("matched_tokens"), F.bool_or(changed).alias("reparameterised")
     )
     matched, coverage = F.col("matched_tokens"), F.col("matched_tokens") / F.col("n_tokens")
-    leaks = pairs.where((matched >= matching.least_tokens) | (coverage >= matching.least_share))
-    return leaks.select(
+    return pairs.where(matched >= matching.needed(F.col("n_tokens"))).select(
         "document", "item.item_id", matched, coverage.alias("coverage"), "reparameterised"
     )
 
@@ -107,6 +111,50 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     return unwrap(wrap(docs, document=document_key()).join(leaking, "document", "left_anti"))
 
 
+def matching_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Each window of an ``item`` with its matches in every ``document`` that may leak that item.
+
+    Rare windows are joined directly. Stock phrases are only looked up, for the pairs that share a
+    rare window or enough stock phrases to leak by these alone. No other pair can be a leak.
+    """
+    items = settle(_item_windows(benchmark, matching))
+    widths = [width for (width,) in items.select(F.size("values")).distinct().collect()]
+    bloom = share(docs.sparkSession, BloomFilter.of(items, "template"))
+    texts = docs.select(document_key().alias("owner"), content().alias("text"))
+    found = settle(
+        _windows(texts, widths, lambda hashes: bloom.value.passing(hashes)).selectExpr(
+            "owner AS document", "template", "start AS found_start", "values AS found_values"
+        )
+    )
+
+    direct, stock = items.where("NOT is_stock").join(found, "template"), items.where("is_stock")
+    pairs = direct.select("document", "item").union(_pairs_by_stock(stock, found, matching))
+    looked_up = pairs.distinct().join(stock, "item").join(found, ["document", "template"])
+    return direct.unionByName(looked_up)
+
+
+def _pairs_by_stock(stock: DataFrame, found: DataFrame, matching: Matching) -> DataFrame:
+    """Each ``document`` and ``item`` whose common stock phrases cover enough of the item.
+
+    An item's frame is what remains of it without the words between its stock phrases. Items with
+    one frame are tested as one, so a document that fails the test never meets them.
+    """
+    in_item = Window.partitionBy("item").orderBy("start", "template")
+    step = F.least(F.col("start") - F.lag("start").over(in_item), F.size("values"))
+    closed_up = stock.withColumn("step", step).withColumn("start", F.sum("step").over(in_item))
+    window = F.struct("template", _places(F.col("start")).alias("places"))
+    framed = settle(
+        closed_up.groupBy("item", matching.needed(F.col("n_tokens")).alias("needed"))
+        .agg(F.sort_array(F.collect_list(window)).alias("windows"))
+        .withColumn("frame", digest(F.to_json(F.struct("needed", "windows"))))
+    )
+    frames = framed.select("frame", "needed", F.inline("windows")).distinct()
+    met = frames.join(found.select("document", "template").distinct(), "template")
+    covered = F.size(_union(F.col("places"))).alias("covered")
+    enough = met.groupBy("document", "frame", "needed").agg(covered).where("covered >= needed")
+    return enough.join(framed.select("frame", "item"), "frame").select("document", "item")
+
+
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The windows to look for. One that is mostly slots would match any table of figures."""
     item = F.struct("item_id", F.xxhash64(content()).alias("wording"))
@@ -118,7 +166,9 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     is_plain = F.col("names_as_words")
     fixed = F.filter("kinds", lambda kind: (kind == WORD) | ((kind == NAME) & is_plain))
     telling = (width == F.least("n_tokens", F.lit(matching.window))) & (2 * F.size(fixed) >= width)
-    return windows.where(telling).drop("names_as_words").distinct()
+    wanted = settle(windows.where(telling).drop("names_as_words").distinct())
+    usage = wanted.groupBy("template").agg((F.count("*") > matching.stock_after).alias("is_stock"))
+    return attach(wanted, usage, ["template"]).withColumnRenamed("owner", "item")
 
 
 def _windows(
@@ -140,12 +190,16 @@ def _windows(
     return texts.mapInArrow(scan, StructType([texts.schema["owner"], *fields]))
 
 
+def _places(start: Column) -> Column:
+    return F.sequence(start, start + F.size("values") - 1)
+
+
 def _filled_slots() -> Column:
     """Each slot of a matched window: its ``kind``, the item's value and the document's."""
     tokens = F.arrays_zip(
-        F.col("item.kinds").alias("kind"),
-        F.col("item.values").alias("old"),
-        F.col("doc.values").alias("new"),
+        F.col("kinds").alias("kind"),
+        F.col("values").alias("old"),
+        F.col("found_values").alias("new"),
     )
     return F.filter(tokens, lambda token: token["kind"] != WORD)
 

@@ -1,6 +1,13 @@
+import random
 import re
 
-from daybook.llm.decontamination import drop_leaks, flag_leaks
+from daybook.llm.decontamination import (
+    Matching,
+    drop_leaks,
+    find_leaks,
+    flag_leaks,
+    matching_windows,
+)
 from daybook.llm.queries import run_decontamination
 from tests.llm.corpora import documents, in_order, odd_rows, prose, sample_rows
 
@@ -12,6 +19,8 @@ QUESTION = (
 ITEM = QUESTION.format("Mia", 5, "km", "Omar", 2, "km", "Omar", "Mia")
 SHORT_ITEM = "why is the sky so blue"
 FIGURES = "1 2 3 4 5 6 7 8 9 10 11 12 13 14"
+OPENING = "which of the following is the most likely cause of"
+CLOSING = "choose the best answer from the options given below"
 
 
 def benchmark(spark, *items):
@@ -51,6 +60,41 @@ def test_odd_rows_are_judged_by_their_own_text(spark):
     assert in_order(kept.select("doc_id", "text").collect()) == in_order([*odd_rows(), *halves])
 
 
+def test_stock_phrases_do_not_pair_every_document_with_every_item(spark):
+    items = [(n, f"{OPENING} x{n} {prose(n, 20)} y{n} {CLOSING}") for n in range(300)]
+    phrases = [OPENING, CLOSING] * 150
+    rows = [(n, f"{prose(500 + n, 20)} {phrase} nothing") for n, phrase in enumerate(phrases)]
+    docs = documents(spark, [*rows, (1000, items[7][1].removesuffix(CLOSING))])
+    met = matching_windows(docs, benchmark(spark, *items), Matching())
+    assert set(met.select("document.doc_id", "item.item_id").collect()) == {(1000, 7)}
+
+
+def test_leaks_through_stock_phrases_equal_brute_force(spark):
+    chance = random.Random(5)
+    stock = [[f"s{phrase}w{n}x" for n in range(8 + phrase)] for phrase in range(6)]
+
+    def text():
+        parts = [chance.choice(stock)[chance.randrange(2) :] for _ in range(chance.randint(1, 3))]
+        words = [word for part in parts for word in part + chance.choices("abc", k=2)]
+        return " ".join(words).translate(str.maketrans("0123456789", "bcdfjkpqrt"))
+
+    def covered(item, document):
+        words = item.split()
+        starts = [n for n in range(len(words) - 7) if f" {' '.join(words[n : n + 8])} " in document]
+        return len({start + step for start in starts for step in range(8)})
+
+    items, rows = ([(n, text()) for n in range(60)] for _ in range(2))
+    expected = [
+        (doc_id, item_id, count)
+        for doc_id, document in rows
+        for item_id, item in items
+        if (count := covered(item, f" {document} ")) >= 13 or 5 * count >= 3 * len(item.split())
+    ]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, *items))
+    found = leaks.select("document.doc_id", "item_id", "matched_tokens").collect()
+    assert 0 < len(expected) < 60 * 60 and in_order(found) == in_order(expected)
+
+
 def test_empty_tables(spark):
     assert flag_leaks(documents(spark, []), benchmark(spark, (1, ITEM))).collect() == []
     assert drop_leaks(documents(spark, [(1, ITEM)]), benchmark(spark)).count() == 1
