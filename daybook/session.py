@@ -15,7 +15,7 @@ T = TypeVar("T")
 STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 
 # Adaptive execution sizes shuffles and output files, splits hot join keys and broadcasts a side
-# only once it has measured it. The library itself gives no broadcast hints. Streaming state grows
+# only once it has measured it. The event jobs give no broadcast hints. Streaming state grows
 # with the devices, so it lives in RocksDB rather than on the heap.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
