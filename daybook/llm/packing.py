@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.arrays import (
+    SLICE_BYTES,
     binary_column,
     flat_bytes,
     list_column,
@@ -27,6 +28,14 @@ from daybook.llm.arrays import (
 )
 from daybook.llm.frames import content, settle, share, with_total_before
 from daybook.llm.vocabulary import Vocabulary
+from daybook.session import changed_settings
+
+# A batch of texts is held several times over: by the Parquet reader, by Arrow and the socket's
+# buffer outside the heap, and by the Python worker. Spark's default sizes suit short rows.
+SMALL_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES),
+}
 
 ENCODED_SCHEMA = "doc_id long, doc_tokens long, sentence_ends array<int>, ids binary"
 PLAN_SCHEMA = (
@@ -71,7 +80,8 @@ def pack(
     as often as they come. Other columns are ignored, and an empty table gives no piece.
     """
     id_type = np.dtype("<u2" if max(vocabulary.size - 1, end_id) < 1 << 16 else "<u4")
-    encoded = settle(_encode(docs, vocabulary, end_id, id_type))
+    with changed_settings(docs.sparkSession, SMALL_BATCHES):
+        encoded = settle(_encode(docs, vocabulary, end_id, id_type))
 
     order = ["doc_id", "ids_hash", "row"]
     outlines = with_total_before(encoded.drop("ids"), order, "doc_tokens", "position")

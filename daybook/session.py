@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -55,6 +56,20 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
     return build_session({**LOCAL_SETTINGS, **resources})
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Hold some of the session's settings at other values for the duration of the block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    changed = [name for name in settings if settings[name] != before[name]]
+    try:
+        for name in changed:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in changed:
+            spark.conf.set(name, before[name])
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 

@@ -5,6 +5,8 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from daybook.llm import packing
+from daybook.llm.arrays import SLICE_BYTES
 from daybook.llm.packing import Layout, assemble, cheapest_cuts, pack
 from daybook.llm.queries import VOCABULARY, run_packing
 from daybook.llm.vocabulary import Vocabulary
@@ -83,3 +85,17 @@ def test_query_pads_little_and_cuts_after_sentences(spark, samples):
     total = sum(piece.length for piece in pieces)
     assert total == sum(map(len, ids.values())) > 0.98 * 2048 * (pieces[-1].sequence_id + 1)
     assert np.mean(clean_cuts) > 0.95
+
+
+def test_long_texts_reach_the_tokenizer_in_small_batches(spark, tmp_path, monkeypatch):
+    def bounded(batches, column="text"):
+        for batch in batches:
+            assert column != "text" or batch.nbytes < 2 * SLICE_BYTES
+            yield batch
+
+    # Made up for the test: 6 MB of one repeated word.
+    texts = [(number, "information " * 2_500) for number in range(200)]
+    documents(spark, texts).coalesce(1).write.parquet(str(tmp_path / "texts"))
+    monkeypatch.setattr(packing, "slices", bounded)
+    pieces = pack(spark.read.parquet(str(tmp_path / "texts")), Vocabulary.named(VOCABULARY), 1)
+    assert pieces.groupBy().sum("length").first()[0] == 200 * 2_501
