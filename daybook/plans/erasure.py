@@ -10,7 +10,7 @@ from daybook import schemas
 from daybook.jobs.erasure import Erasure
 from daybook.session import run_together, write_down
 from daybook.sources.exports import Export
-from daybook.sources.scratch import ScratchTable
+from daybook.sources.scratch import ScratchEvents, ScratchTable
 
 # Ids that stand for no one device: the all-zero placeholder and the empty id.
 PLACEHOLDER_IDS = ("00000000-0000-0000-0000-000000000000", "")
@@ -21,9 +21,10 @@ class ErasableCopy:
 
     def __init__(self, export: Export):
         self._allowlist = export.allowlist()
-        self.events, self.feature_store, self.device_store = (
+        self.events = ScratchEvents(export.spark)
+        self.feature_store, self.device_store = (
             ScratchTable(export.spark, schema, "received_date")
-            for schema in (schemas.RAW_EVENTS, schemas.FEATURE_STORE, schemas.DEVICE_STORE)
+            for schema in (schemas.FEATURE_STORE, schemas.DEVICE_STORE)
         )
         run_together(
             export.spark,

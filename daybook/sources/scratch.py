@@ -1,9 +1,11 @@
 """A table that lives for one run, and is the only kind whose old files the library removes."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from daybook.schemas import RAW_EVENTS
 from daybook.session import new_workspace
+from daybook.sources.layout import write_by_day
 from daybook.sources.tables import DayTable
 
 
@@ -19,3 +21,13 @@ class ScratchTable(DayTable):
             path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
             if not path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True):
                 raise OSError(f"could not remove {folder}")
+
+
+class ScratchEvents(ScratchTable):
+    """Raw events, which are only copied and filtered, and so stay in the task that read them."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, RAW_EVENTS, "received_date")
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        write_by_day(rows, self.day_column, path)
