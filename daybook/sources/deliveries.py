@@ -19,6 +19,7 @@ from daybook import schemas
 from daybook.days import ALL_DAYS, DAY_PATTERN, parse_day
 from daybook.functions.evaluation import once
 from daybook.sources.folders import Folder
+from daybook.sources.layout import write_by_day
 
 DAY_PREFIX = "received_date="
 DAY_LENGTH = len("yyyy-MM-dd")
@@ -70,8 +71,7 @@ class Deliveries:
 
     def lay_out(self, rows: DataFrame) -> None:
         """Write ``rows`` unchanged into day folders. The path must not exist yet."""
-        writer = rows.hint("rebalance", "received_date").write
-        writer.partitionBy("received_date").parquet(self._folder.path)
+        write_by_day(rows, "received_date", self._folder.path)
 
     def _day_folders(self) -> dict[str, date]:
         if not self._folder.exists():

@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 
 from daybook.days import ALL_DAYS
 from daybook.functions.dates import is_one_of
+from daybook.functions.evaluation import once
 from daybook.operators.calendar import distinct_days
 from daybook.sources.deliveries import NEVER_TOO_OLD
 from daybook.sources.folders import Folder
@@ -188,7 +189,8 @@ class DayTable(ParquetTable):
     Rows are rebalanced by day before they are written, which splits a huge day over many tasks and
     gives a small day one file. Pass ``rebalance=False`` for rows that come straight from day
     folders and so need no shuffle. ``sort_by`` orders each file, so that readers can skip row
-    groups.
+    groups. Rows that agree in the columns ``alike`` enter the shuffle side by side, where their
+    long texts compress well.
     """
 
     def __init__(
@@ -199,11 +201,13 @@ class DayTable(ParquetTable):
         day_column: str,
         *,
         sort_by: Sequence[str] = (),
+        alike: Sequence[str] = (),
         rebalance: bool = True,
     ):
         super().__init__(spark, path, schema)
         self.day_column = day_column
         self._sort_by = sort_by
+        self._alike = alike
         self._rebalance = rebalance
 
     def days(self) -> list[date]:
@@ -262,9 +266,16 @@ class DayTable(ParquetTable):
 
     def _save(self, rows: DataFrame, path: str) -> None:
         if self._rebalance:
-            rows = rows.hint("rebalance", self.day_column)
+            rows = self._side_by_side(rows).hint("rebalance", self.day_column)
         ordered = rows.sortWithinPartitions(self.day_column, *self._sort_by)
-        ordered.write.partitionBy(self.day_column).parquet(path)
+        ordered.write.partitionBy(self.day_column).parquet(path, compression="zstd")
+
+    def _side_by_side(self, rows: DataFrame) -> DataFrame:
+        if not self._alike:
+            return rows
+        # Spark drops a sort that another one follows, unless a generator stands between them.
+        grouped = rows.sortWithinPartitions(F.hash(*self._alike))
+        return grouped.withColumn(self.day_column, once(F.col(self.day_column)))
 
     def _save_columns(self, path: str) -> None:
         self._scan([]).drop(self.day_column).write.parquet(f"{path}/{self.day_column}=1970-01-01")

@@ -38,19 +38,27 @@ class Warehouse:
         results go to its tables ``event_count`` and ``active_users`` instead of Parquet.
         """
 
-        def store(name, schema, sort_by):
-            return DayTable(spark, f"{path}/{name}", schema, "received_date", sort_by=sort_by)
+        def store(name, schema, **order):
+            return DayTable(spark, f"{path}/{name}", schema, "received_date", **order)
 
-        def published(name, schema, layout, *day_column):
+        def published(name, schema, layout, *day_column, **order):
             if database is not None:
                 return DatabaseTable(spark, database, name, schema)
-            return PublishedFiles(layout(spark, f"{path}/{name}", schema, *day_column))
+            return PublishedFiles(layout(spark, f"{path}/{name}", schema, *day_column, **order))
 
+        product = ["feature", "value"]
         return cls(
             raw=Deliveries(spark, raw_path or f"{path}/raw"),
-            feature_store=store("feature_store", schemas.FEATURE_STORE, ["date", "e_key"]),
-            device_store=store("device_store", schemas.DEVICE_STORE, ["date"]),
-            event_count=published("event_count", schemas.EVENT_COUNT, DayTable, "date"),
+            feature_store=store(
+                "feature_store",
+                schemas.FEATURE_STORE,
+                sort_by=["date", "e_key", *product],
+                alike=product,
+            ),
+            device_store=store("device_store", schemas.DEVICE_STORE, sort_by=["date"]),
+            event_count=published(
+                "event_count", schemas.EVENT_COUNT, DayTable, "date", alike=["value"]
+            ),
             active_users=published("active_users", schemas.ACTIVE_USERS, WholeTable),
         )
 
