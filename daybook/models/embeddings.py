@@ -13,12 +13,13 @@ from daybook.operators.events import named, timely, with_products
 from daybook.operators.funnel import STAGES, Stages
 from daybook.operators.looks import (
     distinct_looks,
+    look_blocks,
     members,
     product_looks,
     sum_over_company,
     with_twins,
 )
-from daybook.session import materialize, write_down
+from daybook.session import write_down
 from daybook.sources.exports import Export
 
 
@@ -41,18 +42,17 @@ def product_embeddings(
     company = looks.where(F.size("products") > 1)
     # A wide look says less about each of its pairs, and a popular product less about its company.
     damped = F.col("weight") / F.sqrt(F.col("look_size") - 1)
-    memberships = materialize(members(company).withColumn("weight", damped))
+    blocks = look_blocks(members(company).withColumn("weight", damped))
     axes = F.sequence(F.lit(1), F.lit(dimensions))
     at_random = F.transform(axes, lambda axis: F.hash("leader", axis, F.lit(seed)) / 2.0**31)
     voice = (F.col("strength") ** -0.25).alias("voice")
     vectors = write_down(with_twins(company).select("product", voice, at_random.alias("embedding")))
 
-    heard = {f"x{axis}": F.col("voice") * F.col(f"own{axis}") for axis in range(dimensions)}
-    own = [F.col("own")[axis].alias(f"own{axis}") for axis in range(dimensions)]
+    heard = {f"x{axis}": F.col("voice") * F.col("own")[axis] for axis in range(dimensions)}
     unit = F.transform("sum", lambda x: x / F.greatest("length", F.lit(1e-300))).alias("embedding")
     for _ in range(0 if vectors.isEmpty() else steps):
         white = vectors.withColumn("own", once(_whitened(vectors, dimensions)))
-        sums = sum_over_company(memberships, white.select("product", "voice", *own), heard)
+        sums = sum_over_company(blocks, white, heard, drop=["embedding", "own"])
         measured = sums.withColumn("sum", F.array(*heard)).withColumn("length", once(length("sum")))
         vectors = write_down(measured.select("product", "voice", unit))
 

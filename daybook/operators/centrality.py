@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.looks import sum_over_company
+from daybook.operators.looks import LookBlocks, look_blocks, sum_over_company
 from daybook.session import write_down
 
 STEPS_PER_CHECKPOINT = 5
@@ -29,17 +29,18 @@ def page_rank(memberships: DataFrame, damping: float, tolerance: float) -> DataF
     # A relative residual can echo through this many steps before it is lost in the least score.
     echoes = 2 + math.log(restart * (1 - damping), damping)
     residual = math.inf if count else 0
+    blocks = look_blocks(memberships)
     while residual * echoes > tolerance / (1 + tolerance):
         for _ in range(STEPS_PER_CHECKPOINT):
-            state = _step(memberships, state, restart, damping)
+            state = _step(blocks, state, restart, damping)
         state = write_down(state)
         residual = state.agg(F.max("residual")).first()[0]
     return state.select("product", "strength", F.col("previous").alias("score"))
 
 
-def _step(memberships: DataFrame, state: DataFrame, restart: float, damping: float) -> DataFrame:
+def _step(blocks: LookBlocks, state: DataFrame, restart: float, damping: float) -> DataFrame:
     score, previous = F.col("score"), F.col("previous")
-    gathered = sum_over_company(memberships, state, {"inflow": score / F.col("strength")})
+    gathered = sum_over_company(blocks, state, {"inflow": score / F.col("strength")})
     plain = restart + damping * F.col("inflow")
     boost = 1 / (1 - damping**2 / 4 * F.col("boost"))
     return gathered.select(

@@ -7,9 +7,12 @@ products that occur in the very same looks are represented by one of them, and a
 looks are only searched for the pairs that narrower ones propose.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +25,12 @@ from daybook.session import materialize, write_down
 # Partners are counted by groups of products in the looks that hold more products than this.
 WIDE_LOOK = 64
 
+BLOCK_MEMBERS = 400_000
+BLOCK_SCHEMA = (
+    "block long, products array<string>, members array<int>, starts array<int>, "
+    "weights array<double>"
+)
+
 
 def distinct_looks(events: DataFrame) -> DataFrame:
     """Each distinct non-empty set of ``products`` with its ``weight``, the events that hold it."""
@@ -67,20 +76,72 @@ def leaders(products: DataFrame) -> DataFrame:
     return products.where(F.col("product") == F.col("leader"))
 
 
+class LookBlocks(NamedTuple):
+    """Whole looks ``packed`` into one row per block, and each product's ``slots`` in the blocks."""
+
+    packed: DataFrame
+    slots: DataFrame
+
+
+def look_blocks(memberships: DataFrame, block_members: int = BLOCK_MEMBERS) -> LookBlocks:
+    """Deal the looks into blocks of about so many members, for :func:`sum_over_company`.
+
+    A block names each of its products once. Its members are positions in that list.
+    """
+
+    def pack(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(name, "ascending") for name in ("high", "low", "product")])
+        high, low = rows["high"].to_numpy(), rows["low"].to_numpy()
+        starts = np.flatnonzero(np.r_[True, (high[1:] != high[:-1]) | (low[1:] != low[:-1])])
+        coded = rows["product"].combine_chunks().dictionary_encode()
+        lists = {
+            "products": coded.dictionary,
+            "members": coded.indices,
+            "starts": pa.array(starts, pa.int32()),
+            "weights": pa.array(rows["weight"].to_numpy()[starts], pa.float64()),
+        }
+        row = {name: pa.ListArray.from_arrays([0, len(x)], x) for name, x in lists.items()}
+        return pa.table({"block": rows["block"][:1], **row})
+
+    blocks = memberships.count() // block_members + 1
+    block = F.pmod("look.high", blocks).alias("block")
+    dealt = memberships.select(block, "look.*", "weight", "product").groupBy("block")
+    packed = write_down(dealt.applyInArrow(pack, BLOCK_SCHEMA))
+    slots = write_down(packed.select("block", F.posexplode("products").alias("slot", "product")))
+    return LookBlocks(packed.drop("products"), slots)
+
+
 def sum_over_company(
-    memberships: DataFrame, products: DataFrame, values: Mapping[str, Column]
+    blocks: LookBlocks, products: DataFrame, values: Mapping[str, Column], drop: Sequence[str] = ()
 ) -> DataFrame:
     """``products`` with the sum of each of the ``values`` over the others in each of their looks.
 
-    Looks count by their ``weight`` in ``memberships``. A look's total less the product's own value
-    takes linear work, and no look is larger than the one event that it came from.
+    Looks count by their ``weight``. A look's total less the product's own value takes linear work,
+    and no look is larger than the one event that it came from. A product's values travel once to
+    each block that holds it, and one sum comes back, however many of the block's looks it is in.
+    Its columns travel along, except those to ``drop``.
     """
-    look = Window.partitionBy("look")
-    shares = {
-        name: F.col("weight") * (F.sum(value).over(look) - value) for name, value in values.items()
-    }
-    joined = attach(memberships.select("look", "weight", "product"), products, ["product"])
-    return joined.withColumns(shares).groupBy(*products.columns).agg(*sums(*values))
+
+    def gather(block: pa.Table, held: pa.Table) -> pa.Table:
+        in_look, starts, weights = (
+            block[name][0].values.to_numpy() for name in ("members", "starts", "weights")
+        )
+        sizes = np.diff(starts, append=len(in_look))
+        weights, slots = np.repeat(weights, sizes), held["slot"].to_numpy()
+        by_slot, gathered = np.zeros(in_look.max() + 1), {name: held[name] for name in kept}
+        for name in names:
+            by_slot[slots] = held[name].fill_null(0).to_numpy()
+            own = by_slot[in_look]
+            others = np.repeat(np.add.reduceat(own, starts), sizes) - own
+            gathered[name] = np.bincount(in_look, weights * others)[slots]
+        return pa.table(gathered)
+
+    names, kept = list(values), products.drop(*drop).columns
+    doubles = [value.cast("double").alias(name) for name, value in values.items()]
+    sent = blocks.slots.join(products, "product").select("block", "slot", *kept, *doubles)
+    met = blocks.packed.groupBy("block").cogroup(sent.groupBy("block"))
+    shares = met.applyInArrow(gather, sent.drop("block", "slot").schema.toNullable())
+    return shares.groupBy(*kept).agg(*sums(*names))
 
 
 def partner_counts(memberships: DataFrame, wide: int = WIDE_LOOK) -> DataFrame:
