@@ -22,24 +22,34 @@ def active_users_cube(events: DataFrame) -> DataFrame:
     """Daily, weekly and monthly active and new devices, with every rollup over country and system.
 
     A device that travels counts in each of its countries and once in their rollup. It is new in the
-    period of its earliest date anywhere. The window gathers each device's distinct dates and
-    labels, so its twelve copies of them are made and merged again without being shuffled.
+    period of its earliest date anywhere. At each rollup level, a device enters a period with the
+    one row whose previous date lies before it. So its twelve copies are neither shuffled nor held
+    in memory to be told apart; a task keeps only the counts.
     """
     labels = ["country", "os"]
-    group = ["period_start", "duration", *labels, "rollup_level"]
+    kept_at_level = [labels, ["country"], ["os"]]
+    previous = [
+        F.lag("date").over(Window.partitionBy(DEVICE, *kept).orderBy("date"))
+        for kept in kept_at_level
+    ]
     seen = (
         identified(timely(events))
         .select(DEVICE, "date", *labels)
         .distinct()
-        .withColumn("first_date", F.min("date").over(Window.partitionBy(DEVICE)))
+        .withColumn("first_date", F.min("date").over(device_timeline()))
+        .withColumn("previous_anywhere", F.lag("date").over(device_timeline()))
+        .withColumn("previous", F.array(*previous, "previous_anywhere"))
         .select("*", periods("date", [DAILY, WEEKLY, MONTHLY]))
     )
+    before, start = F.col("previous")[F.col("rollup_level")], F.col("period_start")
     return (
         under_every_rollup(seen, labels)
-        .select(DEVICE, *group, (F.col("first_date") >= F.col("period_start")).alias("new"))
-        .distinct()
-        .groupBy(*group)
-        .agg(F.count("*").alias("active_users_count"), F.count_if("new").alias("new_users_count"))
+        .where(before.isNull() | (before < start))
+        .groupBy("period_start", "duration", *labels, "rollup_level")
+        .agg(
+            F.count("*").alias("active_users_count"),
+            F.count_if(F.col("first_date") >= start).alias("new_users_count"),
+        )
         .withColumnRenamed("period_start", "date")
     )
 

@@ -14,7 +14,7 @@ from daybook.operators.activity import device_days
 from daybook.operators.funnel import count_uses
 from daybook.operators.skew import attach, top_per_group
 from daybook.reports.users.active import active_users_cube
-from tests.rows import LISTED, day, deliver, event, whole_funnel
+from tests.rows import LISTED, day, deliver, event, frame, whole_funnel
 
 REPORTS = {name: query for name, query in catalog().items() if ".reports." in query.__module__}
 
@@ -70,6 +70,12 @@ def test_the_user_cube_does_not_shuffle_its_copies_of_a_device(exports):
     assert later == ["Generate", "Generate", "Exchange"]
 
 
+def test_the_user_cube_keeps_no_table_of_its_copies_of_a_device(spark):
+    plan = plan_of(active_users_cube(frame(spark, [event(), event(on=1)])))
+    by_period = [keys for keys in re.findall(r"Keys \[\d+\]: (.*)", plan) if "duration" in keys]
+    assert by_period and not [keys for keys in by_period if "f_device_id" in keys]
+
+
 def test_a_hot_key_is_split_over_tasks_when_its_total_is_attached(spark, settings):
     settings(
         {
