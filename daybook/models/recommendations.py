@@ -41,7 +41,7 @@ def product_recommendations(
     dates = DayRange(ALL_DAYS.start, add_days(parse_day(before), -1))
     arrived = events.where(dates.received_days().covers("received_date"))
     tryouts = device_products(arrived, allowlist, stages.tryout).where(dates.covers("date"))
-    history = write_down(_history(tryouts, min_devices))
+    history, device_names, product_names = _history(tryouts, min_devices)
     devices = write_down(_first_tastes(history))
     for _ in range(REGROUPINGS):
         devices = write_down(_regroup(history, devices))
@@ -49,15 +49,38 @@ def product_recommendations(
     rankings = write_down(_rankings(history, devices))
     ranked = history.join(devices, DEVICE).join(rankings, ["taste", "product"])
     offers = _best_untried_ranks(devices, ranked, places).join(rankings, ["taste", "rank"])
-    return offers.select(DEVICE, "place", "product", "score")
+    chosen = offers.select(DEVICE, "place", "product", "score")
+    return _named(_named(chosen, device_names, DEVICE), product_names, "product")
 
 
-def _history(tryouts: DataFrame, min_devices: int) -> DataFrame:
-    """Each device's distinct candidates, with a ``feature`` that it tried each under."""
+def _history(tryouts: DataFrame, min_devices: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each device's distinct candidates, with a ``feature`` that it tried each under.
+
+    Learning shuffles these rows many times, so they hold numbers in place of the long ids. The
+    ``name`` and ``number`` of each device and of each candidate follow. Candidates are numbered in
+    order of their names, which settle ties.
+    """
     feature = F.min(F.hash(feature_name(F.col("feature"))))
     tried = write_down(tryouts.groupBy(DEVICE, "product").agg(feature.alias("feature")))
-    candidates = tried.groupBy("product").count().where(F.col("count") >= min_devices)
-    return attach(tried, candidates, ["product"], "left_semi")
+    audiences = tried.groupBy(F.col("product").alias("name")).count()
+    candidates = audiences.where(F.col("count") >= min_devices).select("name")
+    products = write_down(number_rows(candidates, [], ["name"], "number"))
+    ids = tried.select(F.col(DEVICE).alias("name")).distinct()
+    devices = write_down(ids.withColumn("number", F.monotonically_increasing_id()))
+    history = _numbered(_numbered(tried, products, "product"), devices, DEVICE)
+    return write_down(history), devices, products
+
+
+def _numbered(rows: DataFrame, names: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` is among the ``names``, with its number in place of it."""
+    found = rows.join(names, F.col(column) == F.col("name"))
+    return found.withColumn(column, F.col("number")).select(*rows.columns)
+
+
+def _named(rows: DataFrame, names: DataFrame, column: str) -> DataFrame:
+    """The inverse of :func:`_numbered`."""
+    found = rows.join(names, F.col(column) == F.col("number"))
+    return found.withColumn(column, F.col("name")).select(*rows.columns)
 
 
 def _first_tastes(history: DataFrame) -> DataFrame:
