@@ -11,6 +11,7 @@ from daybook.functions.totals import sum_if, sums
 from daybook.operators.allowlist import Allowlist
 from daybook.operators.events import named, piece_uses, timely
 from daybook.operators.rollups import under_every_rollup
+from daybook.operators.subtotals import add_up
 
 
 class Stages(NamedTuple):
@@ -31,7 +32,8 @@ PUBLISHED_KEY = (*CELL, "sku_or_item")
 
 def count_uses(events: DataFrame, allowlist: Allowlist) -> DataFrame:
     """Feature store rows: the timely events that hold each piece, per received day and cell."""
-    return piece_uses(timely(events), allowlist).groupBy(*STORE_KEY).count()
+    uses = piece_uses(timely(events), allowlist).withColumn("count", F.lit(1).cast("long"))
+    return add_up(uses, STORE_KEY, ["count"], together=["received_date", "feature", "value"])
 
 
 def stage_totals(store: DataFrame, keys: Sequence[str], stages: Stages = STAGES) -> DataFrame:

@@ -1,7 +1,10 @@
 """What replaying raw events as a stream sends through shuffles."""
 
+from pyspark.sql import functions as F
+
+from daybook.operators.funnel import count_uses
 from daybook.plans.streams import run_stream_feature_ingest
-from tests.rows import assert_same_rows
+from tests.rows import LISTED, assert_same_rows, event, frame
 from tests.writes import assert_raw_events_stay_in_their_tasks, one_funnel, written_plans
 
 
@@ -10,3 +13,12 @@ def test_events_are_delivered_to_a_stream_without_a_shuffle(spark, tmp_path):
         store = run_stream_feature_ingest(spark, one_funnel(tmp_path))
     assert_raw_events_stay_in_their_tasks(plans)
     assert_same_rows(store.select("e_key", "count"), [("tryout", 1), ("capture", 1), ("save", 1)])
+
+
+def test_the_counts_of_a_product_on_a_day_travel_together(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    events = [event(value=value, country=f"C{n}") for n in range(20) for value in "abab"]
+    counts = count_uses(frame(spark, events), LISTED)
+    placed = counts.select("value", "count", F.spark_partition_id()).collect()
+    assert_same_rows([row[:2] for row in placed], [("a", 2), ("b", 2)] * 20)
+    assert len(set(placed)) == 2
