@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.labels import product_labels
-from daybook.functions.totals import sum_if, sums
+from daybook.functions.totals import sum_if
 from daybook.operators.allowlist import Allowlist
 from daybook.operators.events import named, piece_uses, timely
 from daybook.operators.rollups import under_every_rollup
@@ -62,7 +62,8 @@ def roll_up_cells(cells: DataFrame) -> DataFrame:
     the funnel before they add up.
     """
     complete = cells.where(has_all_stages()).withColumns(product_labels())
-    return under_every_rollup(complete, LABELS).groupBy(*PUBLISHED_KEY).agg(*sums(*COUNTS))
+    copies = under_every_rollup(complete, LABELS)
+    return add_up(copies, PUBLISHED_KEY, COUNTS, together=["date", "value"])
 
 
 def funnel_counts(store: DataFrame, stages: Stages = STAGES) -> DataFrame:

@@ -1,6 +1,8 @@
 """Comparing a store, cell by cell, with what the raw events give now."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.totals import sums
@@ -26,7 +28,7 @@ def _compare(expected: DataFrame, store: DataFrame) -> DataFrame:
     sides = expected.withColumn("raw", F.lit(1)).unionByName(store, allowMissingColumns=True)
     raw, stored = F.col("raw"), F.col("stored")
     return (
-        sides.groupBy(*expected.columns)
+        sides.groupBy("received_date", *_cell_id(expected.columns))
         .agg(*sums("raw", "stored"))
         .groupBy("received_date")
         .agg(
@@ -37,3 +39,12 @@ def _compare(expected: DataFrame, store: DataFrame) -> DataFrame:
             F.bool_or(~raw.eqNullSafe(stored)).alias("stale"),
         )
     )
+
+
+def _cell_id(labels: Sequence[str]) -> list[Column]:
+    """A 128-bit hash that stands for a cell, in a fraction of the room that its labels take.
+
+    A hash passes over nulls, so it is also told which of the labels are null.
+    """
+    parts = [*map(F.isnull, labels), *labels]
+    return [F.xxhash64(*parts).alias("cell_high"), F.xxhash64(*parts[::-1]).alias("cell_low")]

@@ -1,8 +1,19 @@
 """What repairing stale days sends through shuffles."""
 
+from pyspark.sql import functions as F
+
+from daybook.operators.funnel import count_uses, funnel_counts
+from daybook.operators.reconciliation import compare_features
 from daybook.plans.upkeep import run_stale_day_repair
-from tests.rows import assert_same_rows
-from tests.writes import assert_raw_events_stay_in_their_tasks, one_funnel, written_plans
+from daybook.schemas import FEATURE_STORE
+from tests.rows import KEY, LISTED, assert_same_rows, day, event, frame, whole_funnel
+from tests.test_execution import plan_of
+from tests.writes import (
+    assert_raw_events_stay_in_their_tasks,
+    one_funnel,
+    shuffled_columns,
+    written_plans,
+)
 
 
 def test_a_stale_day_is_repaired_without_shuffling_raw_events(spark, tmp_path):
@@ -10,3 +21,25 @@ def test_a_stale_day_is_repaired_without_shuffling_raw_events(spark, tmp_path):
         published = run_stale_day_repair(spark, one_funnel(tmp_path))
     assert_raw_events_stay_in_their_tasks(plans)
     assert_same_rows(published.select("tryout_count", "save_count"), [(1, 1)] * 16)
+
+
+def test_cells_are_told_apart_without_shuffling_their_labels(spark):
+    events = [event(on=0), event(on=1, country=None), event(on=2, country="USi", f_os="os")]
+    markets = [("US", "ios"), ("ios", None), ("US", "ios")]
+    store = [(day(n), day(n), "tryout", *market, KEY, "a", 1) for n, market in enumerate(markets)]
+    compared = compare_features(frame(spark, events), LISTED, frame(spark, store, FEATURE_STORE))
+    shuffles = shuffled_columns([plan_of(compared)])
+    assert shuffles and not set.union(*shuffles) & {"e_key", "country", "os", "feature", "value"}
+    assert_same_rows(
+        compared,
+        [(day(0), 0, 0, 0, 1, False), (day(1), 1, 1, 0, 0, True), (day(2), 1, 1, 0, 0, True)],
+    )
+
+
+def test_the_rollups_of_a_product_on_a_date_travel_together(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    events = [row for n in range(5) for row in whole_funnel(country=f"C{n}")]
+    published = funnel_counts(count_uses(frame(spark, events), LISTED))
+    placed = published.select("value", F.spark_partition_id()).collect()
+    assert_same_rows([row[:1] for row in placed], [("A",), ("All",)] * 24)
+    assert len(set(placed)) == 2
