@@ -2,7 +2,9 @@
 
 import hashlib
 import itertools
+import json
 import os
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -20,6 +22,20 @@ Encoded = tuple[np.ndarray, np.ndarray]
 TEXTS_PER_CALL = 4096
 REMEMBERED_IDS = 6_000_000
 
+# How CLIP's tokenizers prepare a text: a run of letters becomes one piece for the model. Latin,
+# Greek and Cyrillic letters are spelled there alike wherever they stand.
+CLIP_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+CLIP_NORMALISERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+CLIP_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": CLIP_PIECE}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+
 
 class Vocabulary:
     """A ``tokenizers`` file (.json) or a ``sentencepiece`` model (.model).
@@ -52,8 +68,9 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> Encoded:
         """The ids of all texts in a row, and the offset of each text's first."""
         if self._encode is None:
-            whole = self._kind(self._file).encode
-            self._encode = _WordMemory(whole).encode if self.ignores_spacing else whole
+            tokenizer = self._kind(self._file)
+            encoder = _WordMemory(tokenizer.word_encoder()) if self.ignores_spacing else tokenizer
+            self._encode = encoder.encode
         return self._encode(texts.fill_null(""))
 
 
@@ -83,11 +100,58 @@ class _TokenizersFile:
         return [piece for piece, _ in pieces] == probe.split()
 
     def encode(self, texts: pa.Array) -> Encoded:
+        return _flatten(self._ids_of(texts.to_pylist()))
+
+    def word_encoder(self) -> Callable[[pa.Array], Encoded]:
+        """Like :meth:`encode` for single words, and faster where their pieces are known at sight.
+
+        Preparing a word costs the library several times as much as finding its ids. So its stem,
+        the letters up to its end or to an ASCII sign or digit, goes straight to the model. Only
+        what is left, such as a comma, is prepared, once for all words that end alike.
+        """
+        if not self._keeps_stems_whole():
+            return self.encode
+        normalise = self._tokenizer.normalizer.normalize_str
+        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        tokenize = self._tokenizer.model.tokenize
+        probes = {ord(letter): split(normalise(f"a{letter}a")) for letter in LETTERS}
+        spelling = {code: pieces[0][0][1:-1] for code, pieces in probes.items() if len(pieces) == 1}
+        stem_and_rest = re.compile(f"([{''.join(map(chr, spelling))}]++(?=[ -~]))?([^ ]*) ")
+
+        def encode(words: pa.Array) -> Encoded:
+            spaced = " ".join([*words.to_numpy(zero_copy_only=False), ""])
+            parts = stem_and_rest.split(spaced)
+            stems, rests = parts[1::3], parts[2::3]
+            distinct = list(set(rests))
+            endings = dict(zip(distinct, self._ids_of(distinct)))
+            ids, offsets = [], [0]
+            for stem, rest in zip(stems, rests):
+                if stem:
+                    ids += [token.id for token in tokenize(stem.translate(spelling))]
+                ids += endings[rest]
+                offsets.append(len(ids))
+            return np.array(ids, np.uint32), np.array(offsets, np.int64)
+
+        return encode
+
+    def _keeps_stems_whole(self) -> bool:
+        """Whether texts are prepared as by CLIP, and no added token depends on a word's stem."""
+        steps = json.loads(self._tokenizer.to_str())
+        return (
+            steps["normalizer"] == {"type": "Sequence", "normalizers": CLIP_NORMALISERS}
+            and steps["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": CLIP_SPLITTERS}
+            and not any(
+                token["normalized"] or token["single_word"] or token["content"][:1] in LETTERS
+                for token in steps["added_tokens"]
+            )
+        )
+
+    def _ids_of(self, texts: list[str]) -> list[list[int]]:
         rows = []
-        for some in itertools.batched(texts.to_pylist(), TEXTS_PER_CALL):
+        for some in itertools.batched(texts, TEXTS_PER_CALL):
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             rows += [encoding.ids for encoding in encodings]
-        return _flatten(rows)
+        return rows
 
 
 class _SentencePieceModel:
