product_reach_cube: roll up products in the first aggregation

Symptom: The report shuffled over ten times its input and read back more than it wrote.
Evidence: On 3 million events (82 MB), the all-products rows came from a second read of the 257 MB first shuffle and took a 53 MB shuffle of their own.
Fix: Each mention also counts under a null product in that first aggregation, with the stages as bits of one number so that its table does not grow; the union and its second pass are gone.
Effect, together with 6 more commits on this code: at 1 GB of input CPU 937 -> 749 s, shuffle 8.77 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.97 GB, longest task 32 -> 4 s, peak JVM execution memory of a task 738 -> 149 MB; at 6 GB of input CPU 4238 -> 3354 s, shuffle 52.42 -> 27.83 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 5.63 GB, longest task 54 -> 5 s, peak JVM execution memory of a task 885 -> 185 MB; with hot keys, at 1 GB of input CPU 932 -> 1001 s, shuffle 8.16 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.98 GB, longest task 36 -> 6 s, peak JVM execution memory of a task 805 -> 153 MB.

@@ -43,19 +43,24 @@ def product_reach_cube(
 ) -> DataFrame:
     """Exact monthly devices per stage, with every rollup over country, system and product.
 
-    A device has many products but usually one country and system, so products are rolled up first.
+    A device has many products but usually one country and system, so products are rolled up first:
+    each mention also counts under a null product, in the same aggregation. The stages are bits of
+    one number, which keeps that aggregation's table small.
     """
     labels = ["country", "os"]
-    reached = {f"{stage}_devices": name for stage, name in stages._asdict().items()}
-    by_product = (
+    stage_bits = sum((F.col("e_key") == name).cast("int") * 2**n for n, name in enumerate(stages))
+    reached = {
+        f"{stage}_devices": F.getbit("stages", F.lit(n)) == 1
+        for n, stage in enumerate(stages._fields)
+    }
+    both = (
         device_products(events, allowlist, *stages)
-        .groupBy(month_start("date").alias("month_start"), DEVICE, *labels, "product")
-        .agg(*[F.bool_or(F.col("e_key") == name).alias(flag) for flag, name in reached.items()])
+        .withColumns({"month_start": month_start("date"), "stages": stage_bits})
+        .withColumn("product", F.explode(F.array("product", F.lit(None))))
+        .groupBy("month_start", *labels, DEVICE, "product")
+        .agg(F.bit_or("stages").alias("stages"))
+        .withColumns(reached)
     )
-    any_product = by_product.groupBy("month_start", DEVICE, *labels).agg(
-        *[F.bool_or(flag).alias(flag) for flag in reached]
-    )
-    both = by_product.unionByName(any_product, allowMissingColumns=True)
     return distinct_cube(both, ["product", "month_start"], labels, DEVICE, list(reached)).select(
         "month_start",
         *labels,

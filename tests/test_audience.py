@@ -5,9 +5,11 @@ import random
 import pytest
 
 from daybook.catalog import catalog
-from daybook.reports.products.audience import device_funnel
+from daybook.operators.funnel import Stages
+from daybook.reports.products.audience import device_funnel, product_reach_cube
 from daybook.statements import statement
 from tests.rows import KEY, LISTED, assert_same_rows, event, frame, in_duckdb, write_export
+from tests.test_execution import plan_of, steps
 
 
 @pytest.mark.parametrize("days", [0, 7, 40, 62])
@@ -55,3 +57,37 @@ def test_years_of_history_match_the_statement(spark, tmp_path, name):
     ]
     write_export(tmp_path, app_events=events, feature_keys=[(KEY,)])
     assert_same_rows(catalog()[name](spark, str(tmp_path)), in_duckdb(tmp_path, statement(name)))
+
+
+@pytest.mark.parametrize("name", ["product_reach_cube"])
+def test_null_empty_and_repeated_rows_match_the_statement(spark, tmp_path, name):
+    dice = random.Random(2)
+    events = [
+        event(
+            on=dice.randrange(40),
+            received=dice.randrange(40),
+            name=dice.choice(["tryout", "capture", "save", "Save", None]),
+            value=dice.choice(["a", "A^a", "b^^All", "^", "", None]),
+            device=dice.choice(["", None, str(dice.randrange(40)), str(dice.randrange(400))]),
+            country=dice.choice(["US", "DE", "All", "", None]),
+            f_os=dice.choice(["ios", "web", "All", None]),
+        )
+        for _ in range(3000)
+    ]
+    events += [event(e_segment_map=entries) for entries in (None, {})]
+    events += [event(f_timestamp_day=None), event(received_date=None)]
+    write_export(tmp_path, app_events=events * 2, feature_keys=[(KEY,)])
+    assert_same_rows(catalog()[name](spark, str(tmp_path)), in_duckdb(tmp_path, statement(name)))
+
+
+def test_the_reach_cube_rolls_up_products_without_a_second_pass(exports):
+    found = steps(plan_of(product_reach_cube(exports["awkward"].events(), LISTED)))
+    assert found.count("Scan") == 1
+    assert "Union" not in found
+
+
+def test_one_event_name_may_stand_for_two_stages_of_the_reach_cube(spark):
+    events = [event(name="look"), event(name="look", device="e"), event(name="keep")]
+    cube = product_reach_cube(frame(spark, events), LISTED, Stages("look", "keep", "keep"))
+    counts = cube.select("tryout_devices", "capture_devices", "save_devices")
+    assert_same_rows(counts, [(2, 1, 1)] * 8)
