product_reach_cube: keep the rows of a product together

Symptom: The shuffles after the window spelled out a long product id in almost every row.
Evidence: distinct_cube sorted by device first, which scattered each product's rows; on 3 million events the next two shuffles wrote 93 and 161 MB.
Fix: The window that was there already now sorts by product and month first, so equal texts lie side by side and compress; no sort, shuffle or broadcast is added.
Effect, together with 6 more commits on this code: at 1 GB of input CPU 937 -> 749 s, shuffle 8.77 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.97 GB, longest task 32 -> 4 s, peak JVM execution memory of a task 738 -> 149 MB; at 6 GB of input CPU 4238 -> 3354 s, shuffle 52.42 -> 27.83 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 5.63 GB, longest task 54 -> 5 s, peak JVM execution memory of a task 885 -> 185 MB; with hot keys, at 1 GB of input CPU 932 -> 1001 s, shuffle 8.16 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.98 GB, longest task 36 -> 6 s, peak JVM execution memory of a task 805 -> 153 MB.

@@ -34,7 +34,9 @@ def distinct_cube(
     general, but they do for members that occur under a single combination of labels, and most
     members do. Those are pooled first, so only the rest are copied for every rollup.
     """
-    recurs = F.count("*").over(Window.partitionBy(member, *keys)) > 1
+    # The window sorts in this order. With the keys first, rows that share them enter the later
+    # shuffles side by side, where their long texts compress well.
+    recurs = F.count("*").over(Window.partitionBy(*keys, member)) > 1
     pooled = (
         rows.withColumn(member, F.when(recurs, F.col(member)))
         .groupBy(*keys, *labels, member)

@@ -1,6 +1,7 @@
 """Reports on a product's devices are right over years, and wherever a stretch of days ends."""
 
 import random
+import re
 
 import pytest
 
@@ -86,6 +87,12 @@ def test_the_reach_cube_rolls_up_products_without_a_second_pass(exports):
     assert "Union" not in found
 
 
+def test_the_reach_cube_sorts_once_and_keeps_the_rows_of_a_product_together(exports):
+    plan = plan_of(product_reach_cube(exports["awkward"].events(), LISTED))
+    (order,) = re.findall(r"^\(\d+\) Sort\s+Input.*\s+Arguments: (.*)", plan, re.MULTILINE)
+    assert re.findall(r"(\w+)#", order) == ["product", "month_start", "f_device_id"]
+
+
 def test_one_event_name_may_stand_for_two_stages_of_the_reach_cube(spark):
     events = [event(name="look"), event(name="look", device="e"), event(name="keep")]
     cube = product_reach_cube(frame(spark, events), LISTED, Stages("look", "keep", "keep"))

@@ -8,6 +8,7 @@ from daybook.operators.activity import device_days, distinct_user_counts, user_c
 from daybook.operators.allowlist import MAX_KEYS, Allowlist
 from daybook.operators.events import product_mentions, product_uses, timely
 from daybook.operators.funnel import COUNTS, LABELS, Stages, count_uses, funnel_counts
+from daybook.operators.rollups import distinct_cube, levelled_cube
 from daybook.operators.skew import attach, number_rows
 from daybook.reports.products.usage import feature_cube_all_cells
 from tests.rows import KEY, LISTED, assert_same_rows, day, event, frame, tuples, whole_funnel
@@ -104,3 +105,18 @@ def test_numbering_continues_across_partitions(spark, settings):
     rows = spark.range(1000).withColumn("hot", F.col("id") >= 10)
     expected = [(n, n >= 10, 1000 - n if n >= 10 else 10 - n) for n in range(1000)]
     assert_same_rows(number_rows(rows, ["hot"], [F.desc("id")], "place"), expected)
+
+
+@pytest.mark.parametrize("labels", [[], ["x"], ["x", "y", "z"]])
+def test_a_member_counts_once_in_each_rollup_even_if_its_rows_repeat(spark, labels):
+    def one_of(name, *values):
+        return F.array(*map(F.lit, values))[F.pmod(F.hash("id", F.lit(name)), len(values))]
+
+    columns = {name: one_of(name, "a", "All", None) for name in ("key", *labels)}
+    columns |= {"member": one_of("member", *range(60)), "flag": one_of("flag", True, False, None)}
+    rows = spark.range(300).withColumns(columns)
+    members = F.count_distinct(F.when(F.col("flag"), F.col("member")))
+    assert_same_rows(
+        distinct_cube(rows, ["key"], labels, "member", ["flag"]),
+        levelled_cube(rows, ["key"], labels, [members]),
+    )
