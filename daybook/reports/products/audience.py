@@ -15,7 +15,7 @@ from daybook.operators.events import DEVICE, device_products
 from daybook.operators.funnel import STAGES, Stages
 from daybook.operators.rollups import ALL, distinct_cube
 from daybook.operators.skew import top_per_group
-from daybook.operators.stretches import day_sets
+from daybook.operators.stretches import active_weeks, day_sets, week_stretches
 from daybook.sources.exports import Export
 
 
@@ -106,15 +106,12 @@ def product_new_users(
     events: DataFrame, allowlist: Allowlist, stages: Stages = STAGES
 ) -> DataFrame:
     """Weekly active, first-time and cumulative devices of each product."""
-    weeks = F.sort_array(F.collect_set(week_start("date")))
+    mentions = device_products(events, allowlist, *stages)
     so_far = Window.partitionBy("product").orderBy("week_start")
     return (
-        device_products(events, allowlist, *stages)
-        .groupBy("product", DEVICE)
-        .agg(weeks.alias("weeks"))
-        .select("product", F.posexplode("weeks").alias("nth", "week_start"))
+        active_weeks(mentions, ["product", DEVICE], week_stretches(events))
         .groupBy("product", "week_start")
-        .agg(F.count("*").alias("devices"), F.count_if(F.col("nth") == 0).alias("new_devices"))
+        .agg(F.count("*").alias("devices"), F.count_if("is_first").alias("new_devices"))
         .withColumn("cumulative_devices", F.sum("new_devices").over(so_far))
     )
 

@@ -2,15 +2,18 @@
 
 import random
 import re
+from datetime import date
 
 import pytest
 
 from daybook.catalog import catalog
 from daybook.operators.funnel import Stages
-from daybook.reports.products.audience import device_funnel, product_reach_cube
+from daybook.operators.stretches import week_stretches
+from daybook.reports.products.audience import device_funnel, product_new_users, product_reach_cube
 from daybook.statements import statement
-from tests.rows import KEY, LISTED, assert_same_rows, event, frame, in_duckdb, write_export
+from tests.rows import KEY, LISTED, assert_same_rows, day, event, frame, in_duckdb, write_export
 from tests.test_execution import plan_of, steps
+from tests.writes import shuffled_columns
 
 
 @pytest.mark.parametrize("days", [0, 7, 40, 62])
@@ -60,7 +63,7 @@ def test_years_of_history_match_the_statement(spark, tmp_path, name):
     assert_same_rows(catalog()[name](spark, str(tmp_path)), in_duckdb(tmp_path, statement(name)))
 
 
-@pytest.mark.parametrize("name", ["product_reach_cube"])
+@pytest.mark.parametrize("name", ["product_new_users", "product_reach_cube"])
 def test_null_empty_and_repeated_rows_match_the_statement(spark, tmp_path, name):
     dice = random.Random(2)
     events = [
@@ -98,3 +101,29 @@ def test_one_event_name_may_stand_for_two_stages_of_the_reach_cube(spark):
     cube = product_reach_cube(frame(spark, events), LISTED, Stages("look", "keep", "keep"))
     counts = cube.select("tryout_devices", "capture_devices", "save_devices")
     assert_same_rows(counts, [(2, 1, 1)] * 8)
+
+
+def test_new_users_are_found_in_one_shuffle_of_devices_without_sorting_mentions(spark):
+    events = frame(spark, [event(on=on) for on in (0, 500, 1000)])
+    plan = plan_of(product_new_users(events, LISTED))
+    assert not {"ObjectHashAggregate", "SortAggregate"} & set(steps(plan))
+    assert not re.search(r"^\(\d+\) Sort\s+Input.*f_device_id", plan, re.MULTILINE)
+    assert sum("f_device_id" in columns for columns in shuffled_columns([plan])) == 1
+
+
+@pytest.mark.parametrize("weeks", [62, 63, 64, 130])
+def test_a_device_is_new_only_once_wherever_a_stretch_of_weeks_ends(spark, weeks):
+    events = [event(on=6, received=36, device=device) for device in ("loyal", "0")]
+    for week in range(6, weeks):
+        events += [event(on=7 * week, device=device) for device in ("loyal", str(week))]
+    expected = [("A", day(0), 2, 2, 2)]
+    expected += [("A", day(7 * week), 2, 1, week - 3) for week in range(6, weeks)]
+    assert_same_rows(product_new_users(frame(spark, events), LISTED), expected)
+
+
+def test_the_years_between_stray_received_days_take_no_stretches(spark):
+    mondays = [date(1, 1, 1), date(1969, 12, 29), day(0), date(9999, 12, 27)]
+    events = frame(spark, [event(f_timestamp_day=d.isoformat(), received_date=d) for d in mondays])
+    assert len(week_stretches(events)) == len(mondays)
+    expected = [("A", monday, 1, int(monday == mondays[0]), 1) for monday in mondays]
+    assert_same_rows(product_new_users(events, LISTED), expected)
