product_reach_cube: roll up recurring devices while pooling the rest

Symptom: After finding the devices with several countries or systems, the report shuffled three more times.
Evidence: On 3 million events (82 MB) those shuffles wrote 289 MB, 149 MB of it for copies of pooled counts that were then added up once more.
Fix: distinct_cube copies only the recurring devices in the aggregation that pools the others, and rolls the pools up in the final sum, which saves one shuffle.
Effect, together with 6 more commits on this code: at 1 GB of input CPU 937 -> 749 s, shuffle 8.77 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.97 GB, longest task 32 -> 4 s, peak JVM execution memory of a task 738 -> 149 MB; at 6 GB of input CPU 4238 -> 3354 s, shuffle 52.42 -> 27.83 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 5.63 GB, longest task 54 -> 5 s, peak JVM execution memory of a task 885 -> 185 MB; with hot keys, at 1 GB of input CPU 932 -> 1001 s, shuffle 8.16 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.98 GB, longest task 36 -> 6 s, peak JVM execution memory of a task 805 -> 153 MB.

@@ -32,21 +32,26 @@ def distinct_cube(
 
     ``rows`` has one row per keys, labels and non-null ``member``. Distinct counts do not add up in
     general, but they do for members that occur under a single combination of labels, and most
-    members do. Those are pooled first, so only the rest are copied for every rollup.
+    members do. One aggregation pools those and counts each of the rest once in every rollup. A
+    second one rolls the pools up and adds both kinds.
     """
     # The window sorts in this order. With the keys first, rows that share them enter the later
     # shuffles side by side, where their long texts compress well.
     recurs = F.count("*").over(Window.partitionBy(*keys, member)) > 1
-    pooled = (
-        rows.withColumn(member, F.when(recurs, F.col(member)))
-        .groupBy(*keys, *labels, member)
-        .agg(*[F.count_if(flag).alias(flag) for flag in flags])
+    members = rows.withColumn(member, F.when(recurs, F.col(member)))
+    is_pool, level = F.col(member).isNull(), F.col("rollup_level")
+    # Spark applies this filter before it aggregates, so the other copies of a pool are never held.
+    counted = (
+        levelled_cube(members, [*keys, member], labels, [F.count_if(f).alias(f) for f in flags])
+        .where(~is_pool | (level == 0))
+        .withColumns({flag: F.least(flag, F.when(~is_pool, 1)) for flag in flags})
+        .withColumnRenamed("rollup_level", "_counted_at")
     )
-    at_most = F.when(F.col(member).isNotNull(), 1)
     return (
-        levelled_cube(pooled, [*keys, member], labels, sums(*flags))
+        under_every_rollup(counted, labels)
+        .where(is_pool | (level == F.col("_counted_at")))
         .groupBy(*keys, *labels, "rollup_level")
-        .agg(*[F.sum(F.least(flag, at_most)).alias(flag) for flag in flags])
+        .agg(*sums(*flags))
     )
 
 

@@ -96,6 +96,12 @@ def test_the_reach_cube_sorts_once_and_keeps_the_rows_of_a_product_together(expo
     assert re.findall(r"(\w+)#", order) == ["product", "month_start", "f_device_id"]
 
 
+def test_the_reach_cube_copies_only_recurring_devices_and_then_shuffles_twice(exports):
+    found = steps(plan_of(product_reach_cube(exports["awkward"].events(), LISTED)))
+    assert found[found.index("Expand") + 1] == "Filter"
+    assert found[found.index("Window") :].count("Exchange") == 2
+
+
 def test_one_event_name_may_stand_for_two_stages_of_the_reach_cube(spark):
     events = [event(name="look"), event(name="look", device="e"), event(name="keep")]
     cube = product_reach_cube(frame(spark, events), LISTED, Stages("look", "keep", "keep"))
