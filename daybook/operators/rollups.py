product_reach_cube: shuffle by device once instead of twice

Symptom: The report still shuffled nine times its input, and most of that was device ids.
Evidence: On 3 million events (82 MB), the aggregation and the window each shuffled every pair of device and product (268 and 280 MB), scattered so that the ids hardly compressed.
Fix: One shuffle by device now serves both steps. A count of the device column, which is read once more, sets the number of tasks and finds up to 1,000 hot devices to salt; no table is broadcast.
Effect, together with 6 more commits on this code: at 1 GB of input CPU 937 -> 749 s, shuffle 8.77 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.97 GB, longest task 32 -> 4 s, peak JVM execution memory of a task 738 -> 149 MB; at 6 GB of input CPU 4238 -> 3354 s, shuffle 52.42 -> 27.83 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 5.63 GB, longest task 54 -> 5 s, peak JVM execution memory of a task 885 -> 185 MB; with hot keys, at 1 GB of input CPU 932 -> 1001 s, shuffle 8.16 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.98 GB, longest task 36 -> 6 s, peak JVM execution memory of a task 805 -> 153 MB.

@@ -26,7 +26,12 @@ def levelled_cube(
 
 
 def distinct_cube(
-    rows: DataFrame, keys: Sequence[str], labels: Sequence[str], member: str, flags: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    labels: Sequence[str],
+    member: str,
+    flags: Sequence[str],
+    salts: Sequence[str] = (),
 ) -> DataFrame:
     """Count the distinct members that have each flag, by ``keys`` and each subset of ``labels``.
 
@@ -34,10 +39,15 @@ def distinct_cube(
     general, but they do for members that occur under a single combination of labels, and most
     members do. One aggregation pools those and counts each of the rest once in every rollup. A
     second one rolls the pools up and adds both kinds.
+
+    Rows that are partitioned by the member and ``salts`` are pooled where they are. A member with
+    a non-null salt may have rows in other tasks, so it is never pooled.
     """
     # The window sorts in this order. With the keys first, rows that share them enter the later
     # shuffles side by side, where their long texts compress well.
-    recurs = F.count("*").over(Window.partitionBy(*keys, member)) > 1
+    recurs = F.count("*").over(Window.partitionBy(*keys, member, *salts)) > 1
+    for salt in salts:
+        recurs |= F.col(salt).isNotNull()
     members = rows.withColumn(member, F.when(recurs, F.col(member)))
     is_pool, level = F.col(member).isNull(), F.col("rollup_level")
     # Spark applies this filter before it aggregates, so the other copies of a pool are never held.

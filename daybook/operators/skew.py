@@ -1,12 +1,21 @@
-"""Joins and rankings that stay parallel when one key holds a large share of the rows."""
+"""Joins, rankings and shuffles that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.session import materialize
 
+# A task that gathers keys gets the rows of about this many events, few enough to keep several
+# tables of them at once. A key with over a quarter of that is hot.
+EVENTS_PER_TASK = 50_000
+MAX_HOT_KEYS = 1_000
+
+# With a single salt per task, hashing would give some tasks several and others none.
+SALTS_PER_TASK = 8
+
 
 def attach(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -23,6 +32,30 @@ def attach(
     return rows.withColumn("_keys", packed).join(figures, "_keys", how).drop("_keys")
 
 
+def gather(
+    rows: DataFrame, key: str, events: DataFrame, spread_by: str
+) -> tuple[DataFrame, list[str]]:
+    """Shuffle the rows of each non-null ``key`` into one task, but spread a hot key over them all.
+
+    Returns the rows and the names of the salt columns added, none if no key is hot. Grouping by
+    the key, the salt and anything else then needs no further shuffle. The salt is null except for
+    hot keys, where it follows ``spread_by`` and the task that read the row.
+
+    Hot keys and the number of tasks come from counting the key in ``events``, which ``rows`` stem
+    from. That reads one column once more, and collects at most ``MAX_HOT_KEYS`` keys.
+    """
+    sizes = events.select(key).dropna().rollup(key).count()
+    largest = dict(sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    total = largest.pop(None, 0)
+    tasks = max(ceil(total / EVENTS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    hot = [value for value, size in largest.items() if size > EVENTS_PER_TASK / 4]
+    if not hot:
+        return rows.repartition(tasks, key), []
+    salt = F.pmod(F.hash(spread_by, F.spark_partition_id()), tasks * SALTS_PER_TASK)
+    salted = rows.select(F.when(F.col(key).isin(hot), salt).alias("_salt"), "*")
+    return salted.repartition(tasks, key, "_salt"), ["_salt"]
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], places: int
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 """Reports on the distinct devices behind each product.
 
-The feature store has no devices, so they read raw events. All of them shuffle by product and device
-together, which spreads both a best-seller and a shared device id over the cluster.
+The feature store has no devices, so they read raw events. They shuffle by product and device
+together, or by device with the hot ones salted, which spreads both a best-seller and a shared
+device id over the cluster.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,7 +15,7 @@ from daybook.operators.allowlist import Allowlist
 from daybook.operators.events import DEVICE, device_products
 from daybook.operators.funnel import STAGES, Stages
 from daybook.operators.rollups import ALL, distinct_cube
-from daybook.operators.skew import top_per_group
+from daybook.operators.skew import gather, top_per_group
 from daybook.operators.stretches import active_weeks, day_sets, week_stretches
 from daybook.sources.exports import Export
 
@@ -46,6 +47,9 @@ def product_reach_cube(
     A device has many products but usually one country and system, so products are rolled up first:
     each mention also counts under a null product, in the same aggregation. The stages are bits of
     one number, which keeps that aggregation's table small.
+
+    One shuffle by device serves every step that looks at single devices. In it the mentions of an
+    event travel side by side, so their device and labels compress to almost nothing.
     """
     labels = ["country", "os"]
     stage_bits = sum((F.col("e_key") == name).cast("int") * 2**n for n, name in enumerate(stages))
@@ -53,15 +57,20 @@ def product_reach_cube(
         f"{stage}_devices": F.getbit("stages", F.lit(n)) == 1
         for n, stage in enumerate(stages._fields)
     }
-    both = (
+    mentions = (
         device_products(events, allowlist, *stages)
         .withColumns({"month_start": month_start("date"), "stages": stage_bits})
-        .withColumn("product", F.explode(F.array("product", F.lit(None))))
-        .groupBy("month_start", *labels, DEVICE, "product")
+        .select("month_start", *labels, DEVICE, "stages", "product")
+    )
+    by_device, salts = gather(mentions, DEVICE, events, spread_by="product")
+    both = (
+        by_device.withColumn("product", F.explode(F.array("product", F.lit(None))))
+        .groupBy("month_start", *labels, DEVICE, *salts, "product")
         .agg(F.bit_or("stages").alias("stages"))
         .withColumns(reached)
     )
-    return distinct_cube(both, ["product", "month_start"], labels, DEVICE, list(reached)).select(
+    cube = distinct_cube(both, ["product", "month_start"], labels, DEVICE, list(reached), salts)
+    return cube.select(
         "month_start",
         *labels,
         F.coalesce("product", F.lit(ALL)).alias("product"),

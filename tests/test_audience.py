@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 
 from daybook.catalog import catalog
+from daybook.operators import skew
 from daybook.operators.funnel import Stages
 from daybook.operators.stretches import week_stretches
 from daybook.reports.products.audience import device_funnel, product_new_users, product_reach_cube
@@ -63,8 +64,8 @@ def test_years_of_history_match_the_statement(spark, tmp_path, name):
     assert_same_rows(catalog()[name](spark, str(tmp_path)), in_duckdb(tmp_path, statement(name)))
 
 
-@pytest.mark.parametrize("name", ["product_new_users", "product_reach_cube"])
-def test_null_empty_and_repeated_rows_match_the_statement(spark, tmp_path, name):
+def odd_events():
+    """Events with null and empty values in every column, each sent twice."""
     dice = random.Random(2)
     events = [
         event(
@@ -80,10 +81,29 @@ def test_null_empty_and_repeated_rows_match_the_statement(spark, tmp_path, name)
     ]
     events += [event(e_segment_map=entries) for entries in (None, {})]
     events += [event(f_timestamp_day=None), event(received_date=None)]
-    write_export(tmp_path, app_events=events * 2, feature_keys=[(KEY,)])
+    return events * 2
+
+
+@pytest.mark.parametrize("name", ["product_new_users", "product_reach_cube"])
+def test_null_empty_and_repeated_rows_match_the_statement(spark, tmp_path, name):
+    write_export(tmp_path, app_events=odd_events(), feature_keys=[(KEY,)])
     assert_same_rows(catalog()[name](spark, str(tmp_path)), in_duckdb(tmp_path, statement(name)))
 
 
+@pytest.mark.parametrize("hot_keys", [0, 1, 1000])
+def test_the_reach_cube_shuffles_by_device_once_and_counts_a_spread_device_once(
+    spark, tmp_path, monkeypatch, hot_keys
+):
+    monkeypatch.setattr(skew, "EVENTS_PER_TASK", 160)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", hot_keys)
+    write_export(tmp_path, app_events=odd_events(), feature_keys=[(KEY,)])
+    cube = catalog()["product_reach_cube"](spark, str(tmp_path))
+    plan = plan_of(cube)
+    assert ("_salt" in plan) == bool(hot_keys)
+    assert steps(plan)[: steps(plan).index("Window")].count("Exchange") == 1
+    assert_same_rows(cube, in_duckdb(tmp_path, statement("product_reach_cube")))
+
+
 def test_the_reach_cube_rolls_up_products_without_a_second_pass(exports):
     found = steps(plan_of(product_reach_cube(exports["awkward"].events(), LISTED)))
     assert found.count("Scan") == 1

@@ -12,7 +12,7 @@ from daybook.days import DayRange
 from daybook.jobs import features
 from daybook.operators.activity import device_days
 from daybook.operators.funnel import count_uses
-from daybook.operators.skew import attach, top_per_group
+from daybook.operators.skew import EVENTS_PER_TASK, attach, gather, top_per_group
 from daybook.reports.users.active import active_users_cube
 from tests.rows import LISTED, day, deliver, event, frame, whole_funnel
 
@@ -95,6 +95,20 @@ def test_a_hot_key_is_split_over_tasks_when_its_total_is_attached(spark, setting
     assert max(per_task) <= 25_000
 
 
+@pytest.mark.parametrize("values", [1, 1000])
+def test_gathering_keeps_ordinary_keys_whole_and_spreads_a_hot_one(spark, values):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000)
+    rows = spark.range(0, 30 * EVENTS_PER_TASK, numPartitions=20)
+    rows = rows.select(key.alias("key"), (F.col("id") % values).alias("value"))
+    gathered, _ = gather(rows, "key", rows, spread_by="value")
+    placed = gathered.groupBy("key", F.spark_partition_id()).count().collect()
+    assert len({task for _, task, _ in placed}) == 30
+    assert sorted(key for key, _, _ in placed if key >= 0) == list(range(5000))
+    hot_rows = [count for key, _, count in placed if key < 0]
+    assert sum(hot_rows) == 10 * EVENTS_PER_TASK
+    assert max(hot_rows) <= sum(hot_rows) / 4
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     rows = spark.range(100).withColumn("group", F.col("id") % 2)
     found = steps(plan_of(top_per_group(rows, ["group"], ["id"], places=3)))
