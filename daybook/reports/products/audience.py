product_new_users: aggregate small splits so that no task spills

Symptom: On large inputs the tasks that read the events spilled to disk.
Evidence: Pairs of product and device hardly repeat, so a task's table follows its split: 42 MB for a 7 MB file on 3 million events, which Spark's usual 128 MB splits multiply.
Fix: The report is computed with splits of at most 16 MB and at least one shuffle partition per split, and its small result is written down; the session's settings are then restored.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 876 -> 410 s, shuffle 1.85 -> 2.46 GB, spill 2.02 -> 0.00 GB, read 0.80 -> 0.81 GB, longest task 60 -> 7 s, peak JVM execution memory of a task 35 -> 168 MB; at 6 GB of input CPU 3599 -> 1482 s, shuffle 11.18 -> 15.12 GB, spill 10.14 -> 0.00 GB, read 4.74 -> 4.78 GB, longest task 68 -> 6 s, peak JVM execution memory of a task 38 -> 252 MB; with hot keys, at 1 GB of input CPU 662 -> 377 s, shuffle 1.58 -> 2.08 GB, spill 1.07 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 46 -> 6 s, peak JVM execution memory of a task 35 -> 168 MB.

@@ -17,6 +17,7 @@ from daybook.operators.funnel import STAGES, Stages
 from daybook.operators.rollups import ALL, distinct_cube
 from daybook.operators.skew import gather, top_per_group
 from daybook.operators.stretches import active_weeks, day_sets, week_stretches
+from daybook.session import in_small_tasks
 from daybook.sources.exports import Export
 
 
@@ -152,4 +153,6 @@ def run_product_new_users(
 ) -> DataFrame:
     """The weekly adoption of each product."""
     export = Export(spark, folder, received)
-    return product_new_users(export.events(), export.allowlist())
+    report = product_new_users(export.events(), export.allowlist())
+    # A task holds every pair of product and device that it reads, and those hardly repeat.
+    return in_small_tasks(report, export.events())

@@ -39,6 +39,13 @@ LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# Ids that Parquet stores once are spelled out in every row of an aggregation's table, so that table
+# can take ten times the room of the split that a task reads.
+SMALL_SPLIT_BYTES = 16 << 20
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session whose master and resources are left to ``spark-submit``."""
@@ -110,6 +117,21 @@ def write_down(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def in_small_tasks(rows: DataFrame, source: DataFrame) -> DataFrame:
+    """Like :func:`write_down`, but each task aggregates only a small split of the scan ``source``.
+
+    Shuffles start with at least as many partitions as there are splits, so more input makes more
+    tasks and not larger ones. A session that already has smaller splits or more partitions keeps
+    them. Spark cannot split a Parquet row group, so a task still reads at least one.
+    """
+    spark = rows.sparkSession
+    usual = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    with changed_settings(spark, {SPLIT_BYTES: str(min(usual, SMALL_SPLIT_BYTES))}):
+        partitions = max(source.rdd.getNumPartitions(), int(spark.conf.get(SHUFFLE_PARTITIONS)))
+        with changed_settings(spark, {SHUFFLE_PARTITIONS: str(partitions)}):
+            return write_down(rows)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

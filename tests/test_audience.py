@@ -3,9 +3,11 @@
 import random
 import re
 from datetime import date
+from math import ceil
 
 import pytest
 
+from daybook import session
 from daybook.catalog import catalog
 from daybook.operators import skew
 from daybook.operators.funnel import Stages
@@ -14,7 +16,7 @@ from daybook.reports.products.audience import device_funnel, product_new_users,
 from daybook.statements import statement
 from tests.rows import KEY, LISTED, assert_same_rows, day, event, frame, in_duckdb, write_export
 from tests.test_execution import plan_of, steps
-from tests.writes import shuffled_columns
+from tests.writes import shuffled_columns, written_plans
 
 
 @pytest.mark.parametrize("days", [0, 7, 40, 62])
@@ -137,6 +139,23 @@ def test_new_users_are_found_in_one_shuffle_of_devices_without_sorting_mentions(
     assert sum("f_device_id" in columns for columns in shuffled_columns([plan])) == 1
 
 
+@pytest.mark.parametrize(("usual", "small"), [("128m", 1024), ("1k", 16 << 20)])
+def test_new_users_take_a_task_for_each_small_split_and_leave_the_session_as_it_was(
+    spark, tmp_path, monkeypatch, settings, usual, small
+):
+    monkeypatch.setattr(session, "SMALL_SPLIT_BYTES", small)
+    before = {session.SPLIT_BYTES: usual, session.SHUFFLE_PARTITIONS: "2"}
+    settings(before)
+    write_export(tmp_path, app_events=odd_events(), feature_keys=[(KEY,)])
+    with written_plans() as plans:
+        report = catalog()["product_new_users"](spark, str(tmp_path))
+    splits = ceil((tmp_path / "app_events.parquet").stat().st_size / 1024)
+    assert splits > 2
+    assert re.findall(r"hashpartitioning\(.*f_device_id#\d+, (\d+)\)", plans[0]) == [str(splits)]
+    assert {name: spark.conf.get(name) for name in before} == before
+    assert_same_rows(report, in_duckdb(tmp_path, statement("product_new_users")))
+
+
 @pytest.mark.parametrize("weeks", [62, 63, 64, 130])
 def test_a_device_is_new_only_once_wherever_a_stretch_of_weeks_ends(spark, weeks):
     events = [event(on=6, received=36, device=device) for device in ("loyal", "0")]
