product_reach_cube: hold less while shuffling by device

Symptom: On large inputs the tasks that feed the shuffle by device spilled to disk.
Evidence: They sent one row per mention, 9,483,088 for 3 million events, and beyond 200 partitions Spark buffers all that a task sends.
Fix: A task reads a split of at most 8 MB and sends each event once with only its listed values; mentions are formed after the shuffle and the result is written down.
Effect, together with 6 more commits on this code: at 1 GB of input CPU 937 -> 749 s, shuffle 8.77 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.97 GB, longest task 32 -> 4 s, peak JVM execution memory of a task 738 -> 149 MB; at 6 GB of input CPU 4238 -> 3354 s, shuffle 52.42 -> 27.83 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 5.63 GB, longest task 54 -> 5 s, peak JVM execution memory of a task 885 -> 185 MB; with hot keys, at 1 GB of input CPU 932 -> 1001 s, shuffle 8.16 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.98 GB, longest task 36 -> 6 s, peak JVM execution memory of a task 805 -> 153 MB.

@@ -78,6 +78,16 @@ def with_products(events: DataFrame, allowlist: Allowlist, skus_only: bool = Fal
     return allowlist.with_feature_map(events).withColumn("products", products).drop("feature_map")
 
 
+def with_one_entry(events: DataFrame, allowlist: Allowlist) -> DataFrame:
+    """The events with all their listed values joined under one listed key, and no other entry.
+
+    They mention the same products in far less room, but no longer tell under which feature.
+    """
+    values = F.concat_ws(SEPARATOR, F.map_values("feature_map"))
+    entry = once(F.create_map(F.lit(min(allowlist.keys, default="")), values))
+    return allowlist.with_feature_map(events).withColumn("e_segment_map", entry).drop("feature_map")
+
+
 def product_uses(events: DataFrame, allowlist: Allowlist) -> DataFrame:
     """One row per event and distinct ``product``."""
     # With a plain explode, Spark adds a size filter that builds every array a second time.

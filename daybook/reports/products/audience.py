@@ -12,12 +12,12 @@ from daybook.days import ALL_DAYS, DayRange
 from daybook.functions.bitsets import CAPACITY, counted_from, smallest
 from daybook.functions.dates import month_start, week_start
 from daybook.operators.allowlist import Allowlist
-from daybook.operators.events import DEVICE, device_products
+from daybook.operators.events import DEVICE, device_products, identified, named, with_one_entry
 from daybook.operators.funnel import STAGES, Stages
 from daybook.operators.rollups import ALL, distinct_cube
 from daybook.operators.skew import gather, top_per_group
 from daybook.operators.stretches import active_weeks, day_sets, week_stretches
-from daybook.session import in_small_tasks
+from daybook.session import SMALL_SPLIT_BYTES, in_small_tasks
 from daybook.sources.exports import Export
 
 
@@ -49,8 +49,8 @@ def product_reach_cube(
     each mention also counts under a null product, in the same aggregation. The stages are bits of
     one number, which keeps that aggregation's table small.
 
-    One shuffle by device serves every step that looks at single devices. In it the mentions of an
-    event travel side by side, so their device and labels compress to almost nothing.
+    One shuffle by device serves every step that looks at single devices. Events are split into
+    mentions only after it, since a task may have to hold all that it sends.
     """
     labels = ["country", "os"]
     stage_bits = sum((F.col("e_key") == name).cast("int") * 2**n for n, name in enumerate(stages))
@@ -58,14 +58,12 @@ def product_reach_cube(
         f"{stage}_devices": F.getbit("stages", F.lit(n)) == 1
         for n, stage in enumerate(stages._fields)
     }
-    mentions = (
-        device_products(events, allowlist, *stages)
-        .withColumns({"month_start": month_start("date"), "stages": stage_bits})
-        .select("month_start", *labels, DEVICE, "stages", "product")
-    )
-    by_device, salts = gather(mentions, DEVICE, events, spread_by="product")
+    needed = with_one_entry(named(identified(events), *stages), allowlist)
+    by_device, salts = gather(needed, DEVICE, events, spread_by="f_timestamp_day")
     both = (
-        by_device.withColumn("product", F.explode(F.array("product", F.lit(None))))
+        device_products(by_device, allowlist, *stages)
+        .withColumns({"month_start": month_start("date"), "stages": stage_bits})
+        .withColumn("product", F.explode(F.array("product", F.lit(None))))
         .groupBy("month_start", *labels, DEVICE, *salts, "product")
         .agg(F.bit_or("stages").alias("stages"))
         .withColumns(reached)
@@ -139,7 +137,9 @@ def run_product_reach_cube(
 ) -> DataFrame:
     """Monthly distinct devices per stage with every rollup."""
     export = Export(spark, folder, received)
-    return product_reach_cube(export.events(), export.allowlist())
+    report = product_reach_cube(export.events(), export.allowlist())
+    # A task buffers the events that it shuffles, which take more room than a table of their keys.
+    return in_small_tasks(report, export.events(), SMALL_SPLIT_BYTES // 2)
 
 
 def run_device_funnel(spark: SparkSession, folder: str, received: DayRange = ALL_DAYS) -> DataFrame:

@@ -117,8 +117,8 @@ def write_down(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def in_small_tasks(rows: DataFrame, source: DataFrame) -> DataFrame:
-    """Like :func:`write_down`, but each task aggregates only a small split of the scan ``source``.
+def in_small_tasks(rows: DataFrame, source: DataFrame, split_bytes: int | None = None) -> DataFrame:
+    """Like :func:`write_down`, but each task reads only a small split of the scan ``source``.
 
     Shuffles start with at least as many partitions as there are splits, so more input makes more
     tasks and not larger ones. A session that already has smaller splits or more partitions keeps
@@ -126,7 +126,7 @@ def in_small_tasks(rows: DataFrame, source: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     usual = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    with changed_settings(spark, {SPLIT_BYTES: str(min(usual, SMALL_SPLIT_BYTES))}):
+    with changed_settings(spark, {SPLIT_BYTES: str(min(usual, split_bytes or SMALL_SPLIT_BYTES))}):
         partitions = max(source.rdd.getNumPartitions(), int(spark.conf.get(SHUFFLE_PARTITIONS)))
         with changed_settings(spark, {SHUFFLE_PARTITIONS: str(partitions)}):
             return write_down(rows)

@@ -10,6 +10,7 @@ import pytest
 from daybook import session
 from daybook.catalog import catalog
 from daybook.operators import skew
+from daybook.operators.allowlist import Allowlist
 from daybook.operators.funnel import Stages
 from daybook.operators.stretches import week_stretches
 from daybook.reports.products.audience import device_funnel, product_new_users, product_reach_cube
@@ -99,8 +100,10 @@ def test_the_reach_cube_shuffles_by_device_once_and_counts_a_spread_device_once(
     monkeypatch.setattr(skew, "EVENTS_PER_TASK", 160)
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", hot_keys)
     write_export(tmp_path, app_events=odd_events(), feature_keys=[(KEY,)])
-    cube = catalog()["product_reach_cube"](spark, str(tmp_path))
-    plan = plan_of(cube)
+    with written_plans() as plans:
+        cube = catalog()["product_reach_cube"](spark, str(tmp_path))
+    (plan,) = plans
+    assert "product" not in shuffled_columns(plans)[0]
     assert ("_salt" in plan) == bool(hot_keys)
     assert steps(plan)[: steps(plan).index("Window")].count("Exchange") == 1
     assert_same_rows(cube, in_duckdb(tmp_path, statement("product_reach_cube")))
@@ -124,6 +127,13 @@ def test_the_reach_cube_copies_only_recurring_devices_and_then_shuffles_twice(ex
     assert found[found.index("Window") :].count("Exchange") == 2
 
 
+@pytest.mark.parametrize(("keys", "products"), [("xyz", "ABC"), ("y", ""), ("", "")])
+def test_the_reach_cube_takes_products_from_every_listed_key_and_no_other(spark, keys, products):
+    events = frame(spark, [event(e_segment_map={"w": "d", "x": "a^^b", "y": None, "z": "c^"})])
+    cube = product_reach_cube(events, Allowlist.of(keys)).where("rollup_level = 0")
+    assert_same_rows(cube.select("product", "tryout_devices"), [(name, 1) for name in products])
+
+
 def test_one_event_name_may_stand_for_two_stages_of_the_reach_cube(spark):
     events = [event(name="look"), event(name="look", device="e"), event(name="keep")]
     cube = product_reach_cube(frame(spark, events), LISTED, Stages("look", "keep", "keep"))
